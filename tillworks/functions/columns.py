@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | int | bool) -> str:
+    """Spell a value as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """Replace null by a zero of the same type."""
     return F.coalesce(value, F.lit(0))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
-MONEY = DecimalType(12, 2)
-TOTAL = DecimalType(22, 2)
+MONEY = "decimal(12,2)"
+TOTAL = "decimal(22,2)"
 
 
 def to_money(amount: ColumnOrName) -> Column:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import or_zero, ratio
 from tillworks.functions.money import total
 from tillworks.models.shop import open_shop
 from tillworks.periods import AS_OF
@@ -15,6 +15,9 @@ from tillworks.session import checkpointed, concurrently
 
 FIGURES = ("recency_days", "order_count", "spend")
 
+# In standard deviations; segments are some twenty times wider.
+CELL_WIDTH = 0.1
+
 # k-means can settle in a poor optimum, so it starts from each of these and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
@@ -35,19 +38,36 @@ def customer_figures(orders: DataFrame, as_of: date) -> DataFrame:
 def with_segments(figures: DataFrame, k: int) -> DataFrame:
     """Cluster `customer_figures` with k-means, and number the segments from 1 by ascending mean spend.
 
-    The figures are taken as logarithms and standardised, so that neither a reseller nor one unit dominates.
+    The centres are fitted to the weighted cells of a fine grid, so the iterations do not pass over the customers.
+    Each customer then goes to the centre nearest to their own point.
     """
-    figures = checkpointed(figures)
-    if figures.isEmpty():
-        return figures.withColumn("segment", F.lit(1))
-    logs = figures.withColumn("logs", array_to_vector(F.array(*map(F.log1p, FIGURES))))
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
-    fits = concurrently(figures.sparkSession, lambda seed: KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points), SEEDS)
-    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-
-    by_spend = sorted(clustered.groupBy("prediction").agg(F.avg("spend")).collect(), key=lambda cluster: cluster[::-1])
-    segment = F.array_position(F.lit([cluster for cluster, _ in by_spend]), F.col("prediction")).cast("int")
-    return clustered.select(*figures.columns, segment.alias("segment"))
+    points = _with_standard_point(checkpointed(figures))
+    axes = [F.col("point")[axis] for axis in range(len(FIGURES))]
+    cells = checkpointed(
+        points.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in axes))
+        .agg(array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight"))
+        .select("features", "weight")
+    )
+    k = min(k, cells.count())
+    if k < 2:
+        return points.drop("point").withColumn("segment", F.lit(1))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells)
+
+    tightest = min(concurrently(figures.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    clustered = tightest.transform(points.withColumn("features", array_to_vector("point")))
+    mean_spend = dict(clustered.groupBy("prediction").avg("spend").collect())
+    segment = F.array_position(F.lit(sorted(mean_spend, key=mean_spend.get)), F.col("prediction"))
+    return clustered.select(*figures.columns, segment.cast("int").alias("segment"))
+
+
+def _with_standard_point(figures: DataFrame) -> DataFrame:
+    """Take logarithms and standardise them, so that neither a reseller nor one figure's unit dominates."""
+    logs = [F.log1p(name) for name in FIGURES]
+    means, spreads = figures.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    axes = (or_zero(ratio(log - mean, F.lit(spread))) for log, mean, spread in zip(logs, means, spreads, strict=True))
+    return figures.withColumn("point", F.array(*axes))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF, k: int = 5) -> DataFrame:

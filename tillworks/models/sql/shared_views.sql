@@ -1,4 +1,4 @@
--- Going through text rounds a double's shortest decimal form, so that 1.005 gives 1.01.
+-- Amounts go through text, their shortest decimal form, so that 1.005 gives 1.01.
 WITH line AS (
     SELECT * REPLACE (
         is_primary_item <> 0 AS is_primary_item,

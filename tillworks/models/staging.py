@@ -6,10 +6,9 @@ later, which might be a secret, does not reach analysts unnoticed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillworks.functions.money import to_money
+from tillworks.functions.money import MONEY
 from tillworks.sources import schemas
 from tillworks.sources.schemas import Table
 
@@ -31,15 +30,18 @@ class StagingView:
     def __call__(self, raw: DataFrame) -> DataFrame:
         # The warehouse holds the same columns in upper case.
         actual = {name.lower(): name for name in raw.columns}
-        return raw.select(*(self._cleaned(name, F.col(actual.get(name, name))) for name in self.columns))
-
-    def _cleaned(self, name: str, value: Column) -> Column:
+        return raw.selectExpr(
+            *(
+                f"{self._cleaned(name, actual.get(name, name))} AS {RENAMED_COLUMNS.get(name, name)}"
+                for name in self.columns
+            )
+        )
+
+    def _cleaned(self, name: str, value: str) -> str:
         declared = self.source.columns[name]
         if declared == schemas.AMOUNT:
-            value = to_money(value)
-        else:
-            value = value.cast("boolean" if name in FLAG_COLUMNS else declared)
-        return value.alias(RENAMED_COLUMNS.get(name, name))
+            return f"try_cast({value} AS {MONEY})"
+        return f"CAST({value} AS {'boolean' if name in FLAG_COLUMNS else declared.simpleString()})"
 
 
 def _view(source: Table, *leading: str) -> StagingView:

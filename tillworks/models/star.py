@@ -10,9 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
-from tillworks.functions.dates import date_of
-from tillworks.functions.money import to_money, total
+from tillworks.functions.money import MONEY, to_money, total
 
 CALENDAR_START = date(2010, 1, 1)
 CALENDAR_DAYS = 11_000
@@ -21,19 +19,18 @@ SATURDAY = 6
 
 def date_dimension(spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """Describe ``days`` consecutive dates. Weekdays count from Monday as 1; names have three letters."""
-    day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    weekday = F.weekday(day) + 1
-    return spark.range(days, numPartitions=1).select(
-        day.alias("date_key"),
-        day.alias("full_date"),
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.monthname(day).alias("month_name"),
-        F.dayofmonth(day).alias("day_of_month"),
-        weekday.alias("day_of_week"),
-        F.dayname(day).alias("day_name"),
-        (weekday >= SATURDAY).alias("is_weekend"),
+    dates = spark.range(days, numPartitions=1).selectExpr(f"date_add(DATE '{start}', int(id)) AS date_key")
+    return dates.selectExpr(
+        "date_key",
+        "date_key AS full_date",
+        "year(date_key) AS year",
+        "quarter(date_key) AS quarter",
+        "month(date_key) AS month",
+        "monthname(date_key) AS month_name",
+        "dayofmonth(date_key) AS day_of_month",
+        "weekday(date_key) + 1 AS day_of_week",
+        "dayname(date_key) AS day_name",
+        f"weekday(date_key) + 1 >= {SATURDAY} AS is_weekend",
     )
 
 
@@ -44,9 +41,7 @@ def in_calendar(day: str) -> Column:
 
 def product_dimension(products: DataFrame) -> DataFrame:
     """Give each product's current attributes, without history."""
-    return products.select(
-        "product_id", "product_name", "product_description", F.col("created_at").alias("product_created_at")
-    )
+    return products.withColumnRenamed("created_at", "product_created_at")
 
 
 def refund_totals(refunds: DataFrame) -> DataFrame:
@@ -56,9 +51,9 @@ def refund_totals(refunds: DataFrame) -> DataFrame:
 
 def lines_with_refunds(lines: DataFrame, refunds: DataFrame) -> DataFrame:
     """Attach each line's total refund, 0 if it has none. Summing first keeps the number of lines."""
-    return lines.join(refund_totals(refunds), "order_item_id", "left").select(
-        *(name for name in lines.columns if name != "created_at"),
-        to_money(or_zero("refund_amount_usd")).alias("refund_amount_usd"),
+    return lines.join(refund_totals(refunds), "order_item_id", "left").selectExpr(
+        "* EXCEPT (created_at, refund_amount_usd)",
+        f"try_cast(coalesce(refund_amount_usd, 0) AS {MONEY}) AS refund_amount_usd",
         "created_at",
     )
 
@@ -70,22 +65,21 @@ def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_measures(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lay out the fact's columns, then ``keep``, for lines that have their order's attributes and their refund."""
-    price, cost, refund = F.col("price_usd"), F.col("cogs_usd"), F.col("refund_amount_usd")
-    return sales.select(
+    return sales.selectExpr(
         "order_item_id",
         "order_id",
         "user_id",
-        date_of("created_at").alias("date_key"),
+        "date(created_at) AS date_key",
         "product_id",
         "primary_product_id",
-        price,
-        cost,
-        refund,
+        "price_usd",
+        "cogs_usd",
+        "refund_amount_usd",
         "is_primary_item",
-        to_money(price - cost).alias("gross_profit_usd"),
-        to_money(price - refund).alias("net_revenue_usd"),
-        to_money(price - cost - refund).alias("net_profit_usd"),
-        (refund > 0).alias("has_refund"),
+        f"try_cast(price_usd - cogs_usd AS {MONEY}) AS gross_profit_usd",
+        f"try_cast(price_usd - refund_amount_usd AS {MONEY}) AS net_revenue_usd",
+        f"try_cast(price_usd - cogs_usd - refund_amount_usd AS {MONEY}) AS net_profit_usd",
+        "refund_amount_usd > 0 AS has_refund",
         "created_at",
         *keep,
     )

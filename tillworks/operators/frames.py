@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName
+from tillworks.functions.columns import ColumnOrName, literal
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,7 +16,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
     """Put constant columns in front of a frame's own."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+    return rows.selectExpr(*(f"{literal(value)} AS {name}" for name, value in labels.items()), "*")
 
 
 def top_per_group(

@@ -38,16 +38,18 @@ def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) ->
     """
     sales = sales.withColumn("first_load", F.lit(load))
     entries = refunds.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(total("refund_amount_usd").alias("amount"), F.lit(load).alias("load"))
-    store.create_table(REFUND_LEDGER, entries.schema, by_id_range(store.spark, KEY))
-    store.create_table(FACT_TABLE, _settled(sales, entries).schema, by_id_range(store.spark, KEY))
+    if FACT_TABLE not in store.table_names():
+        by_line = by_id_range(store.spark, KEY)
+        store.create_table(REFUND_LEDGER, entries.schema, by_line)
+        store.create_table(FACT_TABLE, _settled(sales, entries).schema, by_line)
 
     def fact() -> Draft:
         named = stack([sales.select(KEY), refunds.select(KEY).dropna()])
         touched = store.partitions_of(FACT_TABLE, named)
         stored = store.read(FACT_TABLE, touched)
-        restated = stored.join(refunds, KEY, "left_semi").select(sales.columns)
+        restated = stored.join(entries, KEY, "left_semi").select(sales.columns)
         ledger = stack([store.read(REFUND_LEDGER, touched), entries])
-        rows = stack([stored.join(refunds, KEY, "left_anti"), _settled(stack([sales, restated]), ledger)])
+        rows = stack([stored.join(entries, KEY, "left_anti"), _settled(stack([sales, restated]), ledger)])
         return store.draft_partitions(FACT_TABLE, rows, touched)
 
     return side_by_side(store.spark, fact, lambda: store.draft_append(REFUND_LEDGER, entries))

@@ -33,7 +33,7 @@ def judge_lines(shop: Shop) -> DataFrame:
             "no_product": F.col("has_product").isNull() | F.col("has_headline").isNull(),
             "bad_date": ~F.coalesce(in_calendar("date_key"), F.lit(False)),
             "bad_amount": F.col("price_usd").isNull() | F.col("cogs_usd").isNull(),
-            "bad_refund": F.coalesce(REFUND_NOT_NEGATIVE.fails() | REFUND_WITHIN_PRICE.fails(), F.lit(True)),
+            "bad_refund": F.expr(f"({REFUND_NOT_NEGATIVE.fails} OR {REFUND_WITHIN_PRICE.fails}) IS NOT FALSE"),
         }
     )
     lines = checkpointed(

@@ -3,16 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillworks.functions.columns import literal
 from tillworks.operators.frames import stack
-from tillworks.session import small_table
 
 
 class Tables(Protocol):
@@ -35,12 +33,13 @@ class Check(ABC):
 class RowCheck(Check):
     """A rule that each row meets or breaks on its own; all such checks of a table can share one scan."""
 
+    @property
     @abstractmethod
-    def fails(self) -> Column:
-        """Return the condition under which a row breaks the rule; null passes."""
+    def fails(self) -> str:
+        """The SQL condition under which a row breaks the rule; null passes."""
 
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        return rows.where(self.fails())
+        return rows.where(self.fails)
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,9 @@ class NotNull(RowCheck):
     column: str
     name = "not_null"
 
-    def fails(self) -> Column:
-        return F.col(self.column).isNull()
+    @property
+    def fails(self) -> str:
+        return f"{self.column} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,9 @@ class AcceptedValues(RowCheck):
     values: tuple
     name = "accepted_values"
 
-    def fails(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
+    @property
+    def fails(self) -> str:
+        return f"{self.column} NOT IN ({', '.join(map(literal, self.values))})"
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,9 @@ class MaxLength(RowCheck):
     length: int
     name = "max_length"
 
-    def fails(self) -> Column:
-        return F.length(self.column) > self.length
+    @property
+    def fails(self) -> str:
+        return f"length({self.column}) > {self.length}"
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,9 @@ class FitsType(RowCheck):
     kind: DataType
     name: str = "fits_type"
 
-    def fails(self) -> Column:
-        return F.col(self.column).isNotNull() & F.col(self.column).try_cast(self.kind).isNull()
+    @property
+    def fails(self) -> str:
+        return f"{self.column} IS NOT NULL AND try_cast({self.column} AS {self.kind.simpleString()}) IS NULL"
 
 
 @dataclass(frozen=True)
@@ -98,13 +101,14 @@ class Never(RowCheck):
     condition: str
     column = ""
 
-    def fails(self) -> Column:
-        return F.expr(self.condition)
+    @property
+    def fails(self) -> str:
+        return self.condition
 
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """No filled key occurs twice; a failure is a repeated key, with its ``row_count``."""
+    """No filled key occurs twice; a failure is a repeated key, with its ``count``."""
 
     key: tuple[str, ...]
     name: str = "unique"
@@ -114,8 +118,8 @@ class Unique(Check):
         return ",".join(self.key)
 
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        filled = rows.select(*self.key).where(~reduce(or_, (F.col(name).isNull() for name in self.key)))
-        return filled.groupBy(*self.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+        filled = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
+        return filled.groupBy(*self.key).count().where("count > 1")
 
 
 @dataclass(frozen=True)
@@ -154,8 +158,8 @@ class SameRowCount(Check):
     column = ""
 
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        both = rows.select(F.lit(True).alias("own")).union(tables[self.other].select(F.lit(False)))
-        counts = both.agg(F.count_if("own").alias("rows"), F.count_if(~F.col("own")).alias("other_rows"))
+        both = rows.selectExpr("true AS own").union(tables[self.other].selectExpr("false"))
+        counts = both.selectExpr("count_if(own) AS rows", "count_if(NOT own) AS other_rows")
         return counts.where("rows != other_rows")
 
 
@@ -167,14 +171,10 @@ def count_failures(spark: SparkSession, suite: Suite, tables: Tables) -> DataFra
 
     Returns ``table_name``, ``check_name``, ``column_name`` and ``failures``, also where that is 0.
     """
-    declared = small_table(
-        spark,
-        [(table, check.name, check.column, 0) for table, checks in suite.items() for check in checks],
-        "table_name string, check_name string, column_name string, failures long",
-    )
+    entries = ", ".join(_entry(table, check, 0) for table, checks in suite.items() for check in checks)
     failures = (found for table, checks in suite.items() for found in _failures(table, checks, tables))
     return (
-        stack([declared, *failures])
+        stack([spark.sql(f"SELECT inline(array({entries}))"), *failures])
         .groupBy("table_name", "check_name", "column_name")
         .agg(F.sum("failures").alias("failures"))
     )
@@ -193,21 +193,22 @@ def describe_failures(spark: SparkSession, suite: Suite, tables: Tables) -> dict
 
 def first_failure(checks: Sequence[RowCheck]) -> Column:
     """Name the first check that a row breaks, like ``not_null(price_usd)``; null if it breaks none."""
-    return F.coalesce(*(F.when(check.fails(), f"{check.name}({check.column})") for check in checks))
+    return F.coalesce(*(F.when(F.expr(check.fails), f"{check.name}({check.column})") for check in checks))
 
 
-def _failures(table: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
-    def failure(check: Check) -> Column:
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(1).alias("failures"),
-        )
+def _entry(table: str, check: Check, failures: int) -> str:
+    return (
+        f"struct({literal(table)} AS table_name, {literal(check.name)} AS check_name, "
+        f"{literal(check.column)} AS column_name, {failures} AS failures)"
+    )
+
 
+def _failures(table: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
+    """Yield frames with one entry per failure."""
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        broken = F.array_compact(F.array(*(F.when(check.fails(), failure(check)) for check in row_checks)))
-        yield tables[table].where(reduce(or_, (check.fails() for check in row_checks))).select(F.inline(broken))
+        faulty = tables[table].where(" OR ".join(f"({check.fails})" for check in row_checks))
+        broken = ", ".join(f"CASE WHEN {check.fails} THEN {_entry(table, check, 1)} END" for check in row_checks)
+        yield faulty.selectExpr(f"inline(array_compact(array({broken})))")
     for check in checks:
         if not isinstance(check, RowCheck):
-            yield check.violations(tables[table], tables).select(failure(check).alias("found")).select("found.*")
+            yield check.violations(tables[table], tables).selectExpr(f"inline(array({_entry(table, check, 1)}))")

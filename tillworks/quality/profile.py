@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillworks.functions.columns import quoted
-from tillworks.functions.money import TOTAL, total
+from tillworks.functions.columns import literal, quoted
+from tillworks.functions.money import TOTAL
 from tillworks.operators.frames import labelled, stack
 from tillworks.sources.locations import open_source
 from tillworks.sources.schemas import CREDENTIAL_COLUMNS, RAW_TABLES
@@ -15,60 +14,66 @@ from tillworks.sources.schemas import CREDENTIAL_COLUMNS, RAW_TABLES
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-Measures = Callable[[Column, T.DataType], dict[str, Column]]
+# Takes a column's quoted name and its type, and returns named SQL aggregates.
+Measures = Callable[[str, T.DataType], dict[str, str]]
 
 
 def per_column(rows: DataFrame, measures: Measures) -> DataFrame:
     """Return one row per column: its name, place, row and null counts, and the aggregates of ``measures``."""
     entries = []
     for ordinal, field in enumerate(rows.schema, start=1):
-        value = F.col(quoted(field.name))
         figures = {
-            "column_name": F.lit(field.name),
-            "ordinal": F.lit(ordinal),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(value),
-            **measures(value, field.dataType),
+            "column_name": literal(field.name),
+            "ordinal": ordinal,
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({quoted(field.name)})",
+            **measures(quoted(field.name), field.dataType),
         }
-        entries.append(F.struct(*(figure.alias(name) for name, figure in figures.items())))
-    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+        entries.append("struct(" + ", ".join(f"{figure} AS {name}" for name, figure in figures.items()) + ")")
+    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
 
 
-def time_span(value: Column, kind: T.DataType) -> dict[str, Column]:
+def time_span(column: str, kind: T.DataType) -> dict[str, str]:
     """Measure the earliest and latest value of a timestamp column."""
-    time = value if isinstance(kind, T.TimestampNTZType | T.TimestampType) else F.lit(None)
-    return {"min_time": F.min(time.cast("timestamp_ntz")), "max_time": F.max(time.cast("timestamp_ntz"))}
+    is_time = isinstance(kind, T.TimestampNTZType | T.TimestampType)
+    return {
+        "min_time": _only_if(is_time, f"min({column})", "timestamp_ntz"),
+        "max_time": _only_if(is_time, f"max({column})", "timestamp_ntz"),
+    }
 
 
-def control_totals(value: Column, kind: T.DataType) -> dict[str, Column]:
+def control_totals(column: str, kind: T.DataType) -> dict[str, str]:
     """Measure the sum of a money column and the true values of a flag."""
     return {
-        "amount_total": total(value) if isinstance(kind, T.DecimalType) else F.lit(None).cast(TOTAL),
-        "true_count": F.count_if(value) if isinstance(kind, T.BooleanType) else F.lit(None).cast("long"),
+        "amount_total": _only_if(isinstance(kind, T.DecimalType), f"sum({column})", TOTAL),
+        "true_count": _only_if(isinstance(kind, T.BooleanType), f"count_if({column})", "bigint"),
     }
 
 
-def variety(value: Column, kind: T.DataType) -> dict[str, Column]:
+def variety(column: str, kind: T.DataType) -> dict[str, str]:
     """Measure a text column's blanks and greatest length, and estimate any column's distinct values."""
     is_text = isinstance(kind, T.StringType)
     # Hashing lets the sketch take every type, and empty text, which it would otherwise skip.
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+    hashed = f"nvl2({column}, xxhash64({column}), NULL)"
     return {
-        "blank_count": F.count_if(F.trim(value) == "") if is_text else F.lit(None).cast("long"),
-        "max_length": F.max(F.length(value)) if is_text else F.lit(None).cast("int"),
-        "distinct_estimate": F.hll_sketch_estimate(sketch),
+        "blank_count": _only_if(is_text, f"count_if(trim({column}) = '')", "bigint"),
+        "max_length": _only_if(is_text, f"max(length({column}))", "int"),
+        "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))",
     }
 
 
+def _only_if(applies: bool, aggregate: str, kind: str) -> str:
+    return f"try_cast({aggregate if applies else 'NULL'} AS {kind})"
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     """Return one row: a table's columns, rows, distinct values of its first column, and null cells."""
-    columns = [F.col(quoted(name)) for name in rows.columns]
-    nulls = sum(column.isNull().cast("long") for column in columns)
-    return rows.agg(
-        F.lit(len(columns)).alias("column_count"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(columns[0]).alias("distinct_keys"),
-        F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"),
+    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
+    return rows.selectExpr(
+        f"{len(rows.columns)} AS column_count",
+        "count(*) AS row_count",
+        f"count(DISTINCT {quoted(rows.columns[0])}) AS distinct_keys",
+        f"coalesce(sum({nulls}), 0) AS null_cells",
     )
 
 

@@ -140,7 +140,7 @@ def broken_relationships(fact: DataFrame, dimensions: Tables) -> DataFrame:
 
 def refunds_out_of_bounds(fact: DataFrame) -> DataFrame:
     """List the sales whose total refund is negative or above the price; a sale can be both."""
-    negative, excessive = REFUND_NOT_NEGATIVE.fails(), REFUND_WITHIN_PRICE.fails()
+    negative, excessive = F.expr(REFUND_NOT_NEGATIVE.fails), F.expr(REFUND_WITHIN_PRICE.fails)
     violations = F.array_compact(F.array(F.when(negative, "negative"), F.when(excessive, "exceeds_price")))
     return fact.where(negative | excessive).select(
         "order_item_id", F.explode(violations).alias("violation"), "price_usd", "refund_amount_usd"

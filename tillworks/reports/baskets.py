@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero, ratio
@@ -35,19 +35,21 @@ def basket_members(lines: DataFrame, orders: DataFrame | None = None, amount: Co
 
 def attach_rates(fact: DataFrame) -> DataFrame:
     """For each headline product and add-on, give the add-on's orders, units and revenue, and its attach rate."""
-    headed = fact.where(F.col("primary_product_id").isNotNull())
-    attached = (
-        headed.where(~F.col("is_primary_item") & F.col("product_id").isNotNull())
-        .groupBy("primary_product_id", F.col("product_id").alias("addon_product_id"))
+    # Every line also counts under a null add-on, so that one pass yields the headline product's own orders too.
+    # The window that hands them over holds a row per add-on.
+    addons = "if(NOT is_primary_item AND product_id IS NOT NULL, array(NULL, product_id), array(NULL))"
+    return (
+        fact.where(F.col("primary_product_id").isNotNull())
+        .withColumn("addon_product_id", F.explode(F.expr(addons)))
+        .groupBy("primary_product_id", "addon_product_id")
         .agg(
             F.count_distinct("order_id").alias("attach_orders"),
             F.count("*").alias("addon_units"),
             total("price_usd").alias("addon_revenue"),
         )
-    )
-    all_orders = headed.groupBy("primary_product_id").agg(F.count_distinct("order_id").alias("primary_orders"))
-    return attached.join(all_orders, "primary_product_id").withColumn(
-        "attach_rate", ratio("attach_orders", "primary_orders")
+        .withColumn("primary_orders", F.max("attach_orders").over(Window.partitionBy("primary_product_id")))
+        .where(F.col("addon_product_id").isNotNull())
+        .withColumn("attach_rate", ratio("attach_orders", "primary_orders"))
     )
 
 

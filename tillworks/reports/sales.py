@@ -6,13 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import month_of
-from tillworks.functions.money import total
+from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.models.star import CALENDAR_START, in_calendar
 from tillworks.models.summary import SUMMARY_KEY, monthly_sales
-from tillworks.operators.frames import stack
 from tillworks.periods import AS_OF
 
 GRAINS = ("month", "quarter", "year", "all")
@@ -71,55 +69,47 @@ def rollup_by_period(fact: DataFrame, products: DataFrame) -> DataFrame:
     add up, and the eight levels are then summed from a table of one row per product and month.
     """
     sales = fact.where(in_calendar("date_key")).join(products, "product_id", "left_semi")
-    order = F.struct(
-        F.lit(True).alias("is_order"), F.col("order_id").alias("id"), "price_usd", "net_revenue_usd"
-    )
-    customer = F.struct(
-        F.lit(False).alias("is_order"),
-        F.col("user_id").alias("id"),
-        F.lit(None).alias("price_usd"),
-        F.lit(None).alias("net_revenue_usd"),
-    )
-    # An order's or customer's window holds one row per month.
-    months_seen = Window.partitionBy("product_id", "is_order", "id").orderBy("month")
-    appearances = (
+    orders = (
         sales.withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
-        .select("product_id", month_of("date_key").alias("month"), F.inline(F.array(order, customer)))
-        .where(F.col("id").isNotNull())
-        .groupBy("product_id", "is_order", "id", "month")
+        .groupBy("product_id", "order_id", "user_id", month_of("date_key").alias("month"))
         .agg(
             total("price_usd").alias("revenue"),
             total("net_revenue_usd").alias("net_revenue"),
-            F.count_if("is_order").alias("units"),
+            F.count("*").alias("units"),
         )
-        .withColumn("last_seen", F.lag("month").over(months_seen))
     )
-
-    def period(grain: str, month: str):
-        return F.lit(CALENDAR_START) if grain == "all" else F.trunc(month, grain)
-
-    credits = []
-    for grain in GRAINS:
-        is_first = F.col("last_seen").isNull() | (period(grain, "last_seen") != period(grain, "month"))
-        credits.append(F.count_if(is_first & F.col("is_order")).alias(f"orders_{grain}"))
-        credits.append(F.count_if(is_first & ~F.col("is_order")).alias(f"customers_{grain}"))
-    additive = [total("revenue").alias("revenue"), total("net_revenue").alias("net_revenue"), F.sum("units").alias("units")]
-    levels = (
-        F.struct(
-            F.lit(grain).alias("grain"),
-            period(grain, "month").alias("period_start"),
-            F.col(f"orders_{grain}").alias("orders"),
-            F.col(f"customers_{grain}").alias("customers"),
-        )
+    customers = _summed(_with_first_credits(orders, "order_id").drop("order_id"), "product_id", "user_id", "month")
+    months = _summed(_with_first_credits(customers, "user_id").drop("user_id"), "product_id", "month")
+    levels = ", ".join(
+        f"struct('{grain}' AS grain, {_period(grain, 'month')} AS period_start, "
+        f"order_id_{grain} AS order_count, user_id_{grain} AS customer_count)"
         for grain in GRAINS
     )
-    return (
-        appearances.groupBy("product_id", "month")
-        .agg(*additive, *credits)
-        .select("*", F.inline(F.array(*levels)))
-        .groupBy("grain", "period_start", "product_id")
-        .agg(*additive, F.sum("orders").alias("order_count"), or_zero(F.sum("customers")).alias("customer_count"))
+    by_level = months.selectExpr("product_id", "revenue", "net_revenue", "units", f"inline(array({levels}))")
+    totals = _summed(by_level, "grain", "period_start", "product_id")
+    return totals.withColumns({name: to_total(name) for name in ("revenue", "net_revenue")})
+
+
+def _period(grain: str, month: str) -> str:
+    return f"DATE '{CALENDAR_START}'" if grain == "all" else f"trunc({month}, '{grain}')"
+
+
+def _with_first_credits(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``<key>_<grain>``: 1 on the first month of each period in which a non-null key meets a product.
+
+    ``rows`` has one row per product, key and month, so no window is longer than the calendar.
+    """
+    last_seen = F.lag("month").over(Window.partitionBy("product_id", key).orderBy("month"))
+    credits = (
+        f"int({key} IS NOT NULL AND (seen IS NULL OR {_period(grain, 'seen')} != {_period(grain, 'month')})) "
+        f"AS {key}_{grain}"
+        for grain in GRAINS
     )
+    return rows.withColumn("seen", last_seen).selectExpr(*rows.columns, *credits)
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys))
 
 
 def monthly_sales_from_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,13 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint once nothing uses it, which matters to streams that run for weeks.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 JOIN_SETTINGS = {
     # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -30,7 +37,7 @@ _shared_folder_lock = threading.Lock()
 
 def build_session(app_name: str = "tillworks") -> SparkSession:
     """Return the running session or start one; master and resources come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
 
 
 def apply_join_settings(spark: SparkSession) -> None:

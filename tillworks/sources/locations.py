@@ -1,6 +1,11 @@
-"""Turn the text that names a location into a source or a target."""
+"""Turn the text that names a location into a source or a target.
 
-from collections.abc import Mapping
+A JDBC URL takes its options from environment variables, so that no password shows on a command line:
+``TILLWORKS_SOURCE_USER``, ``TILLWORKS_SOURCE_PASSWORD``, ``TILLWORKS_SOURCE_SCHEMA`` and so on for any of Spark's
+JDBC options, and the same with ``TARGET``.
+"""
+
+import os
 
 from pyspark.sql import SparkSession
 
@@ -13,14 +18,11 @@ JDBC_PREFIX = "jdbc:"
 CATALOG_PREFIX = "catalog:"
 
 
-def open_source(spark: SparkSession, location: str, jdbc: Mapping[str, str] | None = None) -> Source:
-    """Open a JDBC URL, ``catalog:<database>``, a store or a folder of Parquet tables for reading.
-
-    ``jdbc`` holds the connection's options, and may name a ``schema``.
-    """
+def open_source(spark: SparkSession, location: str) -> Source:
+    """Open a JDBC URL, ``catalog:<database>``, a store or a folder of Parquet tables for reading."""
     location = str(location)
     if location.startswith(JDBC_PREFIX):
-        return _database(spark, location, jdbc)
+        return _database(spark, location, "TILLWORKS_SOURCE_")
     if location.startswith(CATALOG_PREFIX):
         return CatalogDatabase(spark, location.removeprefix(CATALOG_PREFIX))
     if SharedPath(spark, f"{location}/{PUBLICATIONS}").exists():
@@ -28,12 +30,14 @@ def open_source(spark: SparkSession, location: str, jdbc: Mapping[str, str] | No
     return ParquetFolder(spark, location)
 
 
-def open_target(spark: SparkSession, location: str, jdbc: Mapping[str, str] | None = None) -> Target:
+def open_target(spark: SparkSession, location: str) -> Target:
     """Open a JDBC URL or a store's folder for writing."""
-    return _database(spark, location, jdbc) if location.startswith(JDBC_PREFIX) else Store(spark, location)
+    if location.startswith(JDBC_PREFIX):
+        return _database(spark, location, "TILLWORKS_TARGET_")
+    return Store(spark, location)
 
 
-def _database(spark: SparkSession, url: str, jdbc: Mapping[str, str] | None) -> JdbcDatabase:
-    options = dict(jdbc or {})
+def _database(spark: SparkSession, url: str, prefix: str) -> JdbcDatabase:
+    options = {name.removeprefix(prefix).lower(): value for name, value in os.environ.items() if name.startswith(prefix)}
     schema = options.pop("schema", None)
     return JdbcDatabase(spark, url, schema, options)

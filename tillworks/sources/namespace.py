@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillworks.sources.paths import SharedPath
 
@@ -53,7 +55,16 @@ class ParquetFolder:
         return [name.removesuffix(self.SUFFIX) for name in self.path.names(f"*{self.SUFFIX}")]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}{self.SUFFIX}")
+        table = self.path / f"{name}{self.SUFFIX}"
+        if version := table.file_version():
+            return self.spark.read.schema(_file_schema(self.spark, str(table), version)).parquet(str(table))
+        return self.spark.read.parquet(str(table))
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Finding a schema takes a Spark job, so it is done once for each version of a file."""
+    return spark.read.parquet(path).schema
 
 
 class CatalogDatabase:

@@ -4,6 +4,9 @@ An incremental job reads and rewrites only the partitions that its batch touches
 number of partitions, however many rows there are.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 ID_PARTITIONS = 4096
@@ -21,6 +24,22 @@ def by_month(column: str) -> str:
     return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
+def in_months(column: str, partitions: Collection[str]) -> str:
+    """Return the SQL condition that a timestamp falls in one of these `by_month` partitions."""
+    if not partitions:
+        return "false"
+    year, month = divmod(min(map(int, partitions)), 100)
+    # The plain lower bound lets a scan skip older files, which the list alone would not.
+    earliest = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"
+    return f"{column} >= {earliest} AND {by_month(column)} IN ({', '.join(partitions)})"
+
+
+def months_from(first: date, last: date) -> list[str]:
+    """List the `by_month` partitions that cover a range of dates."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [str(month // 12 * 100 + month % 12 + 1) for month in months]
+
+
 def by_id_range(spark: SparkSession, column: str) -> str:
     """Partition by ranges of consecutive ids, so that a batch of recent ids touches few partitions.
 

@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -8,21 +9,35 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """The few file operations that DataFrame readers and writers do not offer."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "SharedPath | None" = None):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._parent = parent
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        return SharedPath(self._spark, f"{self}/{name}", self)
+
+    @cached_property
+    def _path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self):
+        return self._parent._files if self._parent else self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def file_version(self) -> tuple[int, int] | None:
+        """Return a file's modification time and length, or None if the path is not a file."""
+        if not self._files.isFile(self._path):
+            return None
+        status = self._files.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -58,7 +73,7 @@ class NewFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: SharedPath):
         self.name = uuid.uuid4().hex
-        super().__init__(spark, f"{parent}/{self.name}")
+        super().__init__(spark, f"{parent}/{self.name}", parent)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

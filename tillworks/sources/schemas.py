@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -36,7 +35,9 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them to their declared types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema))
+        return rows.selectExpr(
+            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        )
 
     def only(self, *names: str) -> "Table":
         """Return the same table with just these columns."""

@@ -52,6 +52,12 @@ class Draft:
     base: Version | None
     folder: NewFolder | None
 
+    @property
+    def changed_partitions(self) -> list[str]:
+        """The partitions that this draft adds, rewrites or removes."""
+        old, new = self.base.folders if self.base else {}, self.version.folders
+        return [partition for partition in old | new if old.get(partition) != new.get(partition)]
+
 
 class Store:
     """A namespace of tables in one folder of shared storage.
@@ -180,6 +186,12 @@ class Store:
         stored = self.materialize(name, rows)
         return Written(name, stored.count(), len(stored.inputFiles()))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the partitions that repeated appends have left in many small files."""
+        scattered = [partition for partition, folders in self._version(name).folders.items() if len(folders) > 1]
+        if scattered:
+            self.publish(self.draft_partitions(name, self.read(name, scattered), scattered))
+
     def create_table(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless one of that name exists."""
         if name not in self.table_names():

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.columns import first_label
 from tillworks.functions.dates import date_of, time_slot
 from tillworks.models.staging import stage_pageviews
-from tillworks.models.star import date_dimension
 from tillworks.operators.frames import stack
+from tillworks.session import side_by_side
 from tillworks.sources.locations import open_source
-from tillworks.sources.partitioning import by_id_range, by_month
+from tillworks.sources.partitioning import by_id_range, by_month, months_from
 from tillworks.sources.schemas import PAGEVIEWS
 from tillworks.sources.store import Draft, Store
 from tillworks.streaming.runner import replayed, start
@@ -33,19 +33,23 @@ def keep_pageviews(store: Store, pageviews: DataFrame, interval: str | None = No
 
     def step(batch: DataFrame, _: int) -> list[Draft]:
         is_sound = F.col("outcome").isNull()
-        return [
-            store.draft_append(ACCEPTED_VIEWS, batch.where(is_sound)),
-            store.draft_append(QUARANTINED_VIEWS, batch.where(~is_sound)),
-        ]
+        return side_by_side(
+            store.spark,
+            lambda: store.draft_append(ACCEPTED_VIEWS, batch.where(is_sound)),
+            lambda: store.draft_append(QUARANTINED_VIEWS, batch.where(~is_sound)),
+        )
 
     return start(store, ACCEPTED_VIEWS, judged, step, interval)
 
 
+def landed_pageviews(store: Store) -> DataFrame:
+    """Return the accepted and the quarantined pageviews together, each with its ``outcome``."""
+    return stack([store.read(ACCEPTED_VIEWS).withColumn("outcome", F.lit("accepted")), store.read(QUARANTINED_VIEWS)])
+
+
 def pageviews_between(store: Store, first: date, last: date) -> DataFrame:
     """Read the accepted pageviews of a range of dates, opening only the months that it covers."""
-    days = date_dimension(store.spark, first, (last - first).days + 1).select(F.col("date_key").alias("view_date"))
-    months = store.partitions_of(ACCEPTED_VIEWS, days)
-    return store.read(ACCEPTED_VIEWS, months).where(F.col("view_date").between(first, last))
+    return store.read(ACCEPTED_VIEWS, months_from(first, last)).where(F.col("view_date").between(first, last))
 
 
 def single_view_visits(pageviews: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def stream_pageview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the pageviews through `keep_pageviews` and return both stored tables, with each view's outcome."""
     store = Store.scratch(spark, "live")
     keep_pageviews(store, replayed(open_source(spark, data_dir), PAGEVIEWS)).awaitTermination()
-    return stack([store.read(ACCEPTED_VIEWS).withColumn("outcome", F.lit("accepted")), store.read(QUARANTINED_VIEWS)])
+    return landed_pageviews(store)
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:

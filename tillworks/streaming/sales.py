@@ -37,7 +37,7 @@ def keep_monthly_sales(store: Store, lines: DataFrame, products: DataFrame, inte
         )
     )
     summary = with_average(totals)
-    store.create_table(LIVE_SUMMARY, summary.schema, by_year("month"))
+    store.create_table(LIVE_SUMMARY, summary.schema)
     return start(store, LIVE_SUMMARY, summary, lambda rows, _: [store.draft_merge(LIVE_SUMMARY, rows, SUMMARY_KEY)], interval)
 
 
