@@ -124,7 +124,7 @@ def _users(draw: Draws) -> list[dict]:
     return [
         {
             "user_id": number,
-            "email": draw.choice([None, "", " ", f" U{draw.randrange(25)}@x.example", f"u{draw.randrange(25)}@x.example"]),
+            "email": draw.or_null(draw.choice(["", " ", " U{}@x.example", "u{}@x.example"]).format(draw.randrange(25))),
             "password_salt": "made-up-salt",
             "password_hash": "made-up-hash",
             "shipping_street_ddress": draw.choice(["1 Mill Lane", "1 MILL LANE ", "2 Mill Lane", "", None]),
@@ -162,7 +162,7 @@ def _pageviews(draw: Draws) -> list[dict]:
         session = draw.key(SESSIONS // 2)
         clocks[session] = clocks.get(session, draw.time()) + draw.choice(PAUSES)
         views.append(pageview(number, session, draw.or_null(clocks[session]), draw.choice(URLS)))
-    dead_end = [pageview(901 + step, SESSIONS, "2025-06-01", url) for step, url in enumerate(["/help", "/faq", "/help"])]
+    dead_end = [pageview(n, SESSIONS, "2025-06-01", url) for n, url in enumerate(["/help", "/faq", "/help"], 901)]
     return draw.with_repeats(views + dead_end)
 
 

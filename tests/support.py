@@ -1,7 +1,9 @@
 """Builders for small input tables, and comparison of results with DuckDB."""
 
+import atexit
 import math
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillworks.portable_sql import SHARED_VIEWS
+from tillworks.portable_sql import with_shared_views
 from tillworks.sources.schemas import LINE_CHANGES, PRODUCT_CHANGES, RAW_TABLES
 
 TABLES = {table.name: table for table in (*RAW_TABLES, LINE_CHANGES, PRODUCT_CHANGES)}
@@ -84,18 +86,19 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@cache
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """Open DuckDB with a view for each of a shop's tables."""
+    """Open DuckDB on a copy of a shop's tables."""
     connection = duckdb.connect()
+    atexit.register(connection.close)
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        connection.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
     return connection
 
 
 def ask(folder: str, query: str) -> list[tuple]:
     """Run a DuckDB query that may use the shared views."""
-    with duck(folder) as connection:
-        return connection.execute(f"{SHARED_VIEWS.read_text()} FROM ({query})").fetchall()
+    return duck(folder).execute(with_shared_views(query)).fetchall()
 
 
 def in_order(rows) -> list[tuple]:
@@ -128,10 +131,9 @@ def _same(a, b) -> bool:
 def assert_matches_sql(result: pa.Table, folder: str, statement: str) -> None:
     """Compare a result's columns and rows with those of a DuckDB statement; ``loaded_at`` is the time of the run."""
     columns = [name for name in result.column_names if name != "loaded_at"]
-    with duck(folder) as connection:
-        cursor = connection.execute(statement)
-        assert columns == [column[0] for column in cursor.description]
-        assert_same_rows(zip(*(result[name].to_pylist() for name in columns), strict=True), cursor.fetchall())
+    cursor = duck(folder).execute(statement)
+    assert columns == [column[0] for column in cursor.description]
+    assert_same_rows(zip(*(result[name].to_pylist() for name in columns), strict=True), cursor.fetchall())
 
 
 def smallest_in_component(links) -> dict:

@@ -27,7 +27,8 @@ def test_a_replica_can_be_built_on_and_queried(spark, clean_shop, tmp_path):
     assert main(["query", "refund_profile", "--source", store, "--save", results]) == 0
     statement = "SELECT day_name, net_profit_usd FROM fct_order_items JOIN dim_date USING (date_key)"
     assert main(["sql", statement, "--source", store, "--save", results]) == 0
-    assert [rows_of(Store(spark, results).read(name)) for name in ("refund_profile", "result")] == [[(1, 0, 0)], [("Wed", 6)]]
+    assert rows_of(Store(spark, results).read("refund_profile")) == [(1, 0, 0)]
+    assert rows_of(Store(spark, results).read("result")) == [("Wed", 6)]
 
 
 def test_check_passes_only_clean_data(clean_shop, odd_shop, capsys):
@@ -37,7 +38,8 @@ def test_check_passes_only_clean_data(clean_shop, odd_shop, capsys):
 
 
 @pytest.mark.parametrize(
-    ("command", "complaint"), [("monthly-load", "numeric_range(price_usd)"), ("build-gated", "Not built: stg_order_items")]
+    ("command", "complaint"),
+    [("monthly-load", "numeric_range(price_usd)"), ("build-gated", "Not built: stg_order_items")],
 )
 def test_refused_data_fails_the_command(odd_shop, tmp_path, caplog, command, complaint):
     assert main([command, "--source", odd_shop, "--target", str(tmp_path)]) == 1

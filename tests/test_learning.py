@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import ask, line, order, product, rows_of, write_tables
-from tillworks.learning import cannibalization, classifier, forecast
+from tillworks.learning import classifier, forecast
+from tillworks.learning.cannibalization import cannibalization, launch_cannibalization, weekly_revenue
 from tillworks.learning.conversion import session_conversion_model
 from tillworks.learning.promotions import promotion_uplift
 from tillworks.learning.recommendations import product_recommendations
@@ -46,7 +48,8 @@ def test_probabilities_rank_as_well_as_group_rates_and_are_calibrated(spark, lar
     baseline = ask(
         large_shop,
         f"""SELECT id, outcome, avg(known) OVER (), coalesce(avg(known) OVER (PARTITION BY kind), avg(known) OVER ())
-        FROM (SELECT *, if(time < '2025-07-01', outcome::INT, NULL) AS known FROM ({examples}) t(id, time, kind, outcome))
+        FROM (SELECT *, if(time < '2025-07-01', outcome::INT, NULL) AS known
+            FROM ({examples}) t(id, time, kind, outcome))
         QUALIFY time >= '2025-07-01' ORDER BY id""",
     )
     ids, outcomes, overall, rates = zip(*baseline, strict=True)
@@ -59,14 +62,15 @@ def test_probabilities_rank_as_well_as_group_rates_and_are_calibrated(spark, lar
 def test_a_stored_model_scores_odd_lines_without_their_refunds(spark, odd_shop, tmp_path):
     scored = rows_of(refund_risk_model(spark, odd_shop, model_path=str(tmp_path / "model")))
     later = open_shop(spark, odd_shop).lines.where("created_at >= '2025-07-01'")
-    again = rows_of(score_refund_risk(later, str(tmp_path / "model")), "order_item_id", "refund_probability")
+    model = PipelineModel.load(str(tmp_path / "model"))
+    again = rows_of(score_refund_risk(later, model), "order_item_id", "refund_probability")
     assert again == [row[:2] for row in scored] and all(0 < probability < 1 for _, probability in again)
 
 
 @pytest.mark.parametrize("history", [[], [("a", False)] * 9], ids=["empty", "one outcome"])
-def test_a_classifier_copes_with_a_poor_history(spark, tmp_path, history):
-    classifier.train(small_table(spark, history, "tag string, hit boolean"), ["tag"], "hit", str(tmp_path / "model"))
-    scored = classifier.score(small_table(spark, [("a",), ("new",), (None,)], "tag string"), str(tmp_path / "model"), "p")
+def test_a_classifier_copes_with_a_poor_history(spark, history):
+    model = classifier.train(small_table(spark, history, "tag string, hit boolean"), ["tag"], "hit")
+    scored = classifier.score(small_table(spark, [("a",), ("new",), (None,)], "tag string"), model, "p")
     assert all(0 < probability <= 0.5 for _, probability in scored.collect())
 
 
@@ -190,7 +194,7 @@ def test_cannibalization_tells_a_replacement_from_an_addition(spark, tmp_path):
     catalog = [product(1), product(2), *(product(n, launched=MONDAY + timedelta(weeks=10)) for n in (11, 12, 13))]
     shop = open_shop(spark, weekly_shop(tmp_path, catalog, basket_of))
     groups = shop.products.selectExpr("product_id", "product_id % 10 AS group_id")
-    found = cannibalization.cannibalization(cannibalization.weekly_revenue(shop.fact), shop.orders, shop.products, groups, 8)
+    found = cannibalization(weekly_revenue(shop.fact), shop.orders, shop.products, groups, 8)
     assert rows_of(found, "product_id", "revenue", "cannibalized_revenue", "incremental_revenue") == [
         (11, 800, 800, 0),
         (12, 800, 0, 800),
@@ -199,10 +203,11 @@ def test_cannibalization_tells_a_replacement_from_an_addition(spark, tmp_path):
 
 
 def test_effect_estimates_add_up_on_odd_rows(spark, odd_shop):
-    launches = cannibalization.launch_cannibalization(spark, odd_shop, weeks=2).collect()
+    launches = launch_cannibalization(spark, odd_shop, weeks=2).collect()
     assert launches and all(
         row.cannibalization_rate is None or row.cannibalized_revenue + row.incremental_revenue == row.revenue
         for row in launches
     )
     promotions = promotion_uplift(spark, odd_shop).collect()
-    assert promotions and all(row.promotion_price < row.regular_price and row.net_uplift is not None for row in promotions)
+    assert promotions
+    assert all(row.promotion_price < row.regular_price and row.net_uplift is not None for row in promotions)

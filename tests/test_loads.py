@@ -79,11 +79,12 @@ def test_a_group_without_orders_leaves_the_previous_summary(clean, loaded):
 def test_replication_stops_at_the_failed_table_and_a_rerun_finishes(spark, odd_shop, store):
     source = ParquetFolder(spark, odd_shop)
     store.replace("raw_order_items", spark.range(2))
-    unreadable = Overlay(source, {"raw_order_items": spark.range(1).select(F.raise_error("lost").cast("int").alias("n"))})
+    unreadable = Overlay(source, {"raw_order_items": spark.sql("SELECT int(raise_error('lost')) AS n")})
     with pytest.raises(LoadError) as failure:
         replicate(unreadable, store, "raw_order*", workers=1)
     assert failure.value.table == "raw_order_items"
-    assert (store.table_names(), store.read("raw_order_items").count()) == (["raw_order_item_refunds", "raw_order_items"], 2)
+    assert store.table_names() == ["raw_order_item_refunds", "raw_order_items"]
+    assert store.read("raw_order_items").count() == 2
 
     for copy in replicate(source, store, "raw_order*"):
         assert store.read(copy.table).dtypes == source.read(copy.table).dtypes
@@ -142,7 +143,8 @@ def test_quarantine_keeps_whole_orders_unchanged(clean, store):
     faulty = line(4, 1, 99, 1.005, primary=0)
     build_with_quarantine(with_rows(clean, raw_order_items=[*LINES, faulty]), store)
     assert rows_of(store.read(FACT_TABLE), "order_item_id") == [(2,), (3,)]
-    assert rows_of(store.read(QUARANTINE_TABLE)) == [(*LINES[0].values(), "same_order"), (*faulty.values(), "no_product")]
+    quarantined = rows_of(store.read(QUARANTINE_TABLE))
+    assert quarantined == [(*LINES[0].values(), "same_order"), (*faulty.values(), "no_product")]
 
 
 def test_sample_holds_whole_orders_and_their_products(spark, odd_shop, store):

@@ -91,8 +91,8 @@ def test_calendar_has_iso_weekdays_and_short_names(spark):
     days = rows_of(date_dimension(spark))
     assert (len(days), days[0][0], days[-1][0]) == (11_000, date(2010, 1, 1), date(2040, 2, 12))
     for day, *attributes in days:
-        weekday, quarter = day.isoweekday(), (day.month + 2) // 3
-        assert attributes == [day, day.year, quarter, day.month, f"{day:%b}", day.day, weekday, f"{day:%a}", weekday > 5]
+        assert attributes[:5] == [day, day.year, (day.month + 2) // 3, day.month, f"{day:%b}"]
+        assert attributes[5:] == [day.day, day.isoweekday(), f"{day:%a}", day.isoweekday() > 5]
 
 
 def test_selecting_a_model_brings_in_its_inputs_first():

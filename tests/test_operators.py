@@ -23,7 +23,7 @@ from tillworks.session import small_table
 @pytest.fixture(scope="module")
 def events(spark):
     draw = random.Random(1)
-    rows = [(n, draw.choice([1, 1, 1, 2, n, None]), draw.randrange(100), draw.choice([None, -3, 5])) for n in range(300)]
+    rows = [(n, draw.choice([1, 1, 2, n, None]), draw.randrange(100), draw.choice([None, -3, 5])) for n in range(300)]
     return small_table(spark, rows, "id long, key long, time long, amount long")
 
 
@@ -70,7 +70,7 @@ def test_a_huge_basket_is_not_expanded(spark):
     """Its two billion pairs would never finish; each item is in a second basket, so none can be pruned."""
     items = spark.range(64_000)
     members = items.selectExpr("-1L AS basket", "id AS item").union(items.selectExpr("id div 2", "id"))
-    assert rows_of(count_pairs(members, 2).groupBy("baskets", F.col("item_b") - F.col("item_a")).count()) == [(2, 1, 32_000)]
+    assert rows_of(count_pairs(members, 2).groupBy("baskets", F.expr("item_b - item_a")).count()) == [(2, 1, 32_000)]
 
 
 def test_frequent_itemsets_have_no_size_limit(spark):
@@ -112,7 +112,8 @@ def test_a_shared_value_makes_a_star_and_not_all_pairs(spark):
 def network(spark):
     """Nodes 0 to 7 feed each other; nothing flows into the cycle of 8 and 9."""
     draw = random.Random(6)
-    links = [(draw.randrange(8), draw.randrange(10), draw.random() / 12) for _ in range(25)] + [(8, 9, 0.5), (9, 8, 0.5)]
+    links = [(draw.randrange(8), draw.randrange(10), draw.random() / 12) for _ in range(25)]
+    links += [(8, 9, 0.5), (9, 8, 0.5)]
     bases = [1.0, 2.0, 0.5, 1.0, *[0.0] * 6]
     weights = np.zeros((10, 10))
     for node, origin, weight in links:

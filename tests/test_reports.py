@@ -20,16 +20,18 @@ def shop(request):
 
 
 def holders_by_product(shop, members="basket"):
-    return {item: set(orders) for item, orders in ask(shop, f"SELECT product_id, list(order_id) FROM {members} GROUP BY 1")}
+    holders = ask(shop, f"SELECT product_id, list(order_id) FROM {members} GROUP BY 1")
+    return {item: set(orders) for item, orders in holders}
 
 
 def test_frequent_bundles(spark, shop):
     holders = holders_by_product(shop)
     everyone = set().union(*holders.values())
+    needed = max(5, len(everyone) / 5000)
 
     def grow(bundle, orders):
         for item in holders:
-            if (not bundle or item > bundle[-1]) and len(shared := orders & holders[item]) >= max(5, len(everyone) / 5000):
+            if (not bundle or item > bundle[-1]) and len(shared := orders & holders[item]) >= needed:
                 yield (*bundle, item), len(shared)
                 yield from grow((*bundle, item), shared)
 
@@ -54,9 +56,9 @@ def test_product_families(spark, shop):
 def test_anchor_rank_equals_power_iteration(spark, shop):
     place = {item: number for number, (item,) in enumerate(ask(shop, "SELECT product_id FROM product"))}
     votes = np.zeros((len(place), len(place)))
-    for addon, headline, orders in ask(
-        shop, "SELECT product_id, primary_product_id, count(DISTINCT order_id) FROM sale WHERE NOT is_primary_item GROUP BY ALL"
-    ):
+    attached = """SELECT product_id, primary_product_id, count(DISTINCT order_id)
+        FROM sale WHERE NOT is_primary_item GROUP BY ALL"""
+    for addon, headline, orders in ask(shop, attached):
         if addon != headline and addon in place and headline in place:
             votes[place[addon], place[headline]] = orders
     passed = np.where(votes.any(axis=1, keepdims=True), votes, 1)
@@ -70,7 +72,9 @@ def test_anchor_rank_equals_power_iteration(spark, shop):
 
 def test_conversion_chances_equal_value_iteration(spark, shop):
     steps = ask(
-        shop, "SELECT page, lead(page) OVER (PARTITION BY website_session_id ORDER BY place) FROM web_view WHERE page NOT NULL"
+        shop,
+        """SELECT page, lead(page) OVER (PARTITION BY website_session_id ORDER BY place)
+        FROM web_view WHERE page NOT NULL""",
     )
     place = {page: number for number, page in enumerate([None, *{page for page, _ in steps}])}
     start, end = (np.array([place[page] for page in side]) for side in zip(*steps, strict=True))
@@ -86,7 +90,9 @@ def test_conversion_chances_equal_value_iteration(spark, shop):
 
 
 def test_frequent_pair_estimates(spark, shop):
-    baskets = ask(shop, "SELECT list(DISTINCT product_id) FROM line WHERE order_id + product_id NOT NULL GROUP BY order_id")
+    baskets = ask(
+        shop, "SELECT list(DISTINCT product_id) FROM line WHERE order_id + product_id NOT NULL GROUP BY order_id"
+    )
     counts = Counter(pair for (basket,) in baskets for pair in combinations(sorted(basket), 2))
     pairs = counts.total()
     found = {(a, b): rest for a, b, *rest in approx_frequent_pairs(spark, shop).collect()}

@@ -1,16 +1,29 @@
 """Scratch space comes from the cluster's setting, and concurrent jobs stop at a failure."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tillworks.session import concurrently, scratch_path, shared_folder
+from tillworks.scratch import checkpointed, scratch_path, scratch_scope, shared_folder
+from tillworks.session import concurrently
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir") + "/work-")
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    def checkpoint_file(size):
+        return Path(checkpointed(spark.range(size, numPartitions=1)).inputFiles()[0].removeprefix("file://"))
+
+    outside = checkpoint_file(1)
+    with scratch_scope(spark):
+        inside = concurrently(spark, checkpoint_file, [2, 3])
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

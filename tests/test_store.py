@@ -24,7 +24,7 @@ def numbers(spark, start, end, note="old"):
 
 def test_a_failed_write_keeps_the_old_rows_and_leaves_no_files(spark, store):
     store.replace("t", numbers(spark, 0, 3))
-    failing = numbers(spark, 0, 100).withColumn("note", F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise(""))
+    failing = numbers(spark, 0, 100).withColumn("note", F.expr("if(id = 99, raise_error('disk full'), note)"))
     with pytest.raises(LoadError, match="Could not load t"):
         store.replace("t", failing)
     assert store.read("t").count() == 3

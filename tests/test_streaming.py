@@ -68,7 +68,10 @@ def run_with_stops(spark, shop, folder, name):
 @pytest.fixture(scope="module")
 def resumed(spark, odd_shop, tmp_path_factory, narrow_id_ranges):
     with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
-        return {name: pool.submit(run_with_stops, spark, odd_shop, tmp_path_factory.mktemp(name), name) for name in STREAM_JOBS}
+        return {
+            name: pool.submit(run_with_stops, spark, odd_shop, tmp_path_factory.mktemp(name), name)
+            for name in STREAM_JOBS
+        }
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -101,7 +104,8 @@ def test_a_late_view_unites_two_visits(feed):
     store = feed("visits", [pageview(1, 7, "2025-01-01 10:00", "/first"), pageview(2, 7, "2025-01-01 11:00")])
     assert store.read(pageviews.VISITS).count() == 2
     feed("visits", [pageview(3, 7, "2025-01-01 10:30")])
-    assert rows_of(store.read(pageviews.VISITS)) == [(7, at("2025-01-01 10:00"), at("2025-01-01 11:00"), 3, "/first", 1)]
+    visits = rows_of(store.read(pageviews.VISITS))
+    assert visits == [(7, at("2025-01-01 10:00"), at("2025-01-01 11:00"), 3, "/first", 1)]
 
 
 def test_reading_a_date_range_opens_only_its_months(feed):

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import available_queries
@@ -16,6 +17,7 @@ from tillworks.plans.monthly_load import run_monthly_load
 from tillworks.plans.quarantine import build_with_quarantine
 from tillworks.plans.sample import write_sample
 from tillworks.quality.suite import check_suite_report
+from tillworks.scratch import scratch_scope
 from tillworks.session import build_session
 from tillworks.sources import schemas
 from tillworks.sources.locations import open_source, open_target
@@ -112,7 +114,8 @@ def check(spark: SparkSession, options: Options) -> None:
 def refresh(spark: SparkSession, options: Options) -> None:
     """Rebuild TARGET/replica, TARGET/warehouse and TARGET/marts in turn, and fail if a copy lost rows."""
     copies = (Store(spark, f"{options.target}/{layer}") for layer in ("replica", "warehouse"))
-    counts = sorted(refresh_all_layers(open_source(spark, options.source), *copies, _store(spark, options, "marts")).collect())
+    source, marts = open_source(spark, options.source), _store(spark, options, "marts")
+    counts = sorted(refresh_all_layers(source, *copies, marts).collect())
     _print_rows(counts)
     if differing := [table["table_name"] for table in counts if not table["layers_match"]]:
         raise CheckError(f"Row counts differ between the layers of {', '.join(differing)}")
@@ -159,19 +162,20 @@ def train(spark: SparkSession, options: Options) -> None:
     """Fit a model on everything in the source and save it in a new folder."""
     shop = open_shop(spark, options.source)
     if options.model == "refund_risk":
-        refund_risk.train_refund_risk(shop.refunded_lines, options.model_path)
+        model = refund_risk.train_refund_risk(shop.refunded_lines)
     else:
-        conversion.train_conversion(conversion.with_conversion(shop.sessions, shop.orders), options.model_path)
+        model = conversion.train_conversion(conversion.with_conversion(shop.sessions, shop.orders))
+    model.save(options.model_path)
 
 
 @command("score", "model", "--source", "--model-path", "--save")
 def score(spark: SparkSession, options: Options) -> None:
     """Score the source's lines or sessions with a saved model."""
-    shop = open_shop(spark, options.source)
+    shop, model = open_shop(spark, options.source), PipelineModel.load(options.model_path)
     if options.model == "refund_risk":
-        scored = refund_risk.score_refund_risk(shop.lines, options.model_path)
+        scored = refund_risk.score_refund_risk(shop.lines, model)
     else:
-        scored = conversion.score_conversion(shop.sessions, options.model_path)
+        scored = conversion.score_conversion(shop.sessions, model)
     _deliver(scored, f"{options.model}_scores", options)
 
 
@@ -222,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Name and describe the ready-made queries.")
     for name, (function, arguments) in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        options.set_defaults(run=function)
         for argument in arguments:
             options.add_argument(argument, **ARGUMENTS[argument])
     return parser
@@ -236,7 +241,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        COMMANDS[options.command][0](build_session(f"tillworks {options.command}"), options)
+        spark = build_session(f"tillworks {options.command}")
+        with scratch_scope(spark):
+            options.run(spark, options)
     except Exception as error:
         # A refusal explains itself; anything with a deeper cause needs its traceback.
         log.error("%s failed: %s", options.command, error, exc_info=error.__cause__ or not isinstance(error, JobError))

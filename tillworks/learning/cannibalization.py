@@ -16,7 +16,8 @@ from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.reports.baskets import basket_members, families
-from tillworks.session import checkpointed, side_by_side
+from tillworks.scratch import checkpointed
+from tillworks.session import side_by_side
 
 
 def weekly_revenue(fact: DataFrame) -> DataFrame:
@@ -26,8 +27,10 @@ def weekly_revenue(fact: DataFrame) -> DataFrame:
     )
 
 
-def cannibalization(weekly: DataFrame, orders: DataFrame, products: DataFrame, groups: DataFrame, weeks: int) -> DataFrame:
-    """Compare the ``weeks`` before each launch week with the ``weeks`` after it.
+def cannibalization(
+    weekly: DataFrame, orders: DataFrame, products: DataFrame, groups: DataFrame, weeks: int
+) -> DataFrame:
+    """Compare the `weekly_revenue` of the ``weeks`` before each launch week with that of the ``weeks`` after it.
 
     ``groups`` assigns each ``product_id`` a ``group_id``, such as a category. Launches are left out unless the
     shop had orders in all those weeks. Without rivals or revenue, the rate is null.
@@ -37,47 +40,16 @@ def cannibalization(weekly: DataFrame, orders: DataFrame, products: DataFrame, g
             "product_id", "product_name", "group_id", week_of("product_created_at").alias("launch_week")
         )
     )
-    offsets = F.lit([offset for offset in range(-weeks, weeks + 1) if offset])
-    is_after = F.col("offset") > 0
-
-    def around_weeks(rows: DataFrame) -> DataFrame:
-        """Repeat weekly rows for each ``pivot`` week in whose comparison they take part."""
-        return rows.withColumn("offset", F.explode(offsets)).withColumn("pivot", F.date_sub("week", F.col("offset") * 7))
-
-    def summed(figure: str, condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col(figure).cast("double"))))
-
-    traffic = (
-        around_weeks(orders.groupBy(week_of("created_at").alias("week")).count())
-        .groupBy("pivot")
-        .agg(ratio(summed("count", is_after), summed("count", ~is_after)).alias("growth"), F.count("*").alias("open"))
-        .where(F.col("open") == 2 * weeks)
-    )
-    sales = weekly.join(catalog, "product_id")
-    cohorts = sales.groupBy("group_id", "launch_week", "week").agg(
-        F.sum("revenue").alias("revenue"), F.sum("variance").alias("variance")
-    )
-    is_rival, growth = F.col("launch_week") < F.date_sub("pivot", 7 * weeks), F.col("growth")
-    shifts = (
-        around_weeks(cohorts)
-        .join(traffic, "pivot")
-        .groupBy("group_id", "pivot", growth)
-        .agg(
-            (summed("revenue", is_rival & ~is_after) * growth).alias("rivals_expected"),
-            summed("revenue", is_rival & is_after).alias("rivals_actual"),
-            (summed("revenue", ~is_rival & is_after) - summed("revenue", ~is_rival & ~is_after) * growth).alias("gained"),
-            F.sqrt(summed("variance", is_rival & is_after) + summed("variance", is_rival & ~is_after) * growth**2).alias("noise"),
-        )
-        .withColumnRenamed("pivot", "launch_week")
-    )
+    sales, traffic = weekly.join(catalog, "product_id"), checkpointed(_traffic_growth(orders, weeks))
     earned = (
         sales.where(F.datediff("week", "launch_week").between(7, 7 * weeks))
         .groupBy("product_id")
         .agg(total("revenue").alias("revenue"))
     )
+    shifts = _group_shifts(sales, traffic, weeks).withColumnRenamed("pivot", "launch_week")
 
     revenue = or_zero("revenue")
-    gained = F.when((F.col("rivals_expected") > 0) & (revenue > 0), F.greatest("gained", revenue))
+    gained = F.when((F.col("rivals_expected") > 0) & (revenue > 0), F.greatest("newcomers_gained", revenue))
     measured = ratio(F.col("rivals_expected") - F.col("rivals_actual"), gained)
     rate = F.when(measured < 0, 0.0).when(measured > 1, 1.0).otherwise(measured)
     return (
@@ -90,13 +62,61 @@ def cannibalization(weekly: DataFrame, orders: DataFrame, products: DataFrame, g
             to_total("rivals_expected").alias("rivals_expected_revenue"),
             to_total("rivals_actual").alias("rivals_revenue"),
             rate.alias("cannibalization_rate"),
-            ratio("noise", gained).alias("rate_standard_error"),
+            ratio(F.sqrt("rivals_variance"), gained).alias("rate_standard_error"),
             to_total(revenue * rate).alias("cannibalized_revenue"),
             to_total(revenue - to_total(revenue * rate)).alias("incremental_revenue"),
         )
     )
 
 
+def _around_pivots(rows: DataFrame, weeks: int) -> DataFrame:
+    """Repeat weekly rows for each ``pivot`` week at most ``weeks`` away, saying whether they come ``after`` it."""
+    offsets = F.lit([7 * offset for offset in range(-weeks, weeks + 1) if offset])
+    return rows.withColumn("offset", F.explode(offsets)).withColumns(
+        {"pivot": F.date_sub("week", "offset"), "after": F.col("offset") > 0}
+    )
+
+
+def _summed(figure: str, condition: str) -> Column:
+    return F.expr(f"coalesce(sum(double({figure})) FILTER (WHERE {condition}), 0)")
+
+
+def _traffic_growth(orders: DataFrame, weeks: int) -> DataFrame:
+    """Give the shop's orders after each ``pivot`` week over those before it, where all those weeks had some."""
+    growth = ratio(_summed("count", "after"), _summed("count", "NOT after"))
+    return (
+        _around_pivots(orders.groupBy(week_of("created_at").alias("week")).count(), weeks)
+        .groupBy("pivot")
+        .agg(growth.alias("growth"), F.count("*").alias("open"))
+        .where(F.col("open") == 2 * weeks)
+    )
+
+
+def _group_shifts(sales: DataFrame, traffic: DataFrame, weeks: int) -> DataFrame:
+    """Per group and ``pivot`` week, measure how the established products and the newcomers fared across it.
+
+    Products launched in the same week are summed first, so no launch is ever paired with each of its rivals.
+    """
+    cohorts = sales.groupBy("group_id", "launch_week", "week").agg(
+        total("revenue").alias("revenue"), F.sum("variance").alias("variance")
+    )
+    growth = F.col("growth")
+    gained = _summed("revenue", "NOT rival AND after") - _summed("revenue", "NOT rival AND NOT after") * growth
+    variance = _summed("variance", "rival AND after") + _summed("variance", "rival AND NOT after") * growth**2
+    return (
+        _around_pivots(cohorts, weeks)
+        .join(traffic, "pivot")
+        .withColumn("rival", F.col("launch_week") < F.date_sub("pivot", 7 * weeks))
+        .groupBy("group_id", "pivot", growth)
+        .agg(
+            (_summed("revenue", "rival AND NOT after") * growth).alias("rivals_expected"),
+            _summed("revenue", "rival AND after").alias("rivals_actual"),
+            variance.alias("rivals_variance"),
+            gained.alias("newcomers_gained"),
+        )
+    )
+
+
 def launch_cannibalization(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
     """The `cannibalization` of every launch, within product families derived from the baskets."""
     shop = open_shop(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Logistic regression on categorical features, stored as a Spark ML pipeline.
+"""Logistic regression on categorical features, as a Spark ML pipeline that can be saved and loaded.
 
 Examples with equal features are collapsed into one weighted row first. The fit is the same, but its iterations
 run over the distinct feature combinations rather than over the sales or sessions.
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import stack
-from tillworks.session import checkpointed, small_table
+from tillworks.scratch import checkpointed
+from tillworks.session import small_table
 
 # Hashing bounds the model's size, and lets it score values that it has never seen.
 HASHED_FEATURES = 2**16
@@ -25,8 +26,8 @@ PRIOR_SPREAD = 0.7
 COMBINATIONS_PER_TASK = 200_000
 
 
-def train(examples: DataFrame, features: Sequence[str], outcome: str, model_path: str) -> None:
-    """Fit the chance of the boolean ``outcome`` and save the model; ``model_path`` must not exist yet."""
+def train(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
+    """Fit the chance of the boolean ``outcome``."""
     # Half an example of either outcome keeps the fit defined when the history has only one of them, or is empty.
     neutral = small_table(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     counted = examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(
@@ -38,10 +39,9 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str, model_path
         FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=1 / (PRIOR_SPREAD**2 * size), standardization=False, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1)).save(model_path)
+    return Pipeline(stages=stages).fit(weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1))
 
 
-def score(rows: DataFrame, model_path: str, name: str) -> DataFrame:
-    """Add the saved model's probability to ``rows`` as column ``name``."""
-    scored = PipelineModel.load(model_path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+def score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add the model's probability to ``rows`` as column ``name``."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from tillworks.functions.dates import date_of
 from tillworks.functions.text import label
 from tillworks.learning.classifier import score, train
 from tillworks.models.shop import open_shop
-from tillworks.session import scratch_path
+from tillworks.scratch import scratch_path
 
 FEATURES = ["source", "device", "source_and_device", "is_repeat_session", "is_signed_in"]
 TRAIN_BEFORE = date(2025, 7, 1)
@@ -33,14 +34,14 @@ def _with_features(sessions: DataFrame) -> DataFrame:
     )
 
 
-def train_conversion(sessions: DataFrame, model_path: str) -> None:
-    """Learn from sessions `with_conversion`, and save the model."""
-    train(_with_features(sessions), FEATURES, "converted", model_path)
+def train_conversion(sessions: DataFrame) -> PipelineModel:
+    """Learn from sessions `with_conversion`."""
+    return train(_with_features(sessions), FEATURES, "converted")
 
 
-def score_conversion(sessions: DataFrame, model_path: str) -> DataFrame:
+def score_conversion(sessions: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each staged session's ``order_probability``."""
-    return score(_with_features(sessions), model_path, "order_probability").select(*sessions.columns, "order_probability")
+    return score(_with_features(sessions), model, "order_probability").select(*sessions.columns, "order_probability")
 
 
 def session_conversion_model(
@@ -49,9 +50,9 @@ def session_conversion_model(
     """Train on earlier sessions, store the model, and score the later sessions beside their outcome."""
     shop = open_shop(spark, data_dir)
     sessions = with_conversion(shop.sessions.drop("utm_campaign", "utm_content", "http_referer"), shop.orders)
-    model_path = model_path or scratch_path(spark, "conversion-model")
     is_history = date_of("created_at") < train_before
-    train_conversion(sessions.where(is_history), model_path)
-    return score_conversion(sessions.where(~is_history), model_path).select(
+    model = train_conversion(sessions.where(is_history))
+    model.save(model_path or scratch_path(spark, "conversion-model"))
+    return score_conversion(sessions.where(~is_history), model).select(
         "website_session_id", "order_probability", "converted"
     )

@@ -6,13 +6,14 @@ products by their exponentially smoothed shares.
 """
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero, ratio
 from tillworks.models.shop import open_shop
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 FIRST_WEEK = date(2026, 3, 2)
 WEEKS_PER_YEAR = 52
@@ -58,9 +59,9 @@ def forecast_demand(weekly: DataFrame, products: DataFrame, first_week: date, ho
     # At most one number for each of the weeks just selected.
     shop_units = dict(history.groupBy(week).sum("units").collect())
 
-    # A young product is compared only with the weeks it was on sale: by its age, the shop's smoothed units since then.
+    # A young product is compared only with the weeks it was on sale, so the shop's units are summed for every age.
     decay = 0.5 ** (1 / SHARE_HALF_LIFE_WEEKS)
-    offered = [sum(shop_units.get(-back, 0) * decay**back for back in range(1, age + 1)) for age in range(1, WEEKS_PER_YEAR + 1)]
+    offered = list(accumulate(shop_units.get(-back, 0) * decay**back for back in range(1, WEEKS_PER_YEAR + 1)))
     age = -F.least(_week_number("product_created_at", first_week), F.col("first_sold"))
     shares = checkpointed(
         history.where(week >= -WEEKS_PER_YEAR)
@@ -73,7 +74,8 @@ def forecast_demand(weekly: DataFrame, products: DataFrame, first_week: date, ho
         )
     )
     whole = shares.agg(F.sum("share")).first()[0]
-    return shares.select("*", F.posexplode(F.lit(shop_forecast(shop_units, horizon))).alias("week", "shop_units")).select(
+    weeks_ahead = F.posexplode(F.lit(shop_forecast(shop_units, horizon))).alias("week", "shop_units")
+    return shares.select("*", weeks_ahead).select(
         "product_id",
         week,
         F.date_add(F.lit(first_week), week * 7).alias("week_start"),

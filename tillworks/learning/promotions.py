@@ -18,8 +18,8 @@ from tillworks.functions.columns import or_zero, ratio
 from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
-from tillworks.models.star import in_calendar
-from tillworks.session import checkpointed
+from tillworks.models.star import credited_sales, in_calendar
+from tillworks.scratch import checkpointed
 
 MIN_DISCOUNT = 0.05
 NEARBY_WEEKS = 8
@@ -27,26 +27,17 @@ NEARBY_WEEKS = 8
 
 def product_weeks(fact: DataFrame) -> DataFrame:
     """Per product and week: its commonest positive price, its units and net profit, and those of its add-ons."""
-    own = F.struct(F.col("product_id").alias("product"), F.lit(True).alias("is_own"), F.col("price_usd").alias("price"))
-    as_addon = F.struct(
-        F.when(F.col("primary_product_id") != F.col("product_id"), F.col("primary_product_id")).alias("product"),
-        F.lit(False).alias("is_own"),
-        F.lit(None).alias("price"),
-    )
-    is_own, lines, profit = F.col("is_own"), F.col("lines"), F.col("profit")
     return (
-        fact.where(in_calendar("date_key"))
-        .select(week_of("date_key").alias("week"), "net_profit_usd", F.inline(F.array(own, as_addon)))
-        .where(F.col("product").isNotNull())
-        .groupBy(F.col("product").alias("product_id"), "week", is_own, "price")
-        .agg(F.count("*").alias("lines"), total("net_profit_usd").alias("profit"))
+        credited_sales(fact.where(in_calendar("date_key")))
+        .groupBy("product_id", week_of("date_key").alias("week"), "is_own", F.expr("if(is_own, price_usd, 0) AS price"))
+        .agg(F.count("*").alias("lines"), total("net_profit_usd").alias("earned"))
         .groupBy("product_id", "week")
         .agg(
-            F.max(F.when(F.col("price") > 0, F.struct(lines, "price")))["price"].alias("price"),
-            or_zero(F.sum(F.when(is_own, lines))).alias("units"),
-            or_zero(total(F.when(is_own, profit))).alias("profit"),
-            or_zero(F.sum(F.when(~is_own, lines))).alias("addon_units"),
-            or_zero(total(F.when(~is_own, profit))).alias("addon_profit"),
+            F.max(F.when(F.col("price") > 0, F.struct("lines", "price")))["price"].alias("price"),
+            F.expr("sum(if(is_own, lines, 0)) AS units"),
+            or_zero(total("if(is_own, earned, 0)")).alias("profit"),
+            F.expr("sum(if(is_own, 0, lines)) AS addon_units"),
+            or_zero(total("if(is_own, 0, earned)")).alias("addon_profit"),
         )
     )
 
@@ -66,7 +57,13 @@ def with_baselines(weeks: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``usual_<figure>`` to each week from a product's first sale to its last, silent weeks included."""
     figures = ("units", "profit", "addon_units", "addon_profit")
     traffic = orders.groupBy(week_of("created_at").alias("week")).agg(F.count("*").alias("orders"))
-    on_sale = weeks.groupBy("product_id").agg(F.sequence(F.min("week"), F.max("week"), F.expr("INTERVAL 7 DAYS")).alias("weeks"))
+    on_sale = weeks.groupBy("product_id").agg(F.expr("sequence(min(week), max(week), INTERVAL 7 DAYS) AS weeks"))
+    gapless = (
+        on_sale.select("product_id", F.explode("weeks").alias("week"))
+        .join(traffic, "week", "left")
+        .join(weeks, ["product_id", "week"], "left")
+        .fillna(0, ["orders", *figures])
+    )
     nearby = Window.partitionBy("product_id").orderBy("week").rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
 
     def ordinary(figure: str) -> Column:
@@ -76,14 +73,8 @@ def with_baselines(weeks: DataFrame, orders: DataFrame) -> DataFrame:
     # expected units given at least one, under a Poisson law.
     expected = F.col("orders") * ratio(ordinary("units"), ordinary("orders"))
     usual_units = F.when(F.col("is_promoted"), ratio(expected, -F.expm1(-expected))).otherwise(expected)
-    return (
-        with_regular_price(
-            on_sale.select("product_id", F.explode("weeks").alias("week"))
-            .join(traffic, "week", "left")
-            .join(weeks, ["product_id", "week"], "left")
-            .withColumns({name: or_zero(name) for name in ("orders", *figures)})
-        )
-        .withColumns({f"usual_{name}": usual_units * ratio(ordinary(name), ordinary("units")) for name in figures})
+    return with_regular_price(gapless).withColumns(
+        {f"usual_{name}": usual_units * ratio(ordinary(name), ordinary("units")) for name in figures}
     )
 
 
@@ -107,13 +98,13 @@ def uplifts(fact: DataFrame, orders: DataFrame, diversion: float | None = None)
     """Return one row per promotion. ``diversion`` overrides the estimated `diversion_rate`."""
     weeks = checkpointed(with_baselines(checkpointed(product_weeks(fact)), orders))
     diversion = diversion_rate(weeks) if diversion is None else diversion
-    unit_profits = (
-        weeks.where(~F.col("is_promoted")).groupBy("week").agg(ratio(F.sum("profit"), F.sum("units")).alias("unit_profit"))
-    )
+    ordinary = weeks.where(~F.col("is_promoted"))
+    unit_profits = ordinary.groupBy("week").agg(ratio(F.sum("profit"), F.sum("units")).alias("unit_profit"))
 
     def extra(figure: str) -> Column:
         return F.col(figure) - F.col(f"usual_{figure}")
 
+    diverted_units = diversion * (extra("units") + extra("addon_units"))
     weeks_into_run = F.row_number().over(Window.partitionBy("product_id").orderBy("week"))
     return (
         weeks.where(F.col("is_promoted") & F.col("usual_units").isNotNull())
@@ -129,7 +120,7 @@ def uplifts(fact: DataFrame, orders: DataFrame, diversion: float | None = None)
             F.sum("usual_units").alias("baseline_units"),
             to_total(F.sum(extra("profit"))).alias("own_uplift"),
             to_total(F.sum(extra("addon_profit"))).alias("addon_uplift"),
-            to_total(F.sum(diversion * (extra("units") + extra("addon_units")) * or_zero("unit_profit"))).alias("diverted_profit"),
+            to_total(F.sum(diverted_units * or_zero("unit_profit"))).alias("diverted_profit"),
         )
         .drop("run")
         .withColumn("net_uplift", to_total(F.col("own_uplift") + F.col("addon_uplift") - F.col("diverted_profit")))

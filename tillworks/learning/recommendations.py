@@ -17,7 +17,7 @@ from tillworks.models.shop import open_shop
 from tillworks.operators.frames import labelled, stack, top_per_group
 from tillworks.operators.sequences import with_running_totals
 from tillworks.reports.baskets import basket_members, partners
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 TRAIN_BEFORE = date(2026, 1, 1)
 MIN_RULE_ORDERS = 2
@@ -54,12 +54,13 @@ def recommend(owned: DataFrame, rules: DataFrame, products: DataFrame, k: int) -
     )
     # Each cue adds to some products' scores. Owning a product rules it out.
     effects = stack(
-        labelled(rows.toDF("cue", "product_id", "gain"), is_place=is_place)
-        for is_place, rows in (
-            (False, rules),
-            (False, products.select("product_id", "product_id", F.lit(float("-inf")))),
-            (True, popularity_places(owned, products).select("popularity", "product_id", MIN_CONFIDENCE / F.col("popularity"))),
-        )
+        [
+            labelled(rules.toDF("cue", "product_id", "gain"), is_place=False),
+            products.selectExpr("false AS is_place", "product_id AS cue", "product_id", "double('-inf') AS gain"),
+            popularity_places(owned, products).selectExpr(
+                "true AS is_place", "popularity AS cue", "product_id", f"double({MIN_CONFIDENCE}) / popularity AS gain"
+            ),
+        ]
     )
     # Partitioning by customer first lets the much larger joined rows be summed and ranked where they arise.
     scores = (

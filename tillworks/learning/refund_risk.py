@@ -2,13 +2,14 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import date_of
 from tillworks.learning.classifier import score, train
 from tillworks.models.shop import open_shop
-from tillworks.session import scratch_path
+from tillworks.scratch import scratch_path
 
 FEATURES = ["product_id", "is_primary_item", "price_tier"]
 TRAIN_BEFORE = date(2025, 7, 1)
@@ -18,15 +19,15 @@ def _with_features(lines: DataFrame) -> DataFrame:
     return lines.withColumn("price_tier", F.floor(F.log2(F.abs("price_usd") + 1)))
 
 
-def train_refund_risk(refunded_lines: DataFrame, model_path: str) -> None:
-    """Learn from lines whose refunds have had time to come in, and save the model."""
+def train_refund_risk(refunded_lines: DataFrame) -> PipelineModel:
+    """Learn from lines whose refunds have had time to come in."""
     was_refunded = F.coalesce(F.col("refund_amount_usd") > 0, F.lit(False))
-    train(_with_features(refunded_lines).withColumn("was_refunded", was_refunded), FEATURES, "was_refunded", model_path)
+    return train(_with_features(refunded_lines).withColumn("was_refunded", was_refunded), FEATURES, "was_refunded")
 
 
-def score_refund_risk(lines: DataFrame, model_path: str) -> DataFrame:
+def score_refund_risk(lines: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each staged line's ``refund_probability``, from what is known at the sale."""
-    return score(_with_features(lines), model_path, "refund_probability").drop("price_tier")
+    return score(_with_features(lines), model, "refund_probability").drop("price_tier")
 
 
 def refund_risk_model(
@@ -34,9 +35,9 @@ def refund_risk_model(
 ) -> DataFrame:
     """Train on earlier lines, store the model, and score the later lines beside what became of them."""
     lines = open_shop(spark, data_dir).refunded_lines
-    model_path = model_path or scratch_path(spark, "refund-risk-model")
     is_history = date_of("created_at") < train_before
-    train_refund_risk(lines.where(is_history), model_path)
-    return score_refund_risk(lines.where(~is_history), model_path).select(
+    model = train_refund_risk(lines.where(is_history))
+    model.save(model_path or scratch_path(spark, "refund-risk-model"))
+    return score_refund_risk(lines.where(~is_history), model).select(
         "order_item_id", "refund_probability", (F.col("refund_amount_usd") > 0).alias("was_refunded")
     )

@@ -11,12 +11,14 @@ from tillworks.functions.columns import or_zero, ratio
 from tillworks.functions.money import total
 from tillworks.models.shop import open_shop
 from tillworks.periods import AS_OF
-from tillworks.session import checkpointed, concurrently
+from tillworks.scratch import checkpointed
+from tillworks.session import concurrently
 
 FIGURES = ("recency_days", "order_count", "spend")
 
 # In standard deviations; segments are some twenty times wider.
 CELL_WIDTH = 0.1
+CELLS_PER_TASK = 50_000
 
 # k-means can settle in a poor optimum, so it starts from each of these and the tightest result is kept.
 SEEDS = (1, 2, 3)
@@ -48,7 +50,8 @@ def with_segments(figures: DataFrame, k: int) -> DataFrame:
         .agg(array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight"))
         .select("features", "weight")
     )
-    k = min(k, cells.count())
+    filled_cells = cells.count()
+    cells, k = cells.coalesce(filled_cells // CELLS_PER_TASK + 1), min(k, filled_cells)
     if k < 2:
         return points.drop("point").withColumn("segment", F.lit(1))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.models import star
 from tillworks.models.staging import STAGING_VIEWS
 from tillworks.models.summary import SUMMARY_TABLE, stamped_monthly_sales
-from tillworks.session import apply_join_settings, concurrently
+from tillworks.session import concurrently, split_skewed_joins
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source
 from tillworks.sources.store import Store
@@ -75,7 +75,7 @@ class Shop:
     fact = _shorthand(FACT_TABLE)
 
     def __init__(self, source: Source):
-        apply_join_settings(source.spark)
+        split_skewed_joins(source.spark)
         self.spark = source.spark
         self._source = source
         self._tables: dict[str, DataFrame] = {}

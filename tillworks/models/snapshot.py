@@ -1,4 +1,4 @@
-"""A daily aggregate fact per product, on a cash basis: money counts on the day that it moves."""
+"""Facts on a cash basis: money counts on the day that it moves, so a late refund restates nothing."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,32 @@ def product_days(fact: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
+def refund_fact(refunds: DataFrame, fact: DataFrame) -> DataFrame:
+    """Give each refund payment, once, the order, customer and product of its sale and the days since that sale.
+
+    A payment whose sale is not in the fact stays, with those columns null: the money left the shop all the same.
+    """
+    sales = fact.select("order_item_id", "order_id", "user_id", "product_id", F.col("date_key").alias("sale_date"))
+    return (
+        refunds.distinct()
+        .join(sales, "order_item_id", "left")
+        .select(
+            "order_item_refund_id",
+            *sales.columns,
+            date_of("created_at").alias("refund_date"),
+            F.datediff("created_at", "sale_date").alias("days_to_refund"),
+            "refund_amount_usd",
+        )
+    )
+
+
+def fct_refunds(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
+    """Store one row per refund payment, for matching refunds against the payment provider, and return it."""
+    shop = open_shop(spark, data_dir)
+    target = target or Store.scratch(spark, "marts")
+    return target.materialize("fct_refunds", refund_fact(shop.refunds, shop.fact))
+
+
 def daily_product_snapshot(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store `product_days` and return it."""
     shop = open_shop(spark, data_dir)

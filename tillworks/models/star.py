@@ -10,12 +10,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import MONEY, to_money, total
+from tillworks.functions.columns import ColumnOrName, as_column
+from tillworks.functions.money import MONEY, total
 
 CALENDAR_START = date(2010, 1, 1)
 CALENDAR_DAYS = 11_000
 SATURDAY = 6
 
+GROSS_PROFIT = f"try_cast(price_usd - cogs_usd AS {MONEY})"
+NET_REVENUE = f"try_cast(price_usd - refund_amount_usd AS {MONEY})"
+NET_PROFIT = f"try_cast(price_usd - cogs_usd - refund_amount_usd AS {MONEY})"
+
 
 def date_dimension(spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """Describe ``days`` consecutive dates. Weekdays count from Monday as 1; names have three letters."""
@@ -34,9 +39,9 @@ def date_dimension(spark: SparkSession, start: date = CALENDAR_START, days: int
     )
 
 
-def in_calendar(day: str) -> Column:
+def in_calendar(day: ColumnOrName) -> Column:
     """Test whether the standard date dimension has a date. Unlike a join, this filter reaches the scan."""
-    return F.col(day).between(CALENDAR_START, CALENDAR_START + timedelta(CALENDAR_DAYS - 1))
+    return as_column(day).between(CALENDAR_START, CALENDAR_START + timedelta(CALENDAR_DAYS - 1))
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
@@ -76,9 +81,9 @@ def with_measures(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "cogs_usd",
         "refund_amount_usd",
         "is_primary_item",
-        f"try_cast(price_usd - cogs_usd AS {MONEY}) AS gross_profit_usd",
-        f"try_cast(price_usd - refund_amount_usd AS {MONEY}) AS net_revenue_usd",
-        f"try_cast(price_usd - cogs_usd - refund_amount_usd AS {MONEY}) AS net_profit_usd",
+        f"{GROSS_PROFIT} AS gross_profit_usd",
+        f"{NET_REVENUE} AS net_revenue_usd",
+        f"{NET_PROFIT} AS net_profit_usd",
         "refund_amount_usd > 0 AS has_refund",
         "created_at",
         *keep,
@@ -97,7 +102,17 @@ def order_totals(refunded_lines: DataFrame) -> DataFrame:
     """
     return refunded_lines.groupBy("order_id").agg(
         F.count("*").alias("units"),
-        total(to_money(F.col("price_usd") - F.col("refund_amount_usd"))).alias("net_revenue"),
+        total(NET_REVENUE).alias("net_revenue"),
+    )
+
+
+def credited_sales(fact: DataFrame) -> DataFrame:
+    """List each sale under its own product (``is_own``), and again under its order's headline product if different."""
+    credits = "stack(2, product_id, true, if(primary_product_id != product_id, primary_product_id, NULL), false)"
+    return (
+        fact.selectExpr("* EXCEPT (product_id)", f"{credits} AS (credited, is_own)")
+        .withColumnRenamed("credited", "product_id")
+        .where("product_id IS NOT NULL")
     )
 
 

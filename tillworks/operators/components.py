@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 # 16 MB of node ids.
 LINKS_PER_TASK = 1_000_000

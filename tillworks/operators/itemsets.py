@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import TOTAL, to_total, total
 from tillworks.operators.frames import stack
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 TILE_WIDTH = 256
 MAX_SET_ASIDE = 64
@@ -43,7 +43,7 @@ def count_pairs(members: DataFrame, min_baskets: int, tile_width: int = TILE_WID
     together = _tiled_pairs(counted, tile_width) if len(widest) > len(set_aside) else _narrow_pairs(counted)
     measures = [F.count("*").alias("baskets")]
     if "amount" in members.columns:
-        measures.append(total(_add(F.col("one.amount"), F.col("other.amount"))).alias("amount"))
+        measures.append(total("coalesce(one.amount + other.amount, one.amount, other.amount)").alias("amount"))
     pairs = together.groupBy("item_a", "item_b").agg(*measures)
     if set_aside:
         pairs = _add_by_lookup(pairs, members.where(is_set_aside))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import JobError
 from tillworks.functions.columns import or_zero
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 # A block's matrix takes about 32 MB.
 NODES_PER_BLOCK = 2048

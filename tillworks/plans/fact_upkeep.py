@@ -15,7 +15,7 @@ from tillworks.errors import JobError
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import to_money, total
 from tillworks.models.shop import FACT_TABLE, open_shop
-from tillworks.models.star import with_measures, with_order
+from tillworks.models.star import refund_totals, with_measures, with_order
 from tillworks.operators.frames import stack
 from tillworks.session import side_by_side
 from tillworks.sources.partitioning import by_id_range
@@ -37,7 +37,7 @@ def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) ->
     Only rows of the lines that the load names are computed, and only their id ranges are rewritten.
     """
     sales = sales.withColumn("first_load", F.lit(load))
-    entries = refunds.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(total("refund_amount_usd").alias("amount"), F.lit(load).alias("load"))
+    entries = refund_totals(refunds.dropna(subset=KEY)).toDF(KEY, "amount").withColumn("load", F.lit(load))
     if FACT_TABLE not in store.table_names():
         by_line = by_id_range(store.spark, KEY)
         store.create_table(REFUND_LEDGER, entries.schema, by_line)

@@ -1,12 +1,15 @@
-"""Keep the product dimension current from a feed of catalog edits, overwriting rather than keeping history."""
+"""Apply the feed of catalog edits: overwrite the current product dimension, or lay out each product's history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import time_slot
+from tillworks.models.shop import open_shop
 from tillworks.models.staging import stage_products
 from tillworks.models.star import product_dimension
 from tillworks.operators.changes import VERSION
 from tillworks.operators.frames import stack
+from tillworks.operators.sequences import with_previous
 from tillworks.quality.checks import first_failure
 from tillworks.quality.constraints import row_constraints
 from tillworks.session import side_by_side
@@ -31,11 +34,10 @@ def upserted(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     if "outcome" not in dimension.columns:
         dimension = dimension.withColumn("outcome", F.lit("kept"))
-    edits = accepted.select("product_id", *ATTRIBUTES, *VERSION).withColumnsRenamed(ATTRIBUTES)
     was_in_catalog = F.count_if(F.col("outcome") != "inserted") > 0
     outcome = F.when(~was_in_catalog, "inserted").when(F.count("change_id") > 0, "updated").otherwise("kept")
     return (
-        stack([dimension, edits])
+        stack([dimension, _as_dimension_rows(accepted)])
         .groupBy("product_id")
         .agg(F.max(F.struct(*VERSION, *ATTRIBUTES.values())).alias("newest"), outcome.alias("outcome"))
         .select("product_id", "newest.*", "outcome")
@@ -59,6 +61,39 @@ def merge_product_changes(store: Store, changes: DataFrame, catalog: DataFrame)
     store.publish(*side_by_side(store.spark, *drafts))
 
 
+def product_versions(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
+    """List every state that a product has had, from ``valid_from`` up to but excluding ``valid_to``.
+
+    The catalog's own state has no start and the current one no end. A change that another overrode at the same
+    instant never held, and is left out.
+    """
+    newest_first = with_previous(
+        stack([dimension, _as_dimension_rows(accepted).distinct()]),
+        keys=["product_id"],
+        order=[F.desc(name) for name in VERSION],
+        slice_by=-time_slot("changed_at", minutes=60),
+        carry=["changed_at"],
+    )
+    return newest_first.selectExpr(
+        *dimension.columns,
+        "changed_at AS valid_from",
+        "previous.changed_at AS valid_to",
+        "previous IS NULL AS is_current",
+    ).where("(valid_from = valid_to) IS NOT TRUE")
+
+
+def _as_dimension_rows(changes: DataFrame) -> DataFrame:
+    return changes.select("product_id", *ATTRIBUTES, *VERSION).withColumnsRenamed(ATTRIBUTES)
+
+
+def dim_product_history(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
+    """Store every product's past and present attributes, so that old reports can show the names of their day."""
+    shop, target = open_shop(spark, data_dir), target or Store.scratch(spark, "marts")
+    accepted = with_rejection_reason(shop[PRODUCT_CHANGES.name]).where(F.col("reason").isNull())
+    versions = product_versions(product_dimension(shop["stg_products"]), accepted)
+    return target.materialize("dim_product_history", versions)
+
+
 def dim_product_upsert(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Apply the catalog's change feed and return the stored dimension, each product kept, updated or inserted."""
     source, target = open_source(spark, data_dir), target or Store.scratch(spark, "marts")

@@ -1,16 +1,17 @@
 """Publish a fact that passes its checks, by setting faulty orders aside whole instead of failing the build."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import CheckError
 from tillworks.functions.columns import first_label
+from tillworks.functions.dates import date_of
 from tillworks.models.shop import FACT_TABLE, Shop
 from tillworks.models.star import in_calendar, lines_with_refunds, with_measures
 from tillworks.operators.frames import stack
 from tillworks.quality.checks import describe_failures
 from tillworks.quality.suite import MODEL_CHECKS, REFUND_NOT_NEGATIVE, REFUND_WITHIN_PRICE
-from tillworks.session import checkpointed, concurrently
+from tillworks.scratch import checkpointed
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source
 from tillworks.sources.store import Store
@@ -26,26 +27,17 @@ def judge_lines(shop: Shop) -> DataFrame:
     rows count once.
     """
     known = shop.products.select("product_id", F.lit(True))
-    headers = shop.orders.select("order_id", "user_id", "primary_product_id", F.lit(True).alias("has_order"))
-    own_fault = first_label(
-        {
-            "no_order": F.col("has_order").isNull(),
-            "no_product": F.col("has_product").isNull() | F.col("has_headline").isNull(),
-            "bad_date": ~F.coalesce(in_calendar("date_key"), F.lit(False)),
-            "bad_amount": F.col("price_usd").isNull() | F.col("cogs_usd").isNull(),
-            "bad_refund": F.expr(f"({REFUND_NOT_NEGATIVE.fails} OR {REFUND_WITHIN_PRICE.fails}) IS NOT FALSE"),
-        }
+    headers = shop.orders.join(known.toDF("primary_product_id", "has_headline"), "primary_product_id", "left").select(
+        "order_id", "user_id", "primary_product_id", "has_headline", F.lit(True).alias("has_order")
     )
     lines = checkpointed(
         lines_with_refunds(shop.lines, shop.refunds.distinct())
         .join(known.toDF("product_id", "has_product"), "product_id", "left")
-        .join(headers.join(known.toDF("primary_product_id", "has_headline"), "primary_product_id", "left"), "order_id", "left")
-        .withColumn("date_key", F.col("created_at").cast("date"))
-        .withColumn("own_fault", own_fault)
-        .drop("has_order", "has_product", "has_headline", "date_key")
+        .join(headers, "order_id", "left")
+        .withColumn("own_fault", _own_fault())
+        .drop("has_order", "has_product", "has_headline")
     )
-    order_fault = first_label({"primary_count": F.count_if("is_primary_item") != 1, "same_order": F.count("own_fault") > 0})
-    faulty_orders = checkpointed(lines.groupBy("order_id").agg(order_fault.alias("order_fault")).dropna())
+    faulty_orders = checkpointed(lines.groupBy("order_id").agg(_order_fault().alias("order_fault")).dropna())
     return (
         lines.join(faulty_orders, "order_id", "left")
         .withColumn("outcome", F.coalesce("own_fault", "order_fault", F.lit(PUBLISHED)))
@@ -53,17 +45,35 @@ def judge_lines(shop: Shop) -> DataFrame:
     )
 
 
+def _own_fault() -> Column:
+    return first_label(
+        {
+            "no_order": F.col("has_order").isNull(),
+            "no_product": F.col("has_product").isNull() | F.col("has_headline").isNull(),
+            "bad_date": ~F.coalesce(in_calendar(date_of("created_at")), F.lit(False)),
+            "bad_amount": F.col("price_usd").isNull() | F.col("cogs_usd").isNull(),
+            # A refund total too large for the money type is null, and out of bounds too.
+            "bad_refund": F.expr(f"({REFUND_NOT_NEGATIVE.fails} OR {REFUND_WITHIN_PRICE.fails}) IS NOT FALSE"),
+        }
+    )
+
+
+def _order_fault() -> Column:
+    return first_label({"primary_count": F.count_if("is_primary_item") != 1, "same_order": F.count("own_fault") > 0})
+
+
 def build_with_quarantine(source: Source, target: Store) -> None:
     """Replace the fact and the quarantine table together, once the fact's draft has passed all its checks."""
     shop = Shop(source)
     judged = judge_lines(shop)
     is_published = F.col("outcome") == PUBLISHED
     held_back = judged.where(~is_published).select("order_item_id", "outcome")
-    tables = {
-        FACT_TABLE: with_measures(judged.where(is_published)),
-        QUARANTINE_TABLE: shop["raw_order_items"].join(held_back, "order_item_id"),
-    }
-    fact, quarantine = concurrently(source.spark, lambda name: target.draft(name, tables[name]), tables)
+    fact, quarantine = target.draft_all(
+        {
+            FACT_TABLE: with_measures(judged.where(is_published)),
+            QUARANTINE_TABLE: shop["raw_order_items"].join(held_back, "order_item_id"),
+        }
+    )
 
     # The row-count check then confirms that every line outside the quarantine reached the fact.
     shop[FACT_TABLE] = target.read_draft(fact)
@@ -79,5 +89,6 @@ def star_build_with_quarantine(spark: SparkSession, data_dir: str, target: Store
     """Run `build_with_quarantine` and list, from the two stored tables, what became of every line."""
     target = target or Store.scratch(spark, "marts")
     build_with_quarantine(open_source(spark, data_dir), target)
-    both = stack([target.read(FACT_TABLE).withColumn("outcome", F.lit(PUBLISHED)), target.read(QUARANTINE_TABLE).select("order_item_id", "order_id", "outcome")])
-    return both.select("order_item_id", "order_id", "outcome", "net_revenue_usd")
+    published = target.read(FACT_TABLE).withColumn("outcome", F.lit(PUBLISHED))
+    columns = ("order_item_id", "order_id", "outcome")
+    return stack([published.select(*columns, "net_revenue_usd"), target.read(QUARANTINE_TABLE).select(*columns)])

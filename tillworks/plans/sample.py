@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.session import side_by_side
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source
 from tillworks.sources.schemas import LINES, ORDERS, PRODUCTS, REFUNDS
@@ -22,23 +21,22 @@ def write_sample(source: Source, target: Store, rate: float, seed: int) -> None:
     """Publish drawn orders with all their lines and refunds, and every product that they name, unchanged."""
     orders = source.read(ORDERS.name).where(is_drawn(rate, seed))
     # The same draw thins the lines in their scan, so the join sees only the sample.
-    lines = source.read(LINES.name).where(is_drawn(rate, seed))
-    lines = lines.join(orders, "order_id", "left_semi").select(lines.columns)
-    first = side_by_side(source.spark, lambda: target.draft(ORDERS.name, orders), lambda: target.draft(LINES.name, lines))
+    lines = _named_by(source.read(LINES.name).where(is_drawn(rate, seed)), orders, "order_id")
+    drawn = target.draft_all({ORDERS.name: orders, LINES.name: lines})
 
-    orders, lines = map(target.read_draft, first)
-    named = lines.select("product_id").union(orders.select("primary_product_id")).distinct()
+    orders, lines = map(target.read_draft, drawn)
+    products = lines.select("product_id").union(orders.select("primary_product_id")).distinct()
+    related = target.draft_all(
+        {
+            REFUNDS.name: _named_by(source.read(REFUNDS.name), lines, "order_item_id"),
+            PRODUCTS.name: _named_by(source.read(PRODUCTS.name), products, "product_id"),
+        }
+    )
+    target.publish(*drawn, *related)
 
-    def related(name: str, key: str, wanted: DataFrame):
-        rows = source.read(name)
-        return target.draft(name, rows.join(wanted, key, "left_semi").select(rows.columns))
 
-    rest = side_by_side(
-        source.spark,
-        lambda: related(REFUNDS.name, "order_item_id", lines),
-        lambda: related(PRODUCTS.name, "product_id", named),
-    )
-    target.publish(*first, *rest)
+def _named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(others, key, "left_semi").select(rows.columns)
 
 
 def order_footprints(tables: Source) -> DataFrame:

@@ -80,8 +80,8 @@ def build_with_gates(source: Source, target: Store, select: Iterable[str] | None
             target.discard(draft)
     shop.register_views(passing())
 
-    readable = [name for name in names if name in target.table_names()]
-    rows = dict(zip(readable, concurrently(source.spark, lambda name: target.read(name).count(), readable), strict=True))
+    readable = set(names).intersection(target.table_names())
+    rows = dict(concurrently(source.spark, lambda name: (name, target.read(name).count()), readable))
     return [
         Outcome(name, status(name), None if status(name) == SKIPPED else len(failures.get(name, [])), rows.get(name))
         for name in names
@@ -94,8 +94,7 @@ def _sources_of(models: list[str]) -> list[str]:
 
 def _draft_tables(shop: Shop, target: Store, models: list[str]) -> list[Draft]:
     """Write the stored models side by side, and make the shop read them from their drafts."""
-    tables = {name: shop[name] for name in models if MODELS[name].stored}
-    drafts = concurrently(shop.spark, lambda name: target.draft(name, tables[name]), tables)
+    drafts = target.draft_all({name: shop[name] for name in models if MODELS[name].stored})
     for draft in drafts:
         shop[draft.name] = target.read_draft(draft)
     return drafts
@@ -107,7 +106,8 @@ def staging_views_build(spark: SparkSession, data_dir: str) -> DataFrame:
     shop.open_tables(view.source.name for view in STAGING_VIEWS)
     names = [view.name for view in STAGING_VIEWS]
     shop.register_views(names)
-    return stack(labelled(per_column(spark.table(name), control_totals), view_name=name) for name in names).drop("ordinal")
+    measured = (labelled(per_column(spark.table(name), control_totals), view_name=name) for name in names)
+    return stack(measured).drop("ordinal")
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:

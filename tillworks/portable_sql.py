@@ -10,11 +10,12 @@ PACKAGE_FOLDER = Path(__file__).parent
 SHARED_VIEWS = PACKAGE_FOLDER / "models" / "sql" / "shared_views.sql"
 
 
+def with_shared_views(query: str) -> str:
+    """Make a query that uses the shared views depend only on the raw tables."""
+    return f"{SHARED_VIEWS.read_text()}SELECT * FROM (\n{query})"
+
+
 def load_sql(folder: Path = PACKAGE_FOLDER) -> dict[str, str]:
-    """Return a self-contained statement over the raw tables for every query of the packages in ``folder``."""
-    views = SHARED_VIEWS.read_text()
-    return {
-        path.stem: f"{views}SELECT * FROM (\n{path.read_text()})"
-        for path in sorted(folder.glob("*/sql/*.sql"))
-        if path != SHARED_VIEWS
-    }
+    """Return a self-contained statement for every query of the packages in ``folder``."""
+    paths = sorted(folder.glob("*/sql/*.sql"))
+    return {path.stem: with_shared_views(path.read_text()) for path in paths if path != SHARED_VIEWS}

@@ -12,7 +12,7 @@ from tillworks.models.shop import open_shop
 from tillworks.operators.components import connected_components, links_by_shared_value
 from tillworks.operators.frames import stack
 from tillworks.operators.sequences import with_previous
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 # Accounts belong together when they agree in all the columns of one of these.
 ACCOUNT_IDENTITIES = (("email",), ("shipping_street_address", "shipping_postal_code", "shipping_country"))

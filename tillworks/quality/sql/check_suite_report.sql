@@ -12,7 +12,8 @@ WITH null_counts (table_name, column_name, failures) AS (
     UNION ALL SELECT 'dim_date', unnest(['date_key', 'full_date', 'year', 'quarter', 'month']), 0
     UNION ALL SELECT 'dim_product', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS('^product')) FROM product) ON *)
     UNION ALL SELECT 'fct_order_items', * FROM (
-        UNPIVOT (SELECT count(*) - count(COLUMNS('^(order|date|product|primary|price|cogs|refund|is)_')) FROM fact) ON *)
+        UNPIVOT (SELECT count(*) - count(COLUMNS('^(order|date|product|primary|price|cogs|refund|is)_')) FROM fact)
+        ON *)
 ), keyed (table_name, column_name) AS (
     FROM source_table UNION ALL
     VALUES ('int_order_items_with_refunds', 'order_item_id'), ('dim_date', 'date_key'),

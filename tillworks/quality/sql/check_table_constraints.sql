@@ -14,9 +14,11 @@ WITH edit AS (
     UNION ALL SELECT 'product_changes', 'not_null', * FROM (
         UNPIVOT (SELECT count(*) - count(COLUMNS('^product_|created_at')) FROM product_changes) ON *)
     UNION ALL SELECT 'raw_orders', 'numeric_range', * FROM (UNPIVOT (
-        SELECT count(COLUMNS('_usd')) - count(TRY_CAST(COLUMNS('_usd')::VARCHAR AS DECIMAL(6, 2))) FROM raw_orders) ON *)
+        SELECT count(COLUMNS('_usd')) - count(TRY_CAST(COLUMNS('_usd')::VARCHAR AS DECIMAL(6, 2)))
+        FROM raw_orders) ON *)
     UNION ALL SELECT 'order_item_changes', 'numeric_range', * FROM (UNPIVOT (
-        SELECT count(COLUMNS('_usd')) - count(TRY_CAST(COLUMNS('_usd')::VARCHAR AS DECIMAL(6, 2))) FROM edit) ON *)
+        SELECT count(COLUMNS('_usd')) - count(TRY_CAST(COLUMNS('_usd')::VARCHAR AS DECIMAL(6, 2)))
+        FROM edit) ON *)
     UNION ALL SELECT 'product_changes', 'max_length', 'product_name', count(*)
         FROM product_changes WHERE length(product_name) > 50
 )

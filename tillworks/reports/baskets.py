@@ -3,31 +3,32 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero, ratio
-from tillworks.functions.money import to_money, total
+from tillworks.functions.money import total
 from tillworks.models.shop import open_shop
+from tillworks.models.star import GROSS_PROFIT
 from tillworks.operators.components import connected_components
 from tillworks.operators.frames import top_per_group
 from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, frequent_itemsets, frequent_members
 from tillworks.operators.propagation import propagate
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 # Products of counts are compared in this type, where they neither overflow nor lose digits.
 EXACT_COUNT = "decimal(19,0)"
 
 
-def basket_members(lines: DataFrame, orders: DataFrame | None = None, amount: Column | None = None) -> DataFrame:
+def basket_members(lines: DataFrame, orders: DataFrame | None = None, amount: str | None = None) -> DataFrame:
     """Reduce lines to the members that `tillworks.operators.itemsets` takes, and checkpoint them.
 
     With ``orders``, only those orders count; they are joined after the reduction, when a huge order has shrunk
-    to its distinct products. With ``amount``, each member gets that expression's total over its lines.
+    to its distinct products. With ``amount``, each member gets that SQL expression's total over its lines.
     """
     filled = lines.dropna(subset=["order_id", "product_id"])
     key = [F.col("order_id").alias("basket"), F.col("product_id").alias("item")]
-    members = filled.select(key).distinct() if amount is None else filled.groupBy(key).agg(total(amount).alias("amount"))
+    members = filled.groupBy(key).agg(total(amount).alias("amount")) if amount else filled.select(key).distinct()
     if orders is not None:
         members = members.join(orders.select(key[0]), "basket", "left_semi")
     return checkpointed(members)
@@ -165,7 +166,8 @@ def anchor_scores(fact: DataFrame, products: DataFrame, damping: float = 0.85) -
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The exact number of orders in which two different products are bought together."""
     shop = open_shop(spark, data_dir)
-    return count_pairs(basket_members(shop.lines, shop.orders), min_orders).toDF("product_a", "product_b", "order_count")
+    pairs = count_pairs(basket_members(shop.lines, shop.orders), min_orders)
+    return pairs.toDF("product_a", "product_b", "order_count")
 
 
 def primary_secondary_attach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +178,7 @@ def primary_secondary_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three partners most worth bundling, with the gross profit that the two earn together."""
     shop = open_shop(spark, data_dir)
-    gross_profit = to_money(F.col("price_usd") - F.col("cogs_usd"))
-    return best_bundles(basket_members(shop.lines, shop.orders, amount=gross_profit))
+    return best_bundles(basket_members(shop.lines, shop.orders, amount=GROSS_PROFIT))
 
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import first_label, or_zero, ratio
 from tillworks.functions.dates import month_of, time_slot
 from tillworks.functions.text import label, page_of
+from tillworks.models.dimensions import session_dimension
 from tillworks.models.shop import open_shop
 from tillworks.operators.propagation import propagate
 from tillworks.operators.sequences import with_previous
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 PRODUCT_PAGES, CART_PAGE, BILLING_PAGE, CONFIRMATION_PAGE = "/product/", "/cart", "/billing", "/thanks"
 VIEW_ORDER = ("created_at", "website_pageview_id")
@@ -111,6 +112,26 @@ def conversion_chances(pageviews: DataFrame, goal: str = CONFIRMATION_PAGE) -> D
     )
 
 
+def landing_results(sessions: DataFrame) -> DataFrame:
+    """From the session dimension, give each month's landing pages their bounce rate and conversion rate."""
+    bounced, converted = F.count_if(F.col("view_count") == 1), F.count_if(F.col("order_count") > 0)
+    return (
+        sessions.dropna(subset=["started_at", "landing_url"])
+        .groupBy(month_of("started_at").alias("month"), page_of("landing_url").alias("landing_page"))
+        .agg(
+            F.count("*").alias("sessions"),
+            ratio(bounced, F.count("*")).alias("bounce_rate"),
+            ratio(converted, F.count("*")).alias("conversion_rate"),
+        )
+    )
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sessions that start on each page end there, and how often they end in an order."""
+    shop = open_shop(spark, data_dir)
+    return landing_results(session_dimension(shop.sessions, shop.pageviews, shop.orders))
+
+
 def browse_to_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `funnel` from product page through cart and billing to an order."""
     shop = open_shop(spark, data_dir)

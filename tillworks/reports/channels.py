@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero, ratio
@@ -13,7 +13,7 @@ from tillworks.models.shop import open_shop
 from tillworks.models.star import order_totals
 from tillworks.operators.frames import stack
 from tillworks.operators.sequences import with_running_totals
-from tillworks.session import checkpointed
+from tillworks.scratch import checkpointed
 
 UNTRACKED = "(untracked)"
 
@@ -124,31 +124,22 @@ def _numbered_timeline(orders: DataFrame, sessions: DataFrame, lookback: timedel
 
 def _session_credits(sessions: DataFrame, ranges: DataFrame, lookback: timedelta) -> DataFrame:
     """Give each numbered session what it earns from each month's orders, leaving out those that earn nothing."""
-    value, nothing = F.col("value"), F.lit(None)
-    share = (value / (F.col("last") - F.col("first") + 1)).cast(SHARE)
-
-    def entry(number: Column, touches: int, first_value: Column = nothing, last_value: Column = nothing) -> Column:
-        return F.struct(
-            number.alias("number"),
-            F.lit(touches).alias("touches"),
-            (share * touches).cast(SHARE).alias("share"),
-            first_value.alias("first_value"),
-            last_value.alias("last_value"),
-        )
-
-    entries = F.array(
-        entry(F.col("first"), 1, first_value=value),
-        entry(F.col("last"), 0, last_value=value),
-        entry(F.col("last") + 1, -1),
+    entries = ranges.withColumn("share", F.expr(f"CAST(value / (last - first + 1) AS {SHARE})")).selectExpr(
+        "user_id",
+        "month",
+        """stack(3,
+            first,    1,  share,  value, NULL,
+            last,     0,  NULL,   NULL,  value,
+            last + 1, -1, -share, NULL,  NULL
+        ) AS (number, touches, share, first_value, last_value)""",
     )
     months_ahead = F.sequence(F.lit(0), month_number(F.col("time") + F.lit(lookback)) - month_number("time"))
     reachable = sessions.withColumn("ahead", F.explode(months_ahead)).select(
         "user_id", F.add_months(month_of("time"), "ahead").alias("month"), "number", "source"
     )
+    sums = (F.sum(name).alias(name) for name in ("touches", "share", "first_value", "last_value"))
     running = with_running_totals(
-        stack([ranges.select("user_id", "month", F.inline(entries)), reachable])
-        .groupBy("user_id", "month", "number")
-        .agg(F.max("source").alias("source"), *(F.sum(name).alias(name) for name in ("touches", "share", "first_value", "last_value"))),
+        stack([entries, reachable]).groupBy("user_id", "month", "number").agg(F.max("source").alias("source"), *sums),
         keys=["user_id", "month"],
         order=["number"],
         slice_by=F.shiftright("number", 16),

@@ -29,11 +29,11 @@ def maturity(fact: DataFrame, refunds: DataFrame, horizons: Sequence[int] = HORI
     The horizons are columns until the data has shrunk to months, so no line or refund is copied per horizon.
     """
     sales = fact.withColumn("sale_month", month_of("date_key"))
-    age = F.datediff("refund_date", "date_key")
     per_line = (
         sales.join(refunds_by_day(refunds), "order_item_id")
+        .withColumn("age", F.datediff("refund_date", "date_key"))
         .groupBy("order_item_id", "sale_month")
-        .agg(*(total(F.when(age <= days, F.col("amount"))).alias(f"within_{days}") for days in horizons))
+        .agg(*(total(f"if(age <= {days}, amount, NULL)").alias(f"within_{days}") for days in horizons))
     )
     per_month = per_line.groupBy("sale_month").agg(
         F.array(*(total(f"within_{days}") for days in horizons)).alias("amounts"),

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS holders, count(DISTINCT order_id) OVER () AS baskets FROM basket
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS holders, count(DISTINCT order_id) OVER () AS baskets
+    FROM basket
 ), pair AS (
     SELECT a.product_id, b.product_id AS partner_id, a.holders, b.holders AS partner_holders, a.baskets,
         count(*) AS order_count, sum(coalesce(a.profit + b.profit, a.profit, b.profit)) AS pair_gross_profit

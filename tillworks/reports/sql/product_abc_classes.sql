@@ -7,6 +7,6 @@ WITH ranked AS (
     ) WINDOW best_first AS (PARTITION BY year ORDER BY net_revenue DESC, product_id)
 )
 SELECT year, product_id, net_revenue, place::INT AS revenue_rank, so_far::DOUBLE / whole::DOUBLE AS cumulative_share,
-    CASE WHEN so_far - net_revenue < 0.80 * whole THEN 'A' WHEN so_far - net_revenue < 0.95 * whole THEN 'B' ELSE 'C' END
-        AS abc_class
+    CASE WHEN so_far - net_revenue < 0.80 * whole THEN 'A'
+        WHEN so_far - net_revenue < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked

@@ -1,12 +1,9 @@
-"""Spark session set-up, shared scratch space and concurrent jobs."""
+"""Spark session set-up and concurrent jobs."""
 
-import atexit
-import shutil
-import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,19 +17,10 @@ Result = TypeVar("Result")
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Lets Spark drop a checkpoint once nothing uses it, which matters to streams that run for weeks.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-JOIN_SETTINGS = {
-    # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash joins skip two sorts; Spark picks one only after measuring that every partition is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
-
-_shared_folder_lock = threading.Lock()
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def build_session(app_name: str = "tillworks") -> SparkSession:
@@ -40,46 +28,13 @@ def build_session(app_name: str = "tillworks") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
 
 
-def apply_join_settings(spark: SparkSession) -> None:
-    """Turn on the adaptive join handling that the jobs count on, unless the user has chosen otherwise."""
-    for name, value in JOIN_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have adaptive execution split every hot join key over tasks, unless the user has chosen otherwise.
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder for intermediate results, which every executor can reach.
-
-    It is ``spark.checkpoint.dir``. Only a single-machine session may go without that setting; it gets a
-    temporary folder that lasts as long as the process.
+    By default Spark leaves such a key in one task whenever the next step groups by it, as distinct counts do.
     """
-    context = spark.sparkContext
-    with _shared_folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-            folder = _temporary_folder()
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def _temporary_folder() -> str:
-    made_here = tempfile.mkdtemp(prefix="tillworks-")
-    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
-    return made_here
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -109,7 +64,7 @@ def concurrently(
             raise
 
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item) for item in items]
     return [future.result() for future in futures]
 
 

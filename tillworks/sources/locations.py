@@ -38,6 +38,6 @@ def open_target(spark: SparkSession, location: str) -> Target:
 
 
 def _database(spark: SparkSession, url: str, prefix: str) -> JdbcDatabase:
-    options = {name.removeprefix(prefix).lower(): value for name, value in os.environ.items() if name.startswith(prefix)}
+    options = {name.removeprefix(prefix).lower(): os.environ[name] for name in os.environ if name.startswith(prefix)}
     schema = options.pop("schema", None)
     return JdbcDatabase(spark, url, schema, options)

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.errors import ConcurrentUpdateError, LoadError
 from tillworks.functions.columns import quoted
-from tillworks.session import apply_join_settings, scratch_path
+from tillworks.scratch import scratch_path
+from tillworks.session import concurrently, split_skewed_joins
 from tillworks.sources.namespace import Written
 from tillworks.sources.paths import NewFolder, SharedPath
 
@@ -66,7 +67,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
-        apply_join_settings(spark)
+        split_skewed_joins(spark)
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.database = database
@@ -127,6 +128,10 @@ class Store:
         self._refresh()
         return self._write(name, rows, partition_by, base=self._tables.get(name), kept={})
 
+    def draft_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
+        """Draft several whole tables side by side."""
+        return concurrently(self.spark, lambda name: self.draft(name, tables[name]), tables)
+
     def draft_append(self, name: str, rows: DataFrame) -> Draft:
         """Draft a table with ``rows`` added; no existing file is rewritten."""
         return self.draft_partitions(name, rows, replaced=())

@@ -14,7 +14,8 @@ from tillworks.models.staging import stage_lines, stage_orders, stage_refunds
 from tillworks.models.star import with_order
 from tillworks.operators.frames import labelled, stack
 from tillworks.plans.fact_upkeep import draft_load
-from tillworks.session import checkpointed, concurrently, side_by_side
+from tillworks.scratch import checkpointed
+from tillworks.session import concurrently, side_by_side
 from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, ORDERS, REFUNDS

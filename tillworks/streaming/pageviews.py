@@ -74,9 +74,8 @@ def joined_visits(visits: DataFrame, pause_minutes: int) -> DataFrame:
     in_order = Window.partitionBy(SESSION_ID).orderBy("visit_start")
     busy_until = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_pause = F.col("visit_start") - busy_until > F.lit(timedelta(minutes=pause_minutes))
-    return _united(
-        stretches.withColumn("follows_pause", follows_pause).withColumn("part", F.count_if("follows_pause").over(in_order))
-    )
+    marked = stretches.withColumn("follows_pause", follows_pause)
+    return _united(marked.withColumn("part", F.count_if("follows_pause").over(in_order)))
 
 
 def _united(visits: DataFrame) -> DataFrame:
@@ -91,7 +90,9 @@ def _united(visits: DataFrame) -> DataFrame:
     )
 
 
-def keep_visits(store: Store, pageviews: DataFrame, pause_minutes: int = 30, interval: str | None = None) -> StreamingQuery:
+def keep_visits(
+    store: Store, pageviews: DataFrame, pause_minutes: int = 30, interval: str | None = None
+) -> StreamingQuery:
     """Keep a table of visits from raw pageviews; a late view extends a stored visit or unites two.
 
     Spark's session windows need either a watermark or a rewrite of all visits in every batch. Here a batch
@@ -106,7 +107,8 @@ def keep_visits(store: Store, pageviews: DataFrame, pause_minutes: int = 30, int
         touched = store.partitions_of(VISITS, batch)
         stored = store.read(VISITS, touched)
         revised = joined_visits(stack([stored.join(sessions, SESSION_ID, "left_semi"), batch]), pause_minutes)
-        return [store.draft_partitions(VISITS, stack([stored.join(sessions, SESSION_ID, "left_anti"), revised]), touched)]
+        unaffected = stored.join(sessions, SESSION_ID, "left_anti")
+        return [store.draft_partitions(VISITS, stack([unaffected, revised]), touched)]
 
     return start(store, VISITS, singles, step, interval)
 

@@ -26,7 +26,9 @@ def over_refunded(totals: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def keep_refund_alerts(store: Store, refunds: DataFrame, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_refund_alerts(
+    store: Store, refunds: DataFrame, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Open, update and withdraw stored alerts as raw refunds arrive. A refund delivered twice counts once.
 
     Every line whose total moves has its alert replaced, by none if a reversal has corrected it.

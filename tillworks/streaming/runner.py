@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.session import scratch_path
+from tillworks.scratch import checkpointed, scratch_path, scratch_scope
 from tillworks.sources.namespace import Source
 from tillworks.sources.schemas import Table
 from tillworks.sources.store import Draft, Store
@@ -51,25 +51,20 @@ def start(store: Store, job: str, stream: DataFrame, step: BatchStep, interval:
     The query ends once it has drained the files that are there now, or, given an ``interval`` such as
     ``"1 minute"``, keeps looking for more. Its checkpoint is kept inside the store, so the two stay in step.
     """
-    home = store.path / f"_streams/{job}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Landing the batch runs its stateful operators exactly once, even when it is about to be skipped, and lets
         # the step read it repeatedly in a session with adaptive execution, which stream sessions turn off.
-        landing = (home / "landing").new_folder()
-        try:
-            batch.write.parquet(str(landing))
+        with scratch_scope(store.spark):
+            rows = checkpointed(batch, reader=store.spark)
             if batch_id >= (store.mark(job) or 0):
-                rows = store.spark.read.schema(batch.schema).parquet(str(landing))
                 store.publish(*step(rows, batch_id + 1), marks={job: batch_id + 1})
-        finally:
-            landing.remove()
 
     store.create()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     with _defaults(store.spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", str(home / "checkpoint")).start()
+        return writer.option("checkpointLocation", f"{store.path}/_streams/{job}").start()
 
 
 @contextmanager

@@ -19,7 +19,9 @@ LIVE_SUMMARY = "live_monthly_sales"
 TRENDING = "trending_products"
 
 
-def keep_monthly_sales(store: Store, lines: DataFrame, products: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_monthly_sales(
+    store: Store, lines: DataFrame, products: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the monthly sales summary current from a stream of raw lines.
 
     Streams cannot count distinct values. So lines add revenue and units, while a de-duplicated copy of the
@@ -38,7 +40,11 @@ def keep_monthly_sales(store: Store, lines: DataFrame, products: DataFrame, inte
     )
     summary = with_average(totals)
     store.create_table(LIVE_SUMMARY, summary.schema)
-    return start(store, LIVE_SUMMARY, summary, lambda rows, _: [store.draft_merge(LIVE_SUMMARY, rows, SUMMARY_KEY)], interval)
+
+    def step(updated: DataFrame, _: int) -> list[Draft]:
+        return [store.draft_merge(LIVE_SUMMARY, updated, SUMMARY_KEY)]
+
+    return start(store, LIVE_SUMMARY, summary, step, interval)
 
 
 def keep_trending_products(
