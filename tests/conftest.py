@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import odd_shop_tables
 from tests.support import write_tables
 from tillworks.session import STARTUP_SETTINGS
-from tillworks.sources.partitioning import IDS_PER_RANGE_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -57,11 +56,3 @@ def larger_shop(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd_shop"), **odd_shop_tables())
-
-
-@pytest.fixture(scope="module")
-def narrow_id_ranges(spark):
-    """Spread even the tests' few ids over several partitions."""
-    spark.conf.set(IDS_PER_RANGE_SETTING, "100")
-    yield
-    spark.conf.unset(IDS_PER_RANGE_SETTING)

@@ -39,7 +39,7 @@ def odd_shop_tables(seed: int = 7) -> dict[str, list[dict]]:
     orders = _orders(draw)
     lines = _lines(draw, orders)
     _add_resubmissions(orders, lines)
-    return {
+    tables = {
         "raw_products": [
             product(number, NAMES[number - 1] if number <= len(NAMES) else None, draw.time() - timedelta(200))
             | {"description": draw.choice([None, "", "two\nlines"])}
@@ -55,6 +55,13 @@ def odd_shop_tables(seed: int = 7) -> dict[str, list[dict]]:
         "order_item_changes": _line_changes(draw, lines),
         "product_changes": _product_changes(draw),
     }
+    return {name: [_with_spread_ids(row) for row in rows] for name, rows in tables.items()}
+
+
+def _with_spread_ids(row: dict) -> dict:
+    """Space the ids out, so that even these few rows fall in many partitions of a stored table."""
+    spread = ("order_id", "order_item_id", "website_session_id", "change_id")
+    return row | {name: row[name] * 1000 for name in spread if row.get(name) is not None}
 
 
 class Draws(random.Random):
@@ -96,7 +103,7 @@ def _lines(draw: Draws, orders: list[dict]) -> list[dict]:
             lines.append(
                 line(len(lines) + 1, header["order_id"], draw.key(PRODUCTS), draw.amount(), time, flag, draw.amount())
             )
-    return [*lines, line(-5, 2, 3, float("nan"), "2022-06-01", 0), line(2**62, None, 4, time="2021-01-01")]
+    return [*lines, line(-5, 2, 3, float("nan"), "2022-06-01", 0), line(2**52, None, 4, time="2021-01-01")]
 
 
 def _add_resubmissions(orders: list[dict], lines: list[dict]) -> None:

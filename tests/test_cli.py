@@ -1,9 +1,14 @@
 """Commands report success and failure through their exit status."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import line, order, product, rows_of, write_tables
+from tillworks.catalog import parse_settings
 from tillworks.cli import main
+from tillworks.errors import JobError
+from tillworks.reports.sales import product_calendar_trends, top_products_trailing
 from tillworks.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -20,6 +25,13 @@ def test_list_describes_the_queries(capsys):
     assert "basket_pairs\tThe exact number of orders" in capsys.readouterr().out
 
 
+def test_settings_take_the_types_of_their_defaults():
+    assert parse_settings(top_products_trailing, ["as_of=2026-06-30", "k=3"]) == {"as_of": date(2026, 6, 30), "k": 3}
+    assert parse_settings(product_calendar_trends, ["attributes=year,quarter"]) == {"attributes": ("year", "quarter")}
+    with pytest.raises(JobError, match="it has: as_of, days, k"):
+        parse_settings(top_products_trailing, ["rows=3"])
+
+
 def test_a_replica_can_be_built_on_and_queried(spark, clean_shop, tmp_path):
     store, results = str(tmp_path / "store"), str(tmp_path / "results")
     assert main(["replicate", "--source", clean_shop, "--target", store, "--tables", "raw_*"]) == 0

@@ -177,7 +177,7 @@ def test_promotion_uplift_recovers_a_planted_effect(spark, tmp_path, replaces, d
         return [first] if place < 20 else [third, second]
 
     [found] = promotion_uplift(spark, weekly_shop(tmp_path, [product(n) for n in (1, 2, 3)], basket_of)).collect()
-    assert found[:7] == (1, date(2025, 3, 17), 2, 10, 8, 50, pytest.approx(40))
+    assert found[:8] == (1, "Product 1", date(2025, 3, 17), 2, 10, 8, 50, pytest.approx(40))
     assert (found.own_uplift, found.addon_uplift) == (50 * 4 - 40 * 6, 0)
     assert float(found.diverted_profit) == pytest.approx(diverted, abs=3)
     assert found.net_uplift == found.own_uplift - found.diverted_profit
@@ -195,19 +195,14 @@ def test_cannibalization_tells_a_replacement_from_an_addition(spark, tmp_path):
     shop = open_shop(spark, weekly_shop(tmp_path, catalog, basket_of))
     groups = shop.products.selectExpr("product_id", "product_id % 10 AS group_id")
     found = cannibalization(weekly_revenue(shop.fact), shop.orders, shop.products, groups, 8)
-    assert rows_of(found, "product_id", "revenue", "cannibalized_revenue", "incremental_revenue") == [
-        (11, 800, 800, 0),
-        (12, 800, 0, 800),
-        (13, 800, None, None),
-    ]
+    assert rows_of(found, "product_id", "revenue", "rival_loss_rate") == [(11, 800, 1), (12, 800, 0), (13, 800, None)]
+    taken = dict(rows_of(found, "product_id", "cannibalized_revenue"))
+    assert taken[11] > taken[13] > taken[12] and sum(taken.values()) == pytest.approx(800, abs=1)
 
 
 def test_effect_estimates_add_up_on_odd_rows(spark, odd_shop):
     launches = launch_cannibalization(spark, odd_shop, weeks=2).collect()
-    assert launches and all(
-        row.cannibalization_rate is None or row.cannibalized_revenue + row.incremental_revenue == row.revenue
-        for row in launches
-    )
+    assert launches and all(row.cannibalized_revenue + row.incremental_revenue == row.revenue for row in launches)
     promotions = promotion_uplift(spark, odd_shop).collect()
     assert promotions
     assert all(row.promotion_price < row.regular_price and row.net_uplift is not None for row in promotions)

@@ -146,3 +146,7 @@ def test_diff_treats_nulls_and_nans_as_values(spark):
         diff_tables(source, replica, ["id"]).collect(),
         [(2, "changed", "a"), (3, "changed", "a,b"), (4, "only_source", None), (5, "only_replica", None)],
     )
+
+
+def test_there_are_no_estimates_without_pairs(spark):
+    assert estimate_top_pairs(members_of(spark, [{1: None}, {2: None}]), k=5, counters=10).isEmpty()

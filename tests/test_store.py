@@ -73,6 +73,15 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
     assert (store.read("t").count(), len(store.read("t").inputFiles())) == (15, 2)
 
 
+def test_appends_do_not_fragment_a_partition_for_ever(spark, store, monkeypatch):
+    monkeypatch.setattr("tillworks.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    store.create_table("t", numbers(spark, 0, 0).schema, BY_TENS)
+    for number in range(6):
+        store.publish(store.draft_append("t", numbers(spark, number, number + 1)))
+    reopened = Store(spark, str(store.path)).read("t")
+    assert (rows_of(reopened), len(reopened.inputFiles())) == (rows_of(numbers(spark, 0, 6)), 2)
+
+
 def test_a_draft_of_an_outdated_version_is_refused(spark, store):
     store.replace("t", numbers(spark, 0, 1))
     slow = store.draft_append("t", numbers(spark, 1, 2))

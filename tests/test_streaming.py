@@ -59,14 +59,14 @@ def run_with_stops(spark, shop, folder, name):
             deliver(folder, table.name, rows.take(list(range((delivery + shift) % 3, len(rows), 3))))
         if delivery < 2:
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                job.start(StoppingStore(spark, path, delivery == 0), str(folder), source).awaitTermination()
+                job.follow(StoppingStore(spark, path, delivery == 0), str(folder), source).awaitTermination()
     store = Store(spark, path)
-    job.start(store, str(folder), source).awaitTermination()
+    job.follow(store, str(folder), source).awaitTermination()
     return RESULTS[name][1](store, source).toArrow()
 
 
 @pytest.fixture(scope="module")
-def resumed(spark, odd_shop, tmp_path_factory, narrow_id_ranges):
+def resumed(spark, odd_shop, tmp_path_factory):
     with ThreadPoolExecutor(len(STREAM_JOBS)) as pool:
         return {
             name: pool.submit(run_with_stops, spark, odd_shop, tmp_path_factory.mktemp(name), name)
@@ -88,7 +88,7 @@ def feed(spark, tmp_path):
     def drain(name, rows):
         table = STREAM_JOBS[name].streamed[0].name
         deliver(tmp_path, table, arrow_table(table, rows))
-        STREAM_JOBS[name].start(store, str(tmp_path), source).awaitTermination()
+        STREAM_JOBS[name].follow(store, str(tmp_path), source).awaitTermination()
         return store
 
     return drain

@@ -14,8 +14,6 @@ from tillworks.plans.fact_upkeep import apply_load, backfill
 from tillworks.portable_sql import load_sql
 from tillworks.sources.store import Store
 
-pytestmark = pytest.mark.usefixtures("narrow_id_ranges")
-
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -47,8 +45,8 @@ def test_rejected_line_changes_say_why(spark):
         change(4, 1, line(1, None, None, -9999.994)),
         change(5, 1, {"order_item_id": 1}, deleted=True),
     ]
-    judged = line_changes.with_rejection_reason(frame(spark, "order_item_changes", changes))
-    assert [reason for _, reason in rows_of(judged, "change_id", "reason")] == [
+    screened = line_changes.with_rejection_reason(frame(spark, "order_item_changes", changes))
+    assert [reason for _, reason in rows_of(screened, "change_id", "reason")] == [
         "not_null(order_item_id)",
         "not_null(created_at)",
         "numeric_range(cogs_usd)",

@@ -3,10 +3,13 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.errors import JobError
+
 QUERY_PACKAGES = ("models", "plans", "quality", "reports", "streaming", "learning")
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -22,3 +25,24 @@ def available_queries() -> dict[str, Query]:
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     queries[name] = function
     return queries
+
+
+def parse_settings(query: Query, settings: Iterable[str]) -> dict:
+    """Turn texts like ``as_of=2026-06-30`` into keyword arguments of the same types as the query's defaults."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(query).parameters.items()
+        if isinstance(parameter.default, int | float | date | tuple)
+    }
+    parsed = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise JobError(f"{query.__name__} has no setting {name}; it has: {', '.join(defaults) or 'none'}")
+        parsed[name] = _like(defaults[name], text)
+    return parsed
+
+
+def _like(example, text: str):
+    if isinstance(example, tuple):
+        return tuple(_like(example[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)

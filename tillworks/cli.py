@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.catalog import available_queries
+from tillworks.catalog import available_queries, parse_settings
 from tillworks.errors import CheckError, JobError
 from tillworks.learning import conversion, refund_risk
 from tillworks.models.shop import MODELS, open_shop
@@ -16,7 +16,7 @@ from tillworks.plans.full_refresh import refresh_all_layers
 from tillworks.plans.monthly_load import run_monthly_load
 from tillworks.plans.quarantine import build_with_quarantine
 from tillworks.plans.sample import write_sample
-from tillworks.quality.suite import check_suite_report
+from tillworks.quality.suite import run_suite
 from tillworks.scratch import scratch_scope
 from tillworks.session import build_session
 from tillworks.sources import schemas
@@ -42,6 +42,7 @@ ARGUMENTS = {
     "--every": {"help": "keep running, looking for files at this interval, such as '1 minute'"},
     "--model-path": {"required": True, "help": "the folder of the fitted model"},
     "--save": {"metavar": "STORE", "help": "store the result there instead of showing its first rows"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "the query's thresholds and dates"},
     "job": {"choices": list(STREAM_JOBS)},
     "model": {"choices": ["refund_risk", "conversion"]},
     "name": {"help": "one of the names that the list command shows"},
@@ -104,9 +105,9 @@ def build_quarantined(spark: SparkSession, options: Options) -> None:
 @command("check", "--source")
 def check(spark: SparkSession, options: Options) -> None:
     """Evaluate every declared check, and fail if any does."""
-    results = sorted(check_suite_report(spark, options.source).collect())
-    _print_rows(results)
-    if failing := sum(result["failures"] > 0 for result in results):
+    results = run_suite(open_shop(spark, options.source))
+    _print_rows((*result, result.status) for result in results)
+    if failing := sum(result.failures > 0 for result in results):
         raise CheckError(f"{failing} of {len(results)} checks fail")
 
 
@@ -154,7 +155,7 @@ def sample(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Apply arriving files to stored tables, resuming where the job last stopped."""
     job, source = STREAM_JOBS[options.job], open_source(spark, options.source)
-    job.start(_store(spark, options), options.feeds, source, options.every).awaitTermination()
+    job.follow(_store(spark, options), options.feeds, source, options.every).awaitTermination()
 
 
 @command("train", "model", "--source", "--model-path")
@@ -179,13 +180,14 @@ def score(spark: SparkSession, options: Options) -> None:
     _deliver(scored, f"{options.model}_scores", options)
 
 
-@command("query", "name", "--source", "--save")
+@command("query", "name", "--source", "--set", "--save")
 def query(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made queries."""
     queries = available_queries()
     if options.name not in queries:
         raise JobError(f"There is no query named {options.name}")
-    _deliver(queries[options.name](spark, options.source), options.name, options)
+    chosen = queries[options.name]
+    _deliver(chosen(spark, options.source, **parse_settings(chosen, options.set)), options.name, options)
 
 
 @command("sql", "statement", "--source", "--save")

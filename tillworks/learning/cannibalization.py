@@ -1,14 +1,18 @@
-"""Estimate how much of a new product's revenue was taken from the products it competes with.
+"""Estimate how much of a new product's revenue was taken from the products already on sale.
 
-Its rivals are the products of its group that were already on sale throughout the weeks before its launch. Without
-newcomers, their revenue per shop order is assumed to have stayed as it was. What they fall short of that in the
-weeks after the launch is put down to the group's newcomers, in proportion to what each of them gained.
+Without newcomers, established products are assumed to keep their sales per shop order, valued at constant prices.
+What they fall short of that in the weeks after a launch, over what the newcomers gained, is a cannibalization rate.
+It is measured at two levels:
 
-The estimate assumes that a launch does not change the shop's number of orders, and blames newcomers for any
-decline of their rivals, so it leans high. Its standard error treats sales as independent.
+* over the whole shop and all launches, which is precise and sets the level of every estimate;
+* among the launch's *rivals*, the established products of its own group. This is noisy, so it moves the estimate
+  away from the shop's rate only as far as its standard error warrants.
+
+These are estimates from observed sales. They assume that a launch does not change the shop's number of orders, and
+blame newcomers for any decline of the older range, so they lean high.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero, ratio
@@ -17,54 +21,67 @@ from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.reports.baskets import basket_members, families
 from tillworks.scratch import checkpointed
-from tillworks.session import side_by_side
+from tillworks.session import concurrently, side_by_side
+
+# How much the true rates of launches are expected to differ from each other.
+RATE_SPREAD = 0.3
 
 
 def weekly_revenue(fact: DataFrame) -> DataFrame:
-    """Per product and week, sum the prices (``revenue``) and their squares, which estimate its ``variance``."""
-    return fact.groupBy("product_id", week_of("date_key").alias("week")).agg(
-        total("price_usd").alias("revenue"), F.sum(F.pow("price_usd", 2)).alias("variance")
+    """Per product and week: its ``revenue``, the ``value`` of its units at its mean price, and its ``variance``."""
+    whole_life = Window.partitionBy("product_id")
+    price = ratio(F.sum("revenue").over(whole_life), F.sum("units").over(whole_life))
+    return (
+        fact.groupBy("product_id", week_of("date_key").alias("week"))
+        .agg(total("price_usd").alias("revenue"), F.count("price_usd").alias("units"))
+        .withColumns({"value": F.col("units") * price, "variance": F.col("units") * price**2})
     )
 
 
 def cannibalization(
     weekly: DataFrame, orders: DataFrame, products: DataFrame, groups: DataFrame, weeks: int
 ) -> DataFrame:
-    """Compare the `weekly_revenue` of the ``weeks`` before each launch week with that of the ``weeks`` after it.
+    """Split each launch's revenue in the ``weeks`` after its launch week into cannibalized and incremental.
 
-    ``groups`` assigns each ``product_id`` a ``group_id``, such as a category. Launches are left out unless the
-    shop had orders in all those weeks. Without rivals or revenue, the rate is null.
+    ``weekly`` is the `weekly_revenue`, and ``groups`` assigns each ``product_id`` a ``group_id``, such as a
+    category. Launches are left out unless the shop had orders in all the ``weeks`` before and after.
     """
-    catalog = checkpointed(
-        products.join(groups, "product_id").select(
-            "product_id", "product_name", "group_id", week_of("product_created_at").alias("launch_week")
-        )
+    catalog = products.join(groups, "product_id").select(
+        "product_id", "product_name", "group_id", week_of("product_created_at").alias("launch_week")
     )
-    sales, traffic = weekly.join(catalog, "product_id"), checkpointed(_traffic_growth(orders, weeks))
+    catalog, traffic = concurrently(weekly.sparkSession, checkpointed, [catalog, _traffic_growth(orders, weeks)])
+    sales = weekly.join(catalog, "product_id")
+    shifts = checkpointed(_group_shifts(sales, traffic, weeks).withColumnRenamed("pivot", "launch_week"))
+    observed = catalog.join(traffic, F.col("launch_week") == F.col("pivot"), "left_semi")
+    launches = checkpointed(_with_rival_losses(observed, sales, shifts, weeks))
+
+    trust = RATE_SPREAD**2 / (RATE_SPREAD**2 + F.col("rival_loss_error") ** 2)
+    shop_rate = shifts.agg(ratio(F.sum("shortfall"), F.sum("newcomers_gained"))).first()[0]
+    usual_loss = launches.agg(ratio(F.sum(trust * F.col("rival_loss_rate")), F.sum(trust))).first()[0]
+    estimate = or_zero(F.lit(shop_rate)) + or_zero(trust * (F.col("rival_loss_rate") - usual_loss))
+    return (
+        launches.withColumn("cannibalization_rate", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
+        .withColumn("cannibalized_revenue", to_total(F.col("revenue") * F.col("cannibalization_rate")))
+        .withColumn("incremental_revenue", to_total(F.col("revenue") - F.col("cannibalized_revenue")))
+    )
+
+
+def _with_rival_losses(launches: DataFrame, sales: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
+    """Add each launch's revenue and its rivals' measured loss rate, which is null without rivals or sales."""
     earned = (
         sales.where(F.datediff("week", "launch_week").between(7, 7 * weeks))
         .groupBy("product_id")
-        .agg(total("revenue").alias("revenue"))
+        .agg(total("revenue").alias("revenue"), F.sum("value").alias("value"))
     )
-    shifts = _group_shifts(sales, traffic, weeks).withColumnRenamed("pivot", "launch_week")
-
-    revenue = or_zero("revenue")
-    gained = F.when((F.col("rivals_expected") > 0) & (revenue > 0), F.greatest("newcomers_gained", revenue))
-    measured = ratio(F.col("rivals_expected") - F.col("rivals_actual"), gained)
-    rate = F.when(measured < 0, 0.0).when(measured > 1, 1.0).otherwise(measured)
+    gained = F.when(F.col("has_rivals") & (F.col("value") > 0), F.greatest("newcomers_gained", "value"))
     return (
-        catalog.join(traffic, F.col("launch_week") == F.col("pivot"), "left_semi")
-        .join(earned, "product_id", "left")
+        launches.join(earned, "product_id", "left")
         .join(shifts, ["group_id", "launch_week"], "left")
         .select(
-            *catalog.columns,
-            revenue.alias("revenue"),
-            to_total("rivals_expected").alias("rivals_expected_revenue"),
-            to_total("rivals_actual").alias("rivals_revenue"),
-            rate.alias("cannibalization_rate"),
-            ratio(F.sqrt("rivals_variance"), gained).alias("rate_standard_error"),
-            to_total(revenue * rate).alias("cannibalized_revenue"),
-            to_total(revenue - to_total(revenue * rate)).alias("incremental_revenue"),
+            *launches.columns,
+            or_zero("revenue").alias("revenue"),
+            ratio("shortfall", gained).alias("rival_loss_rate"),
+            ratio(F.sqrt("shortfall_variance"), gained).alias("rival_loss_error"),
         )
     )
 
@@ -98,10 +115,11 @@ def _group_shifts(sales: DataFrame, traffic: DataFrame, weeks: int) -> DataFrame
     Products launched in the same week are summed first, so no launch is ever paired with each of its rivals.
     """
     cohorts = sales.groupBy("group_id", "launch_week", "week").agg(
-        total("revenue").alias("revenue"), F.sum("variance").alias("variance")
+        F.sum("value").alias("value"), F.sum("variance").alias("variance")
     )
     growth = F.col("growth")
-    gained = _summed("revenue", "NOT rival AND after") - _summed("revenue", "NOT rival AND NOT after") * growth
+    expected = _summed("value", "rival AND NOT after") * growth
+    gained = _summed("value", "NOT rival AND after") - _summed("value", "NOT rival AND NOT after") * growth
     variance = _summed("variance", "rival AND after") + _summed("variance", "rival AND NOT after") * growth**2
     return (
         _around_pivots(cohorts, weeks)
@@ -109,16 +127,16 @@ def _group_shifts(sales: DataFrame, traffic: DataFrame, weeks: int) -> DataFrame
         .withColumn("rival", F.col("launch_week") < F.date_sub("pivot", 7 * weeks))
         .groupBy("group_id", "pivot", growth)
         .agg(
-            (_summed("revenue", "rival AND NOT after") * growth).alias("rivals_expected"),
-            _summed("revenue", "rival AND after").alias("rivals_actual"),
-            variance.alias("rivals_variance"),
+            (expected > 0).alias("has_rivals"),
+            (expected - _summed("value", "rival AND after")).alias("shortfall"),
+            variance.alias("shortfall_variance"),
             gained.alias("newcomers_gained"),
         )
     )
 
 
 def launch_cannibalization(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
-    """The `cannibalization` of every launch, within product families derived from the baskets."""
+    """Each launch's revenue, split into taken and added; its rivals are its family, derived from the baskets."""
     shop = open_shop(spark, data_dir)
     fact, orders, products = shop.fact, shop.orders, shop.products
     known = shop.lines.join(products, "product_id", "left_semi")

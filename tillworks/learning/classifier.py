@@ -39,7 +39,9 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
         FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=1 / (PRIOR_SPREAD**2 * size), standardization=False, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1))
+    # A fixed row order makes the fit repeatable to the last digit.
+    ordered = weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1).sortWithinPartitions(weighted.columns)
+    return Pipeline(stages=stages).fit(ordered)
 
 
 def score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

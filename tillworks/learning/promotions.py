@@ -129,6 +129,7 @@ def uplifts(fact: DataFrame, orders: DataFrame, diversion: float | None = None)
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str, diversion: float | None = None) -> DataFrame:
-    """Every price promotion with its estimated extra net profit; a ``units_z_score`` below 2 may be chance."""
+    """Every price promotion with its estimated extra net profit; a z-score below 2 may be chance."""
     shop = open_shop(spark, data_dir)
-    return uplifts(shop.fact, shop.orders, diversion)
+    names = shop.products.select("product_id", "product_name")
+    return names.join(uplifts(shop.fact, shop.orders, diversion), "product_id")

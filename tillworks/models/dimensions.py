@@ -79,14 +79,14 @@ def session_dimension(sessions: DataFrame, pageviews: DataFrame, orders: DataFra
 
 
 def dim_user(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Store the `user_dimension` and return it."""
+    """Store the customer dimension, with first purchase and lifetime value, and return it."""
     shop = open_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("dim_user", user_dimension(shop.users, shop.orders, shop.refunded_lines))
 
 
 def dim_session(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Store the `session_dimension` and return it."""
+    """Store the session dimension, with landing and exit pages, length and outcome, and return it."""
     shop = open_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("dim_session", session_dimension(shop.sessions, shop.pageviews, shop.orders))

@@ -77,6 +77,7 @@ class Shop:
     def __init__(self, source: Source):
         split_skewed_joins(source.spark)
         self.spark = source.spark
+        self.assigned: set[str] = set()
         self._source = source
         self._tables: dict[str, DataFrame] = {}
 
@@ -87,10 +88,11 @@ class Shop:
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._tables[name] = rows
+        self.assigned.add(name)
 
     def open_tables(self, names: Iterable[str]) -> None:
         """Fetch the schemas of several source tables side by side, rather than one by one on first use."""
-        concurrently(self.spark, self.__getitem__, names, workers=8)
+        concurrently(self.spark, self.__getitem__, names)
 
     def register_views(self, names: Iterable[str] = MODELS) -> None:
         """Let this session's SQL query models by name. The views store no rows."""

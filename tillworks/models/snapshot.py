@@ -70,7 +70,7 @@ def fct_refunds(spark: SparkSession, data_dir: str, target: Store | None = None)
 
 
 def daily_product_snapshot(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Store `product_days` and return it."""
+    """Store each product's daily sales, refunds issued and net revenue to date, and return them."""
     shop = open_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("daily_product_snapshot", product_days(shop.fact, shop.refunds))

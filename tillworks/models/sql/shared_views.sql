@@ -71,7 +71,7 @@ WITH line AS (
     UNION ALL BY NAME
     SELECT * EXCLUDE (change_id, changed_at, is_deleted), change_id AS last_change_id
     FROM accepted_winner WHERE NOT is_deleted
-), judged_line AS (
+), screened_line AS (
     SELECT *, coalesce(fault, CASE
         WHEN count(*) FILTER (is_primary_item) OVER (PARTITION BY order_id) <> 1 THEN 'primary_count'
         WHEN count(fault) OVER (PARTITION BY order_id) > 0 THEN 'same_order'

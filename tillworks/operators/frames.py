@@ -28,3 +28,12 @@ def top_per_group(
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)
+
+
+def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the span of a batch's keys, ahead of a join with that batch.
+
+    A join alone scans the whole table. Ids follow arrival, so these bounds let the scan skip the older files.
+    """
+    first, last = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(first, last))

@@ -21,6 +21,7 @@ from tillworks.scratch import checkpointed
 
 TILE_WIDTH = 256
 MAX_SET_ASIDE = 64
+TASKS_PER_SKETCH = 256
 
 
 def frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -59,10 +60,13 @@ def estimate_top_pairs(members: DataFrame, k: int, counters: int, tile_width: in
     # The sketches of a few hundred tasks are merged at a time, so the last task does not receive all of them.
     sketches = (
         _tiled_pairs(members, tile_width)
-        .groupBy(F.floor(F.spark_partition_id() / 256))
+        .groupBy(F.floor(F.spark_partition_id() / TASKS_PER_SKETCH))
         .agg(F.expr(f"approx_top_k_accumulate(concat(item_a, ',', item_b), {counters})").alias("sketch"))
     )
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})").alias("top"))
+    # Grouping by a constant gives no row when there is no pair; combining no sketches at all is an error.
+    top = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k}) AS top")
+    )
     items = F.split("item", ",").cast("array<long>")
     return top.select(F.inline("top")).select(
         items[0].alias("item_a"), items[1].alias("item_b"), F.col("count").alias("baskets")

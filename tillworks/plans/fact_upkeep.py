@@ -16,7 +16,7 @@ from tillworks.functions.columns import or_zero
 from tillworks.functions.money import to_money, total
 from tillworks.models.shop import FACT_TABLE, open_shop
 from tillworks.models.star import refund_totals, with_measures, with_order
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import stack, within_span
 from tillworks.session import side_by_side
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.store import Draft, Store
@@ -34,23 +34,20 @@ BACKFILL_STARTS = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1))
 def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) -> list[Draft]:
     """Draft the fact and the refund ledger after one load of new ``sales`` (lines `with_order`) and refunds.
 
-    Only rows of the lines that the load names are computed, and only their id ranges are rewritten.
+    Only the id ranges that the load names are read and rewritten, and stored sales never meet the orders again.
     """
     sales = sales.withColumn("first_load", F.lit(load))
     entries = refund_totals(refunds.dropna(subset=KEY)).toDF(KEY, "amount").withColumn("load", F.lit(load))
     if FACT_TABLE not in store.table_names():
-        by_line = by_id_range(store.spark, KEY)
+        by_line = by_id_range(KEY)
         store.create_table(REFUND_LEDGER, entries.schema, by_line)
         store.create_table(FACT_TABLE, _settled(sales, entries).schema, by_line)
 
     def fact() -> Draft:
-        named = stack([sales.select(KEY), refunds.select(KEY).dropna()])
-        touched = store.partitions_of(FACT_TABLE, named)
-        stored = store.read(FACT_TABLE, touched)
-        restated = stored.join(entries, KEY, "left_semi").select(sales.columns)
+        touched = store.partitions_of(FACT_TABLE, stack([sales.select(KEY), refunds.select(KEY).dropna()]))
+        lines = stack([store.read(FACT_TABLE, touched).select(sales.columns), sales])
         ledger = stack([store.read(REFUND_LEDGER, touched), entries])
-        rows = stack([stored.join(entries, KEY, "left_anti"), _settled(stack([sales, restated]), ledger)])
-        return store.draft_partitions(FACT_TABLE, rows, touched)
+        return store.draft_partitions(FACT_TABLE, _settled(lines, ledger), touched)
 
     return side_by_side(store.spark, fact, lambda: store.draft_append(REFUND_LEDGER, entries))
 
@@ -75,7 +72,8 @@ def apply_load(store: Store, load: int, lines: DataFrame, refunds: DataFrame, or
         return False
     if load > finished + 1:
         raise JobError(f"Load {finished + 1} must be applied before load {load}")
-    store.publish(*draft_load(store, load, with_order(lines, orders), refunds), marks={LOADS_MARK: load})
+    sales = with_order(lines, within_span(orders, lines, "order_id"))
+    store.publish(*draft_load(store, load, sales, refunds), marks={LOADS_MARK: load})
     return True
 
 
@@ -98,7 +96,7 @@ def _created_between(start: date | None, end: date | None) -> Column:
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, target: Store | None = None, starts: Sequence[date] = BACKFILL_STARTS
 ) -> DataFrame:
-    """Build the fact by `backfill`, and return each line's refund measures with the loads that touched it."""
+    """Build the fact load by load, and return each line's refund measures with the loads that touched it."""
     shop, target = open_shop(spark, data_dir), target or Store.scratch(spark, "marts")
     backfill(target, shop.lines, shop.refunds, shop.orders, starts)
     return target.read(FACT_TABLE).select(

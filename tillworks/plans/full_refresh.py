@@ -46,6 +46,6 @@ def refresh_all_layers(source: Source, replica: Target, warehouse: Target, marts
 
 
 def source_to_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run `refresh_all_layers` into new namespaces."""
+    """Build replica, warehouse and marts anew, and compare each table's row count across the layers."""
     layers = (Store.scratch(spark, name) for name in ("replica", "warehouse", "marts"))
     return refresh_all_layers(open_source(spark, data_dir), *layers)

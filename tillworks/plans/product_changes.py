@@ -50,15 +50,17 @@ def merge_product_changes(store: Store, changes: DataFrame, catalog: DataFrame)
 
     The changes apply to the stored dimension or, while there is none, to the raw ``catalog``.
     """
-    judged = with_rejection_reason(PRODUCT_CHANGES.conform(changes))
+    screened = with_rejection_reason(PRODUCT_CHANGES.conform(changes))
     is_stored = DIMENSION_TABLE in store.table_names()
     dimension = store.read(DIMENSION_TABLE) if is_stored else product_dimension(stage_products(catalog))
     store.create_table(REJECTED_TABLE, PRODUCT_CHANGES.schema.add("reason", TEXT))
-    drafts = (
-        lambda: store.draft(DIMENSION_TABLE, upserted(dimension, judged.where(F.col("reason").isNull()))),
-        lambda: store.draft_merge(REJECTED_TABLE, judged.where(F.col("reason").isNotNull()).distinct(), ["change_id"]),
+    accepted, rejected = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL").distinct()
+    drafts = side_by_side(
+        store.spark,
+        lambda: store.draft(DIMENSION_TABLE, upserted(dimension, accepted)),
+        lambda: store.draft_merge(REJECTED_TABLE, rejected, ["change_id"]),
     )
-    store.publish(*side_by_side(store.spark, *drafts))
+    store.publish(*drafts)
 
 
 def product_versions(dimension: DataFrame, accepted: DataFrame) -> DataFrame:

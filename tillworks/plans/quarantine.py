@@ -11,7 +11,7 @@ from tillworks.models.star import in_calendar, lines_with_refunds, with_measures
 from tillworks.operators.frames import stack
 from tillworks.quality.checks import describe_failures
 from tillworks.quality.suite import MODEL_CHECKS, REFUND_NOT_NEGATIVE, REFUND_WITHIN_PRICE
-from tillworks.scratch import checkpointed
+from tillworks.scratch import checkpointed, scratch_scope
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source
 from tillworks.sources.store import Store
@@ -20,7 +20,7 @@ QUARANTINE_TABLE = "quarantined_order_items"
 PUBLISHED = "published"
 
 
-def judge_lines(shop: Shop) -> DataFrame:
+def screen_lines(shop: Shop) -> DataFrame:
     """Give every line its order's attributes, its refund and an ``outcome``: published, or its first fault.
 
     A sound line whose order has a faulty one is held back too, so that no order is split. Identical refund
@@ -65,15 +65,16 @@ def _order_fault() -> Column:
 def build_with_quarantine(source: Source, target: Store) -> None:
     """Replace the fact and the quarantine table together, once the fact's draft has passed all its checks."""
     shop = Shop(source)
-    judged = judge_lines(shop)
-    is_published = F.col("outcome") == PUBLISHED
-    held_back = judged.where(~is_published).select("order_item_id", "outcome")
-    fact, quarantine = target.draft_all(
-        {
-            FACT_TABLE: with_measures(judged.where(is_published)),
-            QUARANTINE_TABLE: shop["raw_order_items"].join(held_back, "order_item_id"),
-        }
-    )
+    with scratch_scope(source.spark):
+        screened = screen_lines(shop)
+        is_published = F.col("outcome") == PUBLISHED
+        held_back = screened.where(~is_published).select("order_item_id", "outcome")
+        fact, quarantine = target.draft_all(
+            {
+                FACT_TABLE: with_measures(screened.where(is_published)),
+                QUARANTINE_TABLE: shop["raw_order_items"].join(held_back, "order_item_id"),
+            }
+        )
 
     # The row-count check then confirms that every line outside the quarantine reached the fact.
     shop[FACT_TABLE] = target.read_draft(fact)
@@ -86,7 +87,7 @@ def build_with_quarantine(source: Source, target: Store) -> None:
 
 
 def star_build_with_quarantine(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Run `build_with_quarantine` and list, from the two stored tables, what became of every line."""
+    """Store a fact without faulty orders and a quarantine table, and list what became of every line."""
     target = target or Store.scratch(spark, "marts")
     build_with_quarantine(open_source(spark, data_dir), target)
     published = target.read(FACT_TABLE).withColumn("outcome", F.lit(PUBLISHED))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.errors import JobError, LoadError, SchemaError
 from tillworks.operators.frames import labelled, stack
 from tillworks.quality.profile import per_column, table_shape, time_span
-from tillworks.session import concurrently
+from tillworks.session import JOBS_AT_ONCE, concurrently
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source, Target, Written
 from tillworks.sources.schemas import RAW_TABLE_PATTERN
@@ -18,8 +18,6 @@ from tillworks.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-TABLES_AT_ONCE = 8
-
 
 def discover(source: Source, pattern: str = "*") -> list[str]:
     """List the source's tables whose names match a glob pattern, in any case."""
@@ -36,7 +34,7 @@ def upper_cased(names: Sequence[str]) -> list[str]:
     return folded
 
 
-def replicate(source: Source, target: Target, pattern: str = "*", workers: int = TABLES_AT_ONCE) -> list[Written]:
+def replicate(source: Source, target: Target, pattern: str = "*", workers: int = JOBS_AT_ONCE) -> list[Written]:
     """Copy every table found in ``source`` unchanged, replacing the target's rows and schema.
 
     Each table is replaced wholly or not at all. A failure starts no further table and raises `LoadError` with
@@ -46,7 +44,7 @@ def replicate(source: Source, target: Target, pattern: str = "*", workers: int =
     return _copy_each(source, discover(source, pattern), target.replace, workers)
 
 
-def load_warehouse(source: Source, target: Target, pattern: str = "*", workers: int = TABLES_AT_ONCE) -> list[Written]:
+def load_warehouse(source: Source, target: Target, pattern: str = "*", workers: int = JOBS_AT_ONCE) -> list[Written]:
     """Like `replicate`, but with table and column names in upper case, as the warehouse spells them."""
     names = discover(source, pattern)
     spelled = dict(zip(names, upper_cased(names), strict=True))

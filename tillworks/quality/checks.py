@@ -1,9 +1,10 @@
 """Kinds of data check. A check returns the rows that violate it, so no rows means that it passes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import chain
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from tillworks.functions.columns import literal
 from tillworks.operators.frames import stack
+from tillworks.session import concurrently
 
 
 class Tables(Protocol):
@@ -38,8 +40,12 @@ class RowCheck(Check):
     def fails(self) -> str:
         """The SQL condition under which a row breaks the rule; null passes."""
 
+    def prepare(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
+        """Add any columns that `fails` needs, keeping the rows as they are."""
+        return rows
+
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        return rows.where(self.fails)
+        return self.prepare(rows, tables).where(self.fails).select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -123,7 +129,7 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(RowCheck):
     """The column is null or found in ``parent_column`` of the table ``parent``."""
 
     column: str
@@ -131,9 +137,13 @@ class Relationship(Check):
     parent_column: str
     name = "relationships"
 
-    def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        known = tables[self.parent].select(F.col(self.parent_column).alias(self.column))
-        return rows.where(F.col(self.column).isNotNull()).join(known, self.column, "left_anti")
+    def prepare(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
+        known = tables[self.parent].selectExpr(f"{self.parent_column} AS _found_{self.column}").distinct()
+        return rows.join(known, F.expr(f"{self.column} = _found_{self.column}"), "left")
+
+    @property
+    def fails(self) -> str:
+        return f"{self.column} IS NOT NULL AND _found_{self.column} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -166,49 +176,64 @@ class SameRowCount(Check):
 Suite = Mapping[str, Sequence[Check]]
 
 
-def count_failures(spark: SparkSession, suite: Suite, tables: Tables) -> DataFrame:
-    """Evaluate every check of every table in one query; a failing check never hides another.
+class CheckResult(NamedTuple):
+    """How often one check failed."""
+
+    table_name: str
+    check_name: str
+    column_name: str
+    failures: int
+
+    @property
+    def status(self) -> str:
+        return "fail" if self.failures else "pass"
 
-    Returns ``table_name``, ``check_name``, ``column_name`` and ``failures``, also where that is 0.
-    """
-    entries = ", ".join(_entry(table, check, 0) for table, checks in suite.items() for check in checks)
-    failures = (found for table, checks in suite.items() for found in _failures(table, checks, tables))
-    return (
-        stack([spark.sql(f"SELECT inline(array({entries}))"), *failures])
-        .groupBy("table_name", "check_name", "column_name")
-        .agg(F.sum("failures").alias("failures"))
-    )
+
+def run_checks(spark: SparkSession, suite: Suite, tables: Tables) -> list[CheckResult]:
+    """Count the failures of every check, one query per table, side by side. A failing check never hides another."""
+
+    def run(table: str) -> list[CheckResult]:
+        counts = dict(_numbered_failures(tables[table], suite[table], tables).groupBy("number").count().collect())
+        return [
+            CheckResult(table, check.name, check.column, counts.get(number, 0))
+            for number, check in enumerate(suite[table])
+        ]
+
+    checked = [table for table in suite if suite[table]]
+    return list(chain.from_iterable(concurrently(spark, run, checked)))
 
 
 def describe_failures(spark: SparkSession, suite: Suite, tables: Tables) -> dict[str, list[str]]:
-    """Run the checks now and describe the failing ones by table; tables that pass are left out."""
-    if not any(suite.values()):
-        return {}
+    """Run the checks and describe the failing ones by table; tables that pass are left out."""
     described: dict[str, list[str]] = {}
-    failing = count_failures(spark, suite, tables).where("failures > 0")
-    for table, check, column, failures in sorted(failing.collect()):
-        described.setdefault(table, []).append(f"{check}({column}): {failures}")
+    for table, check, column, failures in sorted(run_checks(spark, suite, tables)):
+        if failures:
+            described.setdefault(table, []).append(f"{check}({column}): {failures}")
     return described
 
 
+def row_failures(rows: DataFrame, entries: Mapping[RowCheck, str], tables: Tables | None = None) -> DataFrame:
+    """In one scan, return a row for each check that each row breaks; ``entries`` gives its columns as a SQL struct."""
+    for check in entries:
+        rows = check.prepare(rows, tables)
+    broken = ", ".join(f"CASE WHEN {check.fails} THEN {entry} END" for check, entry in entries.items())
+    faulty = rows.where(" OR ".join(f"({check.fails})" for check in entries))
+    return faulty.selectExpr(f"inline(array_compact(array({broken})))")
+
+
 def first_failure(checks: Sequence[RowCheck]) -> Column:
     """Name the first check that a row breaks, like ``not_null(price_usd)``; null if it breaks none."""
     return F.coalesce(*(F.when(F.expr(check.fails), f"{check.name}({check.column})") for check in checks))
 
 
-def _entry(table: str, check: Check, failures: int) -> str:
-    return (
-        f"struct({literal(table)} AS table_name, {literal(check.name)} AS check_name, "
-        f"{literal(check.column)} AS column_name, {failures} AS failures)"
-    )
-
-
-def _failures(table: str, checks: Sequence[Check], tables: Tables) -> Iterator[DataFrame]:
-    """Yield frames with one entry per failure."""
-    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        faulty = tables[table].where(" OR ".join(f"({check.fails})" for check in row_checks))
-        broken = ", ".join(f"CASE WHEN {check.fails} THEN {_entry(table, check, 1)} END" for check in row_checks)
-        yield faulty.selectExpr(f"inline(array_compact(array({broken})))")
-    for check in checks:
-        if not isinstance(check, RowCheck):
-            yield check.violations(tables[table], tables).selectExpr(f"inline(array({_entry(table, check, 1)}))")
+def _numbered_failures(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """Return one row per failure, with the ``number`` of its check in the list."""
+    in_one_scan, failures = {}, []
+    for number, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            in_one_scan[check] = f"struct({number} AS number)"
+        else:
+            failures.append(check.violations(rows, tables).selectExpr(f"{number} AS number"))
+    if in_one_scan:
+        failures.append(row_failures(rows, in_one_scan, tables))
+    return stack(failures)

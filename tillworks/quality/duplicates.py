@@ -74,6 +74,6 @@ def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account with its `account_groups` entry, for counting customers rather than sign-ups."""
+    """Accounts grouped by shared email or address, for counting customers rather than sign-ups."""
     shop = open_shop(spark, data_dir)
     return account_groups(shop.users, shop.orders)

@@ -11,6 +11,7 @@ from tillworks.operators.frames import labelled, stack
 from tillworks.quality.checks import (
     AcceptedValues,
     Check,
+    CheckResult,
     ExactlyOne,
     Never,
     NotNull,
@@ -19,9 +20,11 @@ from tillworks.quality.checks import (
     Suite,
     Tables,
     Unique,
-    count_failures,
+    row_failures,
+    run_checks,
 )
-from tillworks.sources.store import Store
+from tillworks.scratch import checkpointed
+from tillworks.session import side_by_side, small_table
 
 
 def _filled(*columns: str) -> list[Check]:
@@ -84,10 +87,18 @@ SOURCE_VALUE_CHECKS = {
 }
 
 
-def suite_report(shop: Shop) -> DataFrame:
-    """Count the failures of every declared check, and give each the ``status`` pass or fail."""
-    counted = count_failures(shop.spark, {**SOURCE_CHECKS, **MODEL_CHECKS}, shop)
-    return counted.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+def run_suite(shop: Shop) -> list[CheckResult]:
+    """Evaluate every declared check. A fact that is not stored is computed once for all of its checks."""
+    suite = {**SOURCE_CHECKS, **MODEL_CHECKS}
+    fact_checks = {FACT_TABLE: suite.pop(FACT_TABLE)}
+
+    def check_fact() -> list[CheckResult]:
+        if FACT_TABLE not in shop.assigned:
+            shop[FACT_TABLE] = checkpointed(shop.fact)
+        return run_checks(shop.spark, fact_checks, shop)
+
+    others, fact = side_by_side(shop.spark, lambda: run_checks(shop.spark, suite, shop), check_fact)
+    return others + fact
 
 
 def offending_keys(suite: Suite, tables: Tables, kinds: tuple[type, ...] = (Unique, NotNull)) -> DataFrame:
@@ -124,26 +135,15 @@ def unaccepted_values(suite: Suite, tables: Tables) -> DataFrame:
 
 def broken_relationships(fact: DataFrame, dimensions: Tables) -> DataFrame:
     """List each fact row's dates and products that their dimension lacks, in one pass over the fact."""
-    missing = []
-    for check in FACT_RELATIONSHIPS:
-        value, found = F.col(check.column), f"found_{check.column}"
-        known = dimensions[check.parent].select(F.col(check.parent_column).alias(found)).distinct()
-        fact = fact.join(known, value == F.col(found), "left")
-        entry = F.struct(F.lit(check.column).alias("column_name"), value.cast("string").alias("missing_value"))
-        missing.append(F.when(value.isNotNull() & F.col(found).isNull(), entry))
-    return (
-        fact.where(F.coalesce(*missing).isNotNull())
-        .select("order_item_id", "order_id", F.inline(F.array_compact(F.array(*missing))))
-        .select("order_item_id", "column_name", "order_id", "missing_value")
-    )
+    entry = "struct(order_item_id, '{0}' AS column_name, order_id, string({0}) AS missing_value)"
+    return row_failures(fact, {check: entry.format(check.column) for check in FACT_RELATIONSHIPS}, dimensions)
 
 
 def refunds_out_of_bounds(fact: DataFrame) -> DataFrame:
     """List the sales whose total refund is negative or above the price; a sale can be both."""
-    negative, excessive = F.expr(REFUND_NOT_NEGATIVE.fails), F.expr(REFUND_WITHIN_PRICE.fails)
-    violations = F.array_compact(F.array(F.when(negative, "negative"), F.when(excessive, "exceeds_price")))
-    return fact.where(negative | excessive).select(
-        "order_item_id", F.explode(violations).alias("violation"), "price_usd", "refund_amount_usd"
+    entry = "struct(order_item_id, '{}' AS violation, price_usd, refund_amount_usd)"
+    return row_failures(
+        fact, {REFUND_NOT_NEGATIVE: entry.format("negative"), REFUND_WITHIN_PRICE: entry.format("exceeds_price")}
     )
 
 
@@ -159,10 +159,10 @@ def measure_identity(fact: DataFrame) -> DataFrame:
 
 
 def check_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `suite_report` of a folder of raw tables. The fact is written once, since seven queries read it."""
-    shop = open_shop(spark, data_dir)
-    shop[FACT_TABLE] = Store.scratch(spark, "checked").materialize(FACT_TABLE, shop.fact)
-    return suite_report(shop)
+    """Every declared check on the sources and models, with its failures and whether it passes."""
+    results = [(*result, result.status) for result in run_suite(open_shop(spark, data_dir))]
+    columns = "table_name string, check_name string, column_name string, failures long, status string"
+    return small_table(spark, results, columns)
 
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,5 +222,5 @@ def check_rowcount_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_measure_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `measure_identity` of the fact."""
+    """The fact's totals, and whether net revenue plus refunds gives revenue."""
     return measure_identity(open_shop(spark, data_dir).fact)

@@ -133,7 +133,7 @@ def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse_to_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `funnel` from product page through cart and billing to an order."""
+    """How many sessions go from a product page through cart and billing to an order, by month and device."""
     shop = open_shop(spark, data_dir)
     return funnel(shop.sessions, shop.pageviews, shop.orders)
 

@@ -149,12 +149,12 @@ def _session_credits(sessions: DataFrame, ranges: DataFrame, lookback: timedelta
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing sources and campaigns compared by their `campaign_results`."""
+    """Marketing sources and campaigns compared by sessions, conversion and net revenue."""
     shop = open_shop(spark, data_dir)
     return campaign_results(shop.sessions, shop.orders, shop.refunded_lines)
 
 
 def channel_attribution(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Each month's order value by marketing source, under first-touch, last-touch and even `attribution`."""
+    """Each month's order value by marketing source, under first-touch, last-touch and even attribution."""
     shop = open_shop(spark, data_dir)
     return attribution(shop.orders, shop.sessions, timedelta(days))

@@ -108,12 +108,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `regional_sales`; guests and unknown customers fall under ``(none)``."""
+    """Sales and the best seller by shipping country and state; guests fall under "(none)"."""
     shop = open_shop(spark, data_dir)
     return regional_sales(shop.fact, shop.users)
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
-    """Store the `reach_sketches`, and estimate `reach` from the stored table alone."""
+    """Store a sketch per product and month, and estimate distinct customers from those sketches alone."""
     target = target or Store.scratch(spark, "marts")
     return reach(target.materialize("customer_sketches", reach_sketches(open_shop(spark, data_dir).fact)))

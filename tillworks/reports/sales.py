@@ -126,7 +126,7 @@ def latest_summary_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> D
 def product_calendar_trends(
     spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("year", "month", "is_weekend")
 ) -> DataFrame:
-    """Each product's `trends`, by default per month, with weekends and weekdays apart."""
+    """Each product's revenue, orders, units and customers, by default per month, with weekends and weekdays apart."""
     shop = open_shop(spark, data_dir)
     return trends(shop.fact, shop.products, shop.calendar, attributes)
 
@@ -134,12 +134,12 @@ def product_calendar_trends(
 def top_products_trailing(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 90, k: int = 5
 ) -> DataFrame:
-    """The product names with the most net revenue since ``days`` days before ``as_of``."""
+    """The product names with the most net revenue of late, by default five over 90 days."""
     shop = open_shop(spark, data_dir)
     return top_products(shop.fact, shop.products, as_of - timedelta(days), k)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `rollup_by_period` that dashboards drill through."""
+    """Sales by month, quarter, year and all time, per product and overall, for dashboards to drill through."""
     shop = open_shop(spark, data_dir)
     return rollup_by_period(shop.fact, shop.products)

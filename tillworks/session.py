@@ -20,6 +20,7 @@ STARTUP_SETTINGS = {
     # Recording the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+JOBS_AT_ONCE = 8
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -45,7 +46,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = 4
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], workers: int = JOBS_AT_ONCE
 ) -> list[Result]:
     """Run ``job`` on each item, ``workers`` at a time, so that small Spark jobs share the cluster.
 

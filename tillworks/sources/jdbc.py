@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from tillworks.errors import LoadError
 from tillworks.sources.namespace import Written
@@ -73,10 +73,9 @@ class JdbcDatabase:
 
     def read(self, name: str) -> DataFrame:
         """Return a table with the database's own schema, read in parallel by its first integer column."""
-        stored = self.table_names()
-        table = self._qualified(name if name in stored else {n.lower(): n for n in stored}.get(name.lower(), name))
+        table = self._qualified(self._stored_name(name))
         whole = self.spark.read.jdbc(self.url, table, properties=self.options)
-        key = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
+        key = next((field.name for field in whole.schema if _holds_integers(field.dataType)), None)
         cuts = self._cuts(table, self._quoted(key)) if key else []
         if not cuts:
             return whole
@@ -105,13 +104,18 @@ class JdbcDatabase:
             raise LoadError(name, "writing to the database failed") from error
         return Written(name, expected, files=None)
 
+    def _stored_name(self, name: str) -> str:
+        """Find a table by its exact name or, as SQL would, in any case."""
+        matches = [stored for stored in self.table_names() if stored.lower() == name.lower()]
+        return name if name in matches or not matches else matches[0]
+
     def _swap_in(self, incoming: str, name: str, expected: int) -> None:
         replaces = name in self.table_names()
         rename = RENAME_BY_DATABASE.get(self.url.split(":")[1], DEFAULT_RENAME).format(
             table=self._qualified(incoming), name=self._quoted(name), qualified_name=self._qualified(name)
         )
         with self._transaction() as connection:
-            (found,) = _one_row(connection, ["COUNT(*)"], self._qualified(incoming))
+            (found,) = _integers(connection, ["COUNT(*)"], self._qualified(incoming))
             if found != expected:
                 raise LoadError(name, f"{expected} rows were sent but {found} arrived")
             if replaces:
@@ -130,7 +134,7 @@ class JdbcDatabase:
         lies far from the rest. So ranges are halved until each is small, then packed together in order.
         """
         with self._transaction() as connection:
-            first, last, rows = _one_row(connection, [f"MIN({key})", f"MAX({key})", f"COUNT({key})"], table)
+            first, last, rows = _integers(connection, [f"MIN({key})", f"MAX({key})", f"COUNT({key})"], table)
             share = max(self.rows_per_connection, math.ceil(rows / self.connections))
             ranges = list(_small_ranges(connection, table, key, first, last, rows, share * 1.25))
         starts, before = {}, 0
@@ -162,6 +166,10 @@ class JdbcDatabase:
             connection.commit()
 
 
+def _holds_integers(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)
+
+
 def _small_ranges(
     connection, table: str, key: str, first: int, last: int, rows: int, limit: float
 ) -> Iterator[tuple[int, int]]:
@@ -171,9 +179,8 @@ def _small_ranges(
         return
     middle = (first + last) // 2
     low, high = f"CASE WHEN {key} <= {middle} THEN {key} END", f"CASE WHEN {key} > {middle} THEN {key} END"
-    low_last, low_rows, high_first = _one_row(
-        connection, [f"MAX({low})", f"COUNT({low})", f"MIN({high})"], f"{table} WHERE {key} BETWEEN {first} AND {last}"
-    )
+    in_range = f"{table} WHERE {key} BETWEEN {first} AND {last}"
+    low_last, low_rows, high_first = _integers(connection, [f"MAX({low})", f"COUNT({low})", f"MIN({high})"], in_range)
     if low_last is not None:
         yield from _small_ranges(connection, table, key, first, low_last, low_rows, limit)
     if high_first is not None:
@@ -185,15 +192,16 @@ def _execute(connection, sql: str) -> None:
         statement.execute(sql)
 
 
-def _one_row(connection, aggregates: list[str], rows: str) -> tuple:
+def _integers(connection, aggregates: list[str], rows: str) -> list[int | None]:
     with closing(connection.createStatement()) as statement:
-        return _fetch(statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {rows}"), len(aggregates))[0]
+        [values] = _fetch(statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {rows}"), len(aggregates))
+    return [None if value is None else int(value) for value in values]
 
 
 def _fetch(result, width: int) -> list[tuple]:
-    """Read the first ``width`` columns of a catalog listing or an aggregate."""
+    """Read the first ``width`` columns of a catalog listing or an aggregate, as text."""
     with closing(result):
         rows = []
         while result.next():
-            rows.append(tuple(result.getObject(place + 1) for place in range(width)))
+            rows.append(tuple(result.getString(place + 1) for place in range(width)))
         return rows

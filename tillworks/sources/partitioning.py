@@ -7,11 +7,8 @@ number of partitions, however many rows there are.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 ID_PARTITIONS = 4096
-IDS_PER_RANGE_SETTING = "spark.tillworks.idsPerRange"
-DEFAULT_IDS_PER_RANGE = 2**18
+IDS_IN_FIRST_RANGE = 4096
 
 
 def by_year(column: str) -> str:
@@ -40,12 +37,10 @@ def months_from(first: date, last: date) -> list[str]:
     return [str(month // 12 * 100 + month % 12 + 1) for month in months]
 
 
-def by_id_range(spark: SparkSession, column: str) -> str:
+def by_id_range(column: str) -> str:
     """Partition by ranges of consecutive ids, so that a batch of recent ids touches few partitions.
 
-    Ranges wrap around after `ID_PARTITIONS`, so stray ids cannot multiply the partitions. For tables beyond
-    a billion rows, set ``spark.tillworks.idsPerRange`` to about the expected rows over `ID_PARTITIONS`.
-    A table keeps the width it was created with.
+    Ranges widen with the square root of the id, which suits a table of any size without tuning: a million ids make
+    16 ranges and a billion 500. They wrap around after `ID_PARTITIONS`, so stray ids cannot multiply them.
     """
-    width = int(spark.conf.get(IDS_PER_RANGE_SETTING, str(DEFAULT_IDS_PER_RANGE)))
-    return f"coalesce(pmod({column} div {width}, {ID_PARTITIONS}), 0)"
+    return f"coalesce(floor(sqrt(abs({column} / {IDS_IN_FIRST_RANGE}))) % {ID_PARTITIONS}, 0)"

@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 PUBLICATIONS = "_published"
 PARTITION = "_part"
 UNPARTITIONED = "all"
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,15 @@ class Version:
     partition_by: str | None
     folders: dict[str, list[str]]
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """List the folders of some partitions, or of all."""
+        chosen = self.folders if partitions is None else dict.fromkeys(partitions)
+        return [folder for partition in chosen for folder in self.folders.get(partition, [])]
+
+    def partitions_with(self, folders: int) -> list[str]:
+        """List the partitions that are spread over at least this many folders."""
+        return [partition for partition, own in self.folders.items() if len(own) >= folders]
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -117,7 +127,7 @@ class Store:
         """List the folders that no current table uses, for a retention job to remove once readers are done."""
         superseded = []
         for name in self.table_names():
-            in_use = {folder.split("/")[1] for folder in _folders(self._tables[name])}
+            in_use = {folder.split("/")[1] for folder in self._tables[name].folders_of()}
             superseded += [f"{self.path}/{name}/{write}" for write in (self.path / name).names() if write not in in_use]
         return superseded
 
@@ -133,8 +143,12 @@ class Store:
         return concurrently(self.spark, lambda name: self.draft(name, tables[name]), tables)
 
     def draft_append(self, name: str, rows: DataFrame) -> Draft:
-        """Draft a table with ``rows`` added; no existing file is rewritten."""
-        return self.draft_partitions(name, rows, replaced=())
+        """Draft a table with ``rows`` added, merging on the way any partition that many appends have fragmented."""
+        fragmented = self._version(name).partitions_with(MAX_FOLDERS_PER_PARTITION)
+        if fragmented:
+            stored = self.read(name, fragmented)
+            rows = stored.unionByName(rows.to(stored.schema))
+        return self.draft_partitions(name, rows, replaced=fragmented)
 
     def draft_partitions(self, name: str, rows: DataFrame, replaced: Collection[str]) -> Draft:
         """Draft a table in which ``rows`` take the place of the ``replaced`` partitions."""
@@ -193,9 +207,8 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Rewrite the partitions that repeated appends have left in many small files."""
-        scattered = [partition for partition, folders in self._version(name).folders.items() if len(folders) > 1]
-        if scattered:
-            self.publish(self.draft_partitions(name, self.read(name, scattered), scattered))
+        if fragmented := self._version(name).partitions_with(2):
+            self.publish(self.draft_partitions(name, self.read(name, fragmented), fragmented))
 
     def create_table(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless one of that name exists."""
@@ -207,15 +220,18 @@ class Store:
         return self.path / f"{PUBLICATIONS}/{number:010d}.json"
 
     def _refresh(self) -> None:
-        """Catch up with the latest publication."""
+        """Catch up with the latest publication, by a search that stays short however many there are."""
         with self._lock:
-            if self._number and not self._publication(self._number + 1).exists():
-                return
-            if published := (self.path / PUBLICATIONS).names("*.json"):
-                number = int(published[-1].removesuffix(".json"))
-                content = json.loads(self._publication(number).read_text())
+            latest, stride = self._number, 1
+            while stride:
+                if self._publication(latest + stride).exists():
+                    latest, stride = latest + stride, stride * 2
+                else:
+                    stride //= 2
+            if latest > self._number:
+                content = json.loads(self._publication(latest).read_text())
                 self._tables = {name: Version(**fields) for name, fields in content["tables"].items()}
-                self._marks, self._number = content["marks"], number
+                self._marks, self._number = content["marks"], latest
 
     def _version(self, name: str) -> Version:
         """Find a table by its exact name or, as SQL would, in any case."""
@@ -227,7 +243,7 @@ class Store:
         return version
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in _folders(version, partitions)]
+        paths = [f"{self.path}/{folder}" for folder in version.folders_of(partitions)]
         if not paths:
             return self.spark.sql(_no_rows(version))
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
@@ -261,17 +277,12 @@ class Store:
 
     def _point_view(self, draft: Draft) -> None:
         self.create()
-        folders = ",".join(_folders(draft.version))
+        folders = ",".join(draft.version.folders_of())
         files = quoted(f"{self.path}/{{{folders}}}")
         query = f"SELECT * FROM parquet.{files}" if folders else _no_rows(draft.version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(draft.name)} AS {query}")
 
 
-def _folders(version: Version, partitions: Collection[str] | None = None) -> list[str]:
-    chosen = version.folders if partitions is None else set(partitions)
-    return [folder for partition, folders in version.folders.items() if partition in chosen for folder in folders]
-
-
 def _no_rows(version: Version) -> str:
     fields = StructType.fromJson(version.schema)
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)

@@ -15,12 +15,12 @@ from tillworks.models.star import with_order
 from tillworks.operators.frames import labelled, stack
 from tillworks.plans.fact_upkeep import draft_load
 from tillworks.scratch import checkpointed
-from tillworks.session import concurrently, side_by_side
+from tillworks.session import side_by_side
 from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, ORDERS, REFUNDS
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.runner import replayed, start
+from tillworks.streaming.runner import StreamJob, start
 
 KNOWN_ORDERS = "known_orders"
 WAITING_LINES = "lines_awaiting_order"
@@ -35,7 +35,7 @@ def keep_fact(
         "orders": stage_orders(orders).select("order_id", "user_id", "primary_product_id"),
         "refunds": stage_refunds(refunds).select("order_item_id", "refund_amount_usd"),
     }
-    by_order = by_id_range(store.spark, "order_id")
+    by_order = by_id_range("order_id")
     store.create_table(KNOWN_ORDERS, feeds["orders"].schema, by_order)
     store.create_table(WAITING_LINES, feeds["lines"].schema, by_order)
 
@@ -55,9 +55,9 @@ def keep_fact(
     return start(store, FACT_TABLE, stack(labelled(feed, feed=name) for name, feed in feeds.items()), step, interval)
 
 
+FACT_JOB = StreamJob(keep_fact, streamed=(LINES, ORDERS, REFUNDS))
+
+
 def stream_fact_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay lines, orders and refunds through `keep_fact` and return the stored fact."""
-    source, store = open_source(spark, data_dir), Store.scratch(spark, "live")
-    streams = concurrently(spark, lambda table: replayed(source, table), (LINES, ORDERS, REFUNDS))
-    keep_fact(store, *streams).awaitTermination()
-    return store.read(FACT_TABLE).drop("first_load", "last_load")
+    """The sales fact, as stored after streaming all lines, orders and refunds into it."""
+    return FACT_JOB.replay(open_source(spark, data_dir)).read(FACT_TABLE).drop("first_load", "last_load")

@@ -1,41 +1,13 @@
-"""The streaming jobs by name, with the tables that each reads as streams and as static tables."""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql.streaming import StreamingQuery
-
-from tillworks.sources.namespace import Source
-from tillworks.sources.schemas import LINE_CHANGES, LINES, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, Table
-from tillworks.sources.store import Store
-from tillworks.streaming.fact import keep_fact
-from tillworks.streaming.line_changes import keep_lines
-from tillworks.streaming.pageviews import keep_pageviews, keep_visits
-from tillworks.streaming.refund_alerts import keep_refund_alerts
-from tillworks.streaming.runner import arriving
-from tillworks.streaming.sales import keep_monthly_sales, keep_trending_products
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """``keep`` takes a store, then the ``streamed`` tables, then the ``static`` ones."""
-
-    keep: Callable[..., StreamingQuery]
-    streamed: tuple[Table, ...]
-    static: tuple[Table, ...] = ()
-
-    def start(self, store: Store, feeds: str, source: Source, interval: str | None = None) -> StreamingQuery:
-        """Start on the files that arrive in ``<feeds>/<table>``, taking static tables from ``source``."""
-        streams = (arriving(store.spark, f"{feeds}/{table.name}", table) for table in self.streamed)
-        return self.keep(store, *streams, *(source.read(table.name) for table in self.static), interval=interval)
+"""The streaming jobs by name."""
 
+from tillworks.streaming import fact, line_changes, pageviews, refund_alerts, sales
 
 STREAM_JOBS = {
-    "monthly-sales": StreamJob(keep_monthly_sales, (LINES,), (PRODUCTS,)),
-    "trending-products": StreamJob(keep_trending_products, (LINES,)),
-    "fact": StreamJob(keep_fact, (LINES, ORDERS, REFUNDS)),
-    "line-changes": StreamJob(keep_lines, (LINE_CHANGES,), (LINES,)),
-    "refund-alerts": StreamJob(keep_refund_alerts, (REFUNDS,), (LINES,)),
-    "pageviews": StreamJob(keep_pageviews, (PAGEVIEWS,)),
-    "visits": StreamJob(keep_visits, (PAGEVIEWS,)),
+    "monthly-sales": sales.MONTHLY_SALES_JOB,
+    "trending-products": sales.TRENDING_JOB,
+    "fact": fact.FACT_JOB,
+    "line-changes": line_changes.LINE_CHANGES_JOB,
+    "refund-alerts": refund_alerts.REFUND_ALERTS_JOB,
+    "pageviews": pageviews.PAGEVIEWS_JOB,
+    "visits": pageviews.VISITS_JOB,
 }

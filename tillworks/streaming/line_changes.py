@@ -10,7 +10,7 @@ from tillworks.quality.checks import NotNull, first_failure
 from tillworks.sources.locations import open_source
 from tillworks.sources.schemas import LINE_CHANGES, LINES
 from tillworks.sources.store import Store
-from tillworks.streaming.runner import replayed, start
+from tillworks.streaming.runner import StreamJob, start
 
 
 def keep_lines(store: Store, changes: DataFrame, snapshot: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -19,8 +19,8 @@ def keep_lines(store: Store, changes: DataFrame, snapshot: DataFrame, interval:
     A replica mirrors its source, so only the changes that name no line are set aside.
     """
     seed_lines(store, snapshot)
-    judged = changes.withColumn("reason", first_failure([NotNull(KEY)]))
-    return start(store, LINES_TABLE, judged, lambda batch, _: draft_changes(store, batch), interval)
+    screened = changes.withColumn("reason", first_failure([NotNull(KEY)]))
+    return start(store, LINES_TABLE, screened, lambda batch, _: draft_changes(store, batch), interval)
 
 
 def change_outcomes(store: Store, snapshot: DataFrame) -> DataFrame:
@@ -47,9 +47,10 @@ def change_outcomes(store: Store, snapshot: DataFrame) -> DataFrame:
     )
 
 
+LINE_CHANGES_JOB = StreamJob(keep_lines, streamed=(LINE_CHANGES,), static=(LINES,))
+
+
 def stream_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change feed through `keep_lines` and return the `change_outcomes`."""
-    source, store = open_source(spark, data_dir), Store.scratch(spark, "live")
-    snapshot = source.read(LINES.name)
-    keep_lines(store, replayed(source, LINE_CHANGES), snapshot).awaitTermination()
-    return change_outcomes(store, snapshot)
+    """What became of every changed line after streaming the change feed into a stored copy of the lines."""
+    source = open_source(spark, data_dir)
+    return change_outcomes(LINE_CHANGES_JOB.replay(source), source.read(LINES.name))

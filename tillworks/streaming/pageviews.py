@@ -15,7 +15,7 @@ from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range, by_month, months_from
 from tillworks.sources.schemas import PAGEVIEWS
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.runner import replayed, start
+from tillworks.streaming.runner import StreamJob, start
 
 ACCEPTED_VIEWS = "pageviews"
 QUARANTINED_VIEWS = "quarantined_pageviews"
@@ -27,9 +27,9 @@ def keep_pageviews(store: Store, pageviews: DataFrame, interval: str | None = No
     """Append each raw pageview once: to the dated table, or with a reason to the quarantine."""
     fault = first_label({"no_session": F.col(SESSION_ID).isNull(), "no_time": F.col("created_at").isNull()})
     views = stage_pageviews(pageviews).dropDuplicates([VIEW_ID]).withColumn("view_date", date_of("created_at"))
-    judged = views.withColumn("outcome", fault)
+    screened = views.withColumn("outcome", fault)
     store.create_table(ACCEPTED_VIEWS, views.schema, by_month("view_date"))
-    store.create_table(QUARANTINED_VIEWS, judged.schema)
+    store.create_table(QUARANTINED_VIEWS, screened.schema)
 
     def step(batch: DataFrame, _: int) -> list[Draft]:
         is_sound = F.col("outcome").isNull()
@@ -39,7 +39,7 @@ def keep_pageviews(store: Store, pageviews: DataFrame, interval: str | None = No
             lambda: store.draft_append(QUARANTINED_VIEWS, batch.where(~is_sound)),
         )
 
-    return start(store, ACCEPTED_VIEWS, judged, step, interval)
+    return start(store, ACCEPTED_VIEWS, screened, step, interval)
 
 
 def landed_pageviews(store: Store) -> DataFrame:
@@ -100,7 +100,7 @@ def keep_visits(
     """
     views = stage_pageviews(pageviews).dropna(subset=[SESSION_ID, "created_at"]).dropDuplicates([VIEW_ID])
     singles = single_view_visits(views)
-    store.create_table(VISITS, singles.schema, by_id_range(store.spark, SESSION_ID))
+    store.create_table(VISITS, singles.schema, by_id_range(SESSION_ID))
 
     def step(batch: DataFrame, _: int) -> list[Draft]:
         sessions = batch.select(SESSION_ID).distinct()
@@ -113,15 +113,15 @@ def keep_visits(
     return start(store, VISITS, singles, step, interval)
 
 
+PAGEVIEWS_JOB = StreamJob(keep_pageviews, streamed=(PAGEVIEWS,))
+VISITS_JOB = StreamJob(keep_visits, streamed=(PAGEVIEWS,))
+
+
 def stream_pageview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the pageviews through `keep_pageviews` and return both stored tables, with each view's outcome."""
-    store = Store.scratch(spark, "live")
-    keep_pageviews(store, replayed(open_source(spark, data_dir), PAGEVIEWS)).awaitTermination()
-    return landed_pageviews(store)
+    """Every pageview once, accepted or quarantined, as stored after streaming them all."""
+    return landed_pageviews(PAGEVIEWS_JOB.replay(open_source(spark, data_dir)))
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the pageviews through `keep_visits` and return the stored visits."""
-    store = Store.scratch(spark, "live")
-    keep_visits(store, replayed(open_source(spark, data_dir), PAGEVIEWS)).awaitTermination()
-    return store.read(VISITS).drop("entry_view_id")
+    """Visits, cut at pauses of over 30 minutes, as stored after streaming all pageviews."""
+    return VISITS_JOB.replay(open_source(spark, data_dir)).read(VISITS).drop("entry_view_id")

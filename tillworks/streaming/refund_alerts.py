@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import to_total, total
 from tillworks.models.staging import stage_lines, stage_refunds
+from tillworks.operators.frames import within_span
 from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, REFUNDS
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.runner import replayed, start
+from tillworks.streaming.runner import StreamJob, start
 
 ALERTS = "over_refund_alerts"
 KEY = "order_item_id"
@@ -45,16 +46,18 @@ def keep_refund_alerts(
         )
     )
     prices = stage_lines(lines)
-    store.create_table(ALERTS, over_refunded(totals, prices).schema, by_id_range(store.spark, KEY))
+    store.create_table(ALERTS, over_refunded(totals, prices).schema, by_id_range(KEY))
 
     def step(moved: DataFrame, _: int) -> list[Draft]:
-        return [store.draft_merge(ALERTS, over_refunded(moved, prices), [KEY], replacing=moved)]
+        alerts = over_refunded(moved, within_span(prices, moved, KEY))
+        return [store.draft_merge(ALERTS, alerts, [KEY], replacing=moved)]
 
     return start(store, ALERTS, totals, step, interval)
 
 
+REFUND_ALERTS_JOB = StreamJob(keep_refund_alerts, streamed=(REFUNDS,), static=(LINES,))
+
+
 def stream_over_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the refunds through `keep_refund_alerts` and return the alerts that stay open."""
-    source, store = open_source(spark, data_dir), Store.scratch(spark, "live")
-    keep_refund_alerts(store, replayed(source, REFUNDS), source.read(LINES.name)).awaitTermination()
-    return store.read(ALERTS)
+    """The alerts on over-refunded lines that are still open after streaming all refunds."""
+    return REFUND_ALERTS_JOB.replay(open_source(spark, data_dir)).read(ALERTS)

@@ -10,11 +10,13 @@ and lives in RocksDB on the executors' disks, backed by the checkpoint, rather t
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.scratch import checkpointed, scratch_path, scratch_scope
+from tillworks.session import concurrently
 from tillworks.sources.namespace import Source
 from tillworks.sources.schemas import Table
 from tillworks.sources.store import Draft, Store
@@ -31,18 +33,42 @@ STATE_SETTINGS = {
 BatchStep = Callable[[DataFrame, int], list[Draft]]
 
 
-def arriving(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming job: ``keep`` takes a store, then the ``streamed`` tables, then the ``static`` ones."""
+
+    keep: Callable[..., StreamingQuery]
+    streamed: tuple[Table, ...]
+    static: tuple[Table, ...] = ()
+
+    def follow(self, store: Store, feeds: str, source: Source, interval: str | None = None) -> StreamingQuery:
+        """Start on the files that arrive in ``<feeds>/<table>``, taking the static tables from ``source``."""
+        streams = (arriving(store.spark, f"{feeds}/{table.name}", table) for table in self.streamed)
+        return self.keep(store, *streams, *self._static_tables(source), interval=interval)
+
+    def replay(self, source: Source, batches: int = 3) -> Store:
+        """Stream the source's existing rows through the job, in about ``batches`` batches, into a new store."""
+        store = Store.scratch(source.spark, "replayed")
+        with scratch_scope(source.spark):
+            streams = concurrently(source.spark, lambda table: _replayed(source, table, batches), self.streamed)
+            self.keep(store, *streams, *self._static_tables(source)).awaitTermination()
+        return store
+
+    def _static_tables(self, source: Source) -> list[DataFrame]:
+        return [source.read(table.name) for table in self.static]
+
+
+def arriving(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that appear in a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch or 1000).parquet(folder)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replayed(source: Source, table: Table, batches: int = 3) -> DataFrame:
-    """Stream a table's existing rows, unchanged, in about ``batches`` batches, to backfill a job."""
+def _replayed(source: Source, table: Table, batches: int) -> DataFrame:
     spark, rows = source.spark, table.conform(source.read(table.name))
     folder = scratch_path(spark, f"{table.name}-feed")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return arriving(spark, folder, table, math.ceil(files / batches))
+    return arriving(spark, folder, table, max(round(files / batches), 1))
 
 
 def start(store: Store, job: str, stream: DataFrame, step: BatchStep, interval: str | None = None) -> StreamingQuery:

@@ -13,7 +13,7 @@ from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_year
 from tillworks.sources.schemas import LINES, PRODUCTS
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.runner import replayed, start
+from tillworks.streaming.runner import StreamJob, start
 
 LIVE_SUMMARY = "live_monthly_sales"
 TRENDING = "trending_products"
@@ -79,15 +79,15 @@ def keep_trending_products(
     return start(store, TRENDING, totals, step, interval)
 
 
+MONTHLY_SALES_JOB = StreamJob(keep_monthly_sales, streamed=(LINES,), static=(PRODUCTS,))
+TRENDING_JOB = StreamJob(keep_trending_products, streamed=(LINES,))
+
+
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lines through `keep_monthly_sales` and return the stored summary."""
-    source, store = open_source(spark, data_dir), Store.scratch(spark, "live")
-    keep_monthly_sales(store, replayed(source, LINES), source.read(PRODUCTS.name)).awaitTermination()
-    return store.read(LIVE_SUMMARY)
+    """The monthly sales summary, as stored after streaming all lines into it."""
+    return MONTHLY_SALES_JOB.replay(open_source(spark, data_dir)).read(LIVE_SUMMARY)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lines through `keep_trending_products` and return the stored ranking."""
-    store = Store.scratch(spark, "live")
-    keep_trending_products(store, replayed(open_source(spark, data_dir), LINES)).awaitTermination()
-    return store.read(TRENDING)
+    """The five best sellers of every seven-day window, as stored after streaming all lines."""
+    return TRENDING_JOB.replay(open_source(spark, data_dir)).read(TRENDING)
