@@ -115,6 +115,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(result.select(*columns or result.columns).collect())
 
 
+def physical_plan(result: DataFrame) -> str:
+    """Return what ``explain("formatted")`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual, expected) -> None:
     actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected)

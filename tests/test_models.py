@@ -61,11 +61,6 @@ def test_fact_sums_refunds_per_line_and_drops_lines_without_an_order(shop):
     ]
 
 
-def test_a_query_that_ignores_refunds_does_not_read_them(shop):
-    files = shop.fact.select("user_id", "price_usd").inputFiles()
-    assert sorted(name.rsplit("/", 1)[1] for name in files) == ["raw_order_items.parquet", "raw_orders.parquet"]
-
-
 def test_staging_gives_exact_cents_or_null(spark):
     cents = {1.005: "1.01", -1.005: "-1.01", 49.9900016: "49.99", 0.004: "0", 9999999999.994: "9999999999.99"}
     unfit = [9999999999.995, float("nan"), float("-inf")]

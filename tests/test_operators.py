@@ -16,6 +16,7 @@ from tillworks.operators.changes import diff_tables
 from tillworks.operators.components import connected_components, links_by_shared_value
 from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, frequent_itemsets
 from tillworks.operators.propagation import propagate
+from tillworks.operators.repeats import repeated_keys
 from tillworks.operators.sequences import with_previous, with_running_totals
 from tillworks.session import small_table
 
@@ -125,17 +126,24 @@ def network(spark):
     )
 
 
-@pytest.mark.parametrize("nodes_per_block", [4, 100])
-def test_propagation_solves_its_equations(network, nodes_per_block):
+@pytest.mark.parametrize("rows_per_block", [15, 100])
+def test_propagation_solves_its_equations(network, rows_per_block):
     nodes, links, solution = network
-    values = [value for _, value in rows_of(propagate(nodes, links, 1e-6, nodes_per_block=nodes_per_block))]
+    values = [value for _, value in rows_of(propagate(nodes, links, 1e-6, rows_per_block=rows_per_block))]
     assert values == pytest.approx(solution, rel=1e-6)
     assert values[8:] == [0, 0]
 
 
+def test_propagation_settles_flow_that_circles_almost_for_ever(spark):
+    nodes = small_table(spark, [("goal", 1.0), ("a", 0.0), ("b", 0.0), ("stuck", 0.0)], "node string, base double")
+    links = [("a", "goal", 1e-7), ("a", "b", 1 - 2e-7), ("b", "a", 1.0), ("stuck", "stuck", 1.0)]
+    values = propagate(nodes, small_table(spark, links, "node string, origin string, weight double"), max_passes=1)
+    assert dict(values.collect()) == {"goal": 1, "a": pytest.approx(0.5), "b": pytest.approx(0.5), "stuck": 0}
+
+
 def test_propagation_refuses_to_return_unsettled_values(network):
     with pytest.raises(JobError, match="still moving"):
-        propagate(*network[:2], max_passes=1, nodes_per_block=4)
+        propagate(*network[:2], max_passes=1, rows_per_block=15)
 
 
 def test_diff_treats_nulls_and_nans_as_values(spark):
@@ -150,3 +158,10 @@ def test_diff_treats_nulls_and_nans_as_values(spark):
 
 def test_there_are_no_estimates_without_pairs(spark):
     assert estimate_top_pairs(members_of(spark, [{1: None}, {2: None}]), k=5, counters=10).isEmpty()
+
+
+def test_repeats_are_found_at_the_edges_of_blocks_and_of_the_id_range(spark):
+    repeated = [-(2**63), -64, -1, 0, 63, 64, 2**63 - 1]
+    ids = [*range(-300, 300), *repeated, repeated[0], repeated[-1], 63, None, None]
+    found = repeated_keys(small_table(spark, [(value,) for value in ids], "id long"), ["id"])
+    assert rows_of(found) == [(value, ids.count(value)) for value in repeated]

@@ -1,13 +1,17 @@
 """Reports that SQL cannot state, against brute force, and estimates against their error bounds."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.support import ask, assert_same_rows, rows_of, smallest_in_component
+from tests.support import ask, assert_matches_sql, assert_same_rows, rows_of, smallest_in_component
+from tillworks.models.shop import open_shop
+from tillworks.portable_sql import load_sql
+from tillworks.reports.attribution import attribution
 from tillworks.reports.baskets import approx_frequent_pairs, frequent_bundles, product_anchor_rank, product_families
 from tillworks.reports.browsing import page_conversion_chance
 from tillworks.reports.customers import approx_customer_reach
@@ -127,3 +131,10 @@ def test_order_value_quantile_estimates(spark, shop):
         assert count == len(values[month]) and value in values[month]
         assert sum(other < value for other in values[month]) <= (pct + 0.5) / 100 * count
         assert sum(other <= value for other in values[month]) >= (pct - 0.5) / 100 * count
+
+
+@pytest.mark.parametrize("max_listed", [0, 2])
+def test_attribution_is_the_same_when_cells_are_crowded(spark, odd_shop, max_listed):
+    tables = open_shop(spark, odd_shop)
+    credited = attribution(tables.orders, tables.sessions, timedelta(30), max_listed)
+    assert_matches_sql(credited.toArrow(), odd_shop, load_sql()["channel_attribution"])

@@ -19,7 +19,7 @@ from tillworks.functions.columns import or_zero, ratio
 from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
-from tillworks.reports.baskets import basket_members, families
+from tillworks.reports.baskets import families
 from tillworks.scratch import checkpointed
 from tillworks.session import concurrently, side_by_side
 
@@ -139,9 +139,6 @@ def launch_cannibalization(spark: SparkSession, data_dir: str, weeks: int = 8) -
     """Each launch's revenue, split into taken and added; its rivals are its family, derived from the baskets."""
     shop = open_shop(spark, data_dir)
     fact, orders, products = shop.fact, shop.orders, shop.products
-    known = shop.lines.join(products, "product_id", "left_semi")
-    weekly, grouped = side_by_side(
-        spark, lambda: checkpointed(weekly_revenue(fact)), lambda: families(basket_members(known, orders), products)
-    )
+    weekly, grouped = side_by_side(spark, lambda: checkpointed(weekly_revenue(fact)), lambda: families(fact, products))
     groups = grouped.select("product_id", F.col("family_id").alias("group_id"))
     return cannibalization(weekly, orders, products, groups, weeks)

@@ -17,8 +17,9 @@ from tillworks.operators.frames import stack
 from tillworks.scratch import checkpointed
 from tillworks.session import small_table
 
-# Hashing bounds the model's size, and lets it score values that it has never seen.
-HASHED_FEATURES = 2**16
+# Hashing bounds the model's size, and lets it score values that it has never seen. Between these bounds the
+# number of slots follows the variety of the examples, so that few values collide.
+MIN_SLOTS, MAX_SLOTS = 2**16, 2**22
 
 # How far one feature value is expected to move the log odds; rare values are pulled towards no effect.
 PRIOR_SPREAD = 0.7
@@ -35,8 +36,9 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     )
     weighted = checkpointed(stack([counted, neutral]))
     combinations, size = weighted.agg(F.count("*"), F.sum("weight")).first()
+    slots = min(max(8 * combinations, MIN_SLOTS), MAX_SLOTS)
     stages = [
-        FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
+        FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=slots),
         LogisticRegression(weightCol="weight", regParam=1 / (PRIOR_SPREAD**2 * size), standardization=False, tol=1e-4),
     ]
     # A fixed row order makes the fit repeatable to the last digit.

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.functions.dates import date_of
 from tillworks.functions.money import magnitude_band
 from tillworks.models.shop import open_shop
 from tillworks.operators.frames import labelled, stack, top_per_group
 from tillworks.operators.sequences import with_running_totals
-from tillworks.reports.baskets import basket_members, partners
+from tillworks.reports.baskets import partners
 from tillworks.scratch import checkpointed
+from tillworks.session import side_by_side
 
 TRAIN_BEFORE = date(2026, 1, 1)
 MIN_RULE_ORDERS = 2
@@ -79,8 +79,12 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten products for each customer to try next, learnt only from the purchases before a date."""
     shop = open_shop(spark, data_dir)
-    orders = shop.orders.select("order_id", "user_id").dropna()
-    history = shop.lines.where(date_of("created_at") < train_before).join(shop.products, "product_id", "left_semi")
-    members = basket_members(history, orders)
-    owned = members.toDF("order_id", "product_id").join(orders, "order_id").select("user_id", "product_id").distinct()
-    return recommend(checkpointed(owned), association_rules(members), shop.products, k)
+    is_history = F.col("user_id").isNotNull() & (F.col("date_key") < train_before)
+    purchases = shop.fact.where(is_history).join(shop.products, "product_id", "left_semi")
+    members = checkpointed(purchases.selectExpr("order_id AS basket", "product_id AS item", "user_id").distinct())
+    owned, rules = side_by_side(
+        spark,
+        lambda: checkpointed(members.selectExpr("user_id", "item AS product_id").distinct()),
+        lambda: association_rules(members),
+    )
+    return recommend(owned, rules, shop.products, k)

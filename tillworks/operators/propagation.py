@@ -1,31 +1,36 @@
 """Values that flow along weighted links until they settle, as in PageRank or an absorbing Markov chain.
 
-The equations are solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size. In each pass
-a join brings in what flows between blocks, and every block then solves its own equations exactly in a task.
-A graph that fills only one block is done in one pass.
+The equations are solved by block Jacobi iteration. The graph is counted and its nodes are hashed into blocks of
+bounded size. In each pass a join brings in what flows between blocks, and every block then settles its own
+equations in a task. A graph that fills only one block is normally done in one pass.
 """
 
 import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.errors import JobError
 from tillworks.functions.columns import or_zero
 from tillworks.scratch import checkpointed
+from tillworks.session import concurrently
 
-# A block's matrix takes about 32 MB.
-NODES_PER_BLOCK = 2048
+ROWS_PER_BLOCK = 2_000_000
+SWEEPS_PER_PASS = 1000
+
+# Sweeps crawl where flow circles almost for ever, as among pages that only a crawler visits. Up to this many nodes,
+# a matrix of 128 MB, such a block is solved directly instead.
+MAX_DIRECT_NODES = 4096
 
 
 def propagate(
     nodes: DataFrame,
     links: DataFrame,
-    tolerance: float = 1e-10,
-    max_passes: int = 1000,
-    nodes_per_block: int = NODES_PER_BLOCK,
+    tolerance: float = 1e-9,
+    max_passes: int = 500,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Find each node's ``value``: its ``base`` plus, over its links, ``weight`` times the ``origin``'s value.
 
@@ -33,51 +38,49 @@ def propagate(
     being nodes. Bases and weights must not be negative, and flow must die out along every cycle that it reaches.
     A node that nothing flows to gets exactly 0. Passes end when no value moves by more than ``tolerance`` of itself.
     """
-    nodes = checkpointed(nodes.select("node", F.col("base").cast("double"), F.lit(0.0).alias("value")))
-    blocks = math.ceil(nodes.count() / nodes_per_block)
-    links = links.select("node", "origin", F.col("weight").cast("double"))
-    if blocks <= 1:
-        return _solve_blocks(nodes.withColumn("inflow", F.lit(0.0)), links, 1).select("node", "value")
+    graph = [
+        nodes.selectExpr("node", "double(base) AS base", "0D AS value"),
+        links.selectExpr("node", "origin", "double(weight) AS weight"),
+    ]
+    nodes, links = concurrently(nodes.sparkSession, checkpointed, graph)
+    blocks = max(math.ceil(nodes.select("node").union(links.select("node")).count() / rows_per_block), 1)
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+    is_inside = block == F.pmod(F.xxhash64("origin"), F.lit(blocks)) if blocks > 1 else F.lit(True)
+    inner_links = links.where(is_inside).withColumn("block", block)
 
-    links = checkpointed(links)
-    is_inside = _block("node", blocks) == _block("origin", blocks)
     for _ in range(max_passes):
         inflow = (
             links.where(~is_inside)
-            .join(nodes.select(F.col("node").alias("origin"), "value"), "origin")
+            .join(nodes.selectExpr("node AS origin", "value"), "origin")
             .groupBy("node")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
+            .agg(F.expr("sum(weight * value) AS inflow"))
         )
-        fed = nodes.join(inflow, "node", "left").withColumn("inflow", or_zero("inflow"))
-        nodes = checkpointed(_solve_blocks(fed, links.where(is_inside), blocks))
-        if nodes.where(F.col("change") > tolerance * F.col("value")).isEmpty():
+        fed = nodes.join(inflow, "node", "left").withColumns({"inflow": or_zero("inflow"), "block": block})
+        nodes = checkpointed(_settle_blocks(fed, inner_links))
+        if nodes.where("NOT settled" if blocks == 1 else f"NOT settled OR change > {tolerance} * value").isEmpty():
             return nodes.select("node", "value")
     raise JobError(f"Values were still moving after {max_passes} passes")
 
 
-def _block(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-
-def _solve_blocks(nodes: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
+def _settle_blocks(nodes: DataFrame, links: DataFrame) -> DataFrame:
     # Nested, so that it travels with the job and executors do not need this package installed.
-    def solve(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
+    def settle(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
         place = pd.Index(members["node"]).get_indexer
-        weights = np.zeros((len(members), len(members)))
-        np.add.at(weights, (place(inside["node"]), place(inside["origin"])), inside["weight"].to_numpy())
-        supply = (members["base"] + members["inflow"]).to_numpy()
-
-        # Solving only for the nodes that the supply reaches keeps rounding noise out of the zeros.
-        reached = frontier = supply > 0
-        while frontier.any():
-            frontier = weights[:, frontier].any(axis=1) & ~reached
-            reached = reached | frontier
-        value = np.zeros(len(members))
-        value[reached] = np.linalg.solve(np.eye(reached.sum()) - weights[np.ix_(reached, reached)], supply[reached])
-        return members[["node", "base"]].assign(value=value, change=np.abs(value - members["value"]))
-
-    def by_block(rows: DataFrame):
-        return rows.withColumn("block", _block("node", blocks)).groupBy("block")
-
-    schema = f"node {nodes.schema['node'].dataType.simpleString()}, base double, value double, change double"
-    return by_block(nodes).cogroup(by_block(links)).applyInPandas(solve, schema)
+        target, origin, weight = place(inside["node"]), place(inside["origin"]), inside["weight"].to_numpy()
+        supply, value = (members["base"] + members["inflow"]).to_numpy(), members["value"].to_numpy()
+        for _ in range(SWEEPS_PER_PASS):
+            before, value = value, supply + np.bincount(target, weight * value[origin], len(members))
+            if settled := np.allclose(before, value, rtol=1e-14, atol=0):
+                break
+
+        # Solving only for the nodes that flow has reached keeps the zeros exact.
+        reached = value > 0
+        if not settled and len(members) <= MAX_DIRECT_NODES and (reached == (before > 0)).all():
+            equations = np.eye(len(members))
+            np.subtract.at(equations, (target, origin), weight)
+            value[reached], settled = np.linalg.solve(equations[np.ix_(reached, reached)], supply[reached]), True
+        return members[["node", "base"]].assign(value=value, change=abs(value - members["value"]), settled=settled)
+
+    node_type = nodes.schema["node"].dataType.simpleString()
+    schema = f"node {node_type}, base double, value double, change double, settled boolean"
+    return nodes.groupBy("block").cogroup(links.groupBy("block")).applyInPandas(settle, schema)

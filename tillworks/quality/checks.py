@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 from tillworks.functions.columns import literal
 from tillworks.operators.frames import stack
+from tillworks.operators.repeats import repeated_keys
 from tillworks.session import concurrently
 
 
@@ -124,8 +125,7 @@ class Unique(Check):
         return ",".join(self.key)
 
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        filled = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in self.key))
-        return filled.groupBy(*self.key).count().where("count > 1")
+        return repeated_keys(rows, self.key)
 
 
 @dataclass(frozen=True)

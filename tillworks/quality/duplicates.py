@@ -30,15 +30,16 @@ def order_contents(lines: DataFrame) -> DataFrame:
 
 
 def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """List the orders that repeat the content of the same customer's order of at most ``within`` before."""
-    sequence = with_previous(
-        orders.where(F.col("user_id").isNotNull()).join(order_contents(lines), "order_id"),
-        keys=["user_id", "content_a", "content_b"],
-        order=["created_at", "order_id"],
-        slice_by=time_slot("created_at", minutes=60),
-        carry=["order_id", "created_at"],
+    """List the orders that repeat the content of the same customer's order of at most ``within`` before.
+
+    Few orders have another of their customer's that close, so those are found first, and only their lines are read.
+    """
+    close = _soon_after_previous(orders.where(F.col("user_id").isNotNull()), ["user_id"], within)
+    suspects = checkpointed(close.select(F.explode(F.array("order_id", "previous.order_id")).alias("order_id")))
+    with_contents = orders.join(suspects, "order_id", "left_semi").join(
+        order_contents(lines.join(suspects, "order_id", "left_semi")), "order_id"
     )
-    return sequence.where(F.col("created_at") - F.col("previous.created_at") <= F.lit(within)).select(
+    return _soon_after_previous(with_contents, ["user_id", "content_a", "content_b"], within).select(
         "order_id",
         "user_id",
         F.col("previous.order_id").alias("previous_order_id"),
@@ -47,6 +48,12 @@ def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta = timed
     )
 
 
+def _soon_after_previous(orders: DataFrame, keys: list[str], within: timedelta) -> DataFrame:
+    in_time = ["created_at", "order_id"]
+    sequence = with_previous(orders, keys, order=in_time, slice_by=time_slot("created_at", minutes=60), carry=in_time)
+    return sequence.where(F.col("created_at") - F.col("previous.created_at") <= F.lit(within))
+
+
 def account_groups(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Group accounts that share an email or a delivery address, directly or through a chain of accounts.
 

@@ -1,5 +1,7 @@
 """The checks declared on the shop's sources and models, and listings of the rows behind their failures."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from tillworks.quality.checks import (
     run_checks,
 )
 from tillworks.scratch import checkpointed
-from tillworks.session import side_by_side, small_table
+from tillworks.session import concurrently, side_by_side, small_table
+from tillworks.sources.schemas import RAW_TABLES, Table
 
 
 def _filled(*columns: str) -> list[Check]:
@@ -101,22 +104,20 @@ def run_suite(shop: Shop) -> list[CheckResult]:
     return others + fact
 
 
-def offending_keys(suite: Suite, tables: Tables, kinds: tuple[type, ...] = (Unique, NotNull)) -> DataFrame:
-    """List the ids behind failed uniqueness and not-null checks, with the number of rows that each has.
+def offending_keys(shop: Shop, kinds: tuple[type, ...] = (Unique, NotNull)) -> DataFrame:
+    """List the ids of the source rows behind failed checks of these kinds, with the number of rows that each has."""
 
-    A table's ids are those of the column that it declares unique.
-    """
-    listings = []
-    for table, checks in suite.items():
-        key = next(check.column for check in checks if isinstance(check, Unique))
-        for check in checks:
+    def listing(table: Table) -> list[DataFrame]:
+        found = []
+        for check in SOURCE_CHECKS[table.name]:
             if isinstance(check, kinds):
-                found = check.violations(tables[table])
-                if isinstance(check, NotNull):
-                    found = found.groupBy(key).count()
-                found = found.toDF("row_id", "row_count")
-                listings.append(labelled(found, table_name=table, check_name=check.name, column_name=check.column))
-    return stack(listings)
+                violations = check.violations(shop[table.name])
+                ids = violations if isinstance(check, Unique) else violations.groupBy(*table.key).count()
+                labels = {"table_name": table.name, "check_name": check.name, "column_name": check.column}
+                found.append(labelled(ids.toDF("row_id", "row_count"), **labels))
+        return found
+
+    return stack(chain.from_iterable(concurrently(shop.spark, listing, RAW_TABLES)))
 
 
 def unaccepted_values(suite: Suite, tables: Tables) -> DataFrame:
@@ -167,17 +168,17 @@ def check_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows to repair upstream: repeated ids, and rows that lack a required id."""
-    return offending_keys(SOURCE_CHECKS, open_shop(spark, data_dir))
+    return offending_keys(open_shop(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in their source table."""
-    return offending_keys(SOURCE_CHECKS, open_shop(spark, data_dir), kinds=(Unique,)).drop("check_name")
+    return offending_keys(open_shop(spark, data_dir), kinds=(Unique,)).drop("check_name")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows in which a required id is null."""
-    return offending_keys(SOURCE_CHECKS, open_shop(spark, data_dir), kinds=(NotNull,)).drop("check_name")
+    return offending_keys(open_shop(spark, data_dir), kinds=(NotNull,)).drop("check_name")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

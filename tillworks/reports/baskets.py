@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero, ratio
 from tillworks.functions.money import total
 from tillworks.models.shop import open_shop
-from tillworks.models.star import GROSS_PROFIT
 from tillworks.operators.components import connected_components
 from tillworks.operators.frames import top_per_group
 from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, frequent_itemsets, frequent_members
@@ -20,17 +19,14 @@ from tillworks.scratch import checkpointed
 EXACT_COUNT = "decimal(19,0)"
 
 
-def basket_members(lines: DataFrame, orders: DataFrame | None = None, amount: str | None = None) -> DataFrame:
-    """Reduce lines to the members that `tillworks.operators.itemsets` takes, and checkpoint them.
+def basket_members(lines: DataFrame, amount: str | None = None) -> DataFrame:
+    """Reduce lines or fact rows to the members that `tillworks.operators.itemsets` takes, and checkpoint them.
 
-    With ``orders``, only those orders count; they are joined after the reduction, when a huge order has shrunk
-    to its distinct products. With ``amount``, each member gets that SQL expression's total over its lines.
+    With ``amount``, each member gets the total of that money column over its lines.
     """
-    filled = lines.dropna(subset=["order_id", "product_id"])
+    filled = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL")
     key = [F.col("order_id").alias("basket"), F.col("product_id").alias("item")]
     members = filled.groupBy(key).agg(total(amount).alias("amount")) if amount else filled.select(key).distinct()
-    if orders is not None:
-        members = members.join(orders.select(key[0]), "basket", "left_semi")
     return checkpointed(members)
 
 
@@ -119,8 +115,9 @@ def heavy_pairs(
     )
 
 
-def families(members: DataFrame, products: DataFrame, min_orders: int = 2) -> DataFrame:
+def families(fact: DataFrame, products: DataFrame, min_orders: int = 2) -> DataFrame:
     """Link each product to the partner with the greatest Jaccard overlap of baskets; linked products are a family."""
+    members = basket_members(fact.join(products, "product_id", "left_semi"))
     either = F.col("product_baskets") + F.col("partner_baskets") - F.col("baskets")
     # 26 decimal places tell apart any two fractions of counts below 10**13.
     affinity = F.col("baskets").cast("decimal(24,12)") / either.cast("decimal(13,0)")
@@ -154,7 +151,7 @@ def anchor_scores(fact: DataFrame, products: DataFrame, damping: float = 0.85) -
     links = votes.join(votes.groupBy("origin").agg(F.sum("orders").alias("cast")), "origin").withColumn(
         "weight", damping * ratio("orders", "cast")
     )
-    scores = checkpointed(propagate(products.select(F.col("product_id").alias("node"), F.lit(1).alias("base")), links))
+    scores = propagate(products.selectExpr("product_id AS node", "1 AS base"), links)
     whole = scores.agg(F.sum("value")).first()[0]
     return scores.join(votes.groupBy("node").count(), "node", "left").select(
         F.col("node").alias("product_id"),
@@ -165,8 +162,7 @@ def anchor_scores(fact: DataFrame, products: DataFrame, damping: float = 0.85) -
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The exact number of orders in which two different products are bought together."""
-    shop = open_shop(spark, data_dir)
-    pairs = count_pairs(basket_members(shop.lines, shop.orders), min_orders)
+    pairs = count_pairs(basket_members(open_shop(spark, data_dir).fact), min_orders)
     return pairs.toDF("product_a", "product_b", "order_count")
 
 
@@ -177,14 +173,12 @@ def primary_secondary_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three partners most worth bundling, with the gross profit that the two earn together."""
-    shop = open_shop(spark, data_dir)
-    return best_bundles(basket_members(shop.lines, shop.orders, amount=GROSS_PROFIT))
+    return best_bundles(basket_members(open_shop(spark, data_dir).fact, amount="gross_profit_usd"))
 
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of products, of any size, that customers often buy together."""
-    shop = open_shop(spark, data_dir)
-    return common_bundles(basket_members(shop.lines, shop.orders))
+    return common_bundles(basket_members(open_shop(spark, data_dir).fact))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +189,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product families derived from baskets, since the catalog has no categories."""
     shop = open_shop(spark, data_dir)
-    known = shop.lines.join(shop.products, "product_id", "left_semi")
-    return families(basket_members(known, shop.orders), shop.products)
+    return families(shop.fact, shop.products)
 
 
 def product_anchor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
