@@ -33,12 +33,12 @@ def test_settings_take_the_types_of_their_defaults():
 
 
 def test_a_replica_can_be_built_on_and_queried(spark, clean_shop, tmp_path):
-    store, results = str(tmp_path / "store"), str(tmp_path / "results")
-    assert main(["replicate", "--source", clean_shop, "--target", store, "--tables", "raw_*"]) == 0
-    assert main(["build", "--source", store, "--target", store, "--select", "fct_order_items"]) == 0
-    assert main(["query", "refund_profile", "--source", store, "--save", results]) == 0
+    replica, marts, results = (str(tmp_path / name) for name in ("replica", "marts", "results"))
+    assert main(["replicate", "--source", clean_shop, "--target", replica, "--tables", "raw_*"]) == 0
+    assert main(["build", "--source", replica, "--target", marts, "--select", "fct_order_items"]) == 0
+    assert main(["query", "refund_profile", "--source", replica, "--save", results]) == 0
     statement = "SELECT day_name, net_profit_usd FROM fct_order_items JOIN dim_date USING (date_key)"
-    assert main(["sql", statement, "--source", store, "--save", results]) == 0
+    assert main(["sql", statement, "--source", f"{marts},{replica}", "--save", results]) == 0
     assert rows_of(Store(spark, results).read("refund_profile")) == [(1, 0, 0)]
     assert rows_of(Store(spark, results).read("result")) == [("Wed", 6)]
 
@@ -58,6 +58,10 @@ def test_refused_data_fails_the_command(odd_shop, tmp_path, caplog, command, com
     assert complaint in caplog.text
 
 
+def test_a_mistyped_source_is_not_a_successful_copy_of_nothing(tmp_path):
+    assert main(["replicate", "--source", str(tmp_path / "missing"), "--target", str(tmp_path)]) == 1
+
+
 def test_an_unreadable_table_fails_the_load(tmp_path, caplog):
     # Not a Parquet file; made up for the test.
     (tmp_path / "broken.parquet").write_text("truncated download")

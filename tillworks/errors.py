@@ -9,6 +9,10 @@ class SchemaError(JobError, ValueError):
     """A table's names rule out loading it: columns are missing, or names collide."""
 
 
+class MissingTableError(JobError, LookupError):
+    """A namespace does not hold a table that the job needs."""
+
+
 class CheckError(JobError):
     """Rows break a declared check or constraint."""
 

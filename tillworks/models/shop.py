@@ -10,8 +10,7 @@ from tillworks.models.staging import STAGING_VIEWS
 from tillworks.models.summary import SUMMARY_TABLE, stamped_monthly_sales
 from tillworks.session import concurrently, split_skewed_joins
 from tillworks.sources.locations import open_source
-from tillworks.sources.namespace import Source
-from tillworks.sources.store import Store
+from tillworks.sources.namespace import ParquetFolder, Source
 
 FACT_TABLE = "fct_order_items"
 
@@ -104,10 +103,10 @@ class Shop:
 
 
 def open_shop(spark: SparkSession, location: str) -> Shop:
-    """Open a location for analysis. Models that a store holds are read from it instead of being derived."""
+    """Open a location for analysis. Models that were built there are read instead of being derived again."""
     source = open_source(spark, location)
     shop = Shop(source)
-    if isinstance(source, Store):
+    if not isinstance(source, ParquetFolder):
         for name in MODELS.keys() & source.table_names():
             shop[name] = source.read(name)
     return shop

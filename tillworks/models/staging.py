@@ -1,6 +1,6 @@
 """Staging views: the raw tables with exact money, boolean flags, corrected names and no credentials.
 
-Staging keeps every row, repeats included. Each view lists its columns, so that a column added to the source
+Staging keeps every row, repeats included. A view exposes declared columns only, so that one added to the source
 later, which might be a secret, does not reach analysts unnoticed.
 """
 

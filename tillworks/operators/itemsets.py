@@ -113,10 +113,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _descend(holders: DataFrame) -> DataFrame:
     """Move each item of the tail in turn to the prefix, keeping the items after it as the tail."""
-    return (
-        holders.select("*", F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("place", "item"))
-        .select(F.array_append("prefix", F.col("item")).alias("prefix"), _after("tail").alias("tail"), "baskets")
-    )
+    moved = holders.select("*", F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("place", "item"))
+    return moved.select(F.expr("array_append(prefix, item) AS prefix"), _after("tail").alias("tail"), "baskets")
 
 
 def _restrict(holders: DataFrame, extensions: DataFrame, subset: Column) -> DataFrame:

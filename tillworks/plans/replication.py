@@ -7,7 +7,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.errors import JobError, LoadError, SchemaError
+from tillworks.errors import JobError, LoadError, MissingTableError, SchemaError
 from tillworks.operators.frames import labelled, stack
 from tillworks.quality.profile import per_column, table_shape, time_span
 from tillworks.session import JOBS_AT_ONCE, concurrently
@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 
 
 def discover(source: Source, pattern: str = "*") -> list[str]:
-    """List the source's tables whose names match a glob pattern, in any case."""
+    """List the source's tables whose names match a glob pattern, in any case. Finding none is a failure."""
     names = [name for name in source.table_names() if fnmatchcase(name.lower(), pattern.lower())]
+    if not names:
+        raise MissingTableError(f"The source has no table that matches {pattern}")
     log.info("Found %d tables: %s", len(names), ", ".join(names))
     return names
 
@@ -70,6 +72,15 @@ def _copy_each(
     return concurrently(source.spark, copy, names, workers)
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every raw table found in a location; run it on each layer to see that a copy is whole."""
+    source = open_source(spark, data_dir)
+    return stack(
+        labelled(source.read(name).selectExpr("count(*) AS row_count"), table_name=name.lower())
+        for name in discover(source, RAW_TABLE_PATTERN)
+    )
+
+
 def replicate_all_tables(spark: SparkSession, data_dir: str, replica: Target | None = None) -> DataFrame:
     """Replicate the raw tables and measure each copy: its columns, rows, distinct keys and null cells."""
     replica = replica or Store.scratch(spark, "replica")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import SparkSession
 
 from tillworks.sources.jdbc import JdbcDatabase
-from tillworks.sources.namespace import CatalogDatabase, ParquetFolder, Source, Target
+from tillworks.sources.namespace import CatalogDatabase, ParquetFolder, SearchPath, Source, Target
 from tillworks.sources.paths import SharedPath
 from tillworks.sources.store import PUBLICATIONS, Store
 
@@ -19,10 +19,15 @@ CATALOG_PREFIX = "catalog:"
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
-    """Open a JDBC URL, ``catalog:<database>``, a store or a folder of Parquet tables for reading."""
+    """Open a JDBC URL, ``catalog:<database>``, a store or a folder of Parquet tables for reading.
+
+    Several locations other than URLs, separated by commas, are searched in order.
+    """
     location = str(location)
     if location.startswith(JDBC_PREFIX):
         return _database(spark, location, "TILLWORKS_SOURCE_")
+    if "," in location:
+        return SearchPath([open_source(spark, part) for part in location.split(",")])
     if location.startswith(CATALOG_PREFIX):
         return CatalogDatabase(spark, location.removeprefix(CATALOG_PREFIX))
     if SharedPath(spark, f"{location}/{PUBLICATIONS}").exists():

@@ -1,6 +1,6 @@
 """What a job needs from the place it reads tables from, or writes them to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Protocol
@@ -82,6 +82,21 @@ class CatalogDatabase:
         return self.spark.table(f"{self.database}.{name}")
 
 
+class SearchPath:
+    """Several sources as one, such as the marts and the warehouse; a table comes from the first that has it."""
+
+    def __init__(self, sources: Sequence[Source]):
+        self.spark = sources[0].spark
+        self._sources = sources
+
+    def table_names(self) -> list[str]:
+        return sorted({name for source in self._sources for name in source.table_names()})
+
+    def read(self, name: str) -> DataFrame:
+        holders = (source for source in self._sources if name.lower() in map(str.lower, source.table_names()))
+        return next(holders, self._sources[-1]).read(name)
+
+
 class Overlay:
     """A source in which some tables are swapped for DataFrames, such as cleaned or corrected ones."""
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.errors import ConcurrentUpdateError, LoadError
+from tillworks.errors import ConcurrentUpdateError, LoadError, MissingTableError
 from tillworks.functions.columns import quoted
 from tillworks.scratch import scratch_path
 from tillworks.session import concurrently, split_skewed_joins
@@ -239,7 +239,7 @@ class Store:
         folded = {stored.lower(): version for stored, version in self._tables.items()}
         version = self._tables.get(name) or folded.get(name.lower())
         if version is None:
-            raise LookupError(f"No table {name} in {self.path}")
+            raise MissingTableError(f"No table {name} in {self.path}")
         return version
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
