@@ -1,11 +1,13 @@
 """Commands report success and failure through their exit status."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import line, order, product, rows_of, write_tables
-from tillworks.catalog import parse_settings
+from tillworks.catalog import available_queries, parse_settings
 from tillworks.cli import main
 from tillworks.errors import JobError
 from tillworks.reports.sales import product_calendar_trends, top_products_trailing
@@ -25,6 +27,11 @@ def test_list_describes_the_queries(capsys):
     assert "basket_pairs\tThe exact number of orders" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listed = re.findall(r"^### (\w+)$", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(available_queries())
+
+
 def test_settings_take_the_types_of_their_defaults():
     assert parse_settings(top_products_trailing, ["as_of=2026-06-30", "k=3"]) == {"as_of": date(2026, 6, 30), "k": 3}
     assert parse_settings(product_calendar_trends, ["attributes=year,quarter"]) == {"attributes": ("year", "quarter")}

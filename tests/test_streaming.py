@@ -113,3 +113,9 @@ def test_reading_a_date_range_opens_only_its_months(feed):
     store = feed("pageviews", [pageview(number, 1, time) for number, time in enumerate(times)])
     views = pageviews.pageviews_between(store, date(2024, 12, 31), date(2025, 1, 1))
     assert (rows_of(views, "website_pageview_id"), len(views.inputFiles())) == ([(2,), (3,)], 2)
+
+
+def test_a_checkpoint_out_of_step_with_its_store_stops_the_stream_instead_of_skipping_rows(feed):
+    feed("visits", [pageview(1, 7, "2025-01-01")]).publish(marks={pageviews.VISITS: 9})
+    with pytest.raises(StreamingQueryException, match="9 batches are published"):
+        feed("visits", [pageview(2, 7, "2025-01-02")])

@@ -1 +1 @@
-"""Column expressions shared by every layer: money, dates and text."""
+"""Column expressions shared by every layer: money, dates, text and ids."""

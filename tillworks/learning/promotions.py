@@ -65,17 +65,16 @@ def with_baselines(weeks: DataFrame, orders: DataFrame) -> DataFrame:
         .fillna(0, ["orders", *figures])
     )
     nearby = Window.partitionBy("product_id").orderBy("week").rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
-
-    def ordinary(figure: str) -> Column:
-        return F.sum(F.when(~F.col("is_promoted"), F.col(figure).cast("double"))).over(nearby)
-
+    ordinary = {
+        f"ordinary_{name}": F.expr(f"sum(if(is_promoted, 0, double({name})))").over(nearby)
+        for name in ("orders", *figures)
+    }
     # A promotion shows only in a week with a sale, which flatters slow sellers. So its baseline is also the
     # expected units given at least one, under a Poisson law.
-    expected = F.col("orders") * ratio(ordinary("units"), ordinary("orders"))
+    expected = F.col("orders") * ratio("ordinary_units", "ordinary_orders")
     usual_units = F.when(F.col("is_promoted"), ratio(expected, -F.expm1(-expected))).otherwise(expected)
-    return with_regular_price(gapless).withColumns(
-        {f"usual_{name}": usual_units * ratio(ordinary(name), ordinary("units")) for name in figures}
-    )
+    usual = {f"usual_{name}": usual_units * ratio(f"ordinary_{name}", "ordinary_units") for name in figures}
+    return with_regular_price(gapless).withColumns(ordinary).withColumns(usual).drop(*ordinary)
 
 
 def diversion_rate(weeks: DataFrame) -> float:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import seconds_between
+from tillworks.functions.ids import distinct_in_block, id_block
 from tillworks.functions.money import total
 from tillworks.models.shop import open_shop
 from tillworks.models.star import order_totals
@@ -48,12 +49,14 @@ def session_dimension(sessions: DataFrame, pageviews: DataFrame, orders: DataFra
     Repeated rows count once. The first and last view are a minimum and a maximum, not a sort, so a crawler's
     session is reduced where its rows lie.
     """
-    view = F.struct("created_at", "website_pageview_id", "pageview_url")
+    view_id = "website_pageview_id"
+    view = F.struct("created_at", view_id, "pageview_url")
     browsing = (
         pageviews.dropna(subset=["website_session_id", "created_at"])
-        .distinct()
+        .groupBy("website_session_id", id_block(view_id))
+        .agg(distinct_in_block(view_id).alias("views"), F.min(view).alias("first"), F.max(view).alias("last"))
         .groupBy("website_session_id")
-        .agg(F.count("*").alias("view_count"), F.min(view).alias("landing"), F.max(view).alias("exit"))
+        .agg(F.sum("views").alias("view_count"), F.min("first").alias("landing"), F.max("last").alias("exit"))
     )
     buying = orders.groupBy("website_session_id").agg(F.count("*").alias("order_count"))
     attributes = sessions.select(

@@ -15,7 +15,7 @@ from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, freque
 from tillworks.operators.propagation import propagate
 from tillworks.scratch import checkpointed
 
-# Products of counts are compared in this type, where they neither overflow nor lose digits.
+# Counts are multiplied in this type, where they neither overflow nor lose digits.
 EXACT_COUNT = "decimal(19,0)"
 
 
@@ -148,9 +148,8 @@ def anchor_scores(fact: DataFrame, products: DataFrame, damping: float = 0.85) -
         .join(products.select(F.col("product_id").alias("origin")), "origin", "left_semi")
         .join(products.select(F.col("product_id").alias("node")), "node", "left_semi")
     )
-    links = votes.join(votes.groupBy("origin").agg(F.sum("orders").alias("cast")), "origin").withColumn(
-        "weight", damping * ratio("orders", "cast")
-    )
+    outgoing = votes.groupBy("origin").agg(F.sum("orders").alias("origin_orders"))
+    links = votes.join(outgoing, "origin").withColumn("weight", damping * ratio("orders", "origin_orders"))
     scores = propagate(products.selectExpr("product_id AS node", "1 AS base"), links)
     whole = scores.agg(F.sum("value")).first()[0]
     return scores.join(votes.groupBy("node").count(), "node", "left").select(

@@ -15,6 +15,7 @@ from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range, by_month, months_from
 from tillworks.sources.schemas import PAGEVIEWS
 from tillworks.sources.store import Draft, Store
+from tillworks.streaming.ledger import Ledger
 from tillworks.streaming.runner import StreamJob, start
 
 ACCEPTED_VIEWS = "pageviews"
@@ -26,17 +27,19 @@ VIEW_ID, SESSION_ID = "website_pageview_id", "website_session_id"
 def keep_pageviews(store: Store, pageviews: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each raw pageview once: to the dated table, or with a reason to the quarantine."""
     fault = first_label({"no_session": F.col(SESSION_ID).isNull(), "no_time": F.col("created_at").isNull()})
-    views = stage_pageviews(pageviews).dropDuplicates([VIEW_ID]).withColumn("view_date", date_of("created_at"))
+    views = stage_pageviews(pageviews).withColumn("view_date", date_of("created_at"))
     screened = views.withColumn("outcome", fault)
+    landed = Ledger(store, "landed_pageview_ids", views, [VIEW_ID])
     store.create_table(ACCEPTED_VIEWS, views.schema, by_month("view_date"))
     store.create_table(QUARANTINED_VIEWS, screened.schema)
 
     def step(batch: DataFrame, _: int) -> list[Draft]:
-        is_sound = F.col("outcome").isNull()
+        new, is_sound = landed.unseen(batch), F.col("outcome").isNull()
         return side_by_side(
             store.spark,
-            lambda: store.draft_append(ACCEPTED_VIEWS, batch.where(is_sound)),
-            lambda: store.draft_append(QUARANTINED_VIEWS, batch.where(~is_sound)),
+            lambda: store.draft_append(ACCEPTED_VIEWS, new.where(is_sound)),
+            lambda: store.draft_append(QUARANTINED_VIEWS, new.where(~is_sound)),
+            lambda: landed.draft_record(new),
         )
 
     return start(store, ACCEPTED_VIEWS, screened, step, interval)
@@ -98,19 +101,26 @@ def keep_visits(
     Spark's session windows need either a watermark or a rewrite of all visits in every batch. Here a batch
     revises only the visits of the sessions in it, and never needs their earlier views again.
     """
-    views = stage_pageviews(pageviews).dropna(subset=[SESSION_ID, "created_at"]).dropDuplicates([VIEW_ID])
-    singles = single_view_visits(views)
-    store.create_table(VISITS, singles.schema, by_id_range(SESSION_ID))
+    views = stage_pageviews(pageviews).dropna(subset=[SESSION_ID, "created_at"])
+    counted = Ledger(store, "visit_pageview_ids", views, [VIEW_ID])
+    store.create_table(VISITS, single_view_visits(views).schema, by_id_range(SESSION_ID))
 
     def step(batch: DataFrame, _: int) -> list[Draft]:
-        sessions = batch.select(SESSION_ID).distinct()
-        touched = store.partitions_of(VISITS, batch)
-        stored = store.read(VISITS, touched)
-        revised = joined_visits(stack([stored.join(sessions, SESSION_ID, "left_semi"), batch]), pause_minutes)
-        unaffected = stored.join(sessions, SESSION_ID, "left_anti")
-        return [store.draft_partitions(VISITS, stack([unaffected, revised]), touched)]
-
-    return start(store, VISITS, singles, step, interval)
+        new = counted.unseen(batch)
+        return side_by_side(
+            store.spark, lambda: _draft_visits(store, new, pause_minutes), lambda: counted.draft_record(new)
+        )
+
+    return start(store, VISITS, views, step, interval)
+
+
+def _draft_visits(store: Store, new_views: DataFrame, pause_minutes: int) -> Draft:
+    sessions = new_views.select(SESSION_ID).distinct()
+    touched = store.partitions_of(VISITS, new_views)
+    stored = store.read(VISITS, touched)
+    affected, unaffected = (stored.join(sessions, SESSION_ID, how) for how in ("left_semi", "left_anti"))
+    revised = joined_visits(stack([affected, single_view_visits(new_views)]), pause_minutes)
+    return store.draft_partitions(VISITS, stack([unaffected, revised]), touched)
 
 
 PAGEVIEWS_JOB = StreamJob(keep_pageviews, streamed=(PAGEVIEWS,))

@@ -6,19 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import to_total, total
 from tillworks.models.staging import stage_lines, stage_refunds
-from tillworks.operators.frames import within_span
+from tillworks.operators.frames import stack, within_span
+from tillworks.session import side_by_side
 from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, REFUNDS
 from tillworks.sources.store import Draft, Store
+from tillworks.streaming.ledger import Ledger
 from tillworks.streaming.runner import StreamJob, start
 
 ALERTS = "over_refund_alerts"
 KEY = "order_item_id"
 
 
-def over_refunded(totals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keep the refund totals that exceed their line's price; a full refund is fine."""
+def over_refunded(refunds: DataFrame, lines: DataFrame) -> DataFrame:
+    """List the lines whose refunds add up to more than their price; a full refund is fine."""
+    totals = refunds.groupBy(KEY).agg(
+        total("refund_amount_usd").alias("refunded_usd"),
+        F.count("*").alias("refund_count"),
+        F.max("created_at").alias("last_refund_at"),
+    )
     refunded, price = F.col("refunded_usd"), F.col("price_usd")
     return (
         totals.join(lines.select(KEY, price), KEY)
@@ -34,25 +41,22 @@ def keep_refund_alerts(
 
     Every line whose total moves has its alert replaced, by none if a reversal has corrected it.
     """
-    totals = (
-        stage_refunds(refunds)
-        .dropna(subset=[KEY, "refund_amount_usd"])
-        .dropDuplicates(["order_item_refund_id"])
-        .groupBy(KEY)
-        .agg(
-            total("refund_amount_usd").alias("refunded_usd"),
-            F.count("*").alias("refund_count"),
-            F.max("created_at").alias("last_refund_at"),
-        )
-    )
-    prices = stage_lines(lines)
-    store.create_table(ALERTS, over_refunded(totals, prices).schema, by_id_range(KEY))
+    payments, prices = stage_refunds(refunds).dropna(subset=[KEY, "refund_amount_usd"]), stage_lines(lines)
+    paid = Ledger(store, "refunds_paid", payments, [KEY, "order_item_refund_id"], ["refund_amount_usd", "created_at"])
+    store.create_table(ALERTS, over_refunded(payments, prices).schema, by_id_range(KEY))
+
+    def step(batch: DataFrame, _: int) -> list[Draft]:
+        new = paid.unseen(batch)
+        moved = new.select(KEY).distinct()
+
+        def alerts() -> Draft:
+            all_payments = stack([paid.entries_near(new).join(moved, KEY, "left_semi"), new])
+            open_alerts = over_refunded(all_payments, within_span(prices, new, KEY))
+            return store.draft_merge(ALERTS, open_alerts, [KEY], replacing=moved)
 
-    def step(moved: DataFrame, _: int) -> list[Draft]:
-        alerts = over_refunded(moved, within_span(prices, moved, KEY))
-        return [store.draft_merge(ALERTS, alerts, [KEY], replacing=moved)]
+        return side_by_side(store.spark, alerts, lambda: paid.draft_record(new))
 
-    return start(store, ALERTS, totals, step, interval)
+    return start(store, ALERTS, payments, step, interval)
 
 
 REFUND_ALERTS_JOB = StreamJob(keep_refund_alerts, streamed=(REFUNDS,), static=(LINES,))

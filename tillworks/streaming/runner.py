@@ -3,8 +3,8 @@
 Spark replays the last batch after a stop. Each batch's tables are published together with its number, so a
 replayed batch is recognised and skipped, and one that stopped midway has left nothing visible.
 
-No job sets a watermark, because no row is too late to count. State therefore grows with the distinct keys seen,
-and lives in RocksDB on the executors' disks, backed by the checkpoint, rather than in their memory.
+No job sets a watermark, because no row is too late to count. Whatever a job must remember per row is therefore a
+stored table. Only running aggregates are Spark state, kept in RocksDB rather than in the executors' memory.
 """
 
 import math
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.errors import JobError
 from tillworks.scratch import checkpointed, scratch_path, scratch_scope
 from tillworks.session import concurrently
 from tillworks.sources.namespace import Source
@@ -60,7 +61,9 @@ class StreamJob:
 
 def arriving(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that appear in a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would ignore a file that was written a week before the newest one but moved in later.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(folder)
 
 
 def _replayed(source: Source, table: Table, batches: int) -> DataFrame:
@@ -79,11 +82,14 @@ def start(store: Store, job: str, stream: DataFrame, step: BatchStep, interval:
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        published = store.mark(job) or 0
+        if batch_id not in (published - 1, published):
+            raise JobError(f"The checkpoint of {job} is at batch {batch_id}, but {published} batches are published")
         # Landing the batch runs its stateful operators exactly once, even when it is about to be skipped, and lets
         # the step read it repeatedly in a session with adaptive execution, which stream sessions turn off.
         with scratch_scope(store.spark):
             rows = checkpointed(batch, reader=store.spark)
-            if batch_id >= (store.mark(job) or 0):
+            if batch_id == published:
                 store.publish(*step(rows, batch_id + 1), marks={job: batch_id + 1})
 
     store.create()

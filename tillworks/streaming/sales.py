@@ -8,11 +8,13 @@ from tillworks.functions.dates import date_of
 from tillworks.functions.money import total
 from tillworks.models.staging import stage_lines
 from tillworks.models.summary import SUMMARY_KEY, named_lines, with_average
-from tillworks.operators.frames import stack, top_per_group
+from tillworks.operators.frames import labelled, stack, top_per_group
+from tillworks.session import side_by_side
 from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import by_year
 from tillworks.sources.schemas import LINES, PRODUCTS
 from tillworks.sources.store import Draft, Store
+from tillworks.streaming.ledger import Ledger
 from tillworks.streaming.runner import StreamJob, start
 
 LIVE_SUMMARY = "live_monthly_sales"
@@ -24,27 +26,32 @@ def keep_monthly_sales(
 ) -> StreamingQuery:
     """Keep the monthly sales summary current from a stream of raw lines.
 
-    Streams cannot count distinct values. So lines add revenue and units, while a de-duplicated copy of the
-    stream adds one order the first time that an order appears in a group.
+    Every line adds its revenue and a unit, and an order counts the first time that it appears in a group.
     """
-    named = named_lines(stage_lines(lines), products)
-    first_seen = named.select(*SUMMARY_KEY, "order_id").dropna().dropDuplicates()
-    totals = (
-        stack([named.select(*SUMMARY_KEY, "price_usd", F.lit(1).alias("unit")), first_seen])
-        .groupBy(SUMMARY_KEY)
-        .agg(
-            total("price_usd").alias("total_revenue"),
-            F.count("order_id").alias("order_count"),
-            F.count("unit").alias("total_items_sold"),
+    staged = stage_lines(lines).select("product_id", "order_id", "price_usd", "created_at")
+    layout = named_lines(staged, products)
+    order_in_group = ["order_id", *SUMMARY_KEY]
+    counted = Ledger(store, f"{LIVE_SUMMARY}_orders", layout, order_in_group)
+    store.create_table(LIVE_SUMMARY, _added_up([_line_figures(layout)]).schema)
+
+    def step(batch: DataFrame, _: int) -> list[Draft]:
+        named = named_lines(batch, products)
+        orders = counted.unseen(named.select(order_in_group).dropna())
+        summary = _added_up([store.read(LIVE_SUMMARY), _line_figures(named), labelled(orders, order_count=1)])
+        return side_by_side(
+            store.spark, lambda: store.draft(LIVE_SUMMARY, summary), lambda: counted.draft_record(orders)
         )
-    )
-    summary = with_average(totals)
-    store.create_table(LIVE_SUMMARY, summary.schema)
 
-    def step(updated: DataFrame, _: int) -> list[Draft]:
-        return [store.draft_merge(LIVE_SUMMARY, updated, SUMMARY_KEY)]
+    return start(store, LIVE_SUMMARY, staged, step, interval)
+
+
+def _line_figures(named: DataFrame) -> DataFrame:
+    return named.selectExpr(*SUMMARY_KEY, "price_usd AS total_revenue", "0 AS order_count", "1 AS total_items_sold")
+
 
-    return start(store, LIVE_SUMMARY, summary, step, interval)
+def _added_up(parts: list[DataFrame]) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("order_count", "total_items_sold"))
+    return with_average(stack(parts).groupBy(SUMMARY_KEY).agg(total("total_revenue").alias("total_revenue"), *counts))
 
 
 def keep_trending_products(
