@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_shop_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 from tillworks.session import STARTUP_SETTINGS
 
 
@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
             f"-Dderby.stream.error.file={scratch}/derby.log"
         ),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a failed task is tried again.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -56,3 +57,12 @@ def larger_shop(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd_shop"), **odd_shop_tables())
+
+
+@pytest.fixture
+def small_windows(request, spark, monkeypatch):
+    """Count groups of more than 2 rows, or of the given number, as large, and cut them into many slices."""
+    monkeypatch.setattr("tillworks.operators.sequences.MAX_WINDOW_ROWS", getattr(request, "param", 2))
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of, seconds_between, time_slot, week_of
-from tillworks.functions.money import average, magnitude_band, to_money, total
+from tillworks.functions.money import average, to_money, total
 from tillworks.functions.text import label, page_of
 from tillworks.session import small_table
 
@@ -30,11 +30,7 @@ def in_cents(amount: Decimal) -> Decimal:
 def test_money_is_exact(spark, values):
     expected = [in_cents(Decimal(repr(v))) if math.isfinite(v) and abs(v) < 9999999999.995 else None for v in values]
     money = small_table(spark, zip(values), "amount double").select(to_money("amount").alias("amount"))
-    found = money.select("amount", magnitude_band("amount")).collect()
-    assert [amount for amount, _ in found] == expected
-
-    bands = [band for _, band in sorted(row for row in found if row.amount is not None)]
-    assert bands == sorted(bands)
+    assert [row.amount for row in money.collect()] == expected
     whole = sum(amount for amount in expected if amount is not None)
     assert money.agg(total("amount"), average(total("amount"), F.lit(8))).first() == (whole, in_cents(whole / 8))
 

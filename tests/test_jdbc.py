@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -51,6 +52,21 @@ def test_a_failed_write_keeps_the_old_table(spark, database):
     assert (database.table_names(), database.read("t").count()) == (["t"], 3)
 
 
+def test_rows_committed_twice_by_a_retried_task_are_never_published(spark, database, monkeypatch):
+    database.replace("t", spark.range(3))
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, properties):
+        for _ in range(2):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with pytest.raises(LoadError) as failure:
+        database.replace("t", spark.range(5))
+    assert "5 rows were sent but 10 arrived" in str(failure.value.__cause__)
+    assert database.read("t").count() == 3
+
+
 def test_tables_are_discovered_and_copied_even_when_empty(spark, database, tmp_path, monkeypatch):
     database.replace("empty", spark.range(0))
     database.replace("notes", small_table(spark, [("no integer column",)], "note string"))

@@ -28,20 +28,29 @@ def events(spark):
     return small_table(spark, rows, "id long, key long, time long, amount long")
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_previous_row_is_that_of_a_plain_window(events, width):
+@pytest.mark.parametrize("small_windows", [0, 20, 1000], indirect=True)
+def test_previous_row_is_that_of_a_plain_window(events, small_windows):
     plain = F.lag(F.struct("id", "amount")).over(Window.partitionBy("key").orderBy("time", "id"))
-    sliced = with_previous(events, ["key"], ["time", "id"], F.floor(F.col("time") / width), ["id", "amount"])
+    sliced = with_previous(events, ["key"], ["time", "id"], ["id", "amount"])
     assert rows_of(sliced) == rows_of(events.withColumn("previous", plain))
 
 
+@pytest.mark.parametrize("small_windows", [20, 1000], indirect=True)
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_totals_are_those_of_a_plain_window(events, keys):
-    plain = F.sum("amount").over(Window.partitionBy(*keys).orderBy("time", "id"))
-    sliced = with_running_totals(events, keys, ["time", "id"], F.floor(F.col("time") / 7), {"sum": F.col("amount")})
+def test_running_totals_are_those_of_a_plain_window(events, keys, small_windows):
+    order = [F.desc("time"), "id"]
+    sliced = with_running_totals(events, keys, order, {"sum": F.col("amount")})
+    plain = F.sum("amount").over(Window.partitionBy(*keys).orderBy(*order))
     assert rows_of(sliced) == rows_of(events.withColumn("sum", plain))
 
 
+def test_a_burst_at_one_instant_still_spreads_over_tasks(spark, small_windows):
+    burst = spark.range(4000).selectExpr("id", "1 AS key", "id div 10000 AS time")
+    numbered = with_running_totals(burst, ["key"], ["time", "id"], {"place": F.lit(1)})
+    per_task = numbered.where("place = id + 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in per_task) == 4000 and max(rows for _, rows in per_task) < 2000
+
+
 @pytest.fixture(scope="module")
 def baskets():
     """Mostly narrow baskets, three wide ones, and one with every item; each item has an amount or none."""

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 from tillworks.models.shop import open_shop
 from tillworks.models.star import wide_sales, with_order
 from tillworks.models.summary import monthly_sales
@@ -27,11 +27,8 @@ def as_if_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.3",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 def test_a_query_that_ignores_refunds_and_costs_reads_neither(shop):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import ask, assert_matches_sql, assert_same_rows, rows_of, smallest_in_component
+from tillworks.catalog import available_queries
 from tillworks.models.shop import open_shop
 from tillworks.portable_sql import load_sql
 from tillworks.reports.attribution import attribution
@@ -134,7 +135,21 @@ def test_order_value_quantile_estimates(spark, shop):
 
 
 @pytest.mark.parametrize("max_listed", [0, 2])
-def test_attribution_is_the_same_when_cells_are_crowded(spark, odd_shop, max_listed):
+def test_attribution_is_the_same_when_cells_are_crowded(spark, odd_shop, small_windows, max_listed):
     tables = open_shop(spark, odd_shop)
     credited = attribution(tables.orders, tables.sessions, timedelta(30), max_listed)
     assert_matches_sql(credited.toArrow(), odd_shop, load_sql()["channel_attribution"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_product_history",
+        "discontinue_candidates",
+        "double_submitted_orders",
+        "order_value_percentiles",
+        "product_abc_classes",
+    ],
+)
+def test_results_are_the_same_when_windows_are_sliced(spark, odd_shop, small_windows, name):
+    assert_matches_sql(available_queries()[name](spark, odd_shop).toArrow(), odd_shop, load_sql()[name])

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -31,6 +32,16 @@ def test_a_failed_write_keeps_the_old_rows_and_leaves_no_files(spark, store):
     assert store.superseded_folders() == []
 
 
+def test_a_task_that_dies_midway_and_is_retried_doubles_nothing(spark, store):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = numbers(spark, 0, 50_000)
+    assert store.replace("t", rows.mapInArrow(die_on_first_attempt, rows.schema)).rows == 50_000
+
+
 def test_drafts_appear_together_with_their_marks_and_to_other_processes(spark, store):
     other = Store(spark, str(store.path))
     drafts = [store.draft(name, numbers(spark, 0, 2)) for name in ("a", "b")]

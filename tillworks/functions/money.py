@@ -30,9 +30,3 @@ def total(amount: str) -> Column:
 def average(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """Divide a total by a count and round to cents, half away from zero; null when the count is 0."""
     return to_total(F.try_divide(amount, count))
-
-
-def magnitude_band(amount: ColumnOrName) -> Column:
-    """Number narrow bands of amounts, each about 1% wide, so that a greater amount never has a lower band."""
-    value = as_column(amount).cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 100)

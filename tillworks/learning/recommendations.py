@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.functions.money import magnitude_band
 from tillworks.models.shop import open_shop
 from tillworks.operators.frames import labelled, stack, top_per_group
 from tillworks.operators.sequences import with_running_totals
@@ -41,8 +40,7 @@ def popularity_places(owned: DataFrame, products: DataFrame) -> DataFrame:
             "product_id", or_zero("count").alias("buyers")
         )
     )
-    order = [F.desc("buyers"), "product_id"]
-    return with_running_totals(buyers, [], order, -magnitude_band("buyers"), {"popularity": F.lit(1)})
+    return with_running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"popularity": F.lit(1)})
 
 
 def recommend(owned: DataFrame, rules: DataFrame, products: DataFrame, k: int) -> DataFrame:

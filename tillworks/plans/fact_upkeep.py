@@ -64,6 +64,7 @@ def _settled(sales: DataFrame, ledger: DataFrame) -> DataFrame:
 def apply_load(store: Store, load: int, lines: DataFrame, refunds: DataFrame, orders: DataFrame) -> bool:
     """Apply load number ``load``, counted from 1, and record it in the same publication.
 
+    ``orders`` must already hold the orders of these lines; `tillworks.streaming.fact` also waits for late orders.
     Returns False, having changed nothing, if that load was applied before.
     """
     finished = store.mark(LOADS_MARK) or 0
@@ -90,7 +91,9 @@ def backfill(store: Store, lines: DataFrame, refunds: DataFrame, orders: DataFra
 def _created_between(start: date | None, end: date | None) -> Column:
     time = F.col("created_at")
     from_start = F.lit(True) if start is None else time >= F.lit(start).cast("timestamp_ntz")
-    return from_start | time.isNull() if end is None else from_start & (time < F.lit(end).cast("timestamp_ntz"))
+    if end is None:
+        return from_start | time.isNull()
+    return from_start & (time < F.lit(end).cast("timestamp_ntz"))
 
 
 def fact_incremental_merge(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import time_slot
 from tillworks.models.shop import open_shop
 from tillworks.models.staging import stage_products
 from tillworks.models.star import product_dimension
@@ -69,13 +68,8 @@ def product_versions(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
     The catalog's own state has no start and the current one no end. A change that another overrode at the same
     instant never held, and is left out.
     """
-    newest_first = with_previous(
-        stack([dimension, _as_dimension_rows(accepted).distinct()]),
-        keys=["product_id"],
-        order=[F.desc(name) for name in VERSION],
-        slice_by=-time_slot("changed_at", minutes=60),
-        carry=["changed_at"],
-    )
+    states = stack([dimension, _as_dimension_rows(accepted).distinct()])
+    newest_first = with_previous(states, ["product_id"], [F.desc(name) for name in VERSION], carry=["changed_at"])
     return newest_first.selectExpr(
         *dimension.columns,
         "changed_at AS valid_from",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.functions.dates import seconds_between, time_slot
+from tillworks.functions.dates import seconds_between
 from tillworks.functions.text import folded
 from tillworks.models.shop import open_shop
 from tillworks.operators.components import connected_components, links_by_shared_value
@@ -32,13 +32,12 @@ def order_contents(lines: DataFrame) -> DataFrame:
 def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """List the orders that repeat the content of the same customer's order of at most ``within`` before.
 
-    Few orders have another of their customer's that close, so those are found first, and only their lines are read.
+    Few orders have another of their customer's that close, so those are found first, and only their lines are grouped.
     """
     close = _soon_after_previous(orders.where(F.col("user_id").isNotNull()), ["user_id"], within)
-    suspects = checkpointed(close.select(F.explode(F.array("order_id", "previous.order_id")).alias("order_id")))
-    with_contents = orders.join(suspects, "order_id", "left_semi").join(
-        order_contents(lines.join(suspects, "order_id", "left_semi")), "order_id"
-    )
+    suspects = checkpointed(close.selectExpr("explode(array(order_id, previous.order_id)) AS order_id").distinct())
+    contents = order_contents(lines.join(suspects, "order_id", "left_semi"))
+    with_contents = checkpointed(orders.join(suspects, "order_id", "left_semi").join(contents, "order_id"))
     return _soon_after_previous(with_contents, ["user_id", "content_a", "content_b"], within).select(
         "order_id",
         "user_id",
@@ -50,7 +49,7 @@ def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta = timed
 
 def _soon_after_previous(orders: DataFrame, keys: list[str], within: timedelta) -> DataFrame:
     in_time = ["created_at", "order_id"]
-    sequence = with_previous(orders, keys, order=in_time, slice_by=time_slot("created_at", minutes=60), carry=in_time)
+    sequence = with_previous(orders, keys, order=in_time, carry=in_time)
     return sequence.where(F.col("created_at") - F.col("previous.created_at") <= F.lit(within))
 
 

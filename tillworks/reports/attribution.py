@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.functions.dates import month_number, month_of, time_slot
+from tillworks.functions.dates import month_number, month_of
 from tillworks.functions.money import total
 from tillworks.functions.text import label
 from tillworks.models.shop import open_shop
@@ -124,13 +124,9 @@ def _credits_from_ranges(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     numbered = timeline.where(F.col("event") == SESSION_STARTS).select(*CELL, "number", "source")
     sums = (F.sum(name).alias(name) for name in ("touches", "share", "first_value", "last_value"))
-    owed = with_running_totals(
-        stack([entries, numbered]).groupBy(*CELL, "number").agg(F.max("source").alias("source"), *sums),
-        keys=CELL,
-        order=["number"],
-        slice_by=F.shiftright("number", 16),
-        amounts={"touches": F.col("touches"), "share": F.col("share")},
-    )
+    steps = stack([entries, numbered]).groupBy(*CELL, "number").agg(F.max("source").alias("source"), *sums)
+    running = {"touches": F.col("touches"), "share": F.col("share")}
+    owed = with_running_totals(checkpointed(steps), CELL, ["number"], running)
     untouched = ranges.where("first > last").withColumn("sources", F.array())
     return stack([owed.where("touches > 0"), _credits_of_touches(untouched)])
 
@@ -141,13 +137,8 @@ def _numbered_timeline(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     events = stack(
         [orders.selectExpr(*CELL, "order_id AS id", "value", ends), sessions.withColumn("event", F.lit(SESSION_STARTS))]
     )
-    return with_running_totals(
-        events,
-        keys=CELL,
-        order=["time", "event", "id"],
-        slice_by=time_slot("time", minutes=60),
-        amounts={"number": (F.col("event") == SESSION_STARTS).cast("int")},
-    )
+    is_session = (F.col("event") == SESSION_STARTS).cast("int")
+    return with_running_totals(checkpointed(events), CELL, ["time", "event", "id"], {"number": is_session})
 
 
 def channel_attribution(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

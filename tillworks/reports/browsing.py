@@ -1,14 +1,13 @@
 """How visitors move through the site towards a purchase. Repeated rows count once.
 
-A crawler's session can hold a large part of all pageviews, so no step gathers a whole session: views are first
-handled per session and hour, and only a row or two per hour meet afterwards.
+A crawler's session can hold a large part of all pageviews, so no step gathers a whole session.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_label, or_zero, ratio
-from tillworks.functions.dates import month_of, time_slot
+from tillworks.functions.dates import month_of
 from tillworks.functions.text import label, page_of
 from tillworks.models.dimensions import session_dimension
 from tillworks.models.shop import open_shop
@@ -21,7 +20,7 @@ VIEW_ORDER = ("created_at", "website_pageview_id")
 
 
 def funnel_progress(pageviews: DataFrame) -> DataFrame:
-    """Say for each session whether it saw a product, then the cart, then billing, whatever lay between."""
+    """Say for each session that saw a product whether it went on to the cart, and from there to billing."""
     page = page_of("pageview_url")
     step = first_label(
         {"product": page.startswith(PRODUCT_PAGES), "cart": page == CART_PAGE, "billing": page == BILLING_PAGE}
@@ -30,30 +29,17 @@ def funnel_progress(pageviews: DataFrame) -> DataFrame:
     def at(name: str) -> Column:
         return F.when(F.col("step") == name, F.struct(*VIEW_ORDER))
 
-    hours = (
-        pageviews.select("website_session_id", *VIEW_ORDER, step.alias("step"))
-        .dropna()
-        .distinct()
-        .withColumn("hour", time_slot("created_at", minutes=60))
-        .withColumn("product", F.min(at("product")).over(Window.partitionBy("website_session_id", "hour")))
-        .groupBy("website_session_id", "hour")
-        .agg(
-            F.min("product").alias("product"),
-            F.min(at("cart")).alias("cart"),
-            F.min(F.when(at("cart") > F.col("product"), at("cart"))).alias("cart_after_product"),
-            F.max(at("billing")).alias("billing"),
-        )
-    )
-    # An hour's first cart view counts if the session's first product came before it. If not, that product is in
-    # this hour or later, and only a cart view after this hour's own first product can count.
-    counted_cart = F.when(F.col("cart") > F.col("product"), F.col("cart")).otherwise(F.col("cart_after_product"))
+    steps = pageviews.select("website_session_id", *VIEW_ORDER, step.alias("step")).dropna()
+    starts = steps.where("step = 'product'").groupBy("website_session_id").agg(F.min(at("product")).alias("start"))
+    first_cart = F.min(F.when(at("cart") > F.col("start"), at("cart")))
     return (
-        hours.withColumn("product", F.min("product").over(Window.partitionBy("website_session_id")))
+        steps.distinct()
+        .join(starts, "website_session_id")
         .groupBy("website_session_id")
         .agg(
-            F.min("product").isNotNull().alias("saw_product"),
-            F.min(counted_cart).isNotNull().alias("reached_cart"),
-            F.coalesce(F.max("billing") > F.min(counted_cart), F.lit(False)).alias("reached_billing"),
+            F.lit(True).alias("saw_product"),
+            first_cart.isNotNull().alias("reached_cart"),
+            F.coalesce(F.max(at("billing")) > first_cart, F.lit(False)).alias("reached_billing"),
         )
     )
 
@@ -79,12 +65,9 @@ def funnel(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> Data
 
 def page_steps(pageviews: DataFrame) -> DataFrame:
     """Count the ``views`` of each ``page`` by the page viewed before it, which is null when a session starts."""
-    views = (
-        pageviews.select("website_session_id", *VIEW_ORDER, page_of("pageview_url").alias("page"))
-        .where(F.col("website_session_id").isNotNull() & F.col("created_at").isNotNull() & F.col("page").isNotNull())
-        .distinct()
-    )
-    followed = with_previous(views, ["website_session_id"], VIEW_ORDER, time_slot("created_at", minutes=60), ["page"])
+    page = page_of("pageview_url").alias("page")
+    views = pageviews.select("website_session_id", *VIEW_ORDER, page).dropna().distinct()
+    followed = with_previous(checkpointed(views), ["website_session_id"], VIEW_ORDER, carry=["page"])
     return followed.groupBy(F.col("previous.page").alias("previous_page"), "page").agg(F.count("*").alias("views"))
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import date_of
-from tillworks.functions.money import total
+from tillworks.functions.money import TOTAL, total
 from tillworks.models.staging import stage_lines
 from tillworks.models.summary import SUMMARY_KEY, named_lines, with_average
 from tillworks.operators.frames import labelled, stack, top_per_group
@@ -19,6 +20,7 @@ from tillworks.streaming.runner import StreamJob, start
 
 LIVE_SUMMARY = "live_monthly_sales"
 TRENDING = "trending_products"
+TRENDING_COLUMNS = f"window_start date, units_rank int, product_id long, units long, revenue {TOTAL}"
 
 
 def keep_monthly_sales(
@@ -69,19 +71,16 @@ def keep_trending_products(
         .groupBy(F.date_sub(date_of("created_at"), "days_in").alias("window_start"), "product_id")
         .agg(F.count("*").alias("units"), total("price_usd").alias("revenue"))
     )
-
-    def ranked(contenders: DataFrame) -> DataFrame:
-        leaders = top_per_group(contenders, ["window_start"], [F.desc("units"), "product_id"], k, "units_rank")
-        return leaders.select("window_start", "units_rank", "product_id", "units", "revenue")
+    store.create_table(TRENDING, StructType.fromDDL(TRENDING_COLUMNS), by_year("window_start"))
 
     def step(updated: DataFrame, _: int) -> list[Draft]:
-        store.create_table(TRENDING, ranked(updated).schema, by_year("window_start"))
         touched = store.partitions_of(TRENDING, updated)
         contenders = stack([store.read(TRENDING, touched).drop("units_rank"), updated])
         newest = contenders.groupBy("window_start", "product_id").agg(
             F.max("units").alias("units"), F.max_by("revenue", "units").alias("revenue")
         )
-        return [store.draft_partitions(TRENDING, ranked(newest), touched)]
+        leaders = top_per_group(newest, ["window_start"], [F.desc("units"), "product_id"], k, "units_rank")
+        return [store.draft_partitions(TRENDING, leaders, touched)]
 
     return start(store, TRENDING, totals, step, interval)
 
