@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterable
 from datetime import date
+from numbers import Real
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ def parse_settings(query: Query, settings: Iterable[str]) -> dict:
     defaults = {
         name: parameter.default
         for name, parameter in inspect.signature(query).parameters.items()
-        if isinstance(parameter.default, int | float | date | tuple)
+        if isinstance(parameter.default, Real | date | tuple)
     }
     parsed = {}
     for name, _, text in (setting.partition("=") for setting in settings):

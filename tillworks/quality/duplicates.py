@@ -29,7 +29,7 @@ def order_contents(lines: DataFrame) -> DataFrame:
     )
 
 
-def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
+def resubmissions(orders: DataFrame, lines: DataFrame, within: timedelta) -> DataFrame:
     """List the orders that repeat the content of the same customer's order of at most ``within`` before.
 
     Few orders have another of their customer's that close, so those are found first, and only their lines are grouped.
@@ -73,10 +73,10 @@ def account_groups(users: DataFrame, orders: DataFrame) -> DataFrame:
     return accounts.join(groups, "group_id").select("user_id", "group_id", "group_size", "group_orders")
 
 
-def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_submitted_orders(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Orders placed again within a minute under a new id, which inflate revenue."""
     shop = open_shop(spark, data_dir)
-    return resubmissions(shop.orders, shop.lines)
+    return resubmissions(shop.orders, shop.lines, timedelta(seconds=seconds))
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def partners(members: DataFrame, min_orders: int) -> DataFrame:
     )
 
 
-def best_bundles(members: DataFrame, min_orders: int = 3, k: int = 3) -> DataFrame:
+def best_bundles(members: DataFrame, min_orders: int, k: int) -> DataFrame:
     """Pick each product's ``k`` commonest partners among those bought with it more often than by chance."""
     all_baskets = members.select("basket").distinct().count()
     observed = F.col("baskets").cast(EXACT_COUNT) * all_baskets
@@ -83,7 +83,7 @@ def best_bundles(members: DataFrame, min_orders: int = 3, k: int = 3) -> DataFra
     )
 
 
-def common_bundles(members: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(1, 5000)) -> DataFrame:
+def common_bundles(members: DataFrame, min_orders: int, min_support: Fraction) -> DataFrame:
     """List every set of products that is in at least ``min_orders`` baskets and ``min_support`` of all."""
     all_baskets = members.select("basket").distinct().count()
     return frequent_itemsets(members, max(min_orders, math.ceil(min_support * all_baskets))).select(
@@ -135,7 +135,7 @@ def families(fact: DataFrame, products: DataFrame, min_orders: int = 2) -> DataF
     return placed.join(sizes, "family_id").select(*placed.columns, "family_size")
 
 
-def anchor_scores(fact: DataFrame, products: DataFrame, damping: float = 0.85) -> DataFrame:
+def anchor_scores(fact: DataFrame, products: DataFrame, damping: float) -> DataFrame:
     """Score products by weighted PageRank, each add-on pointing to the headline products it is bought with.
 
     Products that point nowhere share their score evenly, just as the undamped part is shared. So both can be
@@ -170,14 +170,16 @@ def primary_secondary_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_rates(open_shop(spark, data_dir).fact)
 
 
-def bundle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_candidates(spark: SparkSession, data_dir: str, min_orders: int = 3, k: int = 3) -> DataFrame:
     """Each product's three partners most worth bundling, with the gross profit that the two earn together."""
-    return best_bundles(basket_members(open_shop(spark, data_dir).fact, amount="gross_profit_usd"))
+    return best_bundles(basket_members(open_shop(spark, data_dir).fact, amount="gross_profit_usd"), min_orders, k)
 
 
-def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_bundles(
+    spark: SparkSession, data_dir: str, min_orders: int = 5, min_support: Fraction = Fraction(1, 5000)
+) -> DataFrame:
     """Every set of products, of any size, that customers often buy together."""
-    return common_bundles(basket_members(open_shop(spark, data_dir).fact))
+    return common_bundles(basket_members(open_shop(spark, data_dir).fact), min_orders, min_support)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +193,7 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families(shop.fact, shop.products)
 
 
-def product_anchor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_anchor_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """How strongly each product anchors others' sales, directly and through chains of add-ons."""
     shop = open_shop(spark, data_dir)
-    return anchor_scores(shop.fact, shop.products)
+    return anchor_scores(shop.fact, shop.products, damping)

@@ -23,7 +23,7 @@ def overall_refunds(refunded_lines: DataFrame) -> DataFrame:
     )
 
 
-def maturity(fact: DataFrame, refunds: DataFrame, horizons: Sequence[int] = HORIZON_DAYS) -> DataFrame:
+def maturity(fact: DataFrame, refunds: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Show how much of each month's sales was refunded within each number of days of the sale.
 
     The horizons are columns until the data has shrunk to months, so no line or refund is copied per horizon.
@@ -55,7 +55,7 @@ def maturity(fact: DataFrame, refunds: DataFrame, horizons: Sequence[int] = HORI
     )
 
 
-def spikes(fact: DataFrame, factor: int = 3, min_refunded: int = 2) -> DataFrame:
+def spikes(fact: DataFrame, factor: int, min_refunded: int) -> DataFrame:
     """Flag the months in which a product's refund rate is at least ``factor`` times that of its other months."""
     whole_life = Window.partitionBy("product_id")
     units, refunded = F.col("units"), F.col("refunded_units")
@@ -90,12 +90,12 @@ def refund_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall_refunds(open_shop(spark, data_dir).refunded_lines)
 
 
-def refund_maturity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_maturity_curve(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZON_DAYS) -> DataFrame:
     """How refunds build up after each month's sales, so that recent net revenue is not taken as final."""
     shop = open_shop(spark, data_dir)
-    return maturity(shop.fact, shop.refunds)
+    return maturity(shop.fact, shop.refunds, horizons)
 
 
-def refund_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_rate_spikes(spark: SparkSession, data_dir: str, factor: int = 3, min_refunded: int = 2) -> DataFrame:
     """Months in which a product is refunded far more often than usual, a sign of a bad batch."""
-    return spikes(open_shop(spark, data_dir).fact)
+    return spikes(open_shop(spark, data_dir).fact, factor, min_refunded)
