@@ -54,11 +54,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> bool:
         """Create the file so that readers see all of it or nothing; return False if it already exists."""
         unfinished = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(unfinished._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists() and self._files.rename(unfinished._path, self._path)
