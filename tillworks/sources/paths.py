@@ -28,6 +28,10 @@ class SharedPath:
     def _files(self):
         return self._parent._files if self._parent else self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """Return the absolute path with its file system, as in ``hdfs://cluster/lake``."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
