@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from tillworks.llm.exact_dedup import exact_duplicates
 from tillworks.llm.html_text import extract_main_text
 from tillworks.llm.language_id import fit_language_model, identify_languages
+from tillworks.llm.packing import cut_pieces, pack_pieces
 from tillworks.llm.secret_scan import BASE_KINDS, SecretScan
+from tillworks.llm.token_shards import read_token_shards, write_token_shards
+from tillworks.llm.tokens import Encoding
 from tillworks.llm.url_filter import RULE_SCHEMA, judge_urls
+from tillworks.llm.warc_reader import payload_digest, read_warc
+from tillworks.llm.warc_writer import ORIGINAL_PAGE_ID, PAGE_ID, write_warc
+from tillworks.scratch import scratch_path
 from tillworks.session import small_table
 from tillworks.sources.locations import open_source
 
+VOCABULARY = "word_bpe_49k.json"
 # The crawl's policy by site and section. It outranks the keyword patterns.
 SITE_RULES = {
     "org/": "allow",
@@ -75,3 +82,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def packing_index(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 4,096 tokens, and list where each piece lies, with a checksum of its ids."""
+    pieces = cut_pieces(docs, Encoding.from_file(VOCABULARY, end_id=2, by_word=True))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `packing_index` of all documents."""
+    return packing_index(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents' token ids as compressed shards, and describe each document as it is read back."""
+    folder = scratch_path(spark, "token-shards")
+    encoding = Encoding.from_file(VOCABULARY, end_id=1, by_word=True)
+    write_token_shards(read_table(spark, data_dir, "documents"), encoding, folder)
+    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and describe each record as it is read back."""
+    folder = scratch_path(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
+    # A revisit has no payload of its own, and states that of the response.
+    size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("long"))
+    digest = F.when(is_revisit, F.substring_index(headers["warc-payload-digest"], ":", -1))
+    return read_warc(spark, folder).select(
+        headers[PAGE_ID.lower()].cast("long").alias("page_id"),
+        size.otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        digest.otherwise(payload_digest(F.col("payload"))).alias("payload_digest"),
+        "record_type",
+        headers[ORIGINAL_PAGE_ID.lower()].cast("long").alias("refers_to"),
+    )
