@@ -18,7 +18,7 @@ from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, freque
 from tillworks.operators.propagation import propagate
 from tillworks.operators.repeats import repeated_keys
 from tillworks.operators.sequences import with_previous, with_running_totals
-from tillworks.session import small_table
+from tillworks.session import session_settings, small_table
 
 
 @pytest.fixture(scope="module")
@@ -105,11 +105,13 @@ def test_pair_estimates_keep_their_error_bound_when_counters_are_scarce(spark):
     assert all(0 <= estimate - counts[pair] <= 3 * counts.total() / 200 for pair, estimate in estimates.items())
 
 
-@pytest.mark.parametrize("links_per_task", [0, 50, 10_000])
-def test_components_follow_long_chains_and_large_stars(spark, links_per_task):
+@pytest.mark.parametrize("links_per_batch", [1, 50, 10_000])
+def test_components_follow_long_chains_and_large_stars(spark, monkeypatch, links_per_batch):
+    monkeypatch.setattr("tillworks.operators.components.ARROW_BATCHES_AT_ONCE", 1)
     chain = random.Random(5).sample(range(-50, 150), 200)
     links = [*pairwise(chain), *((1000, 1001 + n) for n in range(100)), (500, 501), (501, 500)]
-    labels = connected_components(small_table(spark, [*links, (7000, 7000)], "a long, b long"), links_per_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)}):
+        labels = connected_components(small_table(spark, [*links, (7000, 7000)], "a long, b long"))
     assert dict(labels.collect()) == smallest_in_component(links)
 
 

@@ -1,12 +1,14 @@
 """Connected components of a graph with integer nodes.
 
-A large graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Each pass merges every node into its neighbour with the least hash, which removes a constant
-share of the nodes, so the passes grow with the logarithm of the graph's size and not with its longest chain.
-Once a count shows that few links remain, one task finishes them, which saves the many nearly empty last passes.
+The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020) until no link remains. Each pass merges every node into the node with the least hash that it is known to reach.
+Its neighbours alone would remove a constant share of the nodes, so the passes grow with the logarithm of the graph's
+size and not with its longest chain. Like a partial aggregate, each task also follows the paths within a batch of its
+own links, which leaves less to shuffle and saves passes.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.scratch import checkpointed
+from tillworks.session import split_skewed_joins
 
-# 16 MB of node ids.
-LINKS_PER_TASK = 1_000_000
+# Half a million links, at Spark's default size of an Arrow batch.
+ARROW_BATCHES_AT_ONCE = 50
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -29,21 +32,20 @@ def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> D
     return holders.join(hubs, list(value)).where("a != b").select("a", "b")
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected links (``a``, ``b``) with the smallest node of its ``component``.
 
     A node that is linked only to itself is left out, like one without links.
     """
+    split_skewed_joins(links.sparkSession)
     links = checkpointed(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"))
     contractions = []
-    while links.count() > links_per_task:
-        merged = checkpointed(_merge_into_neighbours(links, seed=len(contractions)))
+    while not (contractions and links.isEmpty()):
+        merged = checkpointed(_merge_into_reachable(links, seed=len(contractions)))
         contractions.append(merged)
         links = checkpointed(_between_merged(links, merged))
 
-    labels = _label_in_one_task(links)
-    if not contractions:
-        return labels
+    labels = contractions.pop().toDF("node", "component")
     for merged in reversed(contractions):
         labels = checkpointed(
             merged.join(labels.toDF("into", "component"), "into", "left").select(
@@ -51,20 +53,33 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             )
         )
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
+    # Read back from storage, the minima make a join in which adaptive execution can split a giant component.
+    return labels.join(checkpointed(smallest), "component").select("node", F.col("smallest").alias("component"))
 
 
-def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Send each ``node`` ``into`` whichever of itself and its neighbours has the least hash."""
+def _merge_into_reachable(links: DataFrame, seed: int) -> DataFrame:
+    """Send each ``node`` ``into`` the node with the least hash that it reaches within any one batch of links."""
+    at_once = ARROW_BATCHES_AT_ONCE
 
-    def priority(node: str):
-        return F.xxhash64(node, F.lit(seed))
+    # Nested, so that it travels with the job and executors do not need this package installed.
+    def follow_paths(batches):
+        while taken := list(islice(batches, at_once)):
+            ends, hashes = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(taken)]).reshape(2, -1)
+            # Under one seed, different 64-bit integers have different hashes.
+            hashes, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            a, b = np.split(numbers, 2)
+            root = np.arange(len(hashes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": ends[first], "into": ends[first][root], "hash": hashes[root]})
 
-    first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("into"))
+        links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"))
+        .mapInArrow(follow_paths, "node long, into long, hash long")
         .groupBy("node")
-        .agg(F.min_by("into", priority("into")).alias("into"))
+        .agg(F.min_by("into", "hash").alias("into"))
     )
 
 
@@ -76,21 +91,3 @@ def _between_merged(links: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the job and executors do not need this package installed.
-    def label(batches):
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(label, "node long, component long")

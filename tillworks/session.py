@@ -1,8 +1,9 @@
 """Spark session set-up and concurrent jobs."""
 
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -38,6 +39,19 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_SKEWED_JOINS, "true")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows, such as a job's status lines, into a DataFrame without running a task."""
     fields = StructType.fromDDL(schema)
