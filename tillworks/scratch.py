@@ -62,3 +62,15 @@ def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     path = scratch_path(spark, "checkpoint")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def briefly_checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpointed`, for a bulky result that is removed as soon as the block ends."""
+    spark = rows.sparkSession
+    folder = SharedPath(spark, shared_folder(spark)).new_folder()
+    try:
+        rows.write.parquet(str(folder))
+        yield spark.read.schema(rows.schema).parquet(str(folder))
+    finally:
+        folder.remove()
