@@ -220,11 +220,14 @@ def _award_points(page: _Page) -> None:
 
 
 def _whole_article(best: _Element) -> _Element:
-    """Widen the best container to the article element around it, or else out of lists and mere wrappers."""
+    """Widen the best container to the article element around it, or else out of lists and mere wrappers.
+
+    A table cell that wins is a column of the page's layout, and is not left.
+    """
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    while best.parent and (best.tag in PROSE_GROUPS or best.parent.chars == best.chars):
+    while best.parent and best.tag != "td" and (best.tag in PROSE_GROUPS or best.parent.chars == best.chars):
         best = best.parent
     return ancestor or best
 

@@ -69,39 +69,67 @@ class SparseColumns:
     rows: np.ndarray
     values: np.ndarray
 
+    def only(self, columns: np.ndarray) -> "SparseColumns":
+        return SparseColumns(self.rows[columns], self.values[columns])
+
     def products(self, vector: np.ndarray) -> np.ndarray:
-        return np.einsum("jk,jk->j", self.values, vector[self.rows])
+        """Return each column's inner product with a vector."""
+        return np.einsum("jk,jk->j", self.values, vector.take(self.rows))
 
-    def dense(self, columns: np.ndarray, height: int) -> np.ndarray:
-        matrix = np.zeros((height, len(columns)))
-        np.add.at(matrix, (self.rows[columns], np.arange(len(columns))[:, None]), self.values[columns])
-        return matrix
+    def combined(self, factors: np.ndarray, height: int) -> np.ndarray:
+        """Return the sum of the columns, each times its factor."""
+        return np.bincount(self.rows.ravel(), (self.values * factors[:, None]).ravel(), height)
 
 
 def nonnegative_least_squares(matrix: SparseColumns, target: np.ndarray) -> np.ndarray:
     """Solve by Lawson and Hanson's active-set method, which uses no more columns than there are rows."""
-    solution = np.zeros(len(matrix.rows))
-    active, residual = np.empty(0, np.intp), target
+    solution, active = np.zeros(len(matrix.rows)), _ActiveSet(matrix, target)
     for _ in range(5 * len(target)):
-        gains = matrix.products(residual)
-        gains[active] = 0
-        if gains.max(initial=0) <= 1e-6 * target.max():
+        gains = matrix.products(target - matrix.only(active.columns).combined(solution[active.columns], len(target)))
+        gains[active.columns] = 0
+        if gains.max(initial=0) <= 1e-6 * target.max() or not active.add(gains.argmax()):
             break
-        active = np.append(active, gains.argmax())
-        while True:
-            columns = matrix.dense(active, len(target))
-            fitted, current = np.linalg.solve(columns.T @ columns, columns.T @ target), solution[active]
-            if not len(blocked := np.flatnonzero(fitted <= 0)):
-                break
+        while len(blocked := np.flatnonzero((fitted := active.fit()) <= 0)):
             # Move towards the unconstrained fit until the first count reaches zero, and let that column go.
+            current = solution[active.columns]
             reach = current[blocked] / (current[blocked] - fitted[blocked] + np.finfo(float).tiny)
-            solution[active] = np.maximum(current + reach.min() * (fitted - current), 0)
-            solution[active[blocked[reach.argmin()]]] = 0
-            active = np.delete(active, blocked[reach.argmin()])
-        solution[active], residual = fitted, target - columns @ fitted
+            solution[active.columns] = np.maximum(current + reach.min() * (fitted - current), 0)
+            solution[active.remove(blocked[reach.argmin()])] = 0
+        solution[active.columns] = fitted
     return solution
 
 
+class _ActiveSet:
+    """Some ``columns`` of a matrix, with the inverse of their Gram matrix kept up by rank-one updates."""
+
+    def __init__(self, matrix: SparseColumns, target: np.ndarray):
+        self.columns = np.empty(0, np.intp)
+        self._matrix, self._height, self._moments = matrix, len(target), matrix.products(target)
+        self._inverse = np.empty((0, 0))
+
+    def fit(self) -> np.ndarray:
+        return self._inverse @ self._moments[self.columns]
+
+    def add(self, column: int) -> bool:
+        """Take a column in, unless it is a combination of the others."""
+        vector = self._matrix.only([column]).combined(np.ones(1), self._height)
+        overlaps = self._matrix.only(self.columns).products(vector)
+        explained = self._inverse @ overlaps
+        if (novelty := vector @ vector - overlaps @ explained) < 1e-9:
+            return False
+        direction = np.append(explained, -1)
+        grown = np.outer(direction, direction / novelty)
+        grown[:-1, :-1] += self._inverse
+        self.columns, self._inverse = np.append(self.columns, column), grown
+        return True
+
+    def remove(self, place: int) -> int:
+        column, rest = self.columns[place], np.arange(len(self.columns)) != place
+        self._inverse -= np.outer(self._inverse[place], self._inverse[place] / self._inverse[place, place])
+        self.columns, self._inverse = self.columns[rest], self._inverse[rest].compress(rest, axis=1)
+        return column
+
+
 class _Plan:
     """The placements so far, and the ranges of sequences that still have room."""
 

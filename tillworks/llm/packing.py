@@ -20,7 +20,7 @@ from tillworks.scratch import checkpointed
 from tillworks.session import small_table
 
 WINDOW = 4096
-SIZES = 256
+SIZES = 512
 # The pieces of one length are ranked in slices of at most about this many.
 SLICE_PIECES = 1_000_000
 MIN_SLICES = 32

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.decontamination import Contamination
 from tillworks.llm.exact_dedup import exact_duplicates
 from tillworks.llm.html_text import extract_main_text
+from tillworks.llm.jaccard_join import JaccardJoin
 from tillworks.llm.language_id import fit_language_model, identify_languages
 from tillworks.llm.packing import cut_pieces, pack_pieces
 from tillworks.llm.secret_scan import BASE_KINDS, SecretScan
@@ -36,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return open_source(spark, data_dir).read(name)
 
 
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds a copy of a benchmark item, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Contamination(docs, benchmark).per_document()
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate each document's secrets. A document stands for a repository, and its source for the owner."""
     scan = SecretScan(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
@@ -62,13 +70,18 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing four fifths of their five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).groups()
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the site ``rule`` that fits its URL, or else by keyword patterns."""
     keywords = [*(f"*^{word}^*" for word in BLOCKED_HOST_WORDS), *(f"*{path}" for path in BLOCKED_PATHS)]
     rules = [(*rule, SITE_PRIORITY) for rule in SITE_RULES.items()] + [(pattern, "block", 0) for pattern in keywords]
     judged = judge_urls(read_table(spark, data_dir, "pages"), small_table(spark, rules, RULE_SCHEMA))
     site_rule = F.when(F.col("priority") == SITE_PRIORITY, F.col("pattern"))
-    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", "pattern")
+    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
