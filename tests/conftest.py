@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_shop_tables
-from tests.support import session_settings, write_tables
-from tillworks.session import STARTUP_SETTINGS
+from tests.support import write_tables
+from tillworks.session import STARTUP_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")

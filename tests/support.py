@@ -2,7 +2,6 @@
 
 import atexit
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -116,19 +115,6 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(result.select(*columns or result.columns).collect())
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Change some of the session's settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def physical_plan(result: DataFrame) -> str:
     """Return what ``explain("formatted")`` would print."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

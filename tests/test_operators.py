@@ -83,14 +83,16 @@ def test_a_huge_basket_is_not_expanded(spark):
     assert rows_of(count_pairs(members, 2).groupBy("baskets", F.expr("item_b - item_a")).count()) == [(2, 1, 32_000)]
 
 
-def test_frequent_itemsets_have_no_size_limit(spark):
+@pytest.mark.parametrize("tile_width", [3, 256])
+def test_frequent_itemsets_have_no_size_limit(spark, tile_width):
     draw = random.Random(3)
     baskets = [{*draw.sample(range(12), draw.randint(1, 6))} for _ in range(40)] + [{1, 3, 5, 7, 9, 11}] * 3
+    baskets.append(set(range(12)))
     counts = Counter(
         subset for basket in baskets for size in range(2, 7) for subset in combinations(sorted(basket), size)
     )
     members = members_of(spark, map(dict.fromkeys, baskets)).drop("amount")
-    found = {tuple(items): count for items, count in frequent_itemsets(members, 3).collect()}
+    found = {tuple(items): count for items, count in frequent_itemsets(members, 3, tile_width).collect()}
     assert found == {subset: count for subset, count in counts.items() if count >= 3}
     assert max(map(len, found)) == 6
 
@@ -137,24 +139,25 @@ def network(spark):
     )
 
 
-@pytest.mark.parametrize("rows_per_block", [15, 100])
-def test_propagation_solves_its_equations(network, rows_per_block):
+def test_propagation_solves_its_equations(network):
     nodes, links, solution = network
-    values = [value for _, value in rows_of(propagate(nodes, links, 1e-6, rows_per_block=rows_per_block))]
-    assert values == pytest.approx(solution, rel=1e-6)
+    values = [value for _, value in rows_of(propagate(nodes, links))]
+    assert values == pytest.approx(solution, rel=1e-9)
     assert values[8:] == [0, 0]
 
 
-def test_propagation_settles_flow_that_circles_almost_for_ever(spark):
-    nodes = small_table(spark, [("goal", 1.0), ("a", 0.0), ("b", 0.0), ("stuck", 0.0)], "node string, base double")
-    links = [("a", "goal", 1e-7), ("a", "b", 1 - 2e-7), ("b", "a", 1.0), ("stuck", "stuck", 1.0)]
-    values = propagate(nodes, small_table(spark, links, "node string, origin string, weight double"), max_passes=1)
-    assert dict(values.collect()) == {"goal": 1, "a": pytest.approx(0.5), "b": pytest.approx(0.5), "stuck": 0}
+def test_propagation_settles_flow_that_circles_almost_for_ever_among_many_nodes(spark):
+    """Node 0 feeds a ring, 1 to 3, and a clique, 4 to 6. Node 7 is stuck on itself."""
+    nodes = spark.range(5000).selectExpr("id AS node", "int(id = 0) AS base")
+    links = [(1, 0, 1e-7), (1, 2, 1 - 2e-7), (2, 3, 1.0), (3, 1, 1.0), (7, 7, 1.0)]
+    links += [(a, b, (1 - 4e-5) / 2) if a != b else (a, 0, 1e-5) for a in (4, 5, 6) for b in (4, 5, 6)]
+    values = propagate(nodes, small_table(spark, links, "node long, origin long, weight double"))
+    assert [value for _, value in rows_of(values)] == pytest.approx([1, *[0.5] * 3, *[0.25] * 3, *[0] * 4993], 1e-6, 0)
 
 
 def test_propagation_refuses_to_return_unsettled_values(network):
     with pytest.raises(JobError, match="still moving"):
-        propagate(*network[:2], max_passes=1, rows_per_block=15)
+        propagate(*network[:2], max_rounds=1)
 
 
 def test_diff_treats_nulls_and_nans_as_values(spark):

@@ -73,57 +73,30 @@ def estimate_top_pairs(members: DataFrame, k: int, counters: int, tile_width: in
     )
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_itemsets(members: DataFrame, min_baskets: int, tile_width: int = TILE_WIDTH) -> DataFrame:
     """Count the ``baskets`` of every sorted set of two or more ``items`` that is in at least ``min_baskets``.
 
-    Sets grow one item per pass, without a limit on size. A row stands for the baskets that hold a ``prefix`` and
-    lists the later items that can still extend it; it is only ever extended where the smaller sets were frequent.
+    Sets grow one item per pass, without a limit on size. Within a basket, the frequent sets that differ only in
+    their last item form a smaller basket of those items, whose pairs are the sets of the next size. So every pass
+    pairs items in tiles, however wide a basket is.
     """
-    level = checkpointed(
-        count_pairs(members, min_baskets).select(
-            F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets"
-        )
-    )
-    # Only items of frequent pairs are gathered, and there are at most (members / min_baskets) of those.
-    paired = level.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item")).distinct()
-    holders = _descend(
-        members.join(paired, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .where(F.size("tail") > 2)
-        .groupBy("tail")
-        .agg(F.count("*").alias("baskets"))
-        .withColumn("prefix", F.slice("tail", 1, 0))
-    )
-
-    levels = [level]
-    while not level.isEmpty():
-        extensions = level.groupBy(F.col("prefix").alias("extended")).agg(F.collect_list("item").alias("allowed"))
-        holders = _descend(_restrict(holders, extensions, F.col("prefix")))
-        holders = checkpointed(_restrict(holders, extensions, F.slice("prefix", 2, len(levels))))
-        level = checkpointed(
-            holders.select("prefix", F.explode("tail").alias("item"), "baskets")
-            .groupBy("prefix", "item")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        levels.append(level)
-    return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
+    pairs = count_pairs(members, min_baskets, tile_width)
+    levels = [checkpointed(pairs.selectExpr("array(item_a, item_b) AS items", "baskets"))]
+    paired = levels[0].select(F.explode("items").alias("item")).distinct()
+    held = members.join(paired, "item", "left_semi").select("basket", F.array("item").alias("items"))
+    grown = _grown_sets(checkpointed(held), tile_width)
+    while not levels[-1].isEmpty():
+        grown = _grown_sets(checkpointed(grown.join(levels[-1], "items", "left_semi")), tile_width)
+        counted = grown.groupBy("items").agg(F.count("*").alias("baskets"))
+        levels.append(checkpointed(counted.where(F.col("baskets") >= min_baskets)))
+    return stack(levels)
 
 
-def _descend(holders: DataFrame) -> DataFrame:
-    """Move each item of the tail in turn to the prefix, keeping the items after it as the tail."""
-    moved = holders.select("*", F.posexplode(F.slice("tail", 1, F.size("tail") - 1)).alias("place", "item"))
-    return moved.select(F.expr("array_append(prefix, item) AS prefix"), _after("tail").alias("tail"), "baskets")
-
-
-def _restrict(holders: DataFrame, extensions: DataFrame, subset: Column) -> DataFrame:
-    """Keep in each tail only the items that were frequent together with ``subset`` of its prefix."""
-    return (
-        holders.join(extensions, subset == F.col("extended"))
-        .select("prefix", F.array_intersect("tail", "allowed").alias("tail"), "baskets")
-        .where(F.size("tail") > 0)
-    )
+def _grown_sets(held: DataFrame, tile_width: int) -> DataFrame:
+    """Unite, within each ``basket``, every two sets of ``items`` that differ only in the last."""
+    within = F.struct(F.col("basket").alias("id"), F.slice("items", 1, F.size("items") - 1).alias("prefix"))
+    pairs = _tiled_pairs(held.select(within.alias("basket"), F.element_at("items", -1).alias("item")), tile_width)
+    return pairs.selectExpr("basket.id AS basket", "concat(basket.prefix, array(item_a, item_b)) AS items")
 
 
 def _after(items: str) -> Column:
@@ -167,7 +140,7 @@ def _tiled_pairs(members: DataFrame, tile_width: int) -> DataFrame:
 def _pairs_in(tiles: DataFrame, partners: Column) -> DataFrame:
     return (
         tiles.select("*", F.posexplode("rows").alias("place", "one"))
-        .select("one", F.explode(partners).alias("other"))
+        .select("basket", "one", F.explode(partners).alias("other"))
         .withColumns({"item_a": F.least("one.item", "other.item"), "item_b": F.greatest("one.item", "other.item")})
     )
 

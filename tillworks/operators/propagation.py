@@ -1,86 +1,119 @@
 """Values that flow along weighted links until they settle, as in PageRank or an absorbing Markov chain.
 
-The equations are solved by block Jacobi iteration. The graph is counted and its nodes are hashed into blocks of
-bounded size. In each pass a join brings in what flows between blocks, and every block then settles its own
-equations in a task. A graph that fills only one block is normally done in one pass.
+Everything is a join and an aggregate, at every size. A pass hands what is still in transit one link further. Where
+flow dies out slowly, as among pages that only a crawler visits, plain passes would never finish, so:
+
+* links that pass on nearly everything are first replaced by shortcuts, each of which doubles their reach;
+* after each round of passes, the rest of the flow is estimated from the last few by least squares (reduced-rank
+  extrapolation). Only a small matrix of their inner products leaves the cluster.
 """
 
-import math
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.errors import JobError
-from tillworks.functions.columns import or_zero
+from tillworks.operators.frames import stack
 from tillworks.scratch import checkpointed
-from tillworks.session import concurrently
-
-ROWS_PER_BLOCK = 2_000_000
-SWEEPS_PER_PASS = 1000
+from tillworks.session import concurrently, split_skewed_joins
 
-# Sweeps crawl where flow circles almost for ever, as among pages that only a crawler visits. Up to this many nodes,
-# a matrix of 128 MB, such a block is solved directly instead.
-MAX_DIRECT_NODES = 4096
+HEAVY_WEIGHT = 0.9
+# By then any weight that a double can tell from 1 has faded.
+MAX_DOUBLINGS = 56
+PASSES_PER_ROUND = 16
+PASSES_PER_CHECKPOINT = 8
+EXTRAPOLATED_PASSES = 8
+ROUNDING_NOISE = 1e-14
 
 
-def propagate(
-    nodes: DataFrame,
-    links: DataFrame,
-    tolerance: float = 1e-9,
-    max_passes: int = 500,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
+def propagate(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_rounds: int = 100) -> DataFrame:
     """Find each node's ``value``: its ``base`` plus, over its links, ``weight`` times the ``origin``'s value.
 
     ``nodes`` has the columns ``node`` and ``base``; ``links`` has ``node``, ``origin`` and ``weight``, both ends
     being nodes. Bases and weights must not be negative, and flow must die out along every cycle that it reaches.
-    A node that nothing flows to gets exactly 0. Passes end when no value moves by more than ``tolerance`` of itself.
+    A node that nothing flows to gets exactly 0. Rounds end when no value moves by more than ``tolerance`` of itself.
     """
-    graph = [
-        nodes.selectExpr("node", "double(base) AS base", "0D AS value"),
-        links.selectExpr("node", "origin", "double(weight) AS weight"),
-    ]
-    nodes, links = concurrently(nodes.sparkSession, checkpointed, graph)
-    blocks = max(math.ceil(nodes.select("node").union(links.select("node")).count() / rows_per_block), 1)
-    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
-    is_inside = block == F.pmod(F.xxhash64("origin"), F.lit(blocks)) if blocks > 1 else F.lit(True)
-    inner_links = links.where(is_inside).withColumn("block", block)
-
-    for _ in range(max_passes):
-        inflow = (
-            links.where(~is_inside)
-            .join(nodes.selectExpr("node AS origin", "value"), "origin")
-            .groupBy("node")
-            .agg(F.expr("sum(weight * value) AS inflow"))
+    split_skewed_joins(nodes.sparkSession)
+    nodes, links = _with_shortcuts(
+        nodes.selectExpr("node", "double(base) AS base"), links.selectExpr("node", "origin", "double(weight) AS weight")
+    )
+    # A node's link to itself, marked ``own``, carries its columns through a pass without a second join.
+    routes = checkpointed(
+        links.withColumn("own", F.lit(False)).union(nodes.selectExpr("node", "node AS origin", "0D", "true"))
+    )
+    state = nodes.withColumn("value", F.lit(0.0))
+    for _ in range(max_rounds):
+        state = _round(state, routes)
+        if state.where(F.col("change") > tolerance * F.col("value")).isEmpty():
+            return state.select("node", "value")
+    raise JobError(f"Values were still moving after {max_rounds * PASSES_PER_ROUND} passes")
+
+
+def _with_shortcuts(nodes: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """Substitute the origin's own equation for every heavy link, until none is left; the solution stays the same."""
+    is_heavy = F.col("weight") > HEAVY_WEIGHT
+    for _ in range(MAX_DOUBLINGS):
+        nodes, links = concurrently(nodes.sparkSession, checkpointed, _without_loops(nodes, links))
+        heavy = links.where(is_heavy).toDF("node", "via", "share")
+        if heavy.isEmpty():
+            break
+        bases = heavy.join(nodes.toDF("via", "base"), "via").selectExpr("node", "share * base AS base")
+        onward = heavy.join(links.toDF("via", "origin", "weight"), "via")
+        nodes = stack([nodes, bases]).groupBy("node").agg(F.sum("base").alias("base"))
+        links = (
+            stack([links.where(~is_heavy), onward.selectExpr("node", "origin", "share * weight AS weight")])
+            .groupBy("node", "origin")
+            .agg(F.sum("weight").alias("weight"))
         )
-        fed = nodes.join(inflow, "node", "left").withColumns({"inflow": or_zero("inflow"), "block": block})
-        nodes = checkpointed(_settle_blocks(fed, inner_links))
-        if nodes.where("NOT settled" if blocks == 1 else f"NOT settled OR change > {tolerance} * value").isEmpty():
-            return nodes.select("node", "value")
-    raise JobError(f"Values were still moving after {max_passes} passes")
-
-
-def _settle_blocks(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the job and executors do not need this package installed.
-    def settle(members: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(members["node"]).get_indexer
-        target, origin, weight = place(inside["node"]), place(inside["origin"]), inside["weight"].to_numpy()
-        supply, value = (members["base"] + members["inflow"]).to_numpy(), members["value"].to_numpy()
-        for _ in range(SWEEPS_PER_PASS):
-            before, value = value, supply + np.bincount(target, weight * value[origin], len(members))
-            if settled := np.allclose(before, value, rtol=1e-14, atol=0):
-                break
-
-        # Solving only for the nodes that flow has reached keeps the zeros exact.
-        reached = value > 0
-        if not settled and len(members) <= MAX_DIRECT_NODES and (reached == (before > 0)).all():
-            equations = np.eye(len(members))
-            np.subtract.at(equations, (target, origin), weight)
-            value[reached], settled = np.linalg.solve(equations[np.ix_(reached, reached)], supply[reached]), True
-        return members[["node", "base"]].assign(value=value, change=abs(value - members["value"]), settled=settled)
-
-    node_type = nodes.schema["node"].dataType.simpleString()
-    schema = f"node {node_type}, base double, value double, change double, settled boolean"
-    return nodes.groupBy("block").cogroup(links.groupBy("block")).applyInPandas(settle, schema)
+    return [nodes, links]
+
+
+def _without_loops(nodes: DataFrame, links: DataFrame) -> list[DataFrame]:
+    """Solve each node's equation for its link to itself."""
+    loops = links.where("node = origin").groupBy("node").agg(F.expr("try_divide(1, 1 - sum(weight)) AS gain"))
+    others = links.where("node != origin")
+    return [
+        nodes.join(loops, "node", "left").selectExpr("node", "base * coalesce(gain, 1) AS base"),
+        others.join(loops, "node", "left").selectExpr("node", "origin", "weight * coalesce(gain, 1) AS weight"),
+    ]
+
+
+def _round(state: DataFrame, routes: DataFrame) -> DataFrame:
+    """Send off what each equation still lacks, and add to the values all that it brings."""
+    flows = [f"flow_{number}" for number in range(PASSES_PER_ROUND + 1)]
+    lack = F.col("base") + F.col("inflow") - F.col("value")
+    state = _passed(state.select("node", "base", "value"), routes, "value", "inflow").select(
+        "node", "base", "value", F.when(F.abs(lack) > ROUNDING_NOISE * F.abs("value"), lack).otherwise(0).alias(flows[0])
+    )
+    for number, (sent, received) in enumerate(pairwise(flows), start=1):
+        state = _passed(state, routes, sent, received)
+        if number % PASSES_PER_CHECKPOINT == 0:
+            state = checkpointed(state)
+    extra = _extrapolation(state, flows[-EXTRAPOLATED_PASSES - 1 :])
+    move = sum(F.col(flow) * (1 + extra.get(flow, 0)) for flow in flows[:-1])
+    return state.withColumns({"value": F.col("value") + move, "change": F.greatest(F.abs(move), F.abs(flows[0]))})
+
+
+def _passed(state: DataFrame, routes: DataFrame, sent: str, received: str) -> DataFrame:
+    carried = (F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in state.columns[1:])
+    return (
+        routes.join(state.withColumnRenamed("node", "origin"), "origin")
+        .groupBy("node")
+        .agg(*carried, F.expr(f"sum(weight * {sent}) AS {received}"))
+    )
+
+
+def _extrapolation(state: DataFrame, flows: list[str]) -> dict[str, float]:
+    """Find how much more of each flow to add so that their differences best cancel the last one."""
+    terms = [*(f"({earlier} - {later})" for earlier, later in pairwise(flows)), flows[-1]]
+    rows, columns = np.triu_indices(len(terms))
+    products = np.zeros((len(terms), len(terms)))
+    sums = (f"coalesce(sum({terms[row]} * {terms[column]}), 0)" for row, column in zip(rows, columns, strict=True))
+    products[rows, columns] = products[columns, rows] = list(state.selectExpr(*sums).first())
+    lengths = np.sqrt(products.diagonal()[:-1])
+    lengths[lengths == 0] = 1
+    scaled = products[:-1, :-1] / lengths / lengths[:, None]
+    factors = np.linalg.lstsq(scaled, products[:-1, -1] / lengths, rcond=ROUNDING_NOISE)[0] / lengths
+    return dict(zip(flows[:-1], factors.tolist(), strict=True))
