@@ -61,3 +61,8 @@ def test_text_loses_only_case_outer_spaces_and_query_strings(spark):
         ("(none)", None),
         ("/cart?a=b?c", "/cart"),
     ]
+
+
+def test_a_total_beyond_64_bit_cents_is_exact(spark):
+    amounts = spark.range(10_000_000).selectExpr("9999999999.99 AS amount")
+    assert amounts.agg(total("amount")).first()[0] == Decimal("99999999999900000.00")

@@ -20,11 +20,8 @@ def to_total(amount: ColumnOrName) -> Column:
 
 
 def total(amount: str) -> Column:
-    """Sum a column or SQL expression of money exactly; null when there is nothing to add.
-
-    The running sum is in whole cents, which holds up to 92 quadrillion and is twice as fast as a wide decimal.
-    """
-    return F.expr(f"CAST(try_sum(bigint(({amount}) * 100)) * 0.01 AS {TOTAL})")
+    """Sum a column or SQL expression of money exactly; null when there is nothing to add or the sum is too large."""
+    return F.expr(f"try_cast(try_sum({amount}) AS {TOTAL})")
 
 
 def average(amount: ColumnOrName, count: ColumnOrName) -> Column:
