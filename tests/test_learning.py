@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ask, line, order, product, rows_of, write_tables
 from tillworks.learning import classifier, forecast
-from tillworks.learning.cannibalization import cannibalization, launch_cannibalization, weekly_revenue
+from tillworks.learning.cannibalization import launch_cannibalization
 from tillworks.learning.conversion import session_conversion_model
 from tillworks.learning.promotions import promotion_uplift
 from tillworks.learning.recommendations import product_recommendations
@@ -100,6 +100,11 @@ def test_shop_forecast_repeats_last_years_season_at_this_years_level():
     assert forecast.shop_forecast({}, 1) == [0]
 
 
+def test_shop_forecast_learns_from_every_year_but_not_from_stray_dates():
+    six_years = {week: 700 if -313 < week < -300 else 100 for week in range(-330, 0)}
+    assert forecast.shop_forecast(six_years | {-2913: 1, -2911: 5000, -3000: 1}, 2)[1] == pytest.approx(200)
+
+
 def purchases(shop, period):
     query = f"SELECT user_id, list(product_id) FROM sale JOIN product USING (product_id) WHERE {period} GROUP BY 1"
     return {user: set(items) for user, items in ask(shop, query) if user is not None}
@@ -119,7 +124,9 @@ def checked_recommendations(spark, shop):
     return {user: {item for _, item, _ in entries} for user, entries in lists.items()}
 
 
-def test_recommendations_give_what_remains_to_customers_who_own_nearly_everything(spark, odd_shop):
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_recommendations_give_what_remains_to_those_who_own_nearly_all(spark, odd_shop, monkeypatch, broadcast):
+    monkeypatch.setattr("tillworks.learning.recommendations.MAX_BROADCAST_EFFECTS", broadcast)
     assert {len(items) for items in checked_recommendations(spark, odd_shop).values()} > {10}
 
 
@@ -153,56 +160,79 @@ def test_segments_cope_with_few_and_odd_customers(spark, tmp_path):
     assert [row[:4] for row in rows] == [(1, 0, 1, 0), (2, 1, 1, 0)] and {row[4] for row in rows} <= {1, 2}
 
 
-def weekly_shop(folder, products, basket_of):
-    """Write 21 weeks of 40 orders; ``basket_of(week, place)`` lists an order's products and prices, headline first."""
+def weekly_shop(folder, products, baskets_of):
+    """Write 21 weeks of orders; ``baskets_of(week)`` lists each order's products and prices, headline first."""
     orders, lines = [], []
     for week in range(21):
-        for place in range(40):
-            basket, time = basket_of(week, place), MONDAY + timedelta(weeks=week)
+        for basket in baskets_of(week):
+            time = MONDAY + timedelta(weeks=week)
             orders.append(order(len(orders), headline=basket[0][0], time=time))
             for item, price in basket:
                 lines.append(line(len(lines), len(orders) - 1, item, price, time))
     return write_tables(folder, raw_products=products, raw_orders=orders, raw_order_items=lines)
 
 
-@pytest.mark.parametrize(("replaces", "diverted"), [(False, 0), (True, 60)], ids=["added", "diverted"])
-def test_promotion_uplift_recovers_a_planted_effect(spark, tmp_path, replaces, diverted):
-    """For two weeks product 1 earns 4 instead of 6 and sells 25 units instead of 20. Product 3 only gets dearer."""
+@pytest.mark.parametrize(
+    ("taken", "growth"), [(0, 1), (20, 1), (10, 1), (0, 3)], ids=["added", "replaced", "half", "shop grows"]
+)
+def test_promotion_uplift_recovers_a_planted_effect(spark, tmp_path, taken, growth):
+    """For two weeks product 1 earns 4 instead of 6 and doubles its orders, of which some are ``taken`` from 2.
+
+    Both sell with product 3, which earns nothing. Product 4 is the control, and only gets dearer.
+    """
 
-    def basket_of(week, place):
+    def baskets_of(week):
         promoted = week in (10, 11)
-        first, second, third = (1, 8.0 if promoted else 10.0), (2, 10.0), (3, 10.0 if week < 15 else 12.0)
-        if promoted and 20 <= place < 25:
-            return [third, first] if replaces else [third, second, first]
-        return [first] if place < 20 else [third, second]
+        first, second, extra = (1, 8.0 if promoted else 10.0), (2, 10.0), (3, 4.0)
+        orders = [[first, extra]] * (40 if promoted else 20) + [[second, extra]] * (30 - taken * promoted)
+        return (orders + [[(4, 10.0 if week < 15 else 12.0)]] * 20) * (growth if week >= 10 else 1)
+
+    [found] = promotion_uplift(spark, weekly_shop(tmp_path, [product(n) for n in (1, 2, 3, 4)], baskets_of)).collect()
+    assert found[:8] == (1, "Product 1", date(2025, 3, 17), 2, 10, 8, 80 * growth, pytest.approx(40 * growth))
+    assert (found.own_uplift, found.addon_uplift, found.reason) == (80 * growth, 0, None)
+    assert float(found.diverted_profit) == pytest.approx(2 * taken * 6, rel=0.05)
+    assert found.net_uplift == found.own_uplift - found.diverted_profit and found.standard_error > 0
+
+
+@pytest.mark.parametrize(
+    ("taken", "before", "after"),
+    [(0, 1, 1), (10, 1, 1), (5, 1, 3), (0, 2, 1)],
+    ids=["added", "replaced", "half while the shop grows", "shop shrinks"],
+)
+def test_cannibalization_recovers_a_planted_effect(spark, tmp_path, taken, before, after):
+    """Of product 11's ten weekly orders some are ``taken`` from product 1, which sells with the same add-on.
+
+    Product 12 sells in orders of its own, and product 3 is the control.
+    """
 
-    [found] = promotion_uplift(spark, weekly_shop(tmp_path, [product(n) for n in (1, 2, 3)], basket_of)).collect()
-    assert found[:8] == (1, "Product 1", date(2025, 3, 17), 2, 10, 8, 50, pytest.approx(40))
-    assert (found.own_uplift, found.addon_uplift) == (50 * 4 - 40 * 6, 0)
-    assert float(found.diverted_profit) == pytest.approx(diverted, abs=3)
-    assert found.net_uplift == found.own_uplift - found.diverted_profit
+    def baskets_of(week):
+        launched, extra = week >= 10, (2, 10.0)
+        orders = [[(1, 10.0), extra]] * (40 - taken * launched) + [[(3, 10.0)]] * 20
+        return (orders + [[(11, 10.0), extra], [(12, 10.0)]] * 10 * launched) * (after if launched else before)
 
+    catalog = [*map(product, (1, 2, 3)), *(product(n, launched=MONDAY + timedelta(weeks=10)) for n in (11, 12))]
+    found = launch_cannibalization(spark, weekly_shop(tmp_path, catalog, baskets_of))
+    assert rows_of(found, "product_id", "revenue", "cannibalized_revenue", "reason") == [
+        *((n, 0, None, "too_early") for n in (1, 2, 3)),
+        (11, 800 * after, 80 * taken * after, None),
+        (12, 800 * after, 0, "no_rivals"),
+    ]
 
-def test_cannibalization_tells_a_replacement_from_an_addition(spark, tmp_path):
-    """From week 10, product 11 takes a quarter of product 1's sales, while 12 and 13 sell on top of the rest."""
 
-    def basket_of(week, place):
-        if week >= 10 and place < 10:
-            return [(11, 10.0), (2, 10.0), (12, 10.0), (13, 10.0)]
-        return [(1, 10.0), (2, 10.0)]
+def test_effects_without_a_control_are_listed_but_not_guessed(spark, tmp_path):
+    def baskets_of(week):
+        return [[(1, 8.0 if week == 5 else 10.0), *[(2, 10.0)] * (week >= 10)]] * 5
 
-    catalog = [product(1), product(2), *(product(n, launched=MONDAY + timedelta(weeks=10)) for n in (11, 12, 13))]
-    shop = open_shop(spark, weekly_shop(tmp_path, catalog, basket_of))
-    groups = shop.products.selectExpr("product_id", "product_id % 10 AS group_id")
-    found = cannibalization(weekly_revenue(shop.fact), shop.orders, shop.products, groups, 8)
-    assert rows_of(found, "product_id", "revenue", "rival_loss_rate") == [(11, 800, 1), (12, 800, 0), (13, 800, None)]
-    taken = dict(rows_of(found, "product_id", "cannibalized_revenue"))
-    assert taken[11] > taken[13] > taken[12] and sum(taken.values()) == pytest.approx(800, abs=1)
+    shop = weekly_shop(tmp_path, [product(1), product(2, launched=MONDAY + timedelta(weeks=10))], baskets_of)
+    assert rows_of(promotion_uplift(spark, shop), "units", "net_uplift", "reason") == [(5, None, "no_control")]
+    launches = launch_cannibalization(spark, shop).where("product_id = 2")
+    assert rows_of(launches, "revenue", "cannibalization_rate", "reason") == [(400, None, "no_control")]
 
 
 def test_effect_estimates_add_up_on_odd_rows(spark, odd_shop):
     launches = launch_cannibalization(spark, odd_shop, weeks=2).collect()
-    assert launches and all(row.cannibalized_revenue + row.incremental_revenue == row.revenue for row in launches)
+    assert [(len(launches),)] == ask(odd_shop, "SELECT count(*) FROM product")
+    assert all(row.reason or row.cannibalized_revenue + row.incremental_revenue == row.revenue for row in launches)
     promotions = promotion_uplift(spark, odd_shop).collect()
-    assert promotions
-    assert all(row.promotion_price < row.regular_price and row.net_uplift is not None for row in promotions)
+    assert promotions and all(row.promotion_price < row.regular_price for row in promotions)
+    assert all((row.net_uplift is None) == bool(row.reason) for row in promotions)

@@ -1,136 +1,145 @@
 """Estimate how much of a new product's revenue was taken from the products already on sale.
 
-Without newcomers, established products are assumed to keep their sales per shop order, valued at constant prices.
-What they fall short of that in the weeks after a launch, over what the newcomers gained, is a cannibalization rate.
-It is measured at two levels:
-
-* over the whole shop and all launches, which is precise and sets the level of every estimate;
-* among the launch's *rivals*, the established products of its own group. This is noisy, so it moves the estimate
-  away from the shop's rate only as far as its standard error warrants.
-
-These are estimates from observed sales. They assume that a launch does not change the shop's number of orders, and
-blame newcomers for any decline of the older range, so they lean high.
+A launch can take sales from its *rivals*, the established products of its own group. The established products of all
+other groups are its *control*: they share the shop's season and growth, but the launch cannot move them, however
+many orders it brings. Without the launch, the rivals would have kept their sales relative to the control, valued at
+constant prices. What they fall short of that, over what the group's newcomers gained, is the measured rate. Add-ons in
+an order that a newcomer heads count as the newcomer's, so they can neither mask a loss nor lift the control.
+
+A small launch's measured rate is noisy, so the estimate leans on that of all launches as far as its standard error
+warrants. Sales taken from outside the group go unseen, so the groups should be wide enough to hold substitutes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero, ratio
+from tillworks.functions.columns import first_label, or_zero, ratio
 from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.reports.baskets import families
 from tillworks.scratch import checkpointed
-from tillworks.session import concurrently, side_by_side
+from tillworks.session import side_by_side
 
 # How much the true rates of launches are expected to differ from each other.
 RATE_SPREAD = 0.3
 
 
 def weekly_revenue(fact: DataFrame) -> DataFrame:
-    """Per product and week: its ``revenue``, the ``value`` of its units at its mean price, and its ``variance``."""
+    """Per product, headline product and week: the ``revenue``, and the units' ``value`` at the product's mean price."""
     whole_life = Window.partitionBy("product_id")
     price = ratio(F.sum("revenue").over(whole_life), F.sum("units").over(whole_life))
     return (
-        fact.groupBy("product_id", week_of("date_key").alias("week"))
+        fact.groupBy("product_id", "primary_product_id", week_of("date_key").alias("week"))
         .agg(total("price_usd").alias("revenue"), F.count("price_usd").alias("units"))
-        .withColumns({"value": F.col("units") * price, "variance": F.col("units") * price**2})
+        .withColumn("value", F.col("units") * price)
     )
 
 
-def cannibalization(
-    weekly: DataFrame, orders: DataFrame, products: DataFrame, groups: DataFrame, weeks: int
-) -> DataFrame:
-    """Split each launch's revenue in the ``weeks`` after its launch week into cannibalized and incremental.
+def cannibalization(weekly: DataFrame, products: DataFrame, groups: DataFrame, weeks: int) -> DataFrame:
+    """Split each product's revenue in the ``weeks`` after its launch week into cannibalized and incremental.
 
     ``weekly`` is the `weekly_revenue`, and ``groups`` assigns each ``product_id`` a ``group_id``, such as a
-    category. Launches are left out unless the shop had orders in all the ``weeks`` before and after.
+    category. Every product has a row. Its estimates are null where the ``reason`` is ``too_early`` or ``too_recent``
+    (the shop did not trade in all the weeks before or after), ``unsold`` or ``no_control``. With ``no_rivals`` it
+    has taken nothing.
     """
-    catalog = products.join(groups, "product_id").select(
-        "product_id", "product_name", "group_id", week_of("product_created_at").alias("launch_week")
+    catalog = checkpointed(
+        products.join(groups, "product_id", "left").select(
+            "product_id", "product_name", "group_id", week_of("product_created_at").alias("launch_week")
+        )
     )
-    catalog, traffic = concurrently(weekly.sparkSession, checkpointed, [catalog, _traffic_growth(orders, weeks)])
-    sales = weekly.join(catalog, "product_id")
-    shifts = checkpointed(_group_shifts(sales, traffic, weeks).withColumnRenamed("pivot", "launch_week"))
-    observed = catalog.join(traffic, F.col("launch_week") == F.col("pivot"), "left_semi")
-    launches = checkpointed(_with_rival_losses(observed, sales, shifts, weeks))
-
-    trust = RATE_SPREAD**2 / (RATE_SPREAD**2 + F.col("rival_loss_error") ** 2)
-    shop_rate = shifts.agg(ratio(F.sum("shortfall"), F.sum("newcomers_gained"))).first()[0]
-    usual_loss = launches.agg(ratio(F.sum(trust * F.col("rival_loss_rate")), F.sum(trust))).first()[0]
-    estimate = or_zero(F.lit(shop_rate)) + or_zero(trust * (F.col("rival_loss_rate") - usual_loss))
+    launches = checkpointed(_measured(catalog, weekly.join(catalog, "product_id"), weeks))
+
+    measured = F.col("measured_rate")
+    trust = RATE_SPREAD**2 / (RATE_SPREAD**2 + F.col("standard_error") ** 2)
+    usual = launches.agg(ratio(F.sum(trust * measured), F.sum(trust))).first()[0] or 0.0
+    estimate = F.least(F.greatest(usual + trust * (measured - usual), F.lit(0.0)), F.lit(1.0))
+    rate = F.when(F.isnull("reason"), estimate).when(F.col("reason") == "no_rivals", 0.0)
     return (
-        launches.withColumn("cannibalization_rate", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
+        launches.withColumn("cannibalization_rate", rate)
         .withColumn("cannibalized_revenue", to_total(F.col("revenue") * F.col("cannibalization_rate")))
         .withColumn("incremental_revenue", to_total(F.col("revenue") - F.col("cannibalized_revenue")))
     )
 
 
-def _with_rival_losses(launches: DataFrame, sales: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
-    """Add each launch's revenue and its rivals' measured loss rate, which is null without rivals or sales."""
+def _measured(catalog: DataFrame, sales: DataFrame, weeks: int) -> DataFrame:
+    """Add each launch's revenue, and its measured rate with a standard error or the reason why there is none."""
     earned = (
         sales.where(F.datediff("week", "launch_week").between(7, 7 * weeks))
         .groupBy("product_id")
         .agg(total("revenue").alias("revenue"), F.sum("value").alias("value"))
     )
-    gained = F.when(F.col("has_rivals") & (F.col("value") > 0), F.greatest("newcomers_gained", "value"))
+    reason = first_label(
+        {
+            "too_early": or_zero("weeks_before") < weeks,
+            "too_recent": F.col("weeks_after") < weeks,
+            "unsold": or_zero("value") <= 0,
+            "no_rivals": ~F.col("has_rivals"),
+            "no_control": F.isnull("shortfall"),
+        }
+    )
+    gained = F.when(reason.isNull(), F.greatest("newcomers_gained", "value"))
     return (
-        launches.join(earned, "product_id", "left")
-        .join(shifts, ["group_id", "launch_week"], "left")
+        catalog.join(earned, "product_id", "left")
+        .join(_shifts(catalog, sales, weeks), ["group_id", "launch_week"], "left")
         .select(
-            *launches.columns,
+            *catalog.columns,
             or_zero("revenue").alias("revenue"),
-            ratio("shortfall", gained).alias("rival_loss_rate"),
-            ratio(F.sqrt("shortfall_variance"), gained).alias("rival_loss_error"),
+            ratio("shortfall", gained).alias("measured_rate"),
+            ratio("shortfall_error", gained).alias("standard_error"),
+            reason.alias("reason"),
         )
     )
 
 
-def _around_pivots(rows: DataFrame, weeks: int) -> DataFrame:
-    """Repeat weekly rows for each ``pivot`` week at most ``weeks`` away, saying whether they come ``after`` it."""
-    offsets = F.lit([7 * offset for offset in range(-weeks, weeks + 1) if offset])
-    return rows.withColumn("offset", F.explode(offsets)).withColumns(
-        {"pivot": F.date_sub("week", "offset"), "after": F.col("offset") > 0}
-    )
-
-
 def _summed(figure: str, condition: str) -> Column:
     return F.expr(f"coalesce(sum(double({figure})) FILTER (WHERE {condition}), 0)")
 
 
-def _traffic_growth(orders: DataFrame, weeks: int) -> DataFrame:
-    """Give the shop's orders after each ``pivot`` week over those before it, where all those weeks had some."""
-    growth = ratio(_summed("count", "after"), _summed("count", "NOT after"))
-    return (
-        _around_pivots(orders.groupBy(week_of("created_at").alias("week")).count(), weeks)
-        .groupBy("pivot")
-        .agg(growth.alias("growth"), F.count("*").alias("open"))
-        .where(F.col("open") == 2 * weeks)
-    )
-
-
-def _group_shifts(sales: DataFrame, traffic: DataFrame, weeks: int) -> DataFrame:
-    """Per group and ``pivot`` week, measure how the established products and the newcomers fared across it.
+def _weeks_around_launches(catalog: DataFrame, sales: DataFrame, weeks: int) -> DataFrame:
+    """Give each group and launch week the sales of ``rivals``, ``newcomers`` and ``control`` in every week nearby.
 
     Products launched in the same week are summed first, so no launch is ever paired with each of its rivals.
     """
-    cohorts = sales.groupBy("group_id", "launch_week", "week").agg(
-        F.sum("value").alias("value"), F.sum("variance").alias("variance")
+    offsets = F.lit([7 * offset for offset in range(-weeks, weeks + 1) if offset])
+    headlines = catalog.select("product_id", "launch_week").toDF("primary_product_id", "headline_launch")
+    by_group = (
+        sales.join(headlines, "primary_product_id", "left")
+        .groupBy("group_id", F.greatest("launch_week", "headline_launch").alias("since"), "week")
+        .agg(F.sum("value").alias("value"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("launch_week", F.date_sub("week", "offset"))
+        .withColumn("established", F.col("since") <= F.date_sub("launch_week", 7 * weeks))
+        .groupBy("group_id", "launch_week", "offset")
+        .agg(_summed("value", "established").alias("rivals"), _summed("value", "NOT established").alias("newcomers"))
     )
-    growth = F.col("growth")
-    expected = _summed("value", "rival AND NOT after") * growth
-    gained = _summed("value", "NOT rival AND after") - _summed("value", "NOT rival AND NOT after") * growth
-    variance = _summed("variance", "rival AND after") + _summed("variance", "rival AND NOT after") * growth**2
+    by_shop = by_group.groupBy("launch_week", "offset").agg(F.sum("rivals").alias("established"))
+    return (
+        catalog.select("group_id", "launch_week")
+        .distinct()
+        .join(by_shop, "launch_week")
+        .join(by_group, ["group_id", "launch_week", "offset"], "left")
+        .fillna(0, ["rivals", "newcomers"])
+        .withColumn("control", F.col("established") - F.col("rivals"))
+    )
+
+
+def _shifts(catalog: DataFrame, sales: DataFrame, weeks: int) -> DataFrame:
+    """Per group and launch week, measure how the rivals and the newcomers fared against the control."""
+    before, after = "offset < 0", "offset > 0"
+    growth = F.nullifzero(ratio(_summed("control", after), _summed("control", before)))
+    scatter = (F.expr(f"var_samp(try_divide(rivals, control)) FILTER (WHERE {side})") for side in (before, after))
     return (
-        _around_pivots(cohorts, weeks)
-        .join(traffic, "pivot")
-        .withColumn("rival", F.col("launch_week") < F.date_sub("pivot", 7 * weeks))
-        .groupBy("group_id", "pivot", growth)
+        _weeks_around_launches(catalog, sales, weeks)
+        .groupBy("group_id", "launch_week")
         .agg(
-            (expected > 0).alias("has_rivals"),
-            (expected - _summed("value", "rival AND after")).alias("shortfall"),
-            variance.alias("shortfall_variance"),
-            gained.alias("newcomers_gained"),
+            _summed("1", before).alias("weeks_before"),
+            _summed("1", after).alias("weeks_after"),
+            (_summed("rivals", before) > 0).alias("has_rivals"),
+            (_summed("rivals", before) * growth - _summed("rivals", after)).alias("shortfall"),
+            (_summed("control", after) * F.sqrt(sum(map(or_zero, scatter)) / weeks)).alias("shortfall_error"),
+            (_summed("newcomers", after) - _summed("newcomers", before) * growth).alias("newcomers_gained"),
         )
     )
 
@@ -138,7 +147,6 @@ def _group_shifts(sales: DataFrame, traffic: DataFrame, weeks: int) -> DataFrame
 def launch_cannibalization(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
     """Each launch's revenue, split into taken and added; its rivals are its family, derived from the baskets."""
     shop = open_shop(spark, data_dir)
-    fact, orders, products = shop.fact, shop.orders, shop.products
+    fact, products = shop.fact, shop.products
     weekly, grouped = side_by_side(spark, lambda: checkpointed(weekly_revenue(fact)), lambda: families(fact, products))
-    groups = grouped.select("product_id", F.col("family_id").alias("group_id"))
-    return cannibalization(weekly, orders, products, groups, weeks)
+    return cannibalization(weekly, products, grouped.selectExpr("product_id", "family_id AS group_id"), weeks)

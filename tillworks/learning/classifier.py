@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,8 @@ from tillworks.operators.frames import stack
 from tillworks.scratch import checkpointed
 from tillworks.session import small_table
 
-# Hashing bounds the model's size, and lets it score values that it has never seen. Between these bounds the
-# number of slots follows the variety of the examples, so that few values collide.
-MIN_SLOTS, MAX_SLOTS = 2**16, 2**22
+# The longest vector that Spark ML has, in place of the vectorizer's default cut to the commonest values.
+ALL_VALUES = 2**31 - 1
 
 # How far one feature value is expected to move the log odds; rare values are pulled towards no effect.
 PRIOR_SPREAD = 0.7
@@ -28,7 +27,7 @@ COMBINATIONS_PER_TASK = 200_000
 
 
 def train(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
-    """Fit the chance of the boolean ``outcome``."""
+    """Fit the chance of the boolean ``outcome``. Every feature value has a weight of its own; unseen ones have none."""
     # Half an example of either outcome keeps the fit defined when the history has only one of them, or is empty.
     neutral = small_table(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     counted = examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(
@@ -36,12 +35,13 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     )
     weighted = checkpointed(stack([counted, neutral]))
     combinations, size = weighted.agg(F.count("*"), F.sum("weight")).first()
-    slots = min(max(8 * combinations, MIN_SLOTS), MAX_SLOTS)
+    values = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in features)
     stages = [
-        FeatureHasher(inputCols=features, categoricalCols=features, outputCol="features", numFeatures=slots),
+        SQLTransformer(statement=f"SELECT *, array({values}) AS feature_values FROM __THIS__"),
+        CountVectorizer(inputCol="feature_values", outputCol="features", vocabSize=ALL_VALUES),
         LogisticRegression(weightCol="weight", regParam=1 / (PRIOR_SPREAD**2 * size), standardization=False, tol=1e-4),
     ]
-    # A fixed row order makes the fit repeatable to the last digit.
+    # A fixed row order makes the fit repeatable.
     ordered = weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1).sortWithinPartitions(weighted.columns)
     return Pipeline(stages=stages).fit(ordered)
 

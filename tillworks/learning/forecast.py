@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero, ratio
 from tillworks.models.shop import open_shop
 from tillworks.scratch import checkpointed
+from tillworks.session import small_table
 
 FIRST_WEEK = date(2026, 3, 2)
 WEEKS_PER_YEAR = 52
-YEARS_BACK = 3
 LEVEL_WEEKS = 8
 SHARE_HALF_LIFE_WEEKS = 8
 
@@ -35,8 +35,9 @@ def shop_forecast(units: dict[int, int], horizon: int) -> list[float]:
         return sum(weight * units.get(week + shift, 0) for shift, weight in NEIGHBOUR_WEIGHTS.items())
 
     opened = min(units, default=0)
-    anniversaries = [-WEEKS_PER_YEAR * years for years in range(1, YEARS_BACK + 1)]
-    comparable = [week for week in anniversaries if opened < week - LEVEL_WEEKS and level(week) > 0]
+    anniversaries = range(-WEEKS_PER_YEAR, opened, -WEEKS_PER_YEAR)
+    # A year compares only if the shop was already trading steadily; a few stray early dates make no year.
+    comparable = [end for end in anniversaries if all(week in units for week in range(end - LEVEL_WEEKS - 1, end))]
     if not comparable:
         return [level(0) * LEVEL_WEEKS / min(LEVEL_WEEKS, max(-opened, 1))] * horizon
     growth = level(0) / sum(map(level, comparable))
@@ -55,23 +56,21 @@ def weekly_units(lines: DataFrame, products: DataFrame, first_week: date) -> Dat
 def forecast_demand(weekly: DataFrame, products: DataFrame, first_week: date, horizon: int) -> DataFrame:
     """Forecast every product's units in ``horizon`` weeks from ``first_week``, using only `weekly_units` before it."""
     week = F.col("week")
-    history = weekly.where(week.between(-WEEKS_PER_YEAR * (YEARS_BACK + 1), -1))
-    # At most one number for each of the weeks just selected.
+    history = weekly.where(week < 0)
+    # One number for each calendar week with a sale.
     shop_units = dict(history.groupBy(week).sum("units").collect())
 
     # A young product is compared only with the weeks it was on sale, so the shop's units are summed for every age.
-    decay = 0.5 ** (1 / SHARE_HALF_LIFE_WEEKS)
-    offered = list(accumulate(shop_units.get(-back, 0) * decay**back for back in range(1, WEEKS_PER_YEAR + 1)))
+    decay, ages = 0.5 ** (1 / SHARE_HALF_LIFE_WEEKS), range(1, 1 - min(shop_units, default=0))
+    offered = accumulate(shop_units.get(-age, 0) * decay**age for age in ages)
     age = -F.least(_week_number("product_created_at", first_week), F.col("first_sold"))
     shares = checkpointed(
-        history.where(week >= -WEEKS_PER_YEAR)
-        .groupBy("product_id")
+        history.groupBy("product_id")
         .agg(F.sum(F.col("units") * F.pow(decay, -week)).alias("smoothed"), F.min(week).alias("first_sold"))
         .join(products, "product_id", "right")
-        .select(
-            "product_id",
-            or_zero(ratio("smoothed", F.get(F.lit(offered), F.least(age, F.lit(WEEKS_PER_YEAR)) - 1))).alias("share"),
-        )
+        .withColumn("age", F.least(age, F.lit(len(ages))))
+        .join(small_table(weekly.sparkSession, zip(ages, offered, strict=True), "age int, offered double"), "age", "left")
+        .select("product_id", or_zero(ratio("smoothed", "offered")).alias("share"))
     )
     whole = shares.agg(F.sum("share")).first()[0]
     weeks_ahead = F.posexplode(F.lit(shop_forecast(shop_units, horizon))).alias("week", "shop_units")

@@ -2,44 +2,57 @@
 
 The shop keeps no promotion calendar, so a promotion is a run of weeks in which a product's commonest price lies
 clearly below its price both before and after. What it would have sold otherwise comes from its ordinary weeks
-nearby, per shop order, which takes out season and growth. The uplift has three parts:
+nearby, scaled by a *control* that shares the shop's season but that the promotion cannot move: the products of other
+groups that are at their ordinary price. The uplift has three parts:
 
 * its own net profit above that baseline, after the discount and refunds;
 * the net profit of other products in the orders that it headed, above their baseline;
-* less the profit that those extra units drew from the rest of the range.
+* less the profit that those extra units drew from the rest of its group.
 
-These are estimates from observed sales. They assume that a promotion does not change the shop's number of orders.
+Sales drawn from outside the group go unseen, so the groups should be wide enough to hold substitutes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero, ratio
+from tillworks.functions.columns import first_label, or_zero, ratio
 from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.models.star import credited_sales, in_calendar
+from tillworks.reports.baskets import families
 from tillworks.scratch import checkpointed
 
 MIN_DISCOUNT = 0.05
 NEARBY_WEEKS = 8
+# The last is the part of the add-ons' profit that comes from the product's own group.
+FIGURES = ("units", "profit", "addon_profit", "group_addon_profit")
 
 
-def product_weeks(fact: DataFrame) -> DataFrame:
-    """Per product and week: its commonest positive price, its units and net profit, and those of its add-ons."""
-    return (
-        credited_sales(fact.where(in_calendar("date_key")))
-        .groupBy("product_id", week_of("date_key").alias("week"), "is_own", F.expr("if(is_own, price_usd, 0) AS price"))
+def product_weeks(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per product and week, from its first sale to its last: its commonest positive price and its `FIGURES`."""
+    lines = fact.where(in_calendar("date_key")).join(groups.toDF("product_id", "line_group"), "product_id", "left")
+    price = F.expr("if(is_own, price_usd, 0) AS price")
+    sold = checkpointed(
+        credited_sales(lines)
+        .groupBy("product_id", week_of("date_key").alias("week"), "is_own", "line_group", price)
         .agg(F.count("*").alias("lines"), total("net_profit_usd").alias("earned"))
-        .groupBy("product_id", "week")
+        .join(groups, "product_id")
+        .groupBy("product_id", "group_id", "week")
         .agg(
             F.max(F.when(F.col("price") > 0, F.struct("lines", "price")))["price"].alias("price"),
             F.expr("sum(if(is_own, lines, 0)) AS units"),
-            or_zero(total("if(is_own, earned, 0)")).alias("profit"),
-            F.expr("sum(if(is_own, 0, lines)) AS addon_units"),
-            or_zero(total("if(is_own, 0, earned)")).alias("addon_profit"),
+            total("if(is_own, earned, 0)").alias("profit"),
+            total("if(NOT is_own AND line_group = group_id, earned, 0)").alias("group_addon_profit"),
+            total("if(is_own, 0, earned)").alias("addon_profit"),
         )
     )
+    return (
+        sold.groupBy("product_id", "group_id")
+        .agg(F.expr("explode(sequence(min(week), max(week), INTERVAL 7 DAYS)) AS week"))
+        .join(sold, ["product_id", "group_id", "week"], "left")
+        .fillna(0, list(FIGURES))
+    )
 
 
 def with_regular_price(weeks: DataFrame) -> DataFrame:
@@ -53,61 +66,90 @@ def with_regular_price(weeks: DataFrame) -> DataFrame:
     )
 
 
-def with_baselines(weeks: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``usual_<figure>`` to each week from a product's first sale to its last, silent weeks included."""
-    figures = ("units", "profit", "addon_units", "addon_profit")
-    traffic = orders.groupBy(week_of("created_at").alias("week")).agg(F.count("*").alias("orders"))
-    on_sale = weeks.groupBy("product_id").agg(F.expr("sequence(min(week), max(week), INTERVAL 7 DAYS) AS weeks"))
-    gapless = (
-        on_sale.select("product_id", F.explode("weeks").alias("week"))
-        .join(traffic, "week", "left")
-        .join(weeks, ["product_id", "week"], "left")
-        .fillna(0, ["orders", *figures])
+def with_control(weeks: DataFrame) -> DataFrame:
+    """Add ``control``: what the other groups' ordinary products sold that week, over what they sell on average."""
+    level = F.expr("avg(if(is_promoted, NULL, units))").over(Window.partitionBy("product_id"))
+    weeks = checkpointed(weeks.withColumn("level", level))
+    by_group = weeks.groupBy("group_id", "week").agg(
+        *(F.expr(f"sum(if(is_promoted, 0, {name})) AS own_{name}") for name in ("units", "level"))
     )
+    by_shop = by_group.groupBy("week").agg(F.sum("own_units").alias("units"), F.sum("own_level").alias("level"))
+    control = F.nullifzero(ratio(F.expr("units - own_units"), F.expr("level - own_level"))).alias("control")
+    return weeks.join(by_group.join(by_shop, "week").select("group_id", "week", control), ["group_id", "week"])
+
+
+def with_baselines(weeks: DataFrame) -> DataFrame:
+    """Add ``usual_<figure>`` to each week, and the ``ordinary_units`` nearby on which those rest."""
     nearby = Window.partitionBy("product_id").orderBy("week").rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
     ordinary = {
-        f"ordinary_{name}": F.expr(f"sum(if(is_promoted, 0, double({name})))").over(nearby)
-        for name in ("orders", *figures)
+        f"ordinary_{name}": F.expr(f"sum(if(is_promoted OR control IS NULL, 0, double({name})))").over(nearby)
+        for name in ("control", *FIGURES)
     }
     # A promotion shows only in a week with a sale, which flatters slow sellers. So its baseline is also the
     # expected units given at least one, under a Poisson law.
-    expected = F.col("orders") * ratio("ordinary_units", "ordinary_orders")
+    expected = F.col("control") * ratio("ordinary_units", "ordinary_control")
     usual_units = F.when(F.col("is_promoted"), ratio(expected, -F.expm1(-expected))).otherwise(expected)
-    usual = {f"usual_{name}": usual_units * ratio(f"ordinary_{name}", "ordinary_units") for name in figures}
-    return with_regular_price(gapless).withColumns(ordinary).withColumns(usual).drop(*ordinary)
+    usual = {f"usual_{name}": usual_units * ratio(f"ordinary_{name}", "ordinary_units") for name in FIGURES}
+    return weeks.withColumns(ordinary).withColumns(usual)
+
+
+def _extra(figure: str) -> Column:
+    return F.col(figure) - F.col(f"usual_{figure}")
 
 
-def diversion_rate(weeks: DataFrame) -> float:
-    """Estimate the share, 0 to 1, of a promotion's extra units that other products lose.
+def _at_stake() -> Column:
+    """What a promoted week's extra sales within its group would have earned at ordinary prices."""
+    return _extra("units") * ratio("usual_profit", "usual_units") + _extra("group_addon_profit")
 
-    One promotion is too small to show it, so it is the slope over all weeks of the ordinary products' shortfall
-    against the promoted products' surplus. Add-ons that promotions brought count as surplus, not as ordinary sales.
+
+def diversion_rate(weeks: DataFrame) -> tuple[float, float]:
+    """Estimate the share, 0 to 1, of a promotion's extra sales that its group loses, and its standard error.
+
+    One promotion is too small to show it, so it is the slope, over all groups and weeks, of the ordinary products'
+    shortfall in profit against the promoted ones' surplus. Add-ons that promotions brought count as surplus.
     """
     promoted = F.col("is_promoted")
-    surplus, addon_surplus = F.col("units") - F.col("usual_units"), F.col("addon_units") - F.col("usual_addon_units")
-    shop_weeks = weeks.groupBy("week").agg(
-        or_zero(F.sum(F.when(promoted, surplus + addon_surplus))).alias("gained"),
-        or_zero(F.sum(F.when(promoted, addon_surplus).otherwise(-surplus))).alias("lost"),
+    group_weeks = weeks.groupBy("group_id", "week").agg(
+        or_zero(F.sum(F.when(promoted, _at_stake()))).alias("gained"),
+        or_zero(F.sum(F.when(promoted, _extra("group_addon_profit")).otherwise(-_extra("profit")))).alias("lost"),
     )
-    slope = shop_weeks.agg(F.regr_slope("lost", "gained")).first()[0]
-    return min(max(slope or 0.0, 0.0), 1.0)
-
+    # A loss also lowers its victims' baseline in the weeks around, so each group is compared only with itself.
+    moments = group_weeks.groupBy("group_id").agg(
+        F.count("*"), *(moment("lost", "gained") for moment in (F.regr_sxx, F.regr_sxy, F.regr_syy))
+    )
+    count, xx, xy, yy = moments.drop("group_id").groupBy().sum().first()
+    if not xx:
+        return 0.0, 0.0
+    return min(max(xy / xx, 0.0), 1.0), (max(yy - xy**2 / xx, 0) / count / xx) ** 0.5
 
-def uplifts(fact: DataFrame, orders: DataFrame, diversion: float | None = None) -> DataFrame:
-    """Return one row per promotion. ``diversion`` overrides the estimated `diversion_rate`."""
-    weeks = checkpointed(with_baselines(checkpointed(product_weeks(fact)), orders))
-    diversion = diversion_rate(weeks) if diversion is None else diversion
-    ordinary = weeks.where(~F.col("is_promoted"))
-    unit_profits = ordinary.groupBy("week").agg(ratio(F.sum("profit"), F.sum("units")).alias("unit_profit"))
 
-    def extra(figure: str) -> Column:
-        return F.col(figure) - F.col(f"usual_{figure}")
+def uplifts(fact: DataFrame, groups: DataFrame, diversion: float | None = None) -> DataFrame:
+    """Return one row per promotion. ``diversion`` overrides the estimated `diversion_rate`.
 
-    diverted_units = diversion * (extra("units") + extra("addon_units"))
+    ``groups`` assigns each ``product_id`` a ``group_id``, such as a category. The estimates are null where the
+    ``reason`` is ``no_control``, or ``no_baseline`` for want of ordinary sales nearby.
+    """
+    weeks = checkpointed(with_baselines(with_control(with_regular_price(product_weeks(fact, groups)))))
+    diversion, diversion_error = diversion_rate(weeks) if diversion is None else (diversion, 0.0)
+
+    at_stake = F.sum(_at_stake())
+    # Units are Poisson counts, both in the promotion and in the ordinary weeks behind its baseline.
+    variance = (
+        ratio(F.sum(F.col("profit") + F.col("addon_profit")) ** 2, F.sum("units"))
+        + ratio(F.sum(F.col("usual_profit") + F.col("usual_addon_profit")) ** 2, F.max("ordinary_units"))
+        + (diversion_error * at_stake) ** 2
+    )
+    reason = first_label({"no_control": F.some(F.isnull("control")), "no_baseline": F.some(F.isnull("usual_units"))})
+    estimates = {
+        "baseline_units": F.sum("usual_units"),
+        "own_uplift": to_total(F.sum(_extra("profit"))),
+        "addon_uplift": to_total(F.sum(_extra("addon_profit"))),
+        "diverted_profit": to_total(diversion * at_stake),
+        "standard_error": F.sqrt(variance),
+    }
     weeks_into_run = F.row_number().over(Window.partitionBy("product_id").orderBy("week"))
     return (
-        weeks.where(F.col("is_promoted") & F.col("usual_units").isNotNull())
-        .join(unit_profits, "week", "left")
+        weeks.where("is_promoted")
         .withColumn("run", F.date_sub("week", weeks_into_run * 7))
         .groupBy("product_id", "run")
         .agg(
@@ -116,19 +158,16 @@ def uplifts(fact: DataFrame, orders: DataFrame, diversion: float | None = None)
             F.max("regular_price").alias("regular_price"),
             F.min("price").alias("promotion_price"),
             F.sum("units").alias("units"),
-            F.sum("usual_units").alias("baseline_units"),
-            to_total(F.sum(extra("profit"))).alias("own_uplift"),
-            to_total(F.sum(extra("addon_profit"))).alias("addon_uplift"),
-            to_total(F.sum(diverted_units * or_zero("unit_profit"))).alias("diverted_profit"),
+            *(F.when(reason.isNull(), value).alias(name) for name, value in estimates.items()),
+            reason.alias("reason"),
         )
         .drop("run")
         .withColumn("net_uplift", to_total(F.col("own_uplift") + F.col("addon_uplift") - F.col("diverted_profit")))
-        .withColumn("units_z_score", ratio(F.col("units") - F.col("baseline_units"), F.sqrt("baseline_units")))
     )
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str, diversion: float | None = None) -> DataFrame:
-    """Every price promotion with its estimated extra net profit; a z-score below 2 may be chance."""
+    """Every price promotion with its estimated extra net profit; less than twice its standard error may be chance."""
     shop = open_shop(spark, data_dir)
-    names = shop.products.select("product_id", "product_name")
-    return names.join(uplifts(shop.fact, shop.orders, diversion), "product_id")
+    groups = families(shop.fact, shop.products).selectExpr("product_id", "family_id AS group_id")
+    return shop.products.select("product_id", "product_name").join(uplifts(shop.fact, groups, diversion), "product_id")

@@ -19,18 +19,20 @@ from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
 
 TRAIN_BEFORE = date(2026, 1, 1)
-MIN_RULE_ORDERS = 2
-MIN_CONFIDENCE = 0.03
+# What the most popular product scores without any rule.
+POPULARITY_WEIGHT = 0.03
+# Some 50 MB in memory.
+MAX_BROADCAST_EFFECTS = 500_000
 
 # Added to a product's baskets, so that two lucky orders of a rare product do not make a certain rule.
 DOUBT_BASKETS = 20
 
 
-def association_rules(members: DataFrame) -> DataFrame:
+def association_rules(members: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     """Learn from basket members the ``confidence`` with which buying ``product_id`` leads to ``partner_id``."""
     confidence = F.col("baskets") / (F.col("product_baskets") + DOUBT_BASKETS)
-    rules = partners(members, MIN_RULE_ORDERS).select("product_id", "partner_id", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = partners(members, min_orders).select("product_id", "partner_id", confidence.alias("confidence"))
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def popularity_places(owned: DataFrame, products: DataFrame) -> DataFrame:
@@ -56,26 +58,36 @@ def recommend(owned: DataFrame, rules: DataFrame, products: DataFrame, k: int) -
             labelled(rules.toDF("cue", "product_id", "gain"), is_place=False),
             products.selectExpr("false AS is_place", "product_id AS cue", "product_id", "double('-inf') AS gain"),
             popularity_places(owned, products).selectExpr(
-                "true AS is_place", "popularity AS cue", "product_id", f"double({MIN_CONFIDENCE}) / popularity AS gain"
+                "true AS is_place", "popularity AS cue", "product_id", f"{POPULARITY_WEIGHT}D / popularity AS gain"
             ),
         ]
     )
-    # Partitioning by customer first lets the much larger joined rows be summed and ranked where they arise.
-    scores = (
-        cues.repartition("user_id")
-        .join(checkpointed(effects), ["is_place", "cue"])
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("gain").alias("score"))
-        .where(F.col("score") > 0)
-    )
+    gains = _with_effects(cues, checkpointed(effects))
+    scores = gains.groupBy("user_id", "product_id").agg(F.sum("gain").alias("score")).where(F.col("score") > 0)
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], k, "place")
     return best.select("user_id", "place", "product_id", "score")
 
 
+def _with_effects(cues: DataFrame, effects: DataFrame) -> DataFrame:
+    if effects.count() > MAX_BROADCAST_EFFECTS:
+        # Adaptive execution splits the cues that every customer holds, and a reseller's rows spread by product.
+        return cues.join(effects, ["is_place", "cue"])
+    # The much larger joined rows are then summed and ranked where they arise. A customer has each effect at most once.
+    return cues.repartition("user_id").join(F.broadcast(effects), ["is_place", "cue"])
+
+
 def product_recommendations(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    k: int = 10,
+    min_rule_orders: int = 2,
+    min_confidence: float = 0.03,
 ) -> DataFrame:
-    """Ten products for each customer to try next, learnt only from the purchases before a date."""
+    """Ten products for each customer to try next, learnt only from the purchases before a date.
+
+    A rule must rest on ``min_rule_orders`` orders and reach ``min_confidence``; with 1 and 0, every rule counts.
+    """
     shop = open_shop(spark, data_dir)
     is_history = F.col("user_id").isNotNull() & (F.col("date_key") < train_before)
     purchases = shop.fact.where(is_history).join(shop.products, "product_id", "left_semi")
@@ -83,6 +95,6 @@ def product_recommendations(
     owned, rules = side_by_side(
         spark,
         lambda: checkpointed(members.selectExpr("user_id", "item AS product_id").distinct()),
-        lambda: association_rules(members),
+        lambda: association_rules(members, min_rule_orders, min_confidence),
     )
     return recommend(owned, rules, shop.products, k)

@@ -16,10 +16,6 @@ from tillworks.session import concurrently
 
 FIGURES = ("recency_days", "order_count", "spend")
 
-# In standard deviations; segments are some twenty times wider.
-CELL_WIDTH = 0.1
-CELLS_PER_TASK = 50_000
-
 # k-means can settle in a poor optimum, so it starts from each of these and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
@@ -38,28 +34,19 @@ def customer_figures(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_segments(figures: DataFrame, k: int) -> DataFrame:
-    """Cluster `customer_figures` with k-means, and number the segments from 1 by ascending mean spend.
-
-    The centres are fitted to the weighted cells of a fine grid, so the iterations do not pass over the customers.
-    Each customer then goes to the centre nearest to their own point.
-    """
+    """Cluster `customer_figures` with k-means, and number the segments from 1 by ascending mean spend."""
     points = _with_standard_point(checkpointed(figures))
-    axes = [F.col("point")[axis] for axis in range(len(FIGURES))]
-    cells = checkpointed(
-        points.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in axes))
-        .agg(array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    )
-    filled_cells = cells.count()
-    cells, k = cells.coalesce(filled_cells // CELLS_PER_TASK + 1), min(k, filled_cells)
+    k = points.select("point").distinct().limit(k).count()
     if k < 2:
         return points.drop("point").withColumn("segment", F.lit(1))
 
+    points = points.withColumn("features", array_to_vector("point"))
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(cells)
+        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points)
 
     tightest = min(concurrently(figures.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
-    clustered = tightest.transform(points.withColumn("features", array_to_vector("point")))
+    clustered = tightest.transform(points)
     mean_spend = dict(clustered.groupBy("prediction").avg("spend").collect())
     segment = F.array_position(F.lit(sorted(mean_spend, key=mean_spend.get)), F.col("prediction"))
     return clustered.select(*figures.columns, segment.cast("int").alias("segment"))
