@@ -1,16 +1,20 @@
 """Commands report success and failure through their exit status."""
 
 import re
+import shutil
+import uuid
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import line, order, product, rows_of, write_tables
+from tests.support import change, line, order, product, rows_of, write_tables
 from tillworks.catalog import available_queries, parse_settings
 from tillworks.cli import main
 from tillworks.errors import JobError
+from tillworks.models.queries import dim_product, fct_order_items, monthly_sales_summary
 from tillworks.reports.sales import product_calendar_trends, top_products_trailing
+from tillworks.sources.jdbc import JdbcDatabase
 from tillworks.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -19,7 +23,21 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.fixture
 def clean_shop(tmp_path):
     tables = {"raw_products": [product(1)], "raw_orders": [order(1, headline=1)], "raw_order_items": [line(1, 1, 1)]}
-    return write_tables(tmp_path / "shop", **tables)
+    feeds = {"order_item_changes": [change(1, 1, line(1, 1, 1, 25.0))], "product_changes": [change(1, 1, product(1, "New"))]}
+    return write_tables(tmp_path / "shop", **tables, **feeds)
+
+
+@pytest.fixture
+def own_names(clean_shop, tmp_path):
+    """The same shop, with its tables named as in its own database."""
+    (folder := tmp_path / "own").mkdir()
+    for table in Path(clean_shop).glob("raw_*"):
+        shutil.copy(table, folder / table.name.removeprefix("raw_"))
+    return str(folder)
+
+
+def run(*arguments) -> None:
+    assert main([str(argument) for argument in arguments]) == 0
 
 
 def test_list_describes_the_queries(capsys):
@@ -35,6 +53,7 @@ def test_every_query_is_documented():
 def test_settings_take_the_types_of_their_defaults():
     assert parse_settings(top_products_trailing, ["as_of=2026-06-30", "k=3"]) == {"as_of": date(2026, 6, 30), "k": 3}
     assert parse_settings(product_calendar_trends, ["attributes=year,quarter"]) == {"attributes": ("year", "quarter")}
+    assert parse_settings(top_products_trailing, []) == {"as_of": date.today()}
     with pytest.raises(JobError, match="it has: as_of, days, k"):
         parse_settings(top_products_trailing, ["rows=3"])
 
@@ -74,3 +93,79 @@ def test_an_unreadable_table_fails_the_load(tmp_path, caplog):
     (tmp_path / "broken.parquet").write_text("truncated download")
     assert main(["load-warehouse", "--source", str(tmp_path), "--target", str(tmp_path / "warehouse")]) == 1
     assert "Could not load broken" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("selection", "checks"), [(["dim_product"], 3), (["dim_product", "--upstream"], 5), (["business_rules"], 4)]
+)
+def test_only_the_selected_checks_run(clean_shop, capsys, selection, checks):
+    run("check", "--source", clean_shop, "--select", *selection)
+    assert capsys.readouterr().out.count("\tpass\n") == checks
+
+
+def test_models_are_rebuilt_from_newer_raw_tables_in_the_same_store(spark, clean_shop, tmp_path):
+    store = str(tmp_path / "store")
+    run("replicate", "--source", clean_shop, "--target", store)
+    run("build", "--source", store, "--target", store)
+    lines = [line(1, 1, 1), line(2, 1, 2, 90.0)]
+    newer = write_tables(tmp_path, raw_products=[product(1), product(2)], raw_orders=[order(1)], raw_order_items=lines)
+    run("replicate", "--source", newer, "--target", store)
+    assert rows_of(monthly_sales_summary(spark, store), "total_revenue") == [(10,), (90,)]
+    assert dim_product(spark, store).count() == fct_order_items(spark, store).count() == 2
+
+    run("merge-lines", "--source", clean_shop, "--target", store)
+    run("compact", "--target", store)
+    assert rows_of(fct_order_items(spark, store), "price_usd") == [(25,), (90,)]
+
+
+@pytest.mark.parametrize("stage", ["load_warehouse", "build_models"])
+def test_a_refresh_from_the_shops_own_names_survives_a_stop(spark, own_names, tmp_path, monkeypatch, stage):
+    arguments = ["refresh", "--source", own_names, "--target", str(tmp_path / "layers")]
+    with monkeypatch.context() as patch:
+        patch.setattr(f"tillworks.plans.full_refresh.{stage}", lambda *_: 1 / 0)
+        assert main(arguments) == 1
+    assert main(arguments) == 0
+    assert rows_of(Store(spark, f"{tmp_path}/layers/marts").read("fct_order_items"), "net_profit_usd") == [(6,)]
+
+
+def test_the_monthly_load_refills_a_database_and_keeps_its_keys(spark, own_names, odd_shop):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for _ in range(2):
+        run("monthly-load", "--source", own_names, "--target", url)
+    assert main(["monthly-load", "--source", odd_shop, "--target", url]) == 1
+    raw, analytics = JdbcDatabase(spark, url, "raw"), JdbcDatabase(spark, url, "analytics")
+    assert raw.table_names() == ["order_items", "orders", "products"]
+    assert raw.declaration("products") == (["product_id"], ["product_id", "created_at", "product_name"])
+    assert dict(raw.read("order_items").dtypes)["price_usd"] == "decimal(6,2)"
+    assert analytics.declaration("monthly_sales_summary")[0] == ["month", "product_name"]
+    assert rows_of(analytics.read("monthly_sales_summary"), "product_name", "total_revenue") == [("Product 1", 10)]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "table", "column", "value"),
+    [
+        (["build-quarantined"], "fct_order_items", "price_usd", 10),
+        (["merge-products"], "dim_product", "product_name", "New"),
+        (["load-fact", "--number", 1], "fct_order_items", "last_load", 1),
+        (["sample", "--rate", 1], "raw_orders", "order_id", 1),
+        (["correct"], "monthly_sales_summary", "total_revenue", 25),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else "",
+)
+def test_a_job_stores_its_table(spark, clean_shop, tmp_path, arguments, table, column, value):
+    run(*arguments, "--source", clean_shop, "--target", tmp_path / "store")
+    assert rows_of(Store(spark, str(tmp_path / "store")).read(table), column) == [(value,)]
+
+
+def test_a_stream_drains_its_feed(spark, clean_shop, tmp_path):
+    (feed := tmp_path / "feeds" / "raw_order_items").mkdir(parents=True)
+    shutil.copy(f"{clean_shop}/raw_order_items.parquet", feed)
+    run("stream", "monthly-sales", "--feeds", feed.parent, "--source", clean_shop, "--target", tmp_path / "store")
+    assert rows_of(Store(spark, str(tmp_path / "store")).read("live_monthly_sales"), "total_revenue") == [(10,)]
+
+
+def test_a_trained_model_scores(spark, clean_shop, tmp_path):
+    run("train", "refund_risk", "--source", clean_shop, "--model-path", tmp_path / "model")
+    run("score", "refund_risk", "--source", clean_shop, "--model-path", tmp_path / "model", "--save", tmp_path / "store")
+    [(chance,)] = rows_of(Store(spark, str(tmp_path / "store")).read("refund_risk_scores"), "refund_probability")
+    assert 0 < chance < 0.5

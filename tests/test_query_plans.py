@@ -4,13 +4,17 @@ from datetime import date
 
 import pytest
 
-from tests.support import physical_plan, session_settings
+from tests.support import line, order, physical_plan, product, rows_of, write_tables
 from tillworks.models.shop import open_shop
 from tillworks.models.star import wide_sales, with_order
 from tillworks.models.summary import monthly_sales
-from tillworks.operators.frames import top_per_group, within_span
-from tillworks.reports.sales import top_products
+from tillworks.operators.frames import near_keys, top_per_group
+from tillworks.plans.star_build import build_models
+from tillworks.reports.sales import top_products, top_products_trailing
+from tillworks.session import session_settings
+from tillworks.sources.locations import open_source
 from tillworks.sources.partitioning import in_months
+from tillworks.sources.store import Store
 
 
 @pytest.fixture
@@ -39,13 +43,15 @@ def test_a_query_that_ignores_refunds_and_costs_reads_neither(shop):
 def test_date_filters_reach_the_scan_of_the_lines(shop):
     recent = top_products(shop.fact, shop.products, date(2026, 1, 1), 5)
     assert "GreaterThanOrEqual(created_at,2026-01-01T00:00)" in physical_plan(recent)
-    restated = shop.lines.where(in_months("created_at", ["202603", "202511"]))
-    assert "GreaterThanOrEqual(created_at,2025-11-01T00:00)" in physical_plan(restated)
+    restated = shop.lines.where(in_months("created_at", ["202512", "197001", "202511"]))
+    assert "(created_at,2025-11-01T00:00),LessThan(created_at,2026-01-01T00:00)" in physical_plan(restated)
 
 
-def test_a_batch_bounds_the_scan_of_the_table_that_it_joins(spark, shop):
-    plan = physical_plan(within_span(shop.orders, spark.range(40, 51).toDF("order_id"), "order_id"))
-    assert "GreaterThanOrEqual(order_id,40), LessThanOrEqual(order_id,50)" in plan
+def test_a_batch_bounds_the_scan_of_the_table_that_it_joins_despite_a_stray_id(spark, shop):
+    batch = spark.range(40, 51).union(spark.range(10**12, 10**12 + 1)).toDF("order_id")
+    near = near_keys(shop.orders, batch, "order_id")
+    assert "PushedFilters: [Or(" in physical_plan(near)
+    assert near.count() == shop.orders.where("order_id BETWEEN 40 AND 50").count() > 0
 
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(shop):
@@ -61,3 +67,17 @@ def test_a_hot_order_is_split_even_ahead_of_a_count_by_order(spark, shop, as_if_
     per_order = with_order(lines, shop.orders).groupBy("order_id").max("n")
     per_order.collect()
     assert "SortMergeJoin(skew=true)" in physical_plan(per_order)
+
+
+def test_date_filters_on_the_stored_fact_open_only_their_months(spark, tmp_path):
+    days = ["2025-06-01", "2025-12-30", "2025-12-31", "2026-03-02", "2025-01-01"]
+    lines = [line(n, 1, 1, time=day) for n, day in enumerate(days)]
+    raw = write_tables(tmp_path / "raw", raw_products=[product(1)], raw_orders=[order(1)], raw_order_items=lines)
+    build_models(open_source(spark, raw), Store(spark, str(tmp_path / "marts"), database="dated"))
+    # Deliberately corrupted for the test: whatever opens June fails. A view takes its schema from January's footer.
+    [june] = (tmp_path / "marts" / "fct_order_items").glob("*/_part=202506/*.parquet")
+    june.write_bytes(b"unreadable")
+    for location in (str(tmp_path / "marts"), "catalog:dated"):
+        assert rows_of(top_products_trailing(spark, location), "units") == [(2,)]
+    recent = spark.sql("SELECT order_item_id FROM dated.fct_order_items WHERE date_key_month >= DATE '2026-01-01'")
+    assert rows_of(recent) == [(3,)]

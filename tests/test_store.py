@@ -1,5 +1,6 @@
 """A store shows whole tables or nothing, and rewrites no more than it must."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -67,14 +68,31 @@ def test_creating_a_table_again_keeps_its_rows(spark, store):
     assert store.read("t").count() == 2
 
 
-def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, store):
+def test_a_merge_rewrites_nothing_until_compaction_folds_it_in(spark, store):
     before = set(store.materialize("t", numbers(spark, 8, 21), BY_TENS).inputFiles())
     upserts = numbers(spark, 7, 9, "new")
-    draft = store.draft_merge("t", upserts, ["id"], replacing=upserts.union(numbers(spark, 20, 21)))
-    store.publish(draft)
-    assert sorted(draft.changed_partitions) == ["0", "2"]
-    assert rows_of(store.read("t")) == [(7, "new"), (8, "new"), *((n, "old") for n in range(9, 20))]
-    assert set(store.read("t", ["1"]).inputFiles()) < before
+    store.publish(store.draft_merge("t", upserts, ["id"], replacing=upserts.union(numbers(spark, 20, 21))))
+    expected = [(7, "new"), (8, "new"), *((n, "old") for n in range(9, 20))]
+    assert rows_of(store.read("t")) == expected and before < set(store.read("t").inputFiles())
+    assert store.superseded_folders() == []
+
+    store.compact("t")
+    assert rows_of(store.read("t")) == expected and len(store.read("t").inputFiles()) == 2
+    assert set(store.read("t", ["1"]).inputFiles()) < before and len(store.superseded_folders()) == 2
+
+
+@pytest.mark.parametrize("partition_by", [BY_TENS, None])
+def test_merges_deletions_and_returns_in_any_order(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr("tillworks.sources.store.FOLDERS_PER_GENERATION", 2)
+    store, draw = Store(spark, str(tmp_path), database="merged"), random.Random(1)
+    expected = dict(rows_of(store.materialize("t", numbers(spark, 0, 20), partition_by)))
+    for step in range(6):
+        named = draw.sample(range(24), 12)
+        rows = numbers(spark, 0, 24, str(step))
+        upserts, keys = (rows.where(F.col("id").isin(ids)) for ids in (named[:8], named))
+        store.publish(store.draft_merge("t", upserts, ["id"], replacing=keys))
+        expected = {n: note for n, note in expected.items() if n not in named} | dict.fromkeys(named[:8], str(step))
+    assert rows_of(Store(spark, str(tmp_path)).read("t")) == rows_of(spark.table("merged.t")) == sorted(expected.items())
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
@@ -85,7 +103,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
 
 
 def test_appends_do_not_fragment_a_partition_for_ever(spark, store, monkeypatch):
-    monkeypatch.setattr("tillworks.sources.store.MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr("tillworks.sources.store.FOLDERS_PER_GENERATION", 2)
     store.create_table("t", numbers(spark, 0, 0).schema, BY_TENS)
     for number in range(6):
         store.publish(store.draft_append("t", numbers(spark, number, number + 1)))

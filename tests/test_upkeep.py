@@ -1,17 +1,22 @@
 """Incremental jobs end where a full rebuild would, however batches are split, ordered or repeated."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ask, assert_matches_sql, assert_same_rows, change, frame, line, rows_of
 from tillworks.errors import JobError
-from tillworks.models.shop import FACT_TABLE, open_shop
+from tillworks.models.shop import FACT_TABLE, derive_shop, open_shop
 from tillworks.models.summary import monthly_sales
 from tillworks.plans import line_changes, product_changes
+from tillworks.plans.corrections import MARTS, run_corrections
 from tillworks.plans.fact_upkeep import apply_load, backfill
 from tillworks.portable_sql import load_sql
+from tillworks.sources.locations import open_source
+from tillworks.sources.namespace import Overlay
 from tillworks.sources.store import Store
 
 
@@ -79,3 +84,32 @@ def test_fact_loads_resume_and_are_applied_once(spark, odd_shop, store):
     backfill(Store(spark, str(store.path)), shop.lines, shop.refunds, shop.orders, [cut])
     assert not apply_load(store, 2, shop.lines, shop.refunds, shop.orders)
     assert_same_rows(store.read(FACT_TABLE).drop("first_load", "last_load").collect(), ask(odd_shop, "FROM fact"))
+
+
+def test_scattered_refunds_write_rows_in_proportion_to_the_load(spark, larger_shop, store):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(str(store.path)).rglob("*.parquet"))
+
+    shop, is_late = open_shop(spark, larger_shop), F.col("order_item_refund_id") % 20 == 0
+    apply_load(store, 1, shop.lines, shop.refunds.where(~is_late), shop.orders)
+    before, late = rows_on_disk(), shop.refunds.where(is_late)
+    assert len(store.partitions_of(FACT_TABLE, late)) > 2
+    apply_load(store, 2, shop.lines.limit(0), late, shop.orders)
+    assert 0 < rows_on_disk() - before <= 3 * late.count() < before / 50
+    assert_same_rows(store.read(FACT_TABLE).drop("first_load", "last_load").collect(), ask(larger_shop, "FROM fact"))
+
+
+def test_corrections_in_any_order_and_after_a_stop_end_as_a_full_build(spark, odd_shop, store, monkeypatch):
+    source, names = open_source(spark, odd_shop), {f"raw_{name}": name for name in ("orders", "order_items", "products")}
+    newest = {feed: newest_first_then_all(source.read(feed))[0] for feed in ("order_item_changes", "product_changes")}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tillworks.plans.corrections._draft_marts", lambda *_: 1 / 0)
+        run_corrections(source, store, names)
+    run_corrections(Overlay(source, newest), store, names)
+    results = run_corrections(source, store, names)
+
+    assert {result.table_name for result in results} == set(MARTS)
+    assert_same_rows(store.read("order_items").collect(), ask(odd_shop, "FROM merged_line"))
+    rebuilt = derive_shop(spark, str(store.path))
+    for mart in MARTS:
+        assert rows_of(store.read(mart).drop("loaded_at")) == rows_of(rebuilt[mart].drop("loaded_at"))

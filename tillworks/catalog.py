@@ -29,13 +29,16 @@ def available_queries() -> dict[str, Query]:
 
 
 def parse_settings(query: Query, settings: Iterable[str]) -> dict:
-    """Turn texts like ``as_of=2026-06-30`` into keyword arguments of the same types as the query's defaults."""
+    """Turn texts like ``as_of=2026-06-30`` into keyword arguments of the same types as the query's defaults.
+
+    A query that reports as of some date gets today's, unless the texts give another.
+    """
     defaults = {
         name: parameter.default
         for name, parameter in inspect.signature(query).parameters.items()
         if isinstance(parameter.default, Real | date | tuple)
     }
-    parsed = {}
+    parsed = {"as_of": date.today()} if "as_of" in defaults else {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
             raise JobError(f"{query.__name__} has no setting {name}; it has: {', '.join(defaults) or 'none'}")

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.catalog import available_queries, parse_settings
 from tillworks.errors import CheckError, JobError
 from tillworks.learning import conversion, refund_risk
-from tillworks.models.shop import MODELS, open_shop
+from tillworks.models.shop import MODELS, derive_shop, open_shop
 from tillworks.plans import fact_upkeep, line_changes, product_changes, replication, star_build
+from tillworks.plans.corrections import run_corrections
 from tillworks.plans.full_refresh import refresh_all_layers
-from tillworks.plans.monthly_load import run_monthly_load
+from tillworks.plans.monthly_load import LOADED, refill_database, run_monthly_load
 from tillworks.plans.quarantine import build_with_quarantine
 from tillworks.plans.sample import write_sample
-from tillworks.quality.suite import run_suite
+from tillworks.quality.suite import BUSINESS_RULES, DECLARED_CHECKS, run_suite, selected_checks
 from tillworks.scratch import scratch_scope
 from tillworks.session import build_session
 from tillworks.sources import schemas
-from tillworks.sources.locations import open_source, open_target
+from tillworks.sources.locations import JDBC_PREFIX, open_raw, open_source, open_target
+from tillworks.sources.namespace import ShopNames
 from tillworks.sources.store import Store
 from tillworks.streaming.jobs import STREAM_JOBS
 
@@ -29,12 +31,27 @@ log = logging.getLogger(__name__)
 Options = argparse.Namespace
 SHOWN_ROWS = 60
 
+# A second word tells apart two meanings of one flag.
 ARGUMENTS = {
     "--source": {"required": True, "help": "a folder of Parquet tables, a store, catalog:DATABASE or a JDBC URL"},
-    "--target": {"required": True, "help": "the folder of the store to write; for copies, also a JDBC URL"},
+    "--target": {"required": True, "help": "the folder of the store to write; for loads, also a JDBC URL"},
     "--database": {"help": "also expose the stored tables as views of this catalog database"},
     "--tables": {"default": "*", "help": "a glob pattern for the tables to copy"},
     "--select": {"nargs": "+", "choices": list(MODELS), "metavar": "MODEL", "help": "only these and their inputs"},
+    "--select checks": {
+        "nargs": "+",
+        "choices": [*{**DECLARED_CHECKS, **MODELS}, BUSINESS_RULES],
+        "metavar": "TABLE",
+        "help": f"only the checks of these tables; {BUSINESS_RULES} stands for the fact's four rules",
+    },
+    "--upstream": {"action": "store_true", "help": "also the checks of everything that those tables read"},
+    "--names": {
+        "nargs": "+",
+        "default": [],
+        "type": lambda text: text.split("=", 1),
+        "metavar": "TABLE=NAME",
+        "help": "what the raw tables are called, as in raw_orders=sales; orders and the like are found anyway",
+    },
     "--number": {"type": int, "required": True, "help": "the load's number, counted from 1"},
     "--rate": {"type": float, "default": 0.05, "help": "the share of orders to draw"},
     "--seed": {"type": int, "default": 0},
@@ -61,11 +78,16 @@ def command(name: str, *arguments: str):
     return register
 
 
-@command("monthly-load", "--source", "--target", "--database")
+@command("monthly-load", "--source", "--target", "--database", "--names")
 def monthly_load(spark: SparkSession, options: Options) -> None:
-    """Reload the typed tables under TARGET/raw and rebuild the summary under TARGET/analytics."""
-    raw, analytics = Store(spark, f"{options.target}/raw"), _store(spark, options, "analytics")
-    run_monthly_load(open_source(spark, options.source), raw, analytics)
+    """Reload the typed tables in the target's namespace raw, and rebuild the summary in its namespace analytics."""
+    source = _source(spark, options)
+    if not options.target.startswith(JDBC_PREFIX):
+        run_monthly_load(source, Store(spark, f"{options.target}/raw"), _store(spark, options, "analytics"))
+        return
+    statuses = refill_database(source, *(open_target(spark, options.target, name) for name in ("raw", "analytics")))
+    if held_back := [table for table, status in statuses.items() if status != LOADED]:
+        raise CheckError(f"Not loaded: {', '.join(held_back)}")
 
 
 @command("replicate", "--source", "--target", "--tables")
@@ -81,87 +103,97 @@ def load_warehouse(spark: SparkSession, options: Options) -> None:
     replication.load_warehouse(open_source(spark, options.source), target, options.tables)
 
 
-@command("build", "--source", "--target", "--database", "--select")
+@command("build", "--source", "--target", "--database", "--select", "--names")
 def build(spark: SparkSession, options: Options) -> None:
     """Build the star schema and the summary, without checks."""
-    star_build.build_models(open_source(spark, options.source), _store(spark, options), options.select)
+    star_build.build_models(_source(spark, options), _store(spark, options), options.select)
 
 
-@command("build-gated", "--source", "--target", "--database", "--select")
+@command("build-gated", "--source", "--target", "--database", "--select", "--names")
 def build_gated(spark: SparkSession, options: Options) -> None:
     """Build and check the models, publish those that pass, and fail unless all do."""
-    outcomes = star_build.build_with_gates(open_source(spark, options.source), _store(spark, options), options.select)
+    outcomes = star_build.build_with_gates(_source(spark, options), _store(spark, options), options.select)
     _print_rows(outcomes)
     if held_back := [outcome.model_name for outcome in outcomes if outcome.status != star_build.OK]:
         raise CheckError(f"Not built: {', '.join(held_back)}")
 
 
-@command("build-quarantined", "--source", "--target", "--database")
+@command("build-quarantined", "--source", "--target", "--database", "--names")
 def build_quarantined(spark: SparkSession, options: Options) -> None:
     """Publish the fact without faulty orders, and those orders' lines in a quarantine table."""
-    build_with_quarantine(open_source(spark, options.source), _store(spark, options))
+    build_with_quarantine(_source(spark, options), _store(spark, options))
 
 
-@command("check", "--source")
+@command("check", "--source", "--names", "--select checks", "--upstream")
 def check(spark: SparkSession, options: Options) -> None:
-    """Evaluate every declared check, and fail if any does."""
-    results = run_suite(open_shop(spark, options.source))
+    """Evaluate the declared checks, or some of them, and fail if any does."""
+    suite = selected_checks(options.select or DECLARED_CHECKS, options.upstream)
+    results = run_suite(open_shop(spark, options.source, dict(options.names)), suite)
     _print_rows((*result, result.status) for result in results)
     if failing := sum(result.failures > 0 for result in results):
         raise CheckError(f"{failing} of {len(results)} checks fail")
 
 
-@command("refresh", "--source", "--target", "--database")
+@command("refresh", "--source", "--target", "--database", "--tables", "--names")
 def refresh(spark: SparkSession, options: Options) -> None:
     """Rebuild TARGET/replica, TARGET/warehouse and TARGET/marts in turn, and fail if a copy lost rows."""
     copies = (Store(spark, f"{options.target}/{layer}") for layer in ("replica", "warehouse"))
     source, marts = open_source(spark, options.source), _store(spark, options, "marts")
-    counts = sorted(refresh_all_layers(source, *copies, marts).collect())
+    counts = sorted(refresh_all_layers(source, *copies, marts, options.tables, dict(options.names)).collect())
     _print_rows(counts)
     if differing := [table["table_name"] for table in counts if not table["layers_match"]]:
         raise CheckError(f"Row counts differ between the layers of {', '.join(differing)}")
 
 
-@command("merge-lines", "--source", "--target", "--database")
+@command("merge-lines", "--source", "--target", "--database", "--names")
 def merge_lines(spark: SparkSession, options: Options) -> None:
     """Apply the source's line changes to the stored lines and restate the months that they touch."""
-    source, store = open_source(spark, options.source), _store(spark, options)
-    line_changes.seed_lines(store, source.read(schemas.LINES.name))
-    line_changes.merge_line_changes(store, source.read(schemas.LINE_CHANGES.name), source.read(schemas.PRODUCTS.name))
+    source, store = _source(spark, options), _store(spark, options)
+    snapshot, table = source.read(schemas.LINES.name), ShopNames(store, source.names).stored_name(schemas.LINES.name)
+    changes, catalog = source.read(schemas.LINE_CHANGES.name), source.read(schemas.PRODUCTS.name)
+    line_changes.seed_lines(store, snapshot, table)
+    line_changes.merge_line_changes(store, changes, catalog, table)
 
 
-@command("merge-products", "--source", "--target", "--database")
+@command("merge-products", "--source", "--target", "--database", "--names")
 def merge_products(spark: SparkSession, options: Options) -> None:
     """Apply the source's catalog changes to the stored product dimension."""
-    source = open_source(spark, options.source)
+    source = _source(spark, options)
     changes, catalog = source.read(schemas.PRODUCT_CHANGES.name), source.read(schemas.PRODUCTS.name)
     product_changes.merge_product_changes(_store(spark, options), changes, catalog)
 
 
-@command("load-fact", "--source", "--target", "--database", "--number")
+@command("correct", "--source", "--target", "--database", "--names")
+def correct(spark: SparkSession, options: Options) -> None:
+    """Carry both change feeds through the stored raw tables into the marts, and report the marts' checks."""
+    results = run_corrections(_source(spark, options), _store(spark, options), dict(options.names))
+    _print_rows((*result, result.status) for result in results)
+
+
+@command("load-fact", "--source", "--target", "--database", "--number", "--names")
 def load_fact(spark: SparkSession, options: Options) -> None:
     """Apply one load to the stored fact; the source holds its new lines and refunds, and all orders."""
-    shop = open_shop(spark, options.source)
+    shop = derive_shop(spark, options.source, dict(options.names))
     fact_upkeep.apply_load(_store(spark, options), options.number, shop.lines, shop.refunds, shop.orders)
 
 
-@command("sample", "--source", "--target", "--rate", "--seed")
+@command("sample", "--source", "--target", "--rate", "--seed", "--names")
 def sample(spark: SparkSession, options: Options) -> None:
     """Write a repeatable sample of whole orders with their lines, refunds and products."""
-    write_sample(open_source(spark, options.source), Store(spark, options.target), options.rate, options.seed)
+    write_sample(_source(spark, options), Store(spark, options.target), options.rate, options.seed)
 
 
-@command("stream", "job", "--feeds", "--source", "--target", "--database", "--every")
+@command("stream", "job", "--feeds", "--source", "--target", "--database", "--every", "--names")
 def stream(spark: SparkSession, options: Options) -> None:
     """Apply arriving files to stored tables, resuming where the job last stopped."""
-    job, source = STREAM_JOBS[options.job], open_source(spark, options.source)
+    job, source = STREAM_JOBS[options.job], _source(spark, options)
     job.follow(_store(spark, options), options.feeds, source, options.every).awaitTermination()
 
 
-@command("train", "model", "--source", "--model-path")
+@command("train", "model", "--source", "--model-path", "--names")
 def train(spark: SparkSession, options: Options) -> None:
     """Fit a model on everything in the source and save it in a new folder."""
-    shop = open_shop(spark, options.source)
+    shop = open_shop(spark, options.source, dict(options.names))
     if options.model == "refund_risk":
         model = refund_risk.train_refund_risk(shop.refunded_lines)
     else:
@@ -169,10 +201,10 @@ def train(spark: SparkSession, options: Options) -> None:
     model.save(options.model_path)
 
 
-@command("score", "model", "--source", "--model-path", "--save")
+@command("score", "model", "--source", "--model-path", "--save", "--names")
 def score(spark: SparkSession, options: Options) -> None:
     """Score the source's lines or sessions with a saved model."""
-    shop, model = open_shop(spark, options.source), PipelineModel.load(options.model_path)
+    shop, model = open_shop(spark, options.source, dict(options.names)), PipelineModel.load(options.model_path)
     if options.model == "refund_risk":
         scored = refund_risk.score_refund_risk(shop.lines, model)
     else:
@@ -190,10 +222,10 @@ def query(spark: SparkSession, options: Options) -> None:
     _deliver(chosen(spark, options.source, **parse_settings(chosen, options.set)), options.name, options)
 
 
-@command("sql", "statement", "--source", "--save")
+@command("sql", "statement", "--source", "--save", "--names")
 def sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL query that names any of the models."""
-    open_shop(spark, options.source).register_views()
+    open_shop(spark, options.source, dict(options.names)).register_views()
     _deliver(spark.sql(options.statement), "result", options)
 
 
@@ -206,6 +238,10 @@ def compact(spark: SparkSession, options: Options) -> None:
     _print_rows([folder] for folder in store.superseded_folders())
 
 
+def _source(spark: SparkSession, options: Options) -> ShopNames:
+    return open_raw(spark, options.source, dict(options.names))
+
+
 def _store(spark: SparkSession, options: Options, subfolder: str = "") -> Store:
     return Store(spark, f"{options.target}/{subfolder}", options.database)
 
@@ -230,7 +266,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         options.set_defaults(run=function)
         for argument in arguments:
-            options.add_argument(argument, **ARGUMENTS[argument])
+            options.add_argument(argument.split()[0], **ARGUMENTS[argument])
     return parser
 
 

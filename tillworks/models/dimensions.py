@@ -7,7 +7,7 @@ from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import seconds_between
 from tillworks.functions.ids import distinct_in_block, id_block
 from tillworks.functions.money import total
-from tillworks.models.shop import open_shop
+from tillworks.models.shop import derive_shop
 from tillworks.models.star import order_totals
 from tillworks.sources.store import Store
 
@@ -83,13 +83,13 @@ def session_dimension(sessions: DataFrame, pageviews: DataFrame, orders: DataFra
 
 def dim_user(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store the customer dimension, with first purchase and lifetime value, and return it."""
-    shop = open_shop(spark, data_dir)
+    shop = derive_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("dim_user", user_dimension(shop.users, shop.orders, shop.refunded_lines))
 
 
 def dim_session(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store the session dimension, with landing and exit pages, length and outcome, and return it."""
-    shop = open_shop(spark, data_dir)
+    shop = derive_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("dim_session", session_dimension(shop.sessions, shop.pageviews, shop.orders))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models.shop import open_shop
+from tillworks.models.shop import derive_shop, open_shop
 from tillworks.models.star import refund_totals, wide_sales
 from tillworks.models.summary import SUMMARY_KEY, SUMMARY_TABLE
 from tillworks.sources.store import Store
@@ -10,58 +10,58 @@ from tillworks.sources.store import Store
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their totals in exact cents."""
-    return open_shop(spark, data_dir).orders
+    return derive_shop(spark, data_dir).orders
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with exact cents and a boolean primary flag."""
-    return open_shop(spark, data_dir).lines
+    return derive_shop(spark, data_dir).lines
 
 
 def stg_order_item_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund payments in exact cents."""
-    return open_shop(spark, data_dir).refunds
+    return derive_shop(spark, data_dir).refunds
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, with its description column named for the product."""
-    return open_shop(spark, data_dir)["stg_products"]
+    return derive_shop(spark, data_dir)["stg_products"]
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts without credentials, and with the misspelt address column renamed."""
-    return open_shop(spark, data_dir).users
+    return derive_shop(spark, data_dir).users
 
 
 def stg_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff directory with salaries in exact cents."""
-    return open_shop(spark, data_dir)["stg_employees"]
+    return derive_shop(spark, data_dir)["stg_employees"]
 
 
 def stg_website_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions with a boolean repeat flag."""
-    return open_shop(spark, data_dir).sessions
+    return derive_shop(spark, data_dir).sessions
 
 
 def stg_website_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pageviews, limited to their declared columns."""
-    return open_shop(spark, data_dir).pageviews
+    return derive_shop(spark, data_dir).pageviews
 
 
 def refunds_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund total of every line that a refund names."""
-    return refund_totals(open_shop(spark, data_dir).refunds)
+    return refund_totals(derive_shop(spark, data_dir).refunds)
 
 
 def int_order_items_with_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its total refund, also registered as a view of this name."""
-    open_shop(spark, data_dir).register_views(["int_order_items_with_refunds"])
+    derive_shop(spark, data_dir).register_views(["int_order_items_with_refunds"])
     return spark.table("int_order_items_with_refunds")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, derived on the fly."""
-    return open_shop(spark, data_dir).fact
+    return derive_shop(spark, data_dir).fact
 
 
 def star_join_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,10 @@ def star_join_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store the product dimension and return it."""
     target = target or Store.scratch(spark, "marts")
-    return target.materialize("dim_product", open_shop(spark, data_dir).products)
+    return target.materialize("dim_product", derive_shop(spark, data_dir).products)
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store the monthly sales summary and return it by month and product name."""
     target = target or Store.scratch(spark, "marts")
-    return target.materialize(SUMMARY_TABLE, open_shop(spark, data_dir).summary).orderBy(SUMMARY_KEY)
+    return target.materialize(SUMMARY_TABLE, derive_shop(spark, data_dir).summary).orderBy(SUMMARY_KEY)

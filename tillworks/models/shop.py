@@ -1,18 +1,25 @@
 """The thirteen core models, how each is made, and lazy access to all of them by name."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.models import star
 from tillworks.models.staging import STAGING_VIEWS
 from tillworks.models.summary import SUMMARY_TABLE, stamped_monthly_sales
 from tillworks.session import concurrently, split_skewed_joins
-from tillworks.sources.locations import open_source
-from tillworks.sources.namespace import ParquetFolder, Source
+from tillworks.sources.locations import open_raw
+from tillworks.sources.namespace import ParquetFolder, SearchPath, ShopNames, Source
+from tillworks.sources.partitioning import by_month
+from tillworks.sources.store import Store
 
 FACT_TABLE = "fct_order_items"
+# The stored fact is partitioned by month, and shows SQL users the month's first day in this column.
+FACT_MONTH = "date_key_month"
+PARTITIONINGS = {FACT_TABLE: by_month("date_key")}
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,8 @@ class Shop:
         split_skewed_joins(source.spark)
         self.spark = source.spark
         self.assigned: set[str] = set()
-        self._source = source
+        self._source = ShopNames(source)
+        self._fact_by_month: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -86,9 +94,18 @@ class Shop:
         return self._tables[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
-        self._tables[name] = rows
+        if name == FACT_TABLE:
+            self._fact_by_month = rows if FACT_MONTH in rows.columns else None
+        self._tables[name] = rows.drop(FACT_MONTH)
         self.assigned.add(name)
 
+    def fact_since(self, day: date) -> DataFrame:
+        """Return the sales from a date on. Of a stored fact, earlier months are not even opened."""
+        recent = self.fact
+        if self._fact_by_month is not None:
+            recent = self._fact_by_month.where(F.col(FACT_MONTH) >= day.replace(day=1)).drop(FACT_MONTH)
+        return recent.where(F.col("date_key") >= day)
+
     def open_tables(self, names: Iterable[str]) -> None:
         """Fetch the schemas of several source tables side by side, rather than one by one on first use."""
         concurrently(self.spark, self.__getitem__, names)
@@ -96,17 +113,24 @@ class Shop:
     def register_views(self, names: Iterable[str] = MODELS) -> None:
         """Let this session's SQL query models by name. The views store no rows."""
         for name in names:
-            self[name].createOrReplaceTempView(name)
+            has_months = name == FACT_TABLE and self._fact_by_month is not None
+            (self._fact_by_month if has_months else self[name]).createOrReplaceTempView(name)
 
     def _derive(self, model: Model) -> DataFrame:
         return model.build(*(self[name] for name in model.inputs)) if model.inputs else model.build(self.spark)
 
 
-def open_shop(spark: SparkSession, location: str) -> Shop:
+def derive_shop(spark: SparkSession, location: str, names: Mapping[str, str] | None = None) -> Shop:
+    """Open a location for building. Every model comes from the raw tables, whatever was built there before."""
+    return Shop(open_raw(spark, location, names))
+
+
+def open_shop(spark: SparkSession, location: str, names: Mapping[str, str] | None = None) -> Shop:
     """Open a location for analysis. Models that were built there are read instead of being derived again."""
-    source = open_source(spark, location)
-    shop = Shop(source)
+    tables = open_raw(spark, location, names)
+    shop, source = Shop(tables), tables.source
     if not isinstance(source, ParquetFolder):
         for name in MODELS.keys() & source.table_names():
-            shop[name] = source.read(name)
+            holder = source.holder_of(name) if isinstance(source, SearchPath) else source
+            shop[name] = holder.read(name, with_month=True) if isinstance(holder, Store) else holder.read(name)
     return shop

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import date_of
 from tillworks.functions.money import to_total, total
-from tillworks.models.shop import open_shop
+from tillworks.models.shop import derive_shop
 from tillworks.operators.frames import stack
 from tillworks.sources.store import Store
 
@@ -64,13 +64,13 @@ def refund_fact(refunds: DataFrame, fact: DataFrame) -> DataFrame:
 
 def fct_refunds(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store one row per refund payment, for matching refunds against the payment provider, and return it."""
-    shop = open_shop(spark, data_dir)
+    shop = derive_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("fct_refunds", refund_fact(shop.refunds, shop.fact))
 
 
 def daily_product_snapshot(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store each product's daily sales, refunds issued and net revenue to date, and return them."""
-    shop = open_shop(spark, data_dir)
+    shop = derive_shop(spark, data_dir)
     target = target or Store.scratch(spark, "marts")
     return target.materialize("daily_product_snapshot", product_days(shop.fact, shop.refunds))

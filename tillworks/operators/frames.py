@@ -2,12 +2,18 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, literal
 
+# A stretch spans this share of its ids' size, so all 64-bit ids make fewer than 18,000 stretches.
+STRETCH_WIDTH = 0.005
+# A scan's filter stays short by skipping only so many gaps, the widest.
+MAX_SKIPPED_GAPS = 31
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put the rows of all frames together, matching columns by name; a missing column is null."""
@@ -30,10 +36,17 @@ def top_per_group(
     return numbered.where(F.col(rank) <= k)
 
 
-def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to the span of a batch's keys, ahead of a join with that batch.
+def near_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the stretches of ids that a batch touches, ahead of a join with that batch.
 
-    A join alone scans the whole table. Ids follow arrival, so these bounds let the scan skip the older files.
+    A join alone scans the whole table. Ids follow arrival, so these bounds let the scan skip the files in between,
+    and a stray id costs only the file that holds it.
     """
-    first, last = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(first, last))
+    stretch = F.floor(F.asinh(key) / STRETCH_WIDTH)
+    spans = sorted(row[1:] for row in batch.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    if not spans:
+        return table.limit(0)
+    gaps = sorted(((last, first) for (_, last), (first, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([spans[0][0], spans[-1][1], *(edge for gap in gaps[:MAX_SKIPPED_GAPS] for edge in gap)])
+    bounds = zip(edges[::2], edges[1::2], strict=True)
+    return table.where(" OR ".join(f"{key} BETWEEN {first} AND {last}" for first, last in bounds))

@@ -1,4 +1,4 @@
-"""The reporting date that jobs use unless they are given another. No result depends on the wall clock's date."""
+"""The reporting date that functions use unless they are given another. The command line gives them today's."""
 
 from datetime import date
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillworks.errors import JobError
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import to_money, total
-from tillworks.models.shop import FACT_TABLE, open_shop
+from tillworks.models.shop import FACT_TABLE, derive_shop
 from tillworks.models.star import refund_totals, with_measures, with_order
-from tillworks.operators.frames import stack, within_span
+from tillworks.operators.frames import near_keys, stack
+from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.store import Draft, Store
@@ -34,7 +35,7 @@ BACKFILL_STARTS = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1))
 def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) -> list[Draft]:
     """Draft the fact and the refund ledger after one load of new ``sales`` (lines `with_order`) and refunds.
 
-    Only the id ranges that the load names are read and rewritten, and stored sales never meet the orders again.
+    Only the new and the refunded sales are written, and stored sales never meet the orders again.
     """
     sales = sales.withColumn("first_load", F.lit(load))
     entries = refund_totals(refunds.dropna(subset=KEY)).toDF(KEY, "amount").withColumn("load", F.lit(load))
@@ -44,10 +45,11 @@ def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) ->
         store.create_table(FACT_TABLE, _settled(sales, entries).schema, by_line)
 
     def fact() -> Draft:
-        touched = store.partitions_of(FACT_TABLE, stack([sales.select(KEY), refunds.select(KEY).dropna()]))
-        lines = stack([store.read(FACT_TABLE, touched).select(sales.columns), sales])
-        ledger = stack([store.read(REFUND_LEDGER, touched), entries])
-        return store.draft_partitions(FACT_TABLE, _settled(lines, ledger), touched)
+        named = stack([sales.select(KEY), refunds.select(KEY).dropna()])
+        touched = store.partitions_of(FACT_TABLE, named)
+        stored, paid = (store.read(name, touched).join(named, KEY, "left_semi") for name in (FACT_TABLE, REFUND_LEDGER))
+        restated = _settled(stack([stored.select(sales.columns), sales]), stack([paid, entries]))
+        return store.draft_merge(FACT_TABLE, restated, [KEY], replacing=named, partitions=touched)
 
     return side_by_side(store.spark, fact, lambda: store.draft_append(REFUND_LEDGER, entries))
 
@@ -73,7 +75,7 @@ def apply_load(store: Store, load: int, lines: DataFrame, refunds: DataFrame, or
         return False
     if load > finished + 1:
         raise JobError(f"Load {finished + 1} must be applied before load {load}")
-    sales = with_order(lines, within_span(orders, lines, "order_id"))
+    sales = checkpointed(with_order(lines, near_keys(orders, lines, "order_id")))
     store.publish(*draft_load(store, load, sales, refunds), marks={LOADS_MARK: load})
     return True
 
@@ -100,7 +102,7 @@ def fact_incremental_merge(
     spark: SparkSession, data_dir: str, target: Store | None = None, starts: Sequence[date] = BACKFILL_STARTS
 ) -> DataFrame:
     """Build the fact load by load, and return each line's refund measures with the loads that touched it."""
-    shop, target = open_shop(spark, data_dir), target or Store.scratch(spark, "marts")
+    shop, target = derive_shop(spark, data_dir), target or Store.scratch(spark, "marts")
     backfill(target, shop.lines, shop.refunds, shop.orders, starts)
     return target.read(FACT_TABLE).select(
         KEY,

@@ -1,5 +1,7 @@
 """The whole chain in one run: source, replica, warehouse, marts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillworks.plans.replication import load_warehouse, replicate
 from tillworks.plans.star_build import build_models
 from tillworks.quality.reconcile import layer_row_counts
 from tillworks.sources.locations import open_source
-from tillworks.sources.namespace import Source, Target
+from tillworks.sources.namespace import ShopNames, Source, Target
 from tillworks.sources.schemas import RAW_TABLE_PATTERN
 from tillworks.sources.store import Store
 
@@ -17,22 +19,31 @@ from tillworks.sources.store import Store
 MART_OF_SOURCE = {"raw_products": "dim_product", "raw_order_items": FACT_TABLE}
 
 
-def refresh_all_layers(source: Source, replica: Target, warehouse: Target, marts: Store) -> DataFrame:
+def refresh_all_layers(
+    source: Source,
+    replica: Target,
+    warehouse: Target,
+    marts: Store,
+    pattern: str = "*",
+    names: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Rebuild each layer from the one before, and return every source table's row count in each of them.
 
     A stage starts only once the one before has succeeded, and each replaces its tables whole, so the run can be
-    repeated after a stop at any point. Counts that disagree are reported, not repaired.
+    repeated after a stop at any point. Counts that disagree are reported, not repaired. The tables that match
+    the glob ``pattern`` are copied under their own names; see `ShopNames` for ``names``.
     """
-    names = [copy.table for copy in replicate(source, replica, RAW_TABLE_PATTERN)]
-    load_warehouse(replica, warehouse, RAW_TABLE_PATTERN)
-    shop = build_models(warehouse, marts)
+    copied = [copy.table for copy in replicate(source, replica, pattern)]
+    load_warehouse(replica, warehouse, pattern)
+    raw = ShopNames(warehouse, names)
+    shop = build_models(raw, marts)
 
     copies = {"source": source, "replica": replica, "warehouse": warehouse}
     counts = layer_row_counts(
         {
-            **{layer: {name: tables.read(name) for name in names} for layer, tables in copies.items()},
-            "staging": {view.source.name: shop[view.name] for view in STAGING_VIEWS},
-            "mart": {name: shop[mart] for name, mart in MART_OF_SOURCE.items()},
+            **{layer: {name.lower(): tables.read(name) for name in copied} for layer, tables in copies.items()},
+            "staging": {raw.stored_name(view.source.name).lower(): shop[view.name] for view in STAGING_VIEWS},
+            "mart": {raw.stored_name(name).lower(): shop[mart] for name, mart in MART_OF_SOURCE.items()},
         }
     )
     layers = ["source_rows", "replica_rows", "warehouse_rows", "staging_rows"]
@@ -48,4 +59,4 @@ def refresh_all_layers(source: Source, replica: Target, warehouse: Target, marts
 def source_to_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build replica, warehouse and marts anew, and compare each table's row count across the layers."""
     layers = (Store.scratch(spark, name) for name in ("replica", "warehouse", "marts"))
-    return refresh_all_layers(open_source(spark, data_dir), *layers)
+    return refresh_all_layers(open_source(spark, data_dir), *layers, RAW_TABLE_PATTERN)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.models.shop import open_shop
+from tillworks.models.shop import derive_shop
 from tillworks.models.staging import stage_products
 from tillworks.models.star import product_dimension
-from tillworks.operators.changes import VERSION
+from tillworks.operators.changes import VERSION, latest_changes
 from tillworks.operators.frames import stack
 from tillworks.operators.sequences import with_previous
 from tillworks.quality.checks import first_failure
 from tillworks.quality.constraints import row_constraints
 from tillworks.session import side_by_side
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.schemas import PRODUCT_CHANGES, PRODUCTS, TEXT, TYPED_PRODUCTS
-from tillworks.sources.store import Store
+from tillworks.sources.store import Draft, Store
 
 DIMENSION_TABLE = "dim_product"
 REJECTED_TABLE = "rejected_product_changes"
@@ -52,14 +52,22 @@ def merge_product_changes(store: Store, changes: DataFrame, catalog: DataFrame)
     screened = with_rejection_reason(PRODUCT_CHANGES.conform(changes))
     is_stored = DIMENSION_TABLE in store.table_names()
     dimension = store.read(DIMENSION_TABLE) if is_stored else product_dimension(stage_products(catalog))
+    store.publish(*_drafts(store, DIMENSION_TABLE, upserted(dimension, screened.where("reason IS NULL")), screened))
+
+
+def draft_catalog(store: Store, changes: DataFrame, table: str = PRODUCTS.name) -> list[Draft]:
+    """Draft the stored raw catalog and the rejects after a batch of changes. Products keep their winning version."""
+    screened = with_rejection_reason(PRODUCT_CHANGES.conform(changes))
+    states = stack([store.read(table), screened.where("reason IS NULL")]).select(*PRODUCTS.columns, *VERSION)
+    return _drafts(store, table, latest_changes(states, "product_id"), screened)
+
+
+def _drafts(store: Store, table: str, rows: DataFrame, screened: DataFrame) -> list[Draft]:
     store.create_table(REJECTED_TABLE, PRODUCT_CHANGES.schema.add("reason", TEXT))
-    accepted, rejected = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL").distinct()
-    drafts = side_by_side(
-        store.spark,
-        lambda: store.draft(DIMENSION_TABLE, upserted(dimension, accepted)),
-        lambda: store.draft_merge(REJECTED_TABLE, rejected, ["change_id"]),
+    rejected = screened.where("reason IS NOT NULL").distinct()
+    return side_by_side(
+        store.spark, lambda: store.draft(table, rows), lambda: store.draft_merge(REJECTED_TABLE, rejected, ["change_id"])
     )
-    store.publish(*drafts)
 
 
 def product_versions(dimension: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def _as_dimension_rows(changes: DataFrame) -> DataFrame:
 
 def dim_product_history(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store every product's past and present attributes, so that old reports can show the names of their day."""
-    shop, target = open_shop(spark, data_dir), target or Store.scratch(spark, "marts")
+    shop, target = derive_shop(spark, data_dir), target or Store.scratch(spark, "marts")
     accepted = with_rejection_reason(shop[PRODUCT_CHANGES.name]).where(F.col("reason").isNull())
     versions = product_versions(product_dimension(shop["stg_products"]), accepted)
     return target.materialize("dim_product_history", versions)
@@ -92,6 +100,6 @@ def dim_product_history(spark: SparkSession, data_dir: str, target: Store | None
 
 def dim_product_upsert(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Apply the catalog's change feed and return the stored dimension, each product kept, updated or inserted."""
-    source, target = open_source(spark, data_dir), target or Store.scratch(spark, "marts")
+    source, target = open_raw(spark, data_dir), target or Store.scratch(spark, "marts")
     merge_product_changes(target, source.read(PRODUCT_CHANGES.name), source.read(PRODUCTS.name))
     return target.read(DIMENSION_TABLE).drop(*VERSION)

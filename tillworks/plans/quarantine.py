@@ -12,7 +12,7 @@ from tillworks.operators.frames import stack
 from tillworks.quality.checks import describe_failures
 from tillworks.quality.suite import MODEL_CHECKS, REFUND_NOT_NEGATIVE, REFUND_WITHIN_PRICE
 from tillworks.scratch import checkpointed, scratch_scope
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.namespace import Source
 from tillworks.sources.store import Store
 
@@ -89,7 +89,7 @@ def build_with_quarantine(source: Source, target: Store) -> None:
 def star_build_with_quarantine(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
     """Store a fact without faulty orders and a quarantine table, and list what became of every line."""
     target = target or Store.scratch(spark, "marts")
-    build_with_quarantine(open_source(spark, data_dir), target)
+    build_with_quarantine(open_raw(spark, data_dir), target)
     published = target.read(FACT_TABLE).withColumn("outcome", F.lit(PUBLISHED))
     columns = ("order_item_id", "order_id", "outcome")
     return stack([published.select(*columns, "net_revenue_usd"), target.read(QUARANTINE_TABLE).select(*columns)])

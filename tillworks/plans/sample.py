@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.namespace import Source
 from tillworks.sources.schemas import LINES, ORDERS, PRODUCTS, REFUNDS
 from tillworks.sources.store import Store
@@ -63,5 +63,5 @@ def order_sample_extract(
 ) -> DataFrame:
     """Write a sample of whole orders, and measure each order in the written tables."""
     target = target or Store.scratch(spark, "sample")
-    write_sample(open_source(spark, data_dir), target, rate, seed)
+    write_sample(open_raw(spark, data_dir), target, rate, seed)
     return order_footprints(target)

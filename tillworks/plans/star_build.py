@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models.shop import FACT_TABLE, MODELS, Shop, open_shop, upstream_of, with_upstream
+from tillworks.models.shop import FACT_TABLE, MODELS, PARTITIONINGS, Shop, derive_shop, upstream_of, with_upstream
 from tillworks.models.staging import STAGING_VIEWS
 from tillworks.operators.frames import labelled, stack
 from tillworks.quality.checks import describe_failures
@@ -94,7 +94,7 @@ def _sources_of(models: list[str]) -> list[str]:
 
 def _draft_tables(shop: Shop, target: Store, models: list[str]) -> list[Draft]:
     """Write the stored models side by side, and make the shop read them from their drafts."""
-    drafts = target.draft_all({name: shop[name] for name in models if MODELS[name].stored})
+    drafts = target.draft_all({name: shop[name] for name in models if MODELS[name].stored}, PARTITIONINGS)
     for draft in drafts:
         shop[draft.name] = target.read_draft(draft)
     return drafts
@@ -102,7 +102,7 @@ def _draft_tables(shop: Shop, target: Store, models: list[str]) -> list[Draft]:
 
 def staging_views_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eight staging views, and measure every column through its view's name."""
-    shop = open_shop(spark, data_dir)
+    shop = derive_shop(spark, data_dir)
     shop.open_tables(view.source.name for view in STAGING_VIEWS)
     names = [view.name for view in STAGING_VIEWS]
     shop.register_views(names)

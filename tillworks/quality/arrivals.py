@@ -10,7 +10,7 @@ from tillworks.functions.dates import date_of
 from tillworks.models.star import CALENDAR_START, date_dimension
 from tillworks.operators.frames import labelled, stack
 from tillworks.periods import AS_OF
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.namespace import Source
 from tillworks.sources.schemas import LINES, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 
@@ -41,28 +41,36 @@ def daily_volumes(source: Source, first: date, last: date) -> DataFrame:
     return days.join(counts, days.columns, "left").select(*days.columns, or_zero("count").alias("row_count"))
 
 
-def unusual_volumes(volumes: DataFrame) -> DataFrame:
-    """Keep the days with under half or over twice the median rows of the same weekday in the weeks before.
+def unusual_volumes(volumes: DataFrame, drop_factor: float, surge_factor: float) -> DataFrame:
+    """Keep the days with so many times fewer or more rows than the median of the same weekday in the weeks before.
 
-    The gap must also be four times what chance would explain, which keeps quiet tables from raising alarms.
+    A table's history starts with its first whole week of daily deliveries, so neither the years before the shop
+    opened nor stray early rows count. The gap must also be four times what chance would explain, which keeps quiet
+    tables from raising alarms.
     """
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    by_day = Window.partitionBy("table_name").orderBy("date_key")
     same_weekday = Window.partitionBy("table_name", F.weekday("date_key")).orderBy("date_key")
     earlier = same_weekday.rowsBetween(-COMPARED_WEEKS, -1)
-    rows, usual = F.col("row_count"), F.col("usual_rows")
     has_history = F.count("*").over(earlier) == COMPARED_WEEKS
     return (
-        volumes.withColumn("usual_rows", F.when(has_history, F.percentile(rows, 0.5).over(earlier)))
-        .withColumn("anomaly", first_label({"drop": rows < usual / 2, "surge": rows > usual * 2}))
+        volumes.withColumn("starts_whole_week", F.count_if(rows > 0).over(by_day.rowsBetween(0, 6)) == 7)
+        .withColumn("is_regular", F.max("starts_whole_week").over(by_day))
+        .where("is_regular")
+        .select(*volumes.columns, F.when(has_history, F.percentile(rows, 0.5).over(earlier)).alias("usual_rows"))
+        .withColumn("anomaly", first_label({"drop": rows * drop_factor <= usual, "surge": rows >= usual * surge_factor}))
         .where(F.col("anomaly").isNotNull() & (usual > 0) & (F.abs(rows - usual) > 4 * F.sqrt(rows + usual)))
     )
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF, allowed_days: int = 1) -> DataFrame:
     """How far each daily source lags behind the reporting date."""
-    source = open_source(spark, data_dir)
+    source = open_raw(spark, data_dir)
     return stack(labelled(freshness(source.read(name), as_of, allowed_days), table_name=name) for name in DAILY_TABLES)
 
 
-def source_volume_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def source_volume_anomalies(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, drop_factor: float = 1.75, surge_factor: float = 1.75
+) -> DataFrame:
     """Days on which a source delivered far fewer or far more rows than usual, a sign of a lost or doubled extract."""
-    return unusual_volumes(daily_volumes(open_source(spark, data_dir), CALENDAR_START, as_of))
+    return unusual_volumes(daily_volumes(open_raw(spark, data_dir), CALENDAR_START, as_of), drop_factor, surge_factor)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tillworks.functions.columns import literal, quoted
 from tillworks.functions.money import TOTAL
 from tillworks.operators.frames import labelled, stack
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.schemas import CREDENTIAL_COLUMNS, RAW_TABLES
 
 # 2**14 registers give a standard error of 0.8%.
@@ -79,7 +79,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, text lengths and approximate cardinality of every raw column but the credentials."""
-    source = open_source(spark, data_dir)
+    source = open_raw(spark, data_dir)
     return stack(
         labelled(per_column(source.read(table.name).drop(*CREDENTIAL_COLUMNS), variety), table_name=table.name)
         for table in RAW_TABLES

@@ -5,13 +5,20 @@ WITH volume AS (
             unnest(generate_series(DATE '2010-01-01', DATE '2026-03-31', INTERVAL 1 DAY))::DATE AS date_key
         FROM source_table WHERE table_name NOT IN ('raw_products', 'raw_users', 'raw_employees')
     ) d LEFT JOIN source_key k ON k.table_name = d.table_name AND created_at::DATE = date_key GROUP BY ALL
+), opening AS (
+    SELECT table_name, min(date_key) AS opened FROM (
+        FROM volume QUALIFY count(*) FILTER (row_count > 0) OVER (
+            PARTITION BY table_name ORDER BY date_key ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING
+        ) = 7
+    ) GROUP BY ALL
 ), compared AS (
-    SELECT *, median(row_count) OVER earlier AS usual_rows FROM volume
+    SELECT * EXCLUDE (opened), median(row_count) OVER earlier AS usual_rows
+    FROM volume JOIN opening USING (table_name) WHERE date_key >= opened
     WINDOW earlier AS (
         PARTITION BY table_name, isodow(date_key) ORDER BY date_key ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
     )
     QUALIFY count(*) OVER earlier = 4
 )
 SELECT *, if(row_count < usual_rows, 'drop', 'surge') AS anomaly FROM compared
-WHERE usual_rows > 0 AND row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
+WHERE usual_rows > 0 AND (row_count * 1.75 <= usual_rows OR row_count >= usual_rows * 1.75)
     AND abs(row_count - usual_rows) > 4 * sqrt(row_count + usual_rows)

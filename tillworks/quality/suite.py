@@ -1,5 +1,6 @@
 """The checks declared on the shop's sources and models, and listings of the rows behind their failures."""
 
+from collections.abc import Iterable
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import total
-from tillworks.models.shop import FACT_TABLE, Shop, open_shop
+from tillworks.models.shop import FACT_TABLE, Shop, open_shop, upstream_of
+from tillworks.models.star import with_measures
 from tillworks.models.summary import SUMMARY_TABLE
 from tillworks.operators.frames import labelled, stack
 from tillworks.quality.checks import (
@@ -89,19 +91,40 @@ SOURCE_VALUE_CHECKS = {
     ],
 }
 
+DECLARED_CHECKS: Suite = {**SOURCE_CHECKS, **MODEL_CHECKS}
+BUSINESS_RULES = "business_rules"
+REFUNDED_LINES = "int_order_items_with_refunds"
+UNCHECKED_FACT_COLUMNS = ("user_id", "gross_profit_usd", "net_revenue_usd", "net_profit_usd", "created_at")
 
-def run_suite(shop: Shop) -> list[CheckResult]:
-    """Evaluate every declared check. A fact that is not stored is computed once for all of its checks."""
-    suite = {**SOURCE_CHECKS, **MODEL_CHECKS}
-    fact_checks = {FACT_TABLE: suite.pop(FACT_TABLE)}
 
-    def check_fact() -> list[CheckResult]:
-        if FACT_TABLE not in shop.assigned:
-            shop[FACT_TABLE] = checkpointed(shop.fact)
-        return run_checks(shop.spark, fact_checks, shop)
+def selected_checks(names: Iterable[str], upstream: bool) -> Suite:
+    """Pick the checks of some tables, and of all that those read if ``upstream``.
 
-    others, fact = side_by_side(shop.spark, lambda: run_checks(shop.spark, suite, shop), check_fact)
-    return others + fact
+    The name `BUSINESS_RULES` stands for the fact's four rules on refunds, headline lines and row count.
+    """
+    chosen = set(names)
+    if upstream:
+        chosen = chosen.union(*map(upstream_of, chosen))
+    rules = [REFUND_NOT_NEGATIVE, REFUND_WITHIN_PRICE, ONE_PRIMARY_ITEM, NO_LINE_DROPPED]
+    suite = {FACT_TABLE: rules} if BUSINESS_RULES in chosen else {}
+    return suite | {table: checks for table, checks in DECLARED_CHECKS.items() if table in chosen}
+
+
+def run_suite(shop: Shop, suite: Suite = DECLARED_CHECKS) -> list[CheckResult]:
+    """Evaluate declared checks. If the fact is not stored, lines meet their refunds and orders once for all checks."""
+    if FACT_TABLE in shop.assigned or FACT_TABLE not in suite:
+        return run_checks(shop.spark, suite, shop)
+    on_lines = {table: checks for table, checks in suite.items() if table in (REFUNDED_LINES, FACT_TABLE)}
+    others = {table: checks for table, checks in suite.items() if table not in on_lines}
+
+    def check_lines() -> list[CheckResult]:
+        orders = shop.orders.selectExpr("order_id", "user_id", "primary_product_id", "true AS has_order")
+        joined = with_measures(shop.refunded_lines.join(orders, "order_id", "left"), keep=["has_order"])
+        lines = checkpointed(joined.drop(*UNCHECKED_FACT_COLUMNS))
+        tables = {name: shop[name] for name in ("stg_order_items", "dim_date", "dim_product")}
+        return run_checks(shop.spark, on_lines, tables | {REFUNDED_LINES: lines, FACT_TABLE: lines.where("has_order")})
+
+    return list(chain(*side_by_side(shop.spark, lambda: run_checks(shop.spark, others, shop), check_lines)))
 
 
 def offending_keys(shop: Shop, kinds: tuple[type, ...] = (Unique, NotNull)) -> DataFrame:

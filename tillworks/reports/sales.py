@@ -135,8 +135,8 @@ def top_products_trailing(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 90, k: int = 5
 ) -> DataFrame:
     """The product names with the most net revenue of late, by default five over 90 days."""
-    shop = open_shop(spark, data_dir)
-    return top_products(shop.fact, shop.products, as_of - timedelta(days), k)
+    shop, since = open_shop(spark, data_dir), as_of - timedelta(days)
+    return top_products(shop.fact_since(since), shop.products, since, k)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

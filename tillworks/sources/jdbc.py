@@ -2,26 +2,25 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, VarcharType
 
 from tillworks.errors import LoadError
 from tillworks.sources.namespace import Written
+from tillworks.sources.schemas import Table
 
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 INCOMING_PREFIX = "tillworks_incoming_"
 
 # Renaming a table is not standard SQL. Most databases, PostgreSQL among them, take the default form.
 DEFAULT_RENAME = "ALTER TABLE {table} RENAME TO {name}"
-RENAME_BY_DATABASE = {
-    "derby": "RENAME TABLE {table} TO {name}",
-    "mariadb": "RENAME TABLE {table} TO {qualified_name}",
-    "mysql": "RENAME TABLE {table} TO {qualified_name}",
-}
+RENAME_BY_DATABASE = {"derby": "RENAME TABLE {table} TO {name}"}
+# These commit each DDL statement at once, but can rename several tables in one.
+SELF_COMMITTING = ("mariadb", "mysql")
 
 
 class JdbcDatabase:
@@ -47,6 +46,7 @@ class JdbcDatabase:
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
         self.connections = connections
         self.rows_per_connection = rows_per_connection
+        self._product = url.split(":")[1]
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def create(self) -> None:
@@ -88,39 +88,88 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.options)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
-        """Replace a table's rows and schema; a failed write leaves the old table.
+        """Replace a table's rows and schema; a failed write leaves the old table."""
+        replaces = name in self.table_names()
+        return self._load(name, rows, lambda incoming: self._swap_statements(incoming, name, replaces))
+
+    def declare(self, table: Table) -> None:
+        """Create a table with its types, required columns and primary key, unless one of that name exists."""
+        if self._stored_name(table.name) in self.table_names():
+            return
+        filled = {*table.key, *table.required}
+        columns = [
+            f"{self._quoted(name)} {self._type_name(kind)}{' NOT NULL' if name in filled else ''}"
+            for name, kind in table.columns.items()
+        ]
+        key = f"PRIMARY KEY ({', '.join(map(self._quoted, table.key))})"
+        with self._transaction() as connection:
+            _execute(connection, f"CREATE TABLE {self._qualified(table.name)} ({', '.join([*columns, key])})")
+
+    def declaration(self, name: str) -> tuple[list[str], list[str]]:
+        """Return a table's primary key, in order, and all its columns that are declared non-null."""
+        place = None, self.schema, self._stored_name(name)
+        with self._transaction() as connection:
+            key = sorted(_fetch(connection.getMetaData().getPrimaryKeys(*place), 5), key=lambda row: int(row[4]))
+            columns = _fetch(connection.getMetaData().getColumns(*place, "%"), 18)
+        return [row[3] for row in key], [row[3] for row in columns if row[17] == "NO"]
+
+    def refill(self, name: str, rows: DataFrame) -> Written:
+        """Replace a table's rows in one transaction, matching columns by name. Its keys, types and grants stay."""
+        table = self._qualified(self._stored_name(name))
+        columns = self.spark.read.jdbc(self.url, table, properties=self.options).columns
+        listed = ", ".join(map(self._quoted, columns))
+
+        def statements(incoming: str) -> list[str]:
+            copy = f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {self._qualified(incoming)}"
+            return [f"DELETE FROM {table}", copy]
+
+        return self._load(name, rows.select(*columns), statements)
+
+    def _load(self, name: str, rows: DataFrame, finish: Callable[[str], list[str]]) -> Written:
+        """Write rows to an incoming table, and then run the statements that ``finish`` makes of its name.
 
         Each task commits on its own, so a lost executor can leave rows missing or, once its task is retried,
-        doubled. The rows therefore go to a new table, which takes the name only if its count is right.
+        doubled. The incoming table is therefore used only if its count is right.
         """
         incoming = INCOMING_PREFIX + uuid.uuid4().hex
         options = {**self.options, "numPartitions": str(self.connections)}
         try:
             expected = rows.count()
             rows.write.jdbc(self.url, self._qualified(incoming), properties=options)
-            self._swap_in(incoming, name, expected)
+            with self._transaction() as connection:
+                (found,) = _integers(connection, ["COUNT(*)"], self._qualified(incoming))
+                if found != expected:
+                    raise LoadError(name, f"{expected} rows were sent but {found} arrived")
+                for statement in finish(incoming):
+                    _execute(connection, statement)
         except Exception as error:
-            self._drop_incoming(incoming)
             raise LoadError(name, "writing to the database failed") from error
+        finally:
+            self._drop_incoming(incoming)
         return Written(name, expected, files=None)
 
+    def _type_name(self, kind: DataType) -> str:
+        if isinstance(kind, VarcharType):
+            # Derby counts UTF-16 units, of which a character may take two.
+            return f"VARCHAR({kind.length * (2 if self._product == 'derby' else 1)})"
+        sql = self.spark._jvm.org.apache.spark.sql
+        in_jvm = sql.types.DataType.fromJson(kind.json())
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(in_jvm, self._dialect).databaseTypeDefinition()
+
     def _stored_name(self, name: str) -> str:
         """Find a table by its exact name or, as SQL would, in any case."""
         matches = [stored for stored in self.table_names() if stored.lower() == name.lower()]
         return name if name in matches or not matches else matches[0]
 
-    def _swap_in(self, incoming: str, name: str, expected: int) -> None:
-        replaces = name in self.table_names()
-        rename = RENAME_BY_DATABASE.get(self.url.split(":")[1], DEFAULT_RENAME).format(
-            table=self._qualified(incoming), name=self._quoted(name), qualified_name=self._qualified(name)
-        )
-        with self._transaction() as connection:
-            (found,) = _integers(connection, ["COUNT(*)"], self._qualified(incoming))
-            if found != expected:
-                raise LoadError(name, f"{expected} rows were sent but {found} arrived")
-            if replaces:
-                _execute(connection, f"DROP TABLE {self._qualified(name)}")
-            _execute(connection, rename)
+    def _swap_statements(self, incoming: str, name: str, replaces: bool) -> list[str]:
+        new, table = self._qualified(incoming), self._qualified(name)
+        if self._product not in SELF_COMMITTING:
+            rename = RENAME_BY_DATABASE.get(self._product, DEFAULT_RENAME).format(table=new, name=self._quoted(name))
+            return [f"DROP TABLE {table}", rename] if replaces else [rename]
+        if not replaces:
+            return [f"RENAME TABLE {new} TO {table}"]
+        old = self._qualified(f"{incoming}_old")
+        return [f"RENAME TABLE {table} TO {old}, {new} TO {table}", f"DROP TABLE {old}"]
 
     def _drop_incoming(self, incoming: str) -> None:
         with self._transaction() as connection:

@@ -6,11 +6,12 @@ JDBC options, and the same with ``TARGET``.
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from tillworks.sources.jdbc import JdbcDatabase
-from tillworks.sources.namespace import CatalogDatabase, ParquetFolder, SearchPath, Source, Target
+from tillworks.sources.namespace import CatalogDatabase, ParquetFolder, SearchPath, ShopNames, Source, Target
 from tillworks.sources.paths import SharedPath
 from tillworks.sources.store import PUBLICATIONS, Store
 
@@ -35,14 +36,19 @@ def open_source(spark: SparkSession, location: str) -> Source:
     return ParquetFolder(spark, location)
 
 
-def open_target(spark: SparkSession, location: str) -> Target:
-    """Open a JDBC URL or a store's folder for writing."""
+def open_raw(spark: SparkSession, location: str, names: Mapping[str, str] | None = None) -> ShopNames:
+    """Open a source whose tables are then read by the library's names for them."""
+    return ShopNames(open_source(spark, location), names)
+
+
+def open_target(spark: SparkSession, location: str, schema: str | None = None) -> Target:
+    """Open a JDBC URL, in ``schema`` if given, or a store's folder for writing."""
     if location.startswith(JDBC_PREFIX):
-        return _database(spark, location, "TILLWORKS_TARGET_")
+        return _database(spark, location, "TILLWORKS_TARGET_", schema)
     return Store(spark, location)
 
 
-def _database(spark: SparkSession, url: str, prefix: str) -> JdbcDatabase:
+def _database(spark: SparkSession, url: str, prefix: str, schema: str | None = None) -> JdbcDatabase:
     options = {name.removeprefix(prefix).lower(): os.environ[name] for name in os.environ if name.startswith(prefix)}
-    schema = options.pop("schema", None)
-    return JdbcDatabase(spark, url, schema, options)
+    default_schema = options.pop("schema", None)
+    return JdbcDatabase(spark, url, schema or default_schema, options)

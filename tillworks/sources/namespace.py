@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +92,42 @@ class SearchPath:
     def table_names(self) -> list[str]:
         return sorted({name for source in self._sources for name in source.table_names()})
 
-    def read(self, name: str) -> DataFrame:
+    def holder_of(self, name: str) -> Source:
         holders = (source for source in self._sources if name.lower() in map(str.lower, source.table_names()))
-        return next(holders, self._sources[-1]).read(name)
+        return next(holders, self._sources[-1])
+
+    def read(self, name: str) -> DataFrame:
+        return self.holder_of(name).read(name)
+
+
+class ShopNames:
+    """A source whose tables can be asked for by the library's names, whatever the shop calls them.
+
+    ``names`` gives the stored name for any of them. Otherwise ``raw_orders`` is the table of that name or, if there
+    is none, ``orders``.
+    """
+
+    def __init__(self, source: Source, names: Mapping[str, str] | None = None):
+        is_named = isinstance(source, ShopNames)
+        self.spark = source.spark
+        self.source = source.source if is_named else source
+        self.names = {**(source.names if is_named else {}), **(names or {})}
+
+    @cached_property
+    def _present(self) -> set[str]:
+        return {name.lower() for name in self.table_names()}
+
+    def stored_name(self, name: str) -> str:
+        if name in self.names:
+            return self.names[name]
+        short = name.removeprefix("raw_")
+        return short if name not in self._present and short in self._present else name
+
+    def table_names(self) -> list[str]:
+        return self.source.table_names()
+
+    def read(self, name: str) -> DataFrame:
+        return self.source.read(self.stored_name(name))
 
 
 class Overlay:

@@ -1,6 +1,6 @@
 """Partitionings for stored tables, as SQL expressions that give each row a partition number.
 
-An incremental job reads and rewrites only the partitions that its batch touches. Every scheme has a bounded
+An incremental job reads only the partitions that its batch touches. Every scheme has a bounded
 number of partitions, however many rows there are.
 """
 
@@ -21,14 +21,21 @@ def by_month(column: str) -> str:
     return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
+def month_start(partition: str) -> str:
+    """Turn a `by_month` partition number back into the month's first day, or null."""
+    return f"if({partition} > 0, make_date(int({partition} div 100), {partition} % 100, 1), NULL)"
+
+
 def in_months(column: str, partitions: Collection[str]) -> str:
-    """Return the SQL condition that a timestamp falls in one of these `by_month` partitions."""
-    if not partitions:
-        return "false"
-    year, month = divmod(min(map(int, partitions)), 100)
-    # The plain lower bound lets a scan skip older files, which the list alone would not.
-    earliest = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"
-    return f"{column} >= {earliest} AND {by_month(column)} IN ({', '.join(partitions)})"
+    """Return the SQL condition that a timestamp falls in one of these `by_month` partitions.
+
+    It has plain bounds for each run of months, so that a scan skips the files before, after and between them.
+    """
+    months = {int(partition) // 100 * 12 + int(partition) % 100 - 1 for partition in partitions}
+    edges = sorted(months ^ {month + 1 for month in months})
+    times = [f"make_timestamp_ntz({edge // 12}, {edge % 12 + 1}, 1, 0, 0, 0)" for edge in edges]
+    runs = (f"{column} >= {start} AND {column} < {end}" for start, end in zip(times[::2], times[1::2], strict=True))
+    return f"({' OR '.join(runs) or 'false'})"
 
 
 def months_from(first: date, last: date) -> list[str]:

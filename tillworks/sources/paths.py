@@ -61,7 +61,10 @@ class SharedPath:
         return self.create_bytes(text.encode())
 
     def create_bytes(self, content: bytes) -> bool:
-        """Create the file so that readers see all of it or nothing; return False if it already exists."""
+        """Create the file so that readers see all of it or nothing; return False if it already exists.
+
+        Two writers are told apart only where a rename refuses to overwrite, as on HDFS. Object stores do not.
+        """
         unfinished = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(unfinished._path, False)
         try:
@@ -70,16 +73,16 @@ class SharedPath:
             stream.close()
         return not self.exists() and self._files.rename(unfinished._path, self._path)
 
-    def new_folder(self) -> "NewFolder":
+    def new_folder(self, prefix: str = "") -> "NewFolder":
         """Name an unused folder inside this one."""
-        return NewFolder(self._spark, self)
+        return NewFolder(self._spark, self, prefix)
 
 
 class NewFolder(SharedPath):
     """A folder with a name that this run invented; the only kind of path that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: SharedPath):
-        self.name = uuid.uuid4().hex
+    def __init__(self, spark: SparkSession, parent: SharedPath, prefix: str):
+        self.name = prefix + uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}", parent)
 
     def remove(self) -> None:

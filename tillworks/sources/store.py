@@ -5,7 +5,7 @@ A store never overwrites. New rows go to a fresh folder as a *draft*, which can
 *Publishing* then adds one small numbered file that names the current folders of every table::
 
     <store>/_published/0000000007.json
-    <store>/<table>/<write>/[_part=<number>/]*.parquet
+    <store>/<table>/<write>/...                see `tillworks.sources.versions`
 
 Readers follow the highest number. They see all the tables of a publication or none, together with the
 *marks* by which incremental jobs remember how far they got. A store takes one writing process at a time.
@@ -15,7 +15,7 @@ import json
 import logging
 import threading
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +24,20 @@ from pyspark.sql.types import StructType
 from tillworks.errors import ConcurrentUpdateError, LoadError, MissingTableError
 from tillworks.functions.columns import quoted
 from tillworks.scratch import scratch_path
-from tillworks.session import concurrently, split_skewed_joins
+from tillworks.session import concurrently, side_by_side, split_skewed_joins
 from tillworks.sources.namespace import Written
 from tillworks.sources.paths import NewFolder, SharedPath
+from tillworks.sources.versions import PARTITION, REMOVED_BY, REMOVED_FROM, WRITE, Version, generation_of, write_prefix
 
 log = logging.getLogger(__name__)
 
 PUBLICATIONS = "_published"
-PARTITION = "_part"
+REMOVALS = "removals"
 UNPARTITIONED = "all"
-MAX_FOLDERS_PER_PARTITION = 32
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its schema, its partitioning expression and the folders of each partition."""
-
-    schema: dict
-    partition_by: str | None
-    folders: dict[str, list[str]]
-
-    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
-        """List the folders of some partitions, or of all."""
-        chosen = self.folders if partitions is None else dict.fromkeys(partitions)
-        return [folder for partition in chosen for folder in self.folders.get(partition, [])]
-
-    def partitions_with(self, folders: int) -> list[str]:
-        """List the partitions that are spread over at least this many folders."""
-        return [partition for partition, own in self.folders.items() if len(own) >= folders]
+# So many folders of one generation are merged into one of the next, so a row is rewritten once in a long while.
+FOLDERS_PER_GENERATION = 16
+# The generation of a write that replaces whole partitions; appends never reach it.
+WHOLE_PARTITIONS = 999
 
 
 @dataclass(frozen=True)
@@ -61,7 +47,7 @@ class Draft:
     name: str
     version: Version
     base: Version | None
-    folder: NewFolder | None
+    written: tuple[NewFolder, ...] = ()
 
     @property
     def changed_partitions(self) -> list[str]:
@@ -103,18 +89,22 @@ class Store:
         self._refresh()
         return sorted(self._tables)
 
+    def has(self, name: str) -> bool:
+        return self._stored_name(name) in self._tables
+
     def mark(self, job: str) -> int | None:
         """Return the last load or batch number that ``job`` published."""
         self._refresh()
         return self._marks.get(job)
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Collection[str] | None = None, with_month: bool = False) -> DataFrame:
         """Return a table, or some partitions of it, as published now; later publications don't affect it."""
-        return self._read(self._version(name), partitions)
+        version = self._version(name)
+        return version.only(version.folders_of(partitions)).read(self.spark, str(self.path), with_month)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """Return the table as it would be if ``draft`` were published."""
-        return self._read(draft.version)
+        return draft.version.read(self.spark, str(self.path))
 
     def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
         """List the partitions of a table in which ``rows`` belong. Partitionings are bounded, so is this."""
@@ -127,52 +117,74 @@ class Store:
         """List the folders that no current table uses, for a retention job to remove once readers are done."""
         superseded = []
         for name in self.table_names():
-            in_use = {folder.split("/")[1] for folder in self._tables[name].folders_of()}
-            superseded += [f"{self.path}/{name}/{write}" for write in (self.path / name).names() if write not in in_use]
+            table = self._tables[name]
+            for home, version in ((name, table), (f"{name}/{REMOVALS}", table.removals)):
+                in_use = {part for folder in (version.folders_of() if version else []) for part in folder.split("/")}
+                writes = (self.path / home).names(f"{WRITE}=*")
+                superseded += [f"{self.path}/{home}/{write}" for write in writes if write not in in_use]
         return superseded
 
     # Drafting
 
     def draft(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
         """Draft a whole new table. ``partition_by`` is an expression from `tillworks.sources.partitioning`."""
-        self._refresh()
-        return self._write(name, rows, partition_by, base=self._tables.get(name), kept={})
+        name = self._stored_name(name)
+        empty = Version(rows.schema.toNullable().jsonValue(), partition_by, {})
+        base, (version, folder) = self._tables.get(name), self._write(name, empty, rows)
+        return Draft(name, version, base, (folder,))
 
-    def draft_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
+    def draft_all(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> list[Draft]:
         """Draft several whole tables side by side."""
-        return concurrently(self.spark, lambda name: self.draft(name, tables[name]), tables)
+        return concurrently(self.spark, lambda name: self.draft(name, tables[name], (partition_by or {}).get(name)), tables)
 
     def draft_append(self, name: str, rows: DataFrame) -> Draft:
-        """Draft a table with ``rows`` added, merging on the way any partition that many appends have fragmented."""
-        fragmented = self._version(name).partitions_with(MAX_FOLDERS_PER_PARTITION)
-        if fragmented:
-            stored = self.read(name, fragmented)
-            rows = stored.unionByName(rows.to(stored.schema))
-        return self.draft_partitions(name, rows, replaced=fragmented)
+        """Draft a table with ``rows`` added."""
+        name, base = self._stored_name(name), self._version(name)
+        version, folder = self._append(name, base, rows)
+        return Draft(name, version, base, (folder,))
 
     def draft_partitions(self, name: str, rows: DataFrame, replaced: Collection[str]) -> Draft:
         """Draft a table in which ``rows`` take the place of the ``replaced`` partitions."""
-        base = self._version(name)
-        kept = {partition: folders for partition, folders in base.folders.items() if partition not in replaced}
-        return self._write(name, rows.to(StructType.fromJson(base.schema)), base.partition_by, base, kept)
+        name, base = self._stored_name(name), self._version(name)
+        kept = base.without(base.folders_of(replaced))
+        version, folder = self._write(name, kept, rows.to(StructType.fromJson(base.schema)))
+        return Draft(name, version, base, (folder,))
 
     def draft_merge(
-        self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replacing: DataFrame | None = None,
+        partitions: Collection[str] | None = None,
     ) -> Draft:
-        """Draft a table in which ``rows`` replace the stored rows with the keys of ``replacing``.
+        """Draft a table in which ``rows`` replace the stored rows with the keys of ``replacing``, by default their own.
 
-        ``replacing`` defaults to ``rows``, which makes this an upsert. It must hold every key of ``rows``;
-        its other keys are deleted. Only the partitions in which those keys fall are read and rewritten.
+        Only ``rows`` and the keys that were in fact stored are written. Those keys are looked for in ``partitions``,
+        by default the ones in which ``replacing`` belongs. Until it is compacted, a table is merged by one key.
         """
-        keys = (rows if replacing is None else replacing).select(*key)
-        touched = self.partitions_of(name, keys)
-        unchanged = self.read(name, touched).join(keys, list(key), "left_anti")
-        return self.draft_partitions(name, unchanged.unionByName(rows), touched)
+        name, base = self._stored_name(name), self._version(name)
+        keys, publication = rows if replacing is None else replacing, self._number + 1
+
+        def remove() -> tuple[Version, NewFolder]:
+            stored = self.read(name, self.partitions_of(name, keys) if partitions is None else partitions)
+            removed = stored.join(keys.select(*key), list(key), "left_semi").selectExpr(
+                *key, f"{publication} AS {REMOVED_BY}", f"{base.partition_by or 0} AS {REMOVED_FROM}"
+            )
+            empty = Version(removed.schema.toNullable().jsonValue(), base.partition_by and REMOVED_FROM, {})
+            if base.removals and base.removals.columns != empty.columns:
+                raise LoadError(name, "it was merged by another key; compact it first")
+            return self._append(f"{name}/{REMOVALS}", base.removals or empty, removed.distinct())
+
+        (version, added), (removals, listed) = side_by_side(
+            self.spark, lambda: self._append(name, base, rows, dropping=keys.select(*key)), remove
+        )
+        return Draft(name, replace(version, removals=removals if removals.folders else None), base, (added, listed))
 
     def discard(self, draft: Draft) -> None:
         """Remove the files of a draft that will not be published."""
-        if draft.folder is not None:
-            draft.folder.remove()
+        for folder in draft.written:
+            folder.remove()
 
     # Publishing
 
@@ -206,15 +218,15 @@ class Store:
         return Written(name, stored.count(), len(stored.inputFiles()))
 
     def compact(self, name: str) -> None:
-        """Rewrite the partitions that repeated appends have left in many small files."""
-        if fragmented := self._version(name).partitions_with(2):
-            self.publish(self.draft_partitions(name, self.read(name, fragmented), fragmented))
+        """Rewrite the partitions that appends and merges have left in many files, folding their removals in."""
+        if untidy := self._version(name).untidy_partitions():
+            self.publish(self.draft_partitions(name, self.read(name, untidy), untidy))
 
     def create_table(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table, unless one of that name exists."""
-        if name not in self.table_names():
+        if not self.has(name):
             empty = Version(schema.toNullable().jsonValue(), partition_by, {})
-            self.publish(Draft(name, empty, base=None, folder=None))
+            self.publish(Draft(name, empty, base=None))
 
     def _publication(self, number: int) -> SharedPath:
         return self.path / f"{PUBLICATIONS}/{number:010d}.json"
@@ -230,60 +242,54 @@ class Store:
                     stride //= 2
             if latest > self._number:
                 content = json.loads(self._publication(latest).read_text())
-                self._tables = {name: Version(**fields) for name, fields in content["tables"].items()}
+                self._tables = {name: Version.from_json(fields) for name, fields in content["tables"].items()}
                 self._marks, self._number = content["marks"], latest
 
-    def _version(self, name: str) -> Version:
+    def _stored_name(self, name: str) -> str:
         """Find a table by its exact name or, as SQL would, in any case."""
         self._refresh()
-        folded = {stored.lower(): version for stored, version in self._tables.items()}
-        version = self._tables.get(name) or folded.get(name.lower())
-        if version is None:
-            raise MissingTableError(f"No table {name} in {self.path}")
-        return version
+        return name if name in self._tables else {own.lower(): own for own in self._tables}.get(name.lower(), name)
 
-    def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in version.folders_of(partitions)]
-        if not paths:
-            return self.spark.sql(_no_rows(version))
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+    def _version(self, name: str) -> Version:
+        if not self.has(name):
+            raise MissingTableError(f"No table {name} in {self.path}")
+        return self._tables[self._stored_name(name)]
+
+    def _append(
+        self, home: str, version: Version, rows: DataFrame, dropping: DataFrame | None = None
+    ) -> tuple[Version, NewFolder]:
+        """Add rows, taking along those of folders that have piled up, except the ones with the keys ``dropping``."""
+        rows = rows.to(StructType.fromJson(version.schema))
+        fragments = version.fragments(FOLDERS_PER_GENERATION)
+        if fragments:
+            carried = version.only(fragments).read(self.spark, str(self.path))
+            rows = rows.unionByName(carried if dropping is None else carried.join(dropping, dropping.columns, "anti"))
+        generation = max(map(generation_of, fragments), default=-1) + 1
+        return self._write(home, version.without(fragments), rows, generation)
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None,
-        base: Version | None,
-        kept: Mapping[str, list[str]],
-    ) -> Draft:
-        schema = rows.schema.toNullable().jsonValue()
-        if partition_by:
+        self, home: str, kept: Version, rows: DataFrame, generation: int = WHOLE_PARTITIONS
+    ) -> tuple[Version, NewFolder]:
+        """Write rows to a new folder in ``home``, and return the version that has them beside those ``kept``."""
+        if kept.partition_by:
             # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-            rows = rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION)
-        folder = (self.path / name).new_folder()
+            rows = rows.withColumn(PARTITION, F.expr(kept.partition_by)).hint("rebalance", PARTITION)
+        folder = (self.path / home).new_folder(write_prefix(self._number + 1, generation))
         try:
-            rows.write.parquet(str(folder), partitionBy=PARTITION if partition_by else None)
+            rows.write.parquet(str(folder), partitionBy=PARTITION if kept.partition_by else None)
         except Exception as error:
             folder.remove()
-            raise LoadError(name, "writing its files failed") from error
+            raise LoadError(home, "writing its files failed") from error
 
-        if partition_by:
+        if kept.partition_by:
             parts = folder.names(f"{PARTITION}=*")
-            added = {part.removeprefix(f"{PARTITION}="): f"{name}/{folder.name}/{part}" for part in parts}
+            added = {part.removeprefix(f"{PARTITION}="): f"{home}/{folder.name}/{part}" for part in parts}
         else:
-            added = {UNPARTITIONED: f"{name}/{folder.name}"}
-        folders = {**kept, **{partition: [*kept.get(partition, []), new] for partition, new in added.items()}}
-        return Draft(name, Version(schema, partition_by, folders), base, folder)
+            added = {UNPARTITIONED: f"{home}/{folder.name}"}
+        grown = {partition: [*kept.folders_of([partition]), new] for partition, new in added.items()}
+        return replace(kept, folders=kept.folders | grown), folder
 
     def _point_view(self, draft: Draft) -> None:
         self.create()
-        folders = ",".join(draft.version.folders_of())
-        files = quoted(f"{self.path}/{{{folders}}}")
-        query = f"SELECT * FROM parquet.{files}" if folders else _no_rows(draft.version)
+        query = draft.version.as_sql(str(self.path), with_month=True)
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.database)}.{quoted(draft.name)} AS {query}")
-
-
-def _no_rows(version: Version) -> str:
-    fields = StructType.fromJson(version.schema)
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
-    return f"SELECT {', '.join(columns)} WHERE false"

@@ -16,7 +16,7 @@ from tillworks.operators.frames import labelled, stack
 from tillworks.plans.fact_upkeep import draft_load
 from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, ORDERS, REFUNDS
 from tillworks.sources.store import Draft, Store
@@ -44,10 +44,11 @@ def keep_fact(
         touched = store.partitions_of(KNOWN_ORDERS, batch.where(F.col("order_id").isNotNull()))
         known = stack([store.read(KNOWN_ORDERS, touched), new["orders"]])
         unplaced = stack([store.read(WAITING_LINES, touched), new["lines"]])
+        waiting = new["lines"].join(known, "order_id", "left_anti")
         fact_drafts, *held = side_by_side(
             store.spark,
             lambda: draft_load(store, number, checkpointed(with_order(unplaced, known)), new["refunds"]),
-            lambda: store.draft_partitions(WAITING_LINES, unplaced.join(known, "order_id", "left_anti"), touched),
+            lambda: store.draft_merge(WAITING_LINES, waiting, ["order_id"], new["orders"], touched),
             lambda: store.draft_append(KNOWN_ORDERS, new["orders"]),
         )
         return [*fact_drafts, *held]
@@ -60,4 +61,4 @@ FACT_JOB = StreamJob(keep_fact, streamed=(LINES, ORDERS, REFUNDS))
 
 def stream_fact_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, as stored after streaming all lines, orders and refunds into it."""
-    return FACT_JOB.replay(open_source(spark, data_dir)).read(FACT_TABLE).drop("first_load", "last_load")
+    return FACT_JOB.replay(open_raw(spark, data_dir)).read(FACT_TABLE).drop("first_load", "last_load")

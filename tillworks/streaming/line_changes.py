@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.operators.changes import VERSION
 from tillworks.plans.line_changes import CHANGE_LOG, KEY, LINES_TABLE, draft_changes, seed_lines
 from tillworks.quality.checks import NotNull, first_failure
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.schemas import LINE_CHANGES, LINES
 from tillworks.sources.store import Store
 from tillworks.streaming.runner import StreamJob, start
@@ -52,5 +52,5 @@ LINE_CHANGES_JOB = StreamJob(keep_lines, streamed=(LINE_CHANGES,), static=(LINES
 
 def stream_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every changed line after streaming the change feed into a stored copy of the lines."""
-    source = open_source(spark, data_dir)
+    source = open_raw(spark, data_dir)
     return change_outcomes(LINE_CHANGES_JOB.replay(source), source.read(LINES.name))

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.columns import first_label
 from tillworks.functions.dates import date_of, time_slot
 from tillworks.models.staging import stage_pageviews
-from tillworks.operators.frames import stack
+from tillworks.operators.frames import labelled, stack
+from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.partitioning import by_id_range, by_month, months_from
 from tillworks.sources.schemas import PAGEVIEWS
 from tillworks.sources.store import Draft, Store
@@ -117,10 +118,17 @@ def keep_visits(
 def _draft_visits(store: Store, new_views: DataFrame, pause_minutes: int) -> Draft:
     sessions = new_views.select(SESSION_ID).distinct()
     touched = store.partitions_of(VISITS, new_views)
-    stored = store.read(VISITS, touched)
-    affected, unaffected = (stored.join(sessions, SESSION_ID, how) for how in ("left_semi", "left_anti"))
+    affected = store.read(VISITS, touched).join(sessions, SESSION_ID, "left_semi")
     revised = joined_visits(stack([affected, single_view_visits(new_views)]), pause_minutes)
-    return store.draft_partitions(VISITS, stack([unaffected, revised]), touched)
+    # Visits that come out as they were cancel, so one more view does not rewrite all of a crawler's visits.
+    changes = checkpointed(
+        stack([labelled(revised, sign=1), labelled(affected, sign=-1)])
+        .groupBy(revised.columns)
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0")
+    )
+    key = [SESSION_ID, "entry_view_id"]
+    return store.draft_merge(VISITS, changes.where("sign > 0"), key, changes.where("sign < 0"), touched)
 
 
 PAGEVIEWS_JOB = StreamJob(keep_pageviews, streamed=(PAGEVIEWS,))
@@ -129,9 +137,9 @@ VISITS_JOB = StreamJob(keep_visits, streamed=(PAGEVIEWS,))
 
 def stream_pageview_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pageview once, accepted or quarantined, as stored after streaming them all."""
-    return landed_pageviews(PAGEVIEWS_JOB.replay(open_source(spark, data_dir)))
+    return landed_pageviews(PAGEVIEWS_JOB.replay(open_raw(spark, data_dir)))
 
 
 def stream_visit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, cut at pauses of over 30 minutes, as stored after streaming all pageviews."""
-    return VISITS_JOB.replay(open_source(spark, data_dir)).read(VISITS).drop("entry_view_id")
+    return VISITS_JOB.replay(open_raw(spark, data_dir)).read(VISITS).drop("entry_view_id")

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import to_total, total
 from tillworks.models.staging import stage_lines, stage_refunds
-from tillworks.operators.frames import stack, within_span
+from tillworks.operators.frames import near_keys, stack
 from tillworks.session import side_by_side
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.schemas import LINES, REFUNDS
 from tillworks.sources.store import Draft, Store
@@ -51,7 +51,7 @@ def keep_refund_alerts(
 
         def alerts() -> Draft:
             all_payments = stack([paid.entries_near(new).join(moved, KEY, "left_semi"), new])
-            open_alerts = over_refunded(all_payments, within_span(prices, new, KEY))
+            open_alerts = over_refunded(all_payments, near_keys(prices, new, KEY))
             return store.draft_merge(ALERTS, open_alerts, [KEY], replacing=moved)
 
         return side_by_side(store.spark, alerts, lambda: paid.draft_record(new))
@@ -64,4 +64,4 @@ REFUND_ALERTS_JOB = StreamJob(keep_refund_alerts, streamed=(REFUNDS,), static=(L
 
 def stream_over_refund_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on over-refunded lines that are still open after streaming all refunds."""
-    return REFUND_ALERTS_JOB.replay(open_source(spark, data_dir)).read(ALERTS)
+    return REFUND_ALERTS_JOB.replay(open_raw(spark, data_dir)).read(ALERTS)

@@ -11,7 +11,7 @@ from tillworks.models.staging import stage_lines
 from tillworks.models.summary import SUMMARY_KEY, named_lines, with_average
 from tillworks.operators.frames import labelled, stack, top_per_group
 from tillworks.session import side_by_side
-from tillworks.sources.locations import open_source
+from tillworks.sources.locations import open_raw
 from tillworks.sources.partitioning import by_year
 from tillworks.sources.schemas import LINES, PRODUCTS
 from tillworks.sources.store import Draft, Store
@@ -91,9 +91,9 @@ TRENDING_JOB = StreamJob(keep_trending_products, streamed=(LINES,))
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales summary, as stored after streaming all lines into it."""
-    return MONTHLY_SALES_JOB.replay(open_source(spark, data_dir)).read(LIVE_SUMMARY)
+    return MONTHLY_SALES_JOB.replay(open_raw(spark, data_dir)).read(LIVE_SUMMARY)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of every seven-day window, as stored after streaming all lines."""
-    return TRENDING_JOB.replay(open_source(spark, data_dir)).read(TRENDING)
+    return TRENDING_JOB.replay(open_raw(spark, data_dir)).read(TRENDING)
