@@ -21,8 +21,8 @@ PIECES = "doc_id long, start long, length long"
 def filled(histogram, sizes) -> np.ndarray:
     """Follow a plan, checking that it places each piece once, and return the sequences' lengths."""
     placed, tokens = np.zeros_like(histogram), np.zeros(histogram.sum(), int)
-    for length, rank, pieces, first, sequences in plan_sequences(histogram, sizes):
-        assert rank == placed[length] and pieces % sequences == 0
+    for length, rank, pieces, first, sequences, offset in plan_sequences(histogram, sizes):
+        assert rank == placed[length] and pieces % sequences == 0 and (tokens[first : first + sequences] == offset).all()
         placed[length] += pieces
         tokens[first : first + sequences] += length * pieces // sequences
     tokens = np.trim_zeros(tokens, "b")

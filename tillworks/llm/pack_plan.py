@@ -18,13 +18,17 @@ from tillworks.llm.arrays import offsets_of
 
 
 class Placement(NamedTuple):
-    """Of the pieces of one ``length``, so many ``pieces`` from ``first_rank`` on go round a range of sequences."""
+    """Of the pieces of one ``length``, so many ``pieces`` from ``first_rank`` on go round a range of sequences.
+
+    In each of those sequences they follow one another from ``first_offset`` on.
+    """
 
     length: int
     first_rank: int
     pieces: int
     first_sequence: int
     sequences: int
+    first_offset: int
 
 
 def plan_sequences(histogram: np.ndarray, sizes: int) -> list[Placement]:
@@ -144,17 +148,17 @@ class _Plan:
 
     def add_sequences(self, count: int, slots: list[np.ndarray]) -> None:
         """Start ``count`` sequences with one piece for each slot, taken from the slot's lengths in their order."""
-        first, steps = self._start(count), []
-        for lengths in slots:
-            edges = np.minimum(offsets_of(self.unplaced[lengths]), count)
-            steps.append((edges, lengths))
-            for place in np.flatnonzero(np.diff(edges)):
-                self._place(lengths[place], first + edges[place], edges[place + 1] - edges[place], each=1)
-        # Rounding the lengths up has left some room, which the shortest of the remaining pieces can use.
-        cuts = np.unique([edge for edges, _ in steps for edge in edges])
-        used = sum(lengths[np.searchsorted(edges, cuts[:-1], "right") - 1] for edges, lengths in steps)
-        for start, stop, tokens in zip(cuts[:-1], cuts[1:], used, strict=True):
-            self._offer(self._window - tokens, first + start, stop - start)
+        while count:
+            picks = Counter()
+            for lengths in slots:
+                picks[next(length for length in lengths if self.unplaced[length] > picks[length])] += 1
+            alike = min(count, *(self.unplaced[length] // each for length, each in picks.items()))
+            first, room = self._start(alike), self._window
+            for length, each in picks.items():
+                room = self._place(length, each, room, first, alike)
+            # Rounding the lengths up has left some room, which the shortest of the remaining pieces can use.
+            self._offer(room, first, alike)
+            count -= alike
 
     def fit_rest(self) -> None:
         """Put the unplaced pieces, longest first, into the fullest sequences that have room for them."""
@@ -163,8 +167,7 @@ class _Plan:
                 room, first, count = self._tightest(length, pieces)
                 each = min(room // length, pieces)
                 filled = min(count, pieces // each)
-                self._place(length, first, filled, each)
-                self._offer(room - each * length, first, filled)
+                self._offer(self._place(length, each, room, first, filled), first, filled)
                 self._offer(room, first + filled, count - filled)
 
     def _tightest(self, length: int, pieces: int) -> tuple[int, int, int]:
@@ -187,7 +190,9 @@ class _Plan:
         self._sequences += count
         return self._sequences - count
 
-    def _place(self, length: int, first: int, sequences: int, each: int) -> None:
-        rank = self._histogram[length] - self.unplaced[length]
-        self.placements.append(Placement(*map(int, (length, rank, sequences * each, first, sequences))))
+    def _place(self, length: int, each: int, room: int, first: int, sequences: int) -> int:
+        """Put ``each`` pieces into every one of a range of sequences, and return the room that is then left."""
+        rank, offset = self._histogram[length] - self.unplaced[length], self._window - room
+        self.placements.append(Placement(*map(int, (length, rank, sequences * each, first, sequences, offset))))
         self.unplaced[length] -= sequences * each
+        return room - each * length

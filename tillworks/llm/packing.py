@@ -1,7 +1,8 @@
 """Packing documents into training sequences: `cut_pieces`, then `pack_pieces`, then `assemble_sequences`.
 
 Only documents longer than the window are cut. Spark counts the pieces by length, `pack_plan` turns that histogram
-into a plan, and each piece finds its sequence in the plan by its rank among those of its length.
+into a plan, and each piece finds its place in the plan by its rank among those of its length. Pieces are shuffled
+once, to be ranked.
 """
 
 import math
@@ -22,7 +23,7 @@ from tillworks.session import small_table
 WINDOW = 4096
 SIZES = 512
 # The pieces of one length are ranked in slices of at most about this many.
-SLICE_PIECES = 1_000_000
+SLICE_PIECES = 20_000
 MIN_SLICES = 32
 
 
@@ -73,14 +74,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     plan = F.broadcast(small_table(pieces.sparkSession, plan_sequences(histogram, min(sizes, window)), schema))
 
     turn = F.col("rank") - F.col("first_rank")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     return (
         _ranked(stored, slices=max(MIN_SLICES, math.ceil(histogram.max() / SLICE_PIECES)))
         .join(plan, "length")
         .where((turn >= 0) & (turn < F.col("pieces")))
-        .withColumn("sequence_id", F.col("first_sequence") + turn % F.col("sequences"))
-        .select("piece", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
-        .select("piece.*", "sequence_id", "offset")
+        .select(
+            "piece.*",
+            (F.col("first_sequence") + turn % F.col("sequences")).alias("sequence_id"),
+            (F.col("first_offset") + F.floor(turn / F.col("sequences")) * F.col("length")).alias("offset"),
+        )
     )
 
 

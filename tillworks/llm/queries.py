@@ -97,15 +97,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
-def packing_index(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4,096 tokens, and list where each piece lies, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """Cut documents into pieces for sequences of 4,096 tokens, each with its ``ids`` and their checksum."""
     pieces = cut_pieces(docs, Encoding.from_file(VOCABULARY, end_id=2, by_word=True))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_index` of all documents."""
-    return packing_index(read_table(spark, data_dir, "documents"))
+    """Pack all documents into training sequences, and list where each piece lies."""
+    return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
