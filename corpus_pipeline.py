@@ -11,7 +11,8 @@ from tillworks.llm.decontamination import Contamination
 from tillworks.llm.exact_dedup import drop_exact_duplicates
 from tillworks.llm.jaccard_join import JaccardJoin
 from tillworks.llm.language_id import fit_language_model, keep_known_languages
-from tillworks.llm.queries import packing_index, read_table
+from tillworks.llm.packing import pack_pieces
+from tillworks.llm.queries import checksummed_pieces, read_table
 from tillworks.scratch import checkpointed
 
 
@@ -39,8 +40,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of every row, repeated ones too, with their places. A null or empty text is one end token."""
-    return packing_index(docs)
+    """Return the pieces of every row with their token ids and their places in the sequences.
+
+    Repeated rows are packed again, and a null or empty text is one end token.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
