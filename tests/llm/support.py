@@ -48,7 +48,9 @@ def edited(text: str, seed, changes: int) -> str:
 
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def duck_rows(folder: str, table: str, statement: str) -> list[tuple]:

@@ -66,12 +66,29 @@ def test_edited_copies_are_scored_as_by_aligning_everything(spark):
 def test_odd_rows_and_an_item_copied_everywhere(spark, monkeypatch, filter_slots):
     monkeypatch.setattr("tillworks.llm.decontamination.MAX_FILTER_SLOTS", filter_slots)
     first, second = ITEMS[0][1], ITEMS[1][1]
-    rows = [(1, None), (2, ""), (3, "yes"), (4, f"{prose(4, 60_000)} {second} {first}"), (5, first), (5, first), (5, "clean")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "yes"),
+        (4, f"{prose(4, 60_000)} {second} {first}"),
+        (5, first),
+        (5, first),
+        (5, "clean"),
+    ]
     rows += [(None, second), (None, "clean too")] + [(i, f"{prose(i, 3)} {first}") for i in range(10, 300)]
     docs = documents(spark, rows)
-    result = Contamination(docs, benchmark(spark, [(0, first), (0, first), (1, second), (2, None), (3, ""), (None, "yes")]))
+    result = Contamination(
+        docs, benchmark(spark, [(0, first), (0, first), (1, second), (2, None), (3, ""), (None, "yes")])
+    )
     clean, found = (False, 0, None, 0.0), rows_of(result.per_document())
-    assert found[:7] == [(1, *clean), (2, *clean), (3, *clean), (4, True, 2, 0, 1.0), (5, *clean), *[(5, True, 1, 0, 1.0)] * 2]
+    assert found[:7] == [
+        (1, *clean),
+        (2, *clean),
+        (3, *clean),
+        (4, True, 2, 0, 1.0),
+        (5, *clean),
+        *[(5, True, 1, 0, 1.0)] * 2,
+    ]
     assert found[7:] == [*((i, True, 1, 0, 1.0) for i in range(10, 300)), (None, *clean), (None, True, 1, 1, 1.0)]
     kept = result.clean_documents()
     assert kept.columns == docs.columns

@@ -67,4 +67,6 @@ def test_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, larger_shop):
-    assert rows_of(document_copies(spark, larger_shop)) == in_order(duck_rows(larger_shop, "documents", DOCUMENT_COPIES))
+    assert rows_of(document_copies(spark, larger_shop)) == in_order(
+        duck_rows(larger_shop, "documents", DOCUMENT_COPIES)
+    )

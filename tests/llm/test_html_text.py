@@ -19,14 +19,16 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{i}">Another story that you might, perhaps, like</a></li>' for i in range(9))
 LAYOUTS = {
     "semantic": f"<header>{CHATTER}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
-    "named": f'<div id="sideBar sidebar"><p>{CHATTER}</div><div>{STORY}</div><div class="cookie-notice">{CHATTER}</div>',
+    "named": f'<div id="leftSidebar"><p>{CHATTER}</div><div>{STORY}</div><div class="cookie-notice">{CHATTER}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>(c) Mill</div>",
     "comments": f'<main><div>{STORY}</div><section id="comments"><article><p>{CHATTER}</article></section></main>',
     "interrupted": f'<article><p>{ONE}<div class="ad">Buy now</div><form><p>{CHATTER}</form><ul>{LINKS}</ul><p>{TWO}',
     "siblings": f"<div><ul>{LINKS}</ul></div><div><p>{ONE}</div><div><p>{TWO}</div>",
     "wrapped": f'<form><div class="has-sidebar"><main>{STORY}</main><div class="sidebar">Hello</div></div></form>',
+    "numbered": f'<div class="c1">Sale ends today</div><div class="c2 x3ad9">{STORY}</div><p>(c) Mill, 1999</p>',
+    "qualified": f'<div class="post has-comments tag-social">{STORY}</div><ol class="comment-list"><li>{CHATTER}</ol>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>(c) Mill</table>",
-    "unseen": f'<title>T</title><script>x="<p>no</p>"</script><!-- <p>no --><p hidden>no</p>{STORY}<style>p{{}}</style>',
+    "unseen": f'<title>T</title><script>x="<p>no"</script><!-- <p>no --><p hidden>no</p>{STORY}<style>p{{}}</style>',
 }
 
 
@@ -37,13 +39,20 @@ def test_only_the_story_is_kept(layout):
 
 def test_short_blocks_lists_links_and_references_survive():
     page = (
-        f"<article><h1>Mill</h1><section><p>{ONE}<p>Oh.</section><ul><li>a &amp; b<li>caf&eacute; &#128512; &lt;b&gt;</ul>"
+        f"<article><header><h1>Mill</h1><p>By Ann</header><section><p>{ONE}<p>Oh.</section>"
+        "<ul><li>a &amp; b<li>caf&eacute; &#128512; &lt;b&gt;</ul>"
         '<p> wa<b>ter</b>\n\t <a href="/w">wheel</a> </p><p><a href="/s">Source</a></p></article>'
     )
     assert main_text(page).split("\n") == ["Mill", ONE, "Oh.", "a & b", "café 😀 <b>", "water wheel", "Source"]
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<li>", "<td>", "</div>", "<div>", "<a href>", "<![x]>", "<!--", "&#x", "<", "a, b"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<p>", "</p>", "<li>", "<td>", "</div>", "<div>", "<a href>", "<![x]>", "<!--", "&#x", "<", "a, b"]
+        )
+    )
+)
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
@@ -54,7 +63,15 @@ def test_odd_rows(spark):
     found = extract_main_text(pages(spark, rows))
     story = len(ONE) + len(TWO) + 1
     assert found.columns == ["page_id", "url", "text", "n_chars"]
-    assert [chars for _, chars in rows_of(found, "page_id", "n_chars")] == [0, 0, 0, story, story, 1, (story + 1) * 10_000 - 1]
+    assert [chars for _, chars in rows_of(found, "page_id", "n_chars")] == [
+        0,
+        0,
+        0,
+        story,
+        story,
+        1,
+        (story + 1) * 10_000 - 1,
+    ]
     assert extract_main_text(pages(spark, [])).collect() == []
 
 

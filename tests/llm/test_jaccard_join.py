@@ -40,7 +40,9 @@ def tangled_corpus():
         for step in range(14):
             versions.append(edited(chance.choice(versions), f"{family} {step}", chance.randrange(4)))
         texts += versions
-    texts += [" ".join(prose("excerpt", 400).split()[:words]) for words in (8, 9, 10, 44, 54, 67, 84, 104, 130, 162, 400)]
+    texts += [
+        " ".join(prose("excerpt", 400).split()[:words]) for words in (8, 9, 10, 44, 54, 67, 84, 104, 130, 162, 400)
+    ]
     texts += [f"{passage} {prose(f'tail {i}', i % 20)}" for i in range(40)]
     chance.shuffle(texts)
     return list(enumerate(texts))
@@ -74,8 +76,25 @@ def test_a_crowd_of_near_copies_takes_a_link_for_each(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    rows = [(1, None), (2, None), (3, " \t"), (4, "Two words"), (5, "two\x0bWORDS "), (6, "É"), (7, "é"), (8, "a a a a a a a")]
-    rows += [(9, long), (10, edited(long, 1, 900)), (11, "twice"), (11, "twice"), (11, "other"), (None, "two words"), (None, "alone")]
+    rows = [
+        (1, None),
+        (2, None),
+        (3, " \t"),
+        (4, "Two words"),
+        (5, "two\x0bWORDS "),
+        (6, "É"),
+        (7, "é"),
+        (8, "a a a a a a a"),
+    ]
+    rows += [
+        (9, long),
+        (10, edited(long, 1, 900)),
+        (11, "twice"),
+        (11, "twice"),
+        (11, "other"),
+        (None, "two words"),
+        (None, "alone"),
+    ]
     docs = documents(spark, rows)
     join = JaccardJoin(docs)
     assert rows_of(join.groups()) == [

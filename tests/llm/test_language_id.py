@@ -31,7 +31,12 @@ def test_proportions_and_language_sets_are_recovered(spark, model):
         speech("north", 5_000) + " " + speech("south", 95_000).upper(),
     ]
     found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
-    expected = [{"north": 0.7, "east": 0.3}, {"south": 0.5, "east": 0.3, "north": 0.2}, {"south": 1}, {"south": 0.95, "north": 0.05}]
+    expected = [
+        {"north": 0.7, "east": 0.3},
+        {"south": 0.5, "east": 0.3, "north": 0.2},
+        {"south": 1},
+        {"south": 0.95, "north": 0.05},
+    ]
     for row, shares in zip(found, expected, strict=True):
         assert [part.lang for part in row.mixture] == list(shares) and row.lang_pred == next(iter(shares))
         assert dict(row.mixture) == pytest.approx(shares, abs=0.03)
@@ -39,7 +44,15 @@ def test_proportions_and_language_sets_are_recovered(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 + \u0301 3"), (4, "это совсем другой язык"), (5, "abba cab"), (5, "abba cab"), (None, "möö,1")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "12 + \u0301 3"),
+        (4, "это совсем другой язык"),
+        (5, "abba cab"),
+        (5, "abba cab"),
+        (None, "möö,1"),
+    ]
     docs = documents(spark, rows)
     found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert model.languages == ("east", "north", "south")
@@ -52,7 +65,9 @@ def test_odd_rows(spark, model):
 
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    ignorant, docs = fit_language_model(documents(spark, [], LABELLED)), documents(spark, [(1, "abc"), (2, "1"), (3, None)])
+    ignorant, docs = fit_language_model(documents(spark, [], LABELLED)), documents(
+        spark, [(1, "abc"), (2, "1"), (3, None)]
+    )
     assert set(rows_of(identify_languages(docs, ignorant), "lang_pred", "score")) == {("und", 0)}
     assert rows_of(keep_known_languages(docs, ignorant), "doc_id") == [(1,)]
 

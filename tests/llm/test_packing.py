@@ -22,7 +22,9 @@ def filled(histogram, sizes) -> np.ndarray:
     """Follow a plan, checking that it places each piece once, and return the sequences' lengths."""
     placed, tokens = np.zeros_like(histogram), np.zeros(histogram.sum(), int)
     for length, rank, pieces, first, sequences, offset in plan_sequences(histogram, sizes):
-        assert rank == placed[length] and pieces % sequences == 0 and (tokens[first : first + sequences] == offset).all()
+        assert rank == placed[length] and pieces % sequences == 0 and (
+            tokens[first : first + sequences] == offset
+        ).all()
         placed[length] += pieces
         tokens[first : first + sequences] += length * pieces // sequences
     tokens = np.trim_zeros(tokens, "b")
@@ -70,7 +72,9 @@ def test_sequences_hold_every_id_of_odd_rows(spark):
 
 
 def test_places_do_not_depend_on_partitions_and_other_columns_come_along(spark):
-    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS start", "id % 7 + 1 AS length", "'x' AS rank", "'y' AS offset")
+    pieces = spark.range(200).selectExpr(
+        "id AS doc_id", "0 AS start", "id % 7 + 1 AS length", "'x' AS rank", "'y' AS offset"
+    )
     one, other = (rows_of(pack_pieces(pieces.repartition(count), window=16)) for count in (1, 5))
     assert one == other and {row[3] for row in one} == {"x"}
 

@@ -33,7 +33,22 @@ def by_regular_expressions(doc_id, text):
 
 def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
     chance = random.Random(1)
-    parts = ["token", "SeCret", "api_key", "=", ":", " = '", '"', " ", "\n", "😀é", "AKIA", "QW12ER", "0a1b2c3d" * 2, "to\u212aen"]
+    parts = [
+        "token",
+        "SeCret",
+        "api_key",
+        "=",
+        ":",
+        " = '",
+        '"',
+        " ",
+        "\n",
+        "😀é",
+        "AKIA",
+        "QW12ER",
+        "0a1b2c3d" * 2,
+        "to\u212aen",
+    ]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [None, "", "token:secret:abcdefghij", "AKIA" + "B" * 12, prose(1, 100_000) + " passwd=" + "f" * 40]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[2])]
@@ -48,10 +63,17 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(100 + i, f"use {OWN} here", f"fork{i}", "owner0") for i in range(30)]
     rows += [(200, "password = changeme123", None, None), (201, f"token={COPIED}", "repo0", "owner0")]
     result = scan(spark, rows)
-    verdicts = rows_of(result.findings().where("doc_id IN (0, 100, 200)"), "doc_id", "repositories", "owners", "verdict")
+    verdicts = rows_of(
+        result.findings().where("doc_id IN (0, 100, 200)"), "doc_id", "repositories", "owners", "verdict"
+    )
     assert verdicts == [(0, 10, 5, "example"), (100, 30, 1, "live"), (200, 1, 1, "placeholder")]
     reported = {row.doc_id: [(s.kind, s.start, s.end) for s in row.secrets] for row in result.per_document().collect()}
-    assert [reported[i] for i in (0, 100, 200, 201)] == [[], [("opaque", 4, 28)], [("assign", 11, 22)], [("assign", 6, 30)]]
+    assert [reported[i] for i in (0, 100, 200, 201)] == [
+        [],
+        [("opaque", 4, 28)],
+        [("assign", 11, 22)],
+        [("assign", 6, 30)],
+    ]
 
 
 def test_further_kinds_span_just_their_values(spark):

@@ -61,7 +61,9 @@ def test_odd_rows_come_back_in_id_order(spark, encoding, tmp_path):
 
 def test_spans_across_blocks(spark, encoding, tmp_path):
     text = prose(1, 10_000)
-    [entry], ids = write_token_shards(documents(spark, [(1, text)]), encoding, str(tmp_path)).collect(), plain_ids(text, 1)
+    [entry], ids = write_token_shards(
+        documents(spark, [(1, text)]), encoding, str(tmp_path)
+    ).collect(), plain_ids(text, 1)
     with open_file(str(tmp_path / entry.file)) as file:
         shard = Shard(file)
         assert all(shard.ids(at, at + 3000).tolist() == ids[at : at + 3000] for at in range(0, len(ids) + 999, 999))

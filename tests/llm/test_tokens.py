@@ -11,7 +11,24 @@ from tests.llm.support import plain_ids, prose
 from tillworks.llm.queries import VOCABULARY
 from tillworks.llm.tokens import Encoding
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "ΟΔΟΣ", "İ", "'s", "it's", "<|endoftext|>", "12", "?!", "😀", "\0"]
+TRICKY = [
+    " ",
+    "\n",
+    "\x0b",
+    "\x1c",
+    "\x85",
+    "\u00a0",
+    "\u0301",
+    "ΟΔΟΣ",
+    "İ",
+    "'s",
+    "it's",
+    "<|endoftext|>",
+    "12",
+    "?!",
+    "😀",
+    "\0",
+]
 TEXTS = st.none() | st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=12).map("".join)
 
 

@@ -11,8 +11,33 @@ from tillworks.llm.statements import PAGE_VERDICTS
 from tillworks.llm.url_filter import RULE_SCHEMA, index_rules, judge_urls
 from tillworks.session import small_table
 
-HOSTS = ["org", "example.org", "A.B.Example.ORG", "myexample.org", "example.org:80", "x.com", "É.com", "big-casino.com", "occasino.net", ""]
-PATHS = ["", "/", "/es/", "/es", "/ES/a", "/en/1", "/en/19?x=/es/", "/fr/#/de/", "/de/\n", "?/de/", "/a.exe", "/a.exec", "/r?u=b://c.org/"]
+HOSTS = [
+    "org",
+    "example.org",
+    "A.B.Example.ORG",
+    "myexample.org",
+    "example.org:80",
+    "x.com",
+    "É.com",
+    "big-casino.com",
+    "occasino.net",
+    "",
+]
+PATHS = [
+    "",
+    "/",
+    "/es/",
+    "/es",
+    "/ES/a",
+    "/en/1",
+    "/en/19?x=/es/",
+    "/fr/#/de/",
+    "/de/\n",
+    "?/de/",
+    "/a.exe",
+    "/a.exec",
+    "/r?u=b://c.org/",
+]
 
 
 def rules(spark, *rows):
@@ -37,9 +62,21 @@ def test_priority_then_length_then_block_decides(spark):
         *[("b.net/x*", "allow", 0), ("B.net/*y", "block", 0)],
         *[("*.c.net/(1)+", "allow", None), (None, "allow", 9), ("net/", None, 9)],
     )
-    urls = [(1, "//a://a.net/x/long"), (2, "h://b.net/xy"), (2, "h://b.net/xy"), (None, "h://w.c.net/(1)+"), (4, "h://c.net/11")]
+    urls = [
+        (1, "//a://a.net/x/long"),
+        (2, "h://b.net/xy"),
+        (2, "h://b.net/xy"),
+        (None, "h://w.c.net/(1)+"),
+        (4, "h://c.net/11"),
+    ]
     judged = judge_urls(pages(spark, [(*row, None) for row in urls]), policy, default="review")
-    assert rows_of(judged, "page_id", "verdict") == [(1, "allow"), (2, "block"), (2, "block"), (4, "review"), (None, "allow")]
+    assert rows_of(judged, "page_id", "verdict") == [
+        (1, "allow"),
+        (2, "block"),
+        (2, "block"),
+        (4, "review"),
+        (None, "allow"),
+    ]
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):

@@ -29,7 +29,14 @@ def blocks_by_split(content: bytes, split: int) -> list[bytes]:
 def test_every_split_gives_each_record_once(split):
     # Stored without compression, these payloads show the gzip magic, a foreign member and a whole inner archive.
     noise = random.Random(1).randbytes(150_000 if split >= 100 else 300)
-    blocks = [b"", GZIP_MAGIC * 5, gzip.compress(b"other"), member(b"inner") * (2000 if split > 100 else 3), noise, b"end"]
+    blocks = [
+        b"",
+        GZIP_MAGIC * 5,
+        gzip.compress(b"other"),
+        member(b"inner") * (2000 if split > 100 else 3),
+        noise,
+        b"end",
+    ]
     assert blocks_by_split(b"".join(member(block, level=0) for block in blocks), split) == blocks
 
 
@@ -44,8 +51,22 @@ def test_damage_is_never_passed_over(split):
 
 def test_the_query_on_odd_rows(spark, tmp_path):
     long = prose(1, 300_000)
-    rows = [(3, "u", "é😀"), (2, None, "é😀"), (None, "", "é😀"), (5, "u", None), (4, "u", ""), (6, "u", long), (7, "u", long + ".")]
-    rows += [(8, "a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n"), (9, "u", "twin"), (9, "u", "twin"), (10, "u", "twin"), (10, "u", "twin")]
+    rows = [
+        (3, "u", "é😀"),
+        (2, None, "é😀"),
+        (None, "", "é😀"),
+        (5, "u", None),
+        (4, "u", ""),
+        (6, "u", long),
+        (7, "u", long + "."),
+    ]
+    rows += [
+        (8, "a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n"),
+        (9, "u", "twin"),
+        (9, "u", "twin"),
+        (10, "u", "twin"),
+        (10, "u", "twin"),
+    ]
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     originals, expected = {3: 2, None: 2, 5: 4, 10: 9}, []
     for page_id, _, html in rows:

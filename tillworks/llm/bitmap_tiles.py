@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.joins import join_back
 from tillworks.llm.tasks import Batches, Columns, map_batches
 from tillworks.scratch import checkpointed
 from tillworks.session import small_table
@@ -48,9 +49,10 @@ def similar_members(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
         return small_table(members.sparkSession, [], LINKS)
 
     tiles = _tiles(placed.join(cells, "cell").join(sets.select("node", "signature"), "node"))
-    candidates = map_batches(tiles, partial(_bound_overlaps, threshold), "a long, b long").distinct()
-    for end in "ab":
-        candidates = candidates.join(sets.select("node", "shingles").toDF(end, f"{end}_shingles"), end)
+    candidates = checkpointed(map_batches(tiles, partial(_bound_overlaps, threshold), "a long, b long").distinct())
+    for end, other in ("ab", "ba"):
+        shingles = sets.select("node", "shingles").toDF(end, f"{end}_shingles")
+        candidates = join_back(candidates, shingles, [end], spread=other, how="inner")
     return checkpointed(map_batches(candidates, partial(_intersect, threshold), LINKS))
 
 
@@ -86,7 +88,10 @@ def _tiles(placed: DataFrame) -> DataFrame:
     return (
         placed.withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
         .groupBy("cell", F.when(smaller, row).otherwise(across), F.when(smaller, across).otherwise(column))
-        .agg(F.collect_list(F.when(smaller, member)).alias("down"), F.collect_list(F.when(~smaller, member)).alias("along"))
+        .agg(
+            F.collect_list(F.when(smaller, member)).alias("down"),
+            F.collect_list(F.when(~smaller, member)).alias("along"),
+        )
         .select("down", "along")
     )
 

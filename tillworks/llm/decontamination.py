@@ -90,7 +90,8 @@ class Contamination:
             map_batches(
                 rows.withColumn("text_hash", F.xxhash64("text")),
                 partial(_cut_passages, n, share(_seed_filter(seeds))),
-                f"id {type_of(rows, 'id')}, text_hash long, origin long, passage binary, words binary, hits array<long>",
+                f"id {type_of(rows, 'id')}, text_hash long, origin long, "
+                "passage binary, words binary, hits array<long>",
             )
         )
         copies = _copies(passages, seeds, items, sensitivity).join(

@@ -6,6 +6,7 @@ together with those of its siblings that score nearly as well or read like prose
 """
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,19 +47,25 @@ CLUTTER_WORDS = COMMENT_WORDS | frozenset(
     "pager pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
+# Names that describe an element's state or topic, not what it is.
+QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)-\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 COMMAS = ",，、،"
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 SIBLING_SHARE = 0.2
+# What a sentence with two commas earns.
+PROSE_POINTS = 3
 PROSE_LINK_DENSITY = 0.25
 MENU_LINKS = 3
 MENU_LINK_DENSITY = 0.75
 
 
-def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_col: str = "html"
+) -> DataFrame:
     """Return for each row the columns ``keep``, the page's main ``text`` and its length ``n_chars``.
 
     Blocks are trimmed, have their white space collapsed and are joined by line feeds. A page that is null, empty or
@@ -80,10 +87,13 @@ def _extract(batches: Batches) -> Iterator[Columns]:
 class _Element:
     tag: str
     parent: "_Element | None" = None
+    classes: str = ""
     names: frozenset[str] = frozenset()
     # The nearest element, this one included, that starts a block of text.
     block: "_Element | None" = None
     in_link: bool = False
+    # In an article's own header only the headline is kept, not its byline or buttons.
+    headings_only: bool = False
     dropped: bool = False
     holds_landmark: bool = False
     chars: int = 0
@@ -102,7 +112,7 @@ class _Element:
 
     @property
     def score(self) -> float:
-        weight = 3 if self.tag in ("article", "main") else 1.5 if self.names & ARTICLE_WORDS else 1
+        weight = 3 if self.tag == "article" else 1.5 if self.tag == "main" or self.names & ARTICLE_WORDS else 1
         return self.points * weight * (1 - self.link_density)
 
 
@@ -128,19 +138,26 @@ class _Page(HTMLParser):
             self._end_block()
             while tag != "br" and self._open.block.tag in ("p", *ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._open.block.tag)
-        if tag in VOID:
-            return
-        parent, given = self._open, {name: value or "" for name, value in attrs}
-        label = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset() if tag in ("html", "body") else frozenset(map(str.lower, NAME_WORD.findall(label)))
-        hidden = "hidden" in given or given.get("aria-hidden") == "true" or HIDING_STYLE.search(given.get("style", ""))
-        inline_clutter = tag not in BLOCKS and names & (CLUTTER_WORDS - COMMENT_WORDS)
-        element = _Element(tag, parent, names, in_link=parent.in_link or (tag == "a" and "href" in given))
-        element.dropped = bool(parent.dropped or tag in UNSEEN or tag in PAGE_FURNITURE or hidden or inline_clutter)
+        if tag not in VOID:
+            self._open = self._child(tag, {name: value or "" for name, value in attrs})
+            self.elements.append(self._open)
+            self._open_tags[tag] += 1
+
+    def _child(self, tag: str, given: dict[str, str]) -> _Element:
+        parent, names = self._open, frozenset() if tag in ("html", "body") or not given else _names(given)
+        in_article = self._open_tags["article"] or names & (ARTICLE_WORDS - {"main"})
+        heads_article = bool(in_article and (tag == "header" or "header" in names))
+        element = _Element(tag, parent, given.get("class", ""), names - {"header"} if heads_article else names)
         element.block = element if tag in BLOCKS else parent.block
-        self.elements.append(element)
-        self._open = element
-        self._open_tags[tag] += 1
+        element.in_link = parent.in_link or (tag == "a" and "href" in given)
+        element.headings_only = parent.headings_only or heads_article
+
+        hidden = "hidden" in given or given.get("aria-hidden") == "true" or HIDING_STYLE.search(given.get("style", ""))
+        furniture = tag in PAGE_FURNITURE and not heads_article
+        # Highlighted source code names its parts with the same words.
+        inline_clutter = tag not in BLOCKS and element.names & CLUTTER_WORDS and not self._open_tags["pre"]
+        element.dropped = bool(parent.dropped or tag in UNSEEN or furniture or hidden or inline_clutter)
+        return element
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
@@ -153,7 +170,7 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open.dropped:
+        if not self._open.dropped and (not self._open.headings_only or self._open.block.tag in HEADINGS):
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if self._open.in_link else 0
 
@@ -163,6 +180,11 @@ class _Page(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    label = QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    return frozenset(word.lower().rstrip(string.digits) for word in NAME_WORD.findall(label))
+
+
 def main_text(html: str) -> str:
     """Return the main text of one page."""
     page = _Page(html)
@@ -199,12 +221,13 @@ def _measure(page: _Page) -> None:
 
 
 def _drop_clutter(page: _Page) -> None:
-    """Drop forms and what is named as clutter, but not a wrapper of the page such as ``has-sidebar``."""
+    """Drop forms and what is named as clutter, but not a wrapper that holds the headline and most of the text."""
     root = page.elements[0]
     for element in page.elements[1:]:
         wraps_page = element.holds_landmark and 2 * element.chars > root.chars and not element.names & COMMENT_WORDS
-        is_clutter = (element.tag == "form" or element.names & CLUTTER_WORDS) and not wraps_page
-        element.dropped |= bool(element.parent.dropped or is_clutter)
+        # A heading's id is usually made from its own words.
+        named = element.names & CLUTTER_WORDS and (element.classes or element.tag not in HEADINGS)
+        element.dropped |= bool(element.parent.dropped or ((element.tag == "form" or named) and not wraps_page))
 
 
 def _award_points(page: _Page) -> None:
@@ -238,6 +261,9 @@ def _belongs(sibling: _Element, best: _Element) -> bool:
     if best.tag in ("article", "main"):
         # The author has marked where the article ends, so only another part of the same kind can continue it.
         return sibling.tag == best.tag and sibling.score >= SIBLING_SHARE * best.score
-    if sibling.tag in PARAGRAPHS or sibling.tag in PROSE_GROUPS or (best.names and sibling.names == best.names):
+    if sibling.tag in HEADINGS or (best.classes and sibling.classes == best.classes):
         return True
-    return sibling.score >= SIBLING_SHARE * best.score
+    if sibling.tag in PARAGRAPHS or sibling.tag in PROSE_GROUPS:
+        # A short line loose in the body is a credit or a notice, whereas in a container it is part of the story.
+        return sibling.parent.tag != "body" or sibling.points >= PROSE_POINTS
+    return sibling.score >= max(SIBLING_SHARE * best.score, PROSE_POINTS)

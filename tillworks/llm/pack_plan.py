@@ -14,8 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillworks.llm.arrays import offsets_of
-
 
 class Placement(NamedTuple):
     """Of the pieces of one ``length``, so many ``pieces`` from ``first_rank`` on go round a range of sequences.

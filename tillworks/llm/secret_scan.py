@@ -101,7 +101,7 @@ class SecretScan:
         return self._judged().select(self._id, *columns)
 
     def per_document(self) -> DataFrame:
-        """One row for each input row: its id and the ``secrets`` to redact, by start and then in the order of `KINDS`."""
+        """One row for each input row: its id and the ``secrets`` to redact, by start and then as in `KINDS`."""
         reported = self._judged().where((F.col("precedence") < len(BASE_KINDS)) | (F.col("verdict") == "live"))
         secret = F.struct("start", "precedence", "kind", "end", "verdict")
         found = reported.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))

@@ -77,7 +77,9 @@ class ShingleCensus:
             documents = scanned.where("row IS NOT NULL").withColumn("rank", rank)
             sets = documents.where("size > 0").groupBy("digest", "size")
             shared = exchange.deliver(
-                scanned.where("bucket IS NOT NULL"), _families, "holder long, frequency long, family long, shingles long"
+                scanned.where(
+                    "bucket IS NOT NULL"
+                ), _families, "holder long, frequency long, family long, shingles long"
             )
             kept, sets, shared = side_by_side(
                 rows.sparkSession,
