@@ -23,7 +23,10 @@ pytestmark = pytest.mark.usefixtures("spark")
 @pytest.fixture
 def clean_shop(tmp_path):
     tables = {"raw_products": [product(1)], "raw_orders": [order(1, headline=1)], "raw_order_items": [line(1, 1, 1)]}
-    feeds = {"order_item_changes": [change(1, 1, line(1, 1, 1, 25.0))], "product_changes": [change(1, 1, product(1, "New"))]}
+    feeds = {
+        "order_item_changes": [change(1, 1, line(1, 1, 1, 25.0))],
+        "product_changes": [change(1, 1, product(1, "New"))],
+    }
     return write_tables(tmp_path / "shop", **tables, **feeds)
 
 
@@ -166,6 +169,8 @@ def test_a_stream_drains_its_feed(spark, clean_shop, tmp_path):
 
 def test_a_trained_model_scores(spark, clean_shop, tmp_path):
     run("train", "refund_risk", "--source", clean_shop, "--model-path", tmp_path / "model")
-    run("score", "refund_risk", "--source", clean_shop, "--model-path", tmp_path / "model", "--save", tmp_path / "store")
+    run(
+        "score", "refund_risk", "--source", clean_shop, "--model-path", tmp_path / "model", "--save", tmp_path / "store"
+    )
     [(chance,)] = rows_of(Store(spark, str(tmp_path / "store")).read("refund_risk_scores"), "refund_probability")
     assert 0 < chance < 0.5

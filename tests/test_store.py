@@ -92,7 +92,9 @@ def test_merges_deletions_and_returns_in_any_order(spark, tmp_path, monkeypatch,
         upserts, keys = (rows.where(F.col("id").isin(ids)) for ids in (named[:8], named))
         store.publish(store.draft_merge("t", upserts, ["id"], replacing=keys))
         expected = {n: note for n, note in expected.items() if n not in named} | dict.fromkeys(named[:8], str(step))
-    assert rows_of(Store(spark, str(tmp_path)).read("t")) == rows_of(spark.table("merged.t")) == sorted(expected.items())
+    assert rows_of(
+        Store(spark, str(tmp_path)).read("t")
+    ) == rows_of(spark.table("merged.t")) == sorted(expected.items())
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):

@@ -100,7 +100,9 @@ def test_scattered_refunds_write_rows_in_proportion_to_the_load(spark, larger_sh
 
 
 def test_corrections_in_any_order_and_after_a_stop_end_as_a_full_build(spark, odd_shop, store, monkeypatch):
-    source, names = open_source(spark, odd_shop), {f"raw_{name}": name for name in ("orders", "order_items", "products")}
+    source, names = open_source(spark, odd_shop), {
+        f"raw_{name}": name for name in ("orders", "order_items", "products")
+    }
     newest = {feed: newest_first_then_all(source.read(feed))[0] for feed in ("order_item_changes", "product_changes")}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("tillworks.plans.corrections._draft_marts", lambda *_: 1 / 0)

@@ -35,13 +35,21 @@ def test_a_future_dated_row_hides_no_stall(spark, tmp_path):
 
 def test_each_refund_gets_the_context_of_its_sale(spark, tmp_path):
     refunds = [refund(1, 1, 2.505, "2025-01-20"), refund(2, 1, 3.0, "2025-02-01")]
-    shop = write_tables(tmp_path, raw_orders=[order(5, 8)], raw_order_items=[line(1, 5, 7)], raw_order_item_refunds=refunds)
-    found = rows_of(fct_refunds(spark, shop), "order_item_refund_id", "order_id", "user_id", "product_id", "refund_amount_usd")
+    shop = write_tables(
+        tmp_path, raw_orders=[order(5, 8)], raw_order_items=[line(1, 5, 7)], raw_order_item_refunds=refunds
+    )
+    found = rows_of(
+        fct_refunds(spark, shop), "order_item_refund_id", "order_id", "user_id", "product_id", "refund_amount_usd"
+    )
     assert found == [(1, 5, 8, 7, Decimal("2.51")), (2, 5, 8, 7, 3)]
 
 
 def test_history_leaves_out_a_change_overridden_at_the_same_instant(spark, tmp_path):
-    changes = [change(3, 9, product(1, "Last")), change(1, 2, product(1, "Typo")), *[change(2, 2, product(1, "Fixed"))] * 2]
+    changes = [
+        change(3, 9, product(1, "Last")),
+        change(1, 2, product(1, "Typo")),
+        *[change(2, 2, product(1, "Fixed"))] * 2,
+    ]
     shop = write_tables(tmp_path, raw_products=[product(1, "First")], product_changes=changes)
     assert rows_of(dim_product_history(spark, shop), "product_name", "valid_from", "valid_to", "is_current") == [
         ("First", None, at("2026-04-02"), False),

@@ -69,7 +69,9 @@ def forecast_demand(weekly: DataFrame, products: DataFrame, first_week: date, ho
         .agg(F.sum(F.col("units") * F.pow(decay, -week)).alias("smoothed"), F.min(week).alias("first_sold"))
         .join(products, "product_id", "right")
         .withColumn("age", F.least(age, F.lit(len(ages))))
-        .join(small_table(weekly.sparkSession, zip(ages, offered, strict=True), "age int, offered double"), "age", "left")
+        .join(
+            small_table(weekly.sparkSession, zip(ages, offered, strict=True), "age int, offered double"), "age", "left"
+        )
         .select("product_id", or_zero(ratio("smoothed", "offered")).alias("share"))
     )
     whole = shares.agg(F.sum("share")).first()[0]

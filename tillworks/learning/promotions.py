@@ -134,9 +134,10 @@ def uplifts(fact: DataFrame, groups: DataFrame, diversion: float | None = None)
 
     at_stake = F.sum(_at_stake())
     # Units are Poisson counts, both in the promotion and in the ordinary weeks behind its baseline.
+    earned, usual = (F.sum(F.abs(f"{kind}profit") + F.abs(f"{kind}addon_profit")) for kind in ("", "usual_"))
     variance = (
-        ratio(F.sum(F.col("profit") + F.col("addon_profit")) ** 2, F.sum("units"))
-        + ratio(F.sum(F.col("usual_profit") + F.col("usual_addon_profit")) ** 2, F.max("ordinary_units"))
+        ratio(F.greatest(earned, usual) ** 2, F.sum("units"))
+        + ratio(usual**2, F.max("ordinary_units"))
         + (diversion_error * at_stake) ** 2
     )
     reason = first_label({"no_control": F.some(F.isnull("control")), "no_baseline": F.some(F.isnull("usual_units"))})

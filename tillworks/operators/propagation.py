@@ -28,7 +28,7 @@ EXTRAPOLATED_PASSES = 8
 ROUNDING_NOISE = 1e-14
 
 
-def propagate(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_rounds: int = 100) -> DataFrame:
+def propagate(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_rounds: int = 100) -> DataFrame:
     """Find each node's ``value``: its ``base`` plus, over its links, ``weight`` times the ``origin``'s value.
 
     ``nodes`` has the columns ``node`` and ``base``; ``links`` has ``node``, ``origin`` and ``weight``, both ends
@@ -85,7 +85,9 @@ def _round(state: DataFrame, routes: DataFrame) -> DataFrame:
     flows = [f"flow_{number}" for number in range(PASSES_PER_ROUND + 1)]
     lack = F.col("base") + F.col("inflow") - F.col("value")
     state = _passed(state.select("node", "base", "value"), routes, "value", "inflow").select(
-        "node", "base", "value", F.when(F.abs(lack) > ROUNDING_NOISE * F.abs("value"), lack).otherwise(0).alias(flows[0])
+        "node", "base", "value", F.when(
+            F.abs(lack) > ROUNDING_NOISE * F.abs("value"), lack
+        ).otherwise(0).alias(flows[0])
     )
     for number, (sent, received) in enumerate(pairwise(flows), start=1):
         state = _passed(state, routes, sent, received)

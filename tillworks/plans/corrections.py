@@ -109,7 +109,9 @@ def _restated_summary(summary: DataFrame, before: Shop, after: Shop, moved: Data
     months = [str(month) for (month,) in moved.selectExpr(by_month("date_key")).distinct().collect()]
     is_touched = F.expr(in_months("created_at", months))
     renamed = after.products.join(names, "product_name", "left_semi")
-    affected = stack([after.lines.where(is_touched), after.lines.where(~is_touched).join(renamed, "product_id", "semi")])
+    affected = stack(
+        [after.lines.where(is_touched), after.lines.where(~is_touched).join(renamed, "product_id", "semi")]
+    )
     kept = summary.where(f"NOT {in_months('month', months)}").join(names, "product_name", "left_anti")
     return stack([stamped_monthly_sales(affected, after.products), kept])
 

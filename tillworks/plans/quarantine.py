@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.errors import CheckError
 from tillworks.functions.columns import first_label
 from tillworks.functions.dates import date_of
-from tillworks.models.shop import FACT_TABLE, Shop
+from tillworks.models.shop import FACT_TABLE, PARTITIONINGS, Shop
 from tillworks.models.star import in_calendar, lines_with_refunds, with_measures
 from tillworks.operators.frames import stack
 from tillworks.quality.checks import describe_failures
@@ -73,7 +73,8 @@ def build_with_quarantine(source: Source, target: Store) -> None:
             {
                 FACT_TABLE: with_measures(screened.where(is_published)),
                 QUARANTINE_TABLE: shop["raw_order_items"].join(held_back, "order_item_id"),
-            }
+            },
+            PARTITIONINGS,
         )
 
     # The row-count check then confirms that every line outside the quarantine reached the fact.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import first_label, or_zero
+from tillworks.functions.columns import first_label, or_zero, ratio
 from tillworks.functions.dates import date_of
 from tillworks.models.star import CALENDAR_START, date_dimension
 from tillworks.operators.frames import labelled, stack
@@ -17,6 +17,9 @@ from tillworks.sources.schemas import LINES, ORDERS, PAGEVIEWS, REFUNDS, SESSION
 # The tables that gain rows every day.
 DAILY_TABLES = tuple(table.name for table in (ORDERS, LINES, REFUNDS, SESSIONS, PAGEVIEWS))
 COMPARED_WEEKS = 4
+# The last few days show the season. Its sway is limited, so that a long outage never comes to look usual.
+SEASON_DAYS = 5
+MAX_SEASON_FACTOR = 2.0
 
 
 def freshness(rows: DataFrame, as_of: date, allowed_days: int) -> DataFrame:
@@ -42,8 +45,9 @@ def daily_volumes(source: Source, first: date, last: date) -> DataFrame:
 
 
 def unusual_volumes(volumes: DataFrame, drop_factor: float, surge_factor: float) -> DataFrame:
-    """Keep the days with so many times fewer or more rows than the median of the same weekday in the weeks before.
+    """Keep the days with so many times fewer or more rows than usual.
 
+    Usual is the median of the same weekday in the weeks before, scaled by how the last days compared with theirs.
     A table's history starts with its first whole week of daily deliveries, so neither the years before the shop
     opened nor stray early rows count. The gap must also be four times what chance would explain, which keeps quiet
     tables from raising alarms.
@@ -53,12 +57,17 @@ def unusual_volumes(volumes: DataFrame, drop_factor: float, surge_factor: float)
     same_weekday = Window.partitionBy("table_name", F.weekday("date_key")).orderBy("date_key")
     earlier = same_weekday.rowsBetween(-COMPARED_WEEKS, -1)
     has_history = F.count("*").over(earlier) == COMPARED_WEEKS
+    season = F.percentile(ratio(rows, "weekday_rows"), 0.5).over(by_day.rowsBetween(-SEASON_DAYS, -1))
+    season = F.least(F.greatest(F.coalesce(season, F.lit(1)), F.lit(1 / MAX_SEASON_FACTOR)), F.lit(MAX_SEASON_FACTOR))
     return (
         volumes.withColumn("starts_whole_week", F.count_if(rows > 0).over(by_day.rowsBetween(0, 6)) == 7)
         .withColumn("is_regular", F.max("starts_whole_week").over(by_day))
         .where("is_regular")
-        .select(*volumes.columns, F.when(has_history, F.percentile(rows, 0.5).over(earlier)).alias("usual_rows"))
-        .withColumn("anomaly", first_label({"drop": rows * drop_factor <= usual, "surge": rows >= usual * surge_factor}))
+        .withColumn("weekday_rows", F.when(has_history, F.percentile(rows, 0.5).over(earlier)))
+        .select(*volumes.columns, (F.col("weekday_rows") * season).alias("usual_rows"))
+        .withColumn(
+            "anomaly", first_label({"drop": rows * drop_factor <= usual, "surge": rows >= usual * surge_factor})
+        )
         .where(F.col("anomaly").isNotNull() & (usual > 0) & (F.abs(rows - usual) > 4 * F.sqrt(rows + usual)))
     )
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillworks.functions.columns import literal, quoted
+from tillworks.functions.ids import distinct_in_block, id_block
 from tillworks.functions.money import TOTAL
 from tillworks.operators.frames import labelled, stack
 from tillworks.sources.locations import open_raw
@@ -69,11 +71,20 @@ def _only_if(applies: bool, aggregate: str, kind: str) -> str:
 def table_shape(rows: DataFrame) -> DataFrame:
     """Return one row: a table's columns, rows, distinct values of its first column, and null cells."""
     nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
-    return rows.selectExpr(
-        f"{len(rows.columns)} AS column_count",
-        "count(*) AS row_count",
-        f"count(DISTINCT {quoted(rows.columns[0])}) AS distinct_keys",
-        f"coalesce(sum({nulls}), 0) AS null_cells",
+    key = quoted(rows.columns[0])
+    if isinstance(rows.schema[0].dataType, T.IntegralType):
+        group, distinct = id_block(key), distinct_in_block(key)
+    else:
+        group, distinct = F.col(key), F.least(F.count(key), F.lit(1))
+    return (
+        rows.groupBy(group.alias("_group"))
+        .agg(F.count("*").alias("rows"), distinct.alias("keys"), F.expr(f"sum({nulls}) AS nulls"))
+        .selectExpr(
+            f"{len(rows.columns)} AS column_count",
+            "coalesce(sum(rows), 0) AS row_count",
+            "coalesce(sum(keys), 0) AS distinct_keys",
+            "coalesce(sum(nulls), 0) AS null_cells",
+        )
     )
 
 

@@ -11,13 +11,19 @@ WITH volume AS (
             PARTITION BY table_name ORDER BY date_key ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING
         ) = 7
     ) GROUP BY ALL
-), compared AS (
-    SELECT * EXCLUDE (opened), median(row_count) OVER earlier AS usual_rows
+), by_weekday AS (
+    SELECT * EXCLUDE (opened), median(row_count) OVER earlier AS weekday_rows
     FROM volume JOIN opening USING (table_name) WHERE date_key >= opened
     WINDOW earlier AS (
         PARTITION BY table_name, isodow(date_key) ORDER BY date_key ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
     )
     QUALIFY count(*) OVER earlier = 4
+), compared AS (
+    SELECT * EXCLUDE (weekday_rows), weekday_rows * least(greatest(coalesce(
+        median(row_count / nullif(weekday_rows, 0)) OVER (
+            PARTITION BY table_name ORDER BY date_key ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
+        ), 1), 0.5), 2) AS usual_rows
+    FROM by_weekday
 )
 SELECT *, if(row_count < usual_rows, 'drop', 'surge') AS anomaly FROM compared
 WHERE usual_rows > 0 AND (row_count * 1.75 <= usual_rows OR row_count >= usual_rows * 1.75)

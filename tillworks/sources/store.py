@@ -17,7 +17,7 @@ import threading
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,9 +133,16 @@ class Store:
         base, (version, folder) = self._tables.get(name), self._write(name, empty, rows)
         return Draft(name, version, base, (folder,))
 
+    def draft_counted(self, name: str, rows: DataFrame) -> tuple[Draft, int]:
+        """Draft a whole new table, and count its rows as they are written."""
+        written = Observation()
+        return self.draft(name, rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
     def draft_all(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> list[Draft]:
         """Draft several whole tables side by side."""
-        return concurrently(self.spark, lambda name: self.draft(name, tables[name], (partition_by or {}).get(name)), tables)
+        return concurrently(
+            self.spark, lambda name: self.draft(name, tables[name], (partition_by or {}).get(name)), tables
+        )
 
     def draft_append(self, name: str, rows: DataFrame) -> Draft:
         """Draft a table with ``rows`` added."""
@@ -213,9 +220,10 @@ class Store:
         return self.read_draft(draft)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
-        """Replace a table's rows and schema at once, and measure the stored copy."""
-        stored = self.materialize(name, rows)
-        return Written(name, stored.count(), len(stored.inputFiles()))
+        """Replace a table's rows and schema at once, and say how much was written."""
+        draft, count = self.draft_counted(name, rows)
+        self.publish(draft)
+        return Written(name, count, len(draft.written[0].names("*.parquet")))
 
     def compact(self, name: str) -> None:
         """Rewrite the partitions that appends and merges have left in many files, folding their removals in."""
