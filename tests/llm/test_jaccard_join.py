@@ -74,6 +74,12 @@ def test_a_crowd_of_near_copies_takes_a_link_for_each(spark, monkeypatch):
     assert sum(counts) < 3 * len(rows)
 
 
+def test_texts_that_only_share_a_long_passage_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(bitmap_tiles, "_tiles", None)
+    rows = [(i, f"{prose('passage', 104)} {prose(i, 18)}") for i in range(300)]
+    assert rows_of(JaccardJoin(documents(spark, rows)).groups()) == [(i, 118, i) for i in range(300)]
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [

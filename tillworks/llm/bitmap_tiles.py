@@ -66,7 +66,7 @@ def _placed(members: DataFrame, threshold: Fraction) -> DataFrame:
         return F.floor(F.log(max(float(1 / threshold), 1.1), size))
 
     size = F.col("size")
-    smaller = members.where(_suffices(F.col("remaining"), 2 * size, threshold)).withColumns(
+    smaller = members.where(suffices(F.col("remaining"), 2 * size, threshold)).withColumns(
         {"smaller": F.lit(True), "band": band(size), "part": F.col("active")}
     )
     least_partner = F.ceil(size * threshold.numerator / threshold.denominator)
@@ -96,7 +96,7 @@ def _tiles(placed: DataFrame) -> DataFrame:
     )
 
 
-def _suffices(overlap, total_size, threshold: Fraction):
+def suffices(overlap, total_size, threshold: Fraction):
     """Whether two sets whose sizes add up to ``total_size`` are similar, in integers; for columns or arrays."""
     return overlap * (threshold.numerator + threshold.denominator) >= total_size * threshold.numerator
 
@@ -120,7 +120,7 @@ def _tile_candidates(down: list[dict], along: list[dict], threshold: Fraction) -
     )
     a, b = np.arange(len(down))[:, None], np.arange(len(down), len(members))
     hopeful = (label[a] != label[b]) & np.where(size[a] == size[b], node[a] < node[b], size[a] < size[b])
-    hopeful &= _suffices(np.minimum(remaining[a], remaining[b]), size[a] + size[b], threshold)
+    hopeful &= suffices(np.minimum(remaining[a], remaining[b]), size[a] + size[b], threshold)
     if not hopeful.any():
         return []
 
@@ -132,7 +132,7 @@ def _tile_candidates(down: list[dict], along: list[dict], threshold: Fraction) -
         others = b[hopeful[one]]
         differing = np.bitwise_count(bitmaps[one] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
         total = size[one] + size[others]
-        pairs += [(node[one], other) for other in node[others[_suffices((total - differing) // 2, total, threshold)]]]
+        pairs += [(node[one], other) for other in node[others[suffices((total - differing) // 2, total, threshold)]]]
     return pairs
 
 
@@ -142,6 +142,6 @@ def _intersect(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
         for pair, sets in enumerate(zip(batch["a_shingles"], batch["b_shingles"], strict=True)):
             a, b = (np.frombuffer(shingles.as_py(), np.uint64) for shingles in sets)
             shared[pair], total[pair] = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a), len(a) + len(b)
-        linked = np.flatnonzero(_suffices(shared, total, threshold))
+        linked = np.flatnonzero(suffices(shared, total, threshold))
         ends = {end: batch[end].take(linked) for end in "ab"}
         yield {**ends, "shared": shared[linked], "jaccard": (shared / (total - shared))[linked]}

@@ -12,7 +12,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.bitmap_tiles import signature, similar_members
+from tillworks.llm.bitmap_tiles import signature, similar_members, suffices
 from tillworks.llm.joins import join_back, keep_rows
 from tillworks.llm.shingles import ShingleCensus, set_digest, shingle_sets
 from tillworks.llm.tasks import Batches, Columns, map_batches, text_chunks
@@ -49,7 +49,7 @@ class JaccardJoin:
         rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
         with session_settings(docs.sparkSession, PROMPT_CLEANUP):
             self._census = ShingleCensus.of(rows, shingle_words, self._threshold)
-            self._members = _family_members(self._census.prefixes)
+            self._members = _family_members(self._census.prefixes, self._threshold)
             self._sets = _member_sets(rows, shingle_words, self._census.sets.join(self._members, "node", "left_semi"))
 
     def groups(self) -> DataFrame:
@@ -106,14 +106,25 @@ class JaccardJoin:
         return components if further.isEmpty() else connected_components(to_hubs.union(further))
 
 
-def _family_members(prefixes: DataFrame) -> DataFrame:
-    """Keep the families that come early in several sets, and name each one's most typical member its ``hub``."""
+def _family_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keep the families that come early in several sets, and name each one's most typical member its ``hub``.
+
+    Members with too few shingles remaining to link even with the family's smallest possible partner are left out.
+    So pages that all carry one long passage, but differ enough in the rest, are never compared.
+    """
+    remaining, size = F.col("remaining"), F.col("size")
     hubs = (
         prefixes.groupBy("family")
-        .agg(F.max_by("node", F.struct("typical", "node")).alias("hub"), F.count("*").alias("members"))
-        .where("members > 1")
+        .agg(
+            F.max_by("node", F.struct("typical", "node")).alias("hub"),
+            F.min(F.when(suffices(remaining, 2 * size, threshold), size)).alias("least_size"),
+            F.count("*").alias("members"),
+        )
+        .where("members > 1 AND least_size IS NOT NULL")
     )
-    return checkpointed(prefixes.join(checkpointed(hubs), "family").drop("typical", "members"))
+    hopeful = suffices(remaining, size + F.col("least_size"), threshold)
+    members = prefixes.join(checkpointed(hubs), "family").where(hopeful)
+    return checkpointed(members.select("family", "node", "size", "remaining", "hub"))
 
 
 def _member_sets(rows: DataFrame, n: int, wanted: DataFrame) -> DataFrame:
