@@ -14,6 +14,7 @@ from tillworks.plans.replication import load_warehouse
 from tillworks.session import small_table
 from tillworks.sources.jdbc import JdbcDatabase
 from tillworks.sources.locations import open_source
+from tillworks.sources.schemas import ID, TEXT, Table
 from tillworks.sources.store import Store
 
 
@@ -73,3 +74,16 @@ def test_tables_are_discovered_and_copied_even_when_empty(spark, database, tmp_p
     monkeypatch.setenv("TILLWORKS_SOURCE_SCHEMA", "shop")
     loads = load_warehouse(open_source(spark, database.url), Store(spark, str(tmp_path)))
     assert [(load.table, load.rows) for load in loads] == [("EMPTY", 0), ("NOTES", 1)]
+
+
+def test_a_refill_that_the_database_refuses_keeps_the_old_rows(spark, database):
+    database.declare(Table("notes", {"id": ID, "note": TEXT}, key=("id",)))
+    database.refill("notes", small_table(spark, [("old", 1, 0)], "note string, id long, extra int"))
+    with pytest.raises(LoadError):
+        database.refill("notes", small_table(spark, [(2, "a"), (2, "b")], "id long, note string"))
+    assert rows_of(database.read("notes")) == [(1, "old")]
+
+
+def test_where_ddl_commits_at_once_tables_swap_in_one_statement(spark):
+    statements = JdbcDatabase(spark, "jdbc:mysql://db.invalid/shop")._swap_statements("new", "t", replaces=True)
+    assert statements == ["RENAME TABLE `t` TO `new_old`, `new` TO `t`", "DROP TABLE `new_old`"]
