@@ -12,11 +12,13 @@ from tests.support import rows_of
 from tillworks.llm.html_text import extract_main_text, main_text
 from tillworks.llm.queries import page_texts
 
+# The story and its readers' remarks are made up for the test.
 ONE = "The mill stood by the river, grey and tall, for two hundred years."
 TWO = "Then, one spring, the water rose and carried the wheel away."
 CHATTER = "Well, I never, what a story, thanks so much for sharing it, truly, I mean it. " * 5
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{i}">Another story that you might, perhaps, like</a></li>' for i in range(9))
+REMARK = '<div><a href="/kim">Kim</a><p>What a story, and so well told.</p></div>'
 LAYOUTS = {
     "semantic": f"<header>{CHATTER}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
     "named": f'<div id="leftSidebar"><p>{CHATTER}</div><div>{STORY}</div><div class="cookie-notice">{CHATTER}</div>',
@@ -27,6 +29,7 @@ LAYOUTS = {
     "wrapped": f'<form><div class="has-sidebar"><main>{STORY}</main><div class="sidebar">Hello</div></div></form>',
     "numbered": f'<div class="c1">Sale ends today</div><div class="c2 x3ad9">{STORY}</div><p>(c) Mill, 1999</p>',
     "qualified": f'<div class="post has-comments tag-social">{STORY}</div><ol class="comment-list"><li>{CHATTER}</ol>',
+    "unnamed comments": f'<div class="c1">{STORY}</div><div class="c2">{REMARK * 2}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>(c) Mill</table>",
     "unseen": f'<title>T</title><script>x="<p>no"</script><!-- <p>no --><p hidden>no</p>{STORY}<style>p{{}}</style>',
 }
@@ -37,6 +40,12 @@ def test_only_the_story_is_kept(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}</body></html>") == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("part", ["<div>{}</div>", "<section><p>{}</p></section>"])
+def test_a_short_part_stays_beside_a_long_one(part):
+    long = " ".join([ONE] * 20)
+    assert main_text(f"<body><div>{part.format(long)}{part.format('Oh.')}</div><div>(c) Mill</div>") == f"{long}\nOh."
+
+
 def test_short_blocks_lists_links_and_references_survive():
     page = (
         f"<article><header><h1>Mill</h1><p>By Ann</header><section><p>{ONE}<p>Oh.</section>"
@@ -75,6 +84,18 @@ def test_odd_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def test_what_cannot_be_decoded_becomes_a_replacement_character(spark):
+    # Deliberately corrupted for the test.
+    page = spark.sql("SELECT 1 AS page_id, 'u' AS url, concat('<p>a', string(X'FF'), '&#', repeat('9', 5000)) AS html")
+    assert extract_main_text(page).first().text == "a\ufffd\ufffd"
+
+
+def test_the_first_of_two_equal_articles_wins():
+    assert main_text(
+        "<div><article><p>First one</article></div><div><article><p>Other one</article></div>"
+    ) == "First one"
+
+
 def test_the_sample_pages_give_their_articles(spark, larger_shop):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])

@@ -5,11 +5,12 @@ container's points are discounted by the share of its text that lies in links. T
 together with those of its siblings that score nearly as well or read like prose.
 """
 
+import operator
 import re
 import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,7 @@ NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 # Names that describe an element's state or topic, not what it is.
 QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)-\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 
 COMMAS = ",，、،"
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -69,11 +71,11 @@ def extract_main_text(
     """Return for each row the columns ``keep``, the page's main ``text`` and its length ``n_chars``.
 
     Blocks are trimmed, have their white space collapsed and are joined by line feeds. A page that is null, empty or
-    all clutter gives an empty text. Pages of any length or depth are read whole, and broken markup is tolerated. Of
-    equally good containers the first wins. Null ids and repeated rows come back as they are, other columns are
-    ignored, and no rows give no rows. Nothing is shuffled.
+    all clutter gives an empty text. Pages of any length or depth are read whole, and broken markup or UTF-8 is
+    tolerated. Of equally good containers the first wins. Null ids and repeated rows come back as they are, other
+    columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
-    rows = pages.select(F.struct(*keep).alias("kept"), pages[html_col].alias("text"))
+    rows = pages.select(F.struct(*keep).alias("kept"), F.make_valid_utf8(pages[html_col]).alias("text"))
     extracted = map_batches(rows, _extract, f"kept {type_of(rows, 'kept')}, text string")
     return extracted.select("kept.*", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -99,7 +101,9 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    points: float = 0.0
+    # The points of the paragraphs that lie so many levels down, and the tag of the last of them.
+    points: list[float] = field(default_factory=lambda: [0.0] * len(SHARE_BY_LEVEL))
+    paragraph_tag: str = ""
 
     @property
     def link_density(self) -> float:
@@ -113,7 +117,7 @@ class _Element:
     @property
     def score(self) -> float:
         weight = 3 if self.tag == "article" else 1.5 if self.tag == "main" or self.names & ARTICLE_WORDS else 1
-        return self.points * weight * (1 - self.link_density)
+        return sum(map(operator.mul, self.points, SHARE_BY_LEVEL)) * weight * (1 - self.link_density)
 
 
 class _Page(HTMLParser):
@@ -128,8 +132,8 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # Browsers read marked sections as comments, whereas this parser rejects those it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        # This parser can reject two things that browsers take: unknown marked sections and endless character numbers.
+        self.feed(ENDLESS_NUMBER.sub("&#xFFFD", html.replace("<![", "<!-[")))
         self.close()
         self._end_block()
 
@@ -196,7 +200,7 @@ def main_text(html: str) -> str:
     if not best.score:
         return ""
     best = _whole_article(best)
-    kept = {best} | {other for other in page.elements if other.parent is best.parent and _belongs(other, best)}
+    kept = {best} | {other for other in page.elements[1:] if other.parent is best.parent and _belongs(other, best)}
     for element in page.elements:
         if element.parent in kept:
             kept.add(element)
@@ -232,25 +236,30 @@ def _drop_clutter(page: _Page) -> None:
 
 def _award_points(page: _Page) -> None:
     for element, text, _ in page.blocks:
-        if element.dropped:
-            continue
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + sum(map(text.count, COMMAS)) + min(len(text) / 100, 3)
-        container = element.parent if element.tag in PARAGRAPHS else element
-        for share in SHARE_BY_LEVEL:
-            container.points += points * share
-            if not (container := container.parent):
-                break
+        if not element.dropped:
+            length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3)
+            element.points[0] += length + sum(map(text.count, COMMAS))
+            element.paragraph_tag = element.tag
+    for element in reversed(page.elements[1:]):
+        if element.paragraph_tag:
+            parent = element.parent
+            parent.paragraph_tag = parent.paragraph_tag or element.paragraph_tag
+            for level, points in enumerate(element.points if _is_part(element) else [0, *element.points[:-1]]):
+                parent.points[level] += points
 
 
-def _whole_article(best: _Element) -> _Element:
-    """Widen the best container to the article element around it, or else out of lists and mere wrappers.
+def _is_part(element: _Element) -> bool:
+    """Whether an element's paragraphs count as its parent's own: it is one itself, a list, or all the parent has."""
+    is_wrapped = element.parent.chars == element.chars and element.tag != "td"
+    return element.tag in PARAGRAPHS or element.tag in PROSE_GROUPS or is_wrapped
 
-    A table cell that wins is a column of the page's layout, and is not left.
-    """
+
+def _whole_article(best: _Element) -> _Element:
+    """Widen the best container to the article element around it, or else to what it is a part of."""
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    while best.parent and best.tag != "td" and (best.tag in PROSE_GROUPS or best.parent.chars == best.chars):
+    while best.parent and _is_part(best):
         best = best.parent
     return ancestor or best
 
@@ -258,12 +267,16 @@ def _whole_article(best: _Element) -> _Element:
 def _belongs(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density >= PROSE_LINK_DENSITY:
         return False
-    if best.tag in ("article", "main"):
-        # The author has marked where the article ends, so only another part of the same kind can continue it.
+    if best.tag in ("article", "main", "td"):
+        # The page says where the article ends, so only another part of the same kind can continue it.
         return sibling.tag == best.tag and sibling.score >= SIBLING_SHARE * best.score
-    if sibling.tag in HEADINGS or (best.classes and sibling.classes == best.classes):
-        return True
+    # Whatever is short and loose in the body is a credit or a notice, whereas in a container it is part of the story.
+    is_enclosed = best.parent.tag not in ("", "body")
     if sibling.tag in PARAGRAPHS or sibling.tag in PROSE_GROUPS:
-        # A short line loose in the body is a credit or a notice, whereas in a container it is part of the story.
-        return sibling.parent.tag != "body" or sibling.points >= PROSE_POINTS
-    return sibling.score >= max(SIBLING_SHARE * best.score, PROSE_POINTS)
+        return is_enclosed or sibling.tag in HEADINGS or sibling.score >= PROSE_POINTS
+    if sibling.paragraph_tag != best.paragraph_tag:
+        return sibling.points[0] >= max(SIBLING_SHARE * best.score, 3 * PROSE_POINTS)
+    is_alike = (sibling.tag, sibling.classes, sibling.names) == (best.tag, best.classes, best.names)
+    if is_alike and (best.classes or is_enclosed):
+        return True
+    return sibling.points[0] >= max(SIBLING_SHARE * best.score, PROSE_POINTS)
