@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import offsets_of, owners_of, positions_of, scrambled
-from tillworks.llm.tasks import Batches, Columns, map_batches, ship_package, spans_by_size, text_chunks
+from tillworks.llm.tasks import (
+    CHUNK_BYTES,
+    Batches,
+    Columns,
+    map_batches,
+    prepare_session,
+    spans_by_size,
+    text_chunks,
+    tidy_task,
+)
 from tillworks.llm.words import Words
 
 UNDETERMINED = "und"
@@ -33,7 +42,7 @@ SEPARATORS = r"^\pM+|[^\pL\pM]\PL*"
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 # A chunk's bytes times the model's components, which bounds the table of word likelihoods.
-CHUNK_CELLS = 16 << 20
+CHUNK_CELLS = 5 * CHUNK_BYTES
 PREDICTION = "struct<lang_pred: string, score: double, mixture: array<struct<lang: string, share: double>>>"
 
 
@@ -95,13 +104,15 @@ def keep_known_languages(
 
 
 def _prediction(docs: DataFrame, text_col: str, model: LanguageModel, penalty: float) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(PREDICTION)
-    def predict_languages(texts: pa.Array) -> pa.Array:
-        spans = spans_by_size(texts, CHUNK_CELLS // max(len(shared.value.log_chances), 4))
-        return pa.concat_arrays([_predict(texts[span], shared.value, penalty) for span in spans])
+    def predict_languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with tidy_task():
+            for texts in batches:
+                spans = spans_by_size(texts, min(CHUNK_BYTES, CHUNK_CELLS // len(shared.value.log_chances)))
+                yield pa.concat_arrays([_predict(texts[span], shared.value, penalty) for span in spans])
 
     return predict_languages(docs[text_col])
 

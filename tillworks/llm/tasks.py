@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -18,29 +19,58 @@ from tillworks.llm.arrays import offsets_of
 from tillworks.scratch import shared_folder
 from tillworks.sources.paths import SharedPath
 
-# The arrays made from a chunk of text take about twenty times its size.
-CHUNK_BYTES = 4 << 20
+# The arrays made from a chunk of text take about forty times its size.
+CHUNK_BYTES = 1 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, Iterable]
 
+# What this worker keeps for its next task, and which of that the current task has asked for.
+_resident: dict[tuple, object] = {}
+_asked_for: set[tuple] = set()
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to each partition's Arrow batches. It yields columns by name; those it leaves out are null."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
-        for columns in work(batches):
-            if count := len(next(iter(columns.values()))):
-                arrays = [_typed(columns.get(field.name), field.type, count) for field in arrow_schema]
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        with tidy_task():
+            for columns in work(batches):
+                if count := len(next(iter(columns.values()))):
+                    arrays = [_typed(columns.get(field.name), field.type, count) for field in arrow_schema]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     run.__name__ = getattr(work, "func", work).__name__
     return rows.mapInArrow(run, fields)
 
 
+def resident(build: Callable, *arguments):
+    """Build something costly once in a worker, and keep it for as long as one task after another asks for it."""
+    _asked_for.add(key := (build, *arguments))
+    if key not in _resident:
+        _resident[key] = build(*arguments)
+        pa.system_memory_pool().release_unused()
+    return _resident[key]
+
+
+@contextmanager
+def tidy_task() -> Iterator[None]:
+    """Hand a task's memory back when it ends. Workers live on, and would each hold the peak of all earlier steps."""
+    _asked_for.clear()
+    # Arrow and NumPy can then reuse what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        for key in _resident.keys() - _asked_for:
+            del _resident[key]
+        pa.system_memory_pool().release_unused()
+
+
 def _typed(values: Iterable | None, kind: pa.DataType, count: int) -> pa.Array:
     if values is None:
         return pa.nulls(count, kind)
@@ -69,8 +99,11 @@ def text_chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Batches:
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once a session, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send the library's source to the executors, and have Spark hand them text by the chunk unless told otherwise."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        # Spark ends a batch only after it has passed this size.
+        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES * 15 // 16)
     package = __name__.partition(".")[0]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -13,11 +12,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillworks.llm.arrays import offsets_of, positions_of
-from tillworks.llm.tasks import Batches, text_chunks
+from tillworks.llm.tasks import Batches, resident, text_chunks
 from tillworks.llm.words import Words
 
 ID = np.dtype("<u4")
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 24 << 20
 WORDS_PER_CALL = 64
 SPACING_PROBE = " One  two\tthree\n\nfour's , five.\r\n6 7 "
 
@@ -39,14 +38,14 @@ class Encoding:
         """Read the file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``. Executors need not have the file."""
         encoding = cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, by_word)
         if by_word:
-            tokenizer = _encoder(encoding.definition)
+            tokenizer = _Encoder(encoding.definition)
             if not np.array_equal(*(way(pa.array([SPACING_PROBE]))[0] for way in (tokenizer.whole, tokenizer.by_word))):
                 raise ValueError(f"The tokenizer {name} encodes white space, so it cannot work word by word")
         return encoding
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield chunks of the batches with the ids of their column ``text`` and each row's offset. Null is empty."""
-        encoder = _encoder(self.definition)
+        encoder = resident(_Encoder, self.definition)
         for chunk in text_chunks(batches):
             ids, offsets = (encoder.by_word if self.by_word else encoder.whole)(chunk["text"])
             yield chunk, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
@@ -99,8 +98,3 @@ class _Encoder:
             np.concatenate([self._ids, np.array(ids, ID)]),
             np.concatenate([self._offsets, self._offsets[-1] + lengths.cumsum()]),
         )
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
