@@ -1,6 +1,6 @@
 """Word-by-word encoding gives the ids that the tokenizer gives for whole texts."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -11,24 +11,10 @@ from tests.llm.support import plain_ids, prose
 from tillworks.llm.queries import VOCABULARY
 from tillworks.llm.tokens import Encoding
 
-TRICKY = [
-    " ",
-    "\n",
-    "\x0b",
-    "\x1c",
-    "\x85",
-    "\u00a0",
-    "\u0301",
-    "ΟΔΟΣ",
-    "İ",
-    "'s",
-    "it's",
-    "<|endoftext|>",
-    "12",
-    "?!",
-    "😀",
-    "\0",
-]
+SPACES = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0"]
+# Letters that change, or change their neighbours, when normalised or lower-cased.
+LETTERS = ["J", "\u030c", "\u0301", "ΟΔΟΣ", "İ", "\u0958", "\u1f71", "Été"]
+TRICKY = [*SPACES, *LETTERS, "'s", "'", "it's", "<|endoftext|>", "12", "?!", "~", "😀", "\0"]
 TEXTS = st.none() | st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=12).map("".join)
 
 
@@ -48,6 +34,11 @@ def test_any_texts(by_word, texts):
     assert encoded(by_word, texts) == [plain_ids(text, 7) for text in texts]
 
 
+def test_every_three_tricky_parts(by_word):
+    texts = ["".join(parts) for parts in product(TRICKY, repeat=3)]
+    assert encoded(by_word, texts) == [plain_ids(text, 7) for text in texts]
+
+
 def test_a_full_memo_forgets_without_changing_ids(by_word, monkeypatch):
     monkeypatch.setattr("tillworks.llm.tokens.MEMO_BYTES", 2000)
     for seed in (1, 2, 1):

@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the tokenizers library."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -18,15 +19,19 @@ from tillworks.llm.words import Words
 ID = np.dtype("<u4")
 MEMO_BYTES = 24 << 20
 WORDS_PER_CALL = 64
-SPACING_PROBE = " One  two\tthree\n\nfour's , five.\r\n6 7 "
+# Put between words, its id shows where each one's ids end.
+DIVIDER = " ~ "
+PLAIN_STEM = r"^[A-Z\p{Ll}]+$"
+PROBE = " One  two\tTHREE!?\n\nfour's , fives' été.\r\n6 7 "
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's JSON ``definition`` and the ``end_id`` that follows each document.
 
-    ``by_word`` declares that the tokenizer drops white space and never merges across it. Each distinct word then
-    goes through the tokenizer only once in a worker, which is several times faster and gives the same ids.
+    ``by_word`` declares that the tokenizer lower-cases, drops white space, and never merges across it or between a
+    letter and punctuation. Each distinct word then goes through the tokenizer only once in a worker, which is many
+    times faster and gives the same ids.
     """
 
     definition: str
@@ -37,10 +42,8 @@ class Encoding:
     def from_file(cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None) -> "Encoding":
         """Read the file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``. Executors need not have the file."""
         encoding = cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, by_word)
-        if by_word:
-            tokenizer = _Encoder(encoding.definition)
-            if not np.array_equal(*(way(pa.array([SPACING_PROBE]))[0] for way in (tokenizer.whole, tokenizer.by_word))):
-                raise ValueError(f"The tokenizer {name} encodes white space, so it cannot work word by word")
+        if by_word and not _Encoder(encoding.definition).works_by_word():
+            raise ValueError(f"The tokenizer {name} heeds white space, case or punctuation, so it needs whole texts")
         return encoding
 
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -62,15 +65,24 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, ID), offsets_of([])
 
+    def works_by_word(self) -> bool:
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([PROBE, *special])
+        return np.array_equal(self.whole(probes)[0], self.by_word(probes)[0])
+
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        encoded = [self._ids_of(text or "") for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), ID), offsets_of([len(ids) for ids in encoded])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts.cast(pa.string()))
-        places = self._places_of(words.vocabulary)
+        parts = _stems_and_endings(words.vocabulary)
+        places = self._places_of(parts.dictionary)[parts.indices.to_numpy()]
         positions, offsets = positions_of(self._offsets, places)
-        return words.spelled(self._ids[positions], offsets)
+        return words.spelled(self._ids[positions], offsets[::2])
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _places_of(self, vocabulary: pa.Array) -> np.ndarray:
         while len(self._words) and self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MEMO_BYTES:
@@ -87,14 +99,27 @@ class _Encoder:
         return places
 
     def _remember(self, words: pa.Array) -> None:
-        ids, lengths, spelled = [], np.zeros(len(words), np.int64), words.to_numpy(zero_copy_only=False).tolist()
+        divider, spelled, ids = self._ids_of(DIVIDER)[0], words.to_numpy(zero_copy_only=False), [np.empty(0, int)]
         for start in range(0, len(words), WORDS_PER_CALL):
             group = spelled[start : start + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths[start : start + len(group)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(group))
-        self._words, self._ids, self._offsets = (
-            pa.concat_arrays([self._words, words]),
-            np.concatenate([self._ids, np.array(ids, ID)]),
-            np.concatenate([self._offsets, self._offsets[-1] + lengths.cumsum()]),
-        )
+            divided = np.array(self._ids_of(DIVIDER.join(group) + DIVIDER))
+            divided[divided == divider] = -1
+            if np.count_nonzero(divided < 0) != len(group):
+                # One of the words holds the divider itself.
+                divided = np.array([token for word in group for token in (*self._ids_of(word), -1)])
+            ids.append(divided)
+        ids = np.concatenate(ids)
+        ends = np.flatnonzero(ids < 0) - np.arange(len(words))
+        self._ids = np.concatenate([self._ids, ids[ids >= 0].astype(ID)])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + ends])
+        self._words = pa.concat_arrays([self._words, words])
+
+
+def _stems_and_endings(words: pa.Array) -> pa.DictionaryArray:
+    """Split each word in two, so that ``Word,`` and ``word!`` share a stem. Unusual words get an empty ending."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, PLAIN_STEM)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    stem, whole = (pc.binary_length(part).to_numpy() for part in (pc.if_else(is_plain, stems, words), words))
+    edges = offsets_of(np.column_stack([stem, whole - stem]).ravel()).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), words.buffers()[2]).dictionary_encode()
