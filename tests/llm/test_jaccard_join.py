@@ -51,7 +51,7 @@ def tangled_corpus():
 @pytest.mark.parametrize(("n", "percent"), [(5, 80), (2, 55)])
 def test_groups_and_pairs_in_small_tiles(spark, monkeypatch, n, percent):
     monkeypatch.setattr(bitmap_tiles, "TILE_SIDE", 6)
-    monkeypatch.setattr(Exchange, "sized_for", lambda entries, fields: Exchange(fields, (2, 4, 5)))
+    monkeypatch.setattr(Exchange, "sized_for", lambda entries, fields: Exchange(fields, (2, 4, 5), tasks=3))
     rows = tangled_corpus()
     join = JaccardJoin(documents(spark, rows), shingle_words=n, threshold=percent / 100)
     assert rows_of(join.groups()) == by_all_pairs(rows, n, percent)

@@ -15,6 +15,7 @@ from operator import itemgetter
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import run_offsets
 from tillworks.llm.tasks import Batches, Columns, map_batches
@@ -23,6 +24,9 @@ PARCELS = "bucket long, parcel binary"
 BUCKET_ENTRIES = 1_000_000
 MIN_BUCKET_BITS = 8
 MAX_STEP_BITS = 10
+TASK_ENTRIES = 2_000_000
+# Beyond this a task takes more buckets, one after another.
+MAX_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -34,12 +38,14 @@ class Exchange:
 
     fields: int
     steps: tuple[int, ...]
+    tasks: int
 
     @classmethod
     def sized_for(cls, entries: int, fields: int) -> "Exchange":
         bits = max(MIN_BUCKET_BITS, (entries // BUCKET_ENTRIES).bit_length())
         count = math.ceil(bits / MAX_STEP_BITS)
-        return cls(fields, tuple(math.ceil(bits * step / count) for step in range(1, count + 1)))
+        steps = tuple(math.ceil(bits * step / count) for step in range(1, count + 1))
+        return cls(fields, steps, tasks=min(entries // TASK_ENTRIES + 1, MAX_TASKS))
 
     def send(self, keys: np.ndarray, *fields: np.ndarray) -> Columns:
         """Pack entries, sorted by key, into the columns of `PARCELS`."""
@@ -50,8 +56,9 @@ class Exchange:
         """Apply ``work`` to the table of each bucket, which holds all entries of its keys, sorted."""
         forwarding = [(partial(self._parcels, step), PARCELS) for step in range(1, len(self.steps))]
         for handle, columns in [*forwarding, (work, schema)]:
-            gathered = parcels.select("bucket", "parcel").repartition("bucket").sortWithinPartitions("bucket")
-            parcels = map_batches(gathered, partial(self._open_buckets, handle), columns)
+            # Buckets are equally full, so dealing them in turn loads the tasks more evenly than hashing would.
+            dealt = parcels.select("bucket", "parcel").repartitionById(self.tasks, F.col("bucket").cast("int"))
+            parcels = map_batches(dealt.sortWithinPartitions("bucket"), partial(self._open_buckets, handle), columns)
         return parcels
 
     def _parcels(self, step: int, table: np.ndarray) -> Columns:
