@@ -11,11 +11,11 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.markup import tags_and_text
 from tillworks.llm.tasks import Batches, Columns, map_batches, text_chunks, type_of
 
 # HTML elements by what they mean for extraction.
@@ -52,7 +52,6 @@ NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 # Names that describe an element's state or topic, not what it is.
 QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)-\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 
 COMMAS = ",，、،"
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -120,11 +119,10 @@ class _Element:
         return sum(map(operator.mul, self.points, SHARE_BY_LEVEL)) * weight * (1 - self.link_density)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's ``elements``, each after its parent, and its ``blocks`` as (element, text, characters in links)."""
 
     def __init__(self, html: str):
-        super().__init__()
         self._open = root = _Element("")
         root.block = root
         self.elements = [root]
@@ -132,18 +130,22 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # This parser can reject two things that browsers take: unknown marked sections and endless character numbers.
-        self.feed(ENDLESS_NUMBER.sub("&#xFFFD", html.replace("<![", "<!-[")))
-        self.close()
+        for part in tags_and_text(html):
+            if isinstance(part, str):
+                self._add_text(part)
+            elif part.attributes is None:
+                self._end(part.name)
+            else:
+                self._start(*part)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._end_block()
             while tag != "br" and self._open.block.tag in ("p", *ENDED_BY.get(tag, ())):
-                self.handle_endtag(self._open.block.tag)
+                self._end(self._open.block.tag)
         if tag not in VOID:
-            self._open = self._child(tag, {name: value or "" for name, value in attrs})
+            self._open = self._child(tag, attributes)
             self.elements.append(self._open)
             self._open_tags[tag] += 1
 
@@ -163,7 +165,7 @@ class _Page(HTMLParser):
         element.dropped = bool(parent.dropped or tag in UNSEEN or furniture or hidden or inline_clutter)
         return element
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         while self._open_tags[tag]:
             ended = self._open
             if ended.tag in BLOCKS:
@@ -173,7 +175,7 @@ class _Page(HTMLParser):
             if ended.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self._open.dropped and (not self._open.headings_only or self._open.block.tag in HEADINGS):
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if self._open.in_link else 0
