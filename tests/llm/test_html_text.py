@@ -32,6 +32,37 @@ LAYOUTS = {
     "unnamed comments": f'<div class="c1">{STORY}</div><div class="c2">{REMARK * 2}</div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>(c) Mill</table>",
     "unseen": f'<title>T</title><script>x="<p>no"</script><!-- <p>no --><p hidden>no</p>{STORY}<style>p{{}}</style>',
+    "microdata": f'<div itemprop="articleBody">{STORY}</div><div itemprop="comment"><p>{CHATTER}</div>',
+    "layout names": f'<div class="sidebar-wrap"><div class="content">{STORY}</div><div class="sidebar">Hi</div></div>',
+    "widget": f'<div class="widget Blog"><div class="post-body">{STORY}</div></div>',
+    "page in a form": f"<form><div><ul>{LINKS}</ul></div><div>{STORY}</div></form>",
+    "cousins": f'<div><div class="t"><p>{ONE}</div><div>Photo</div></div><div><div class="t"><p>{TWO}</div></div>',
+    "misplaced end": f"<b><article><p>{ONE}</b></p><p>{TWO}</article>",
+    "copyright": f'<div><div>{STORY}</div><p class="copyright">(c) Mill, 1999, all rights reserved</p></div>',
+}
+HEADED = f"<h1>Mill</h1>{STORY}"
+THREAD = f'<div><b>Kim</b> 2 days ago<p>{CHATTER}</p><a href="#r">Reply</a></div>' * 3
+REPLIES = f"<section>{f'<article><p>{CHATTER}</article>' * 2}</section>"
+TEASER = '<article><h2><a href="/o">Other</a></h2><p>Another tale, told elsewhere, of a flood.</p></article>'
+HEADED_LAYOUTS = {
+    "signed comments": f"<div>{HEADED}</div><div>{THREAD}</div>",
+    "titled comments": f"<div>{HEADED}</div><div><h3>3 Comments</h3><p>{CHATTER}</div>",
+    "comments in the article": f"<article>{HEADED}<div><h2>Comments (3)</h2></div>{THREAD}</article>",
+    "nested articles": f"<article>{HEADED}{REPLIES}</article>",
+    "articles after it": f"<main><article>{HEADED}</article>{REPLIES}</main>",
+    "open for comments": f'<article class="post comments-open">{HEADED}</article>',
+    "prose beside main": f"<main>{HEADED}</main><div><p>{CHATTER}</div>",
+    "role": f'<div role="main">{HEADED}</div><div><p>{CHATTER}</div>',
+    "notice before it": f"<div><p>We store small files, as all sites do, on your computer.</div><div>{HEADED}</div>",
+    "header in main": f"<main><header><h1>Mill</h1></header>{STORY}</main>",
+    "header in a post": f'<div class="post"><header><h1>Mill</h1></header>{STORY}</div>',
+    "wrapped headline": f"<title>Mill</title><div><h1>Daily</h1></div><div><h1>Mill</h1></div><div>{STORY}</div>",
+    "outweighed wrapper": f'<div class="sidebar"><article>{HEADED}</article></div><div id="comments">{CHATTER}</div>',
+    "box of links": f'<article>{HEADED}<div><a href="/p">Previous</a> | <a href="/n">Next</a></div></article>',
+    "line of links": f'<div><p><a href="/">Home</a> | <a href="/n">News</a> | <a href="/a">About</a>{HEADED}</div>',
+    "headed links": f"<article>{HEADED}<div><h3>Read more</h3><ul>{LINKS}</ul></div></article>",
+    "teaser beside it": f"<main><article>{HEADED}</article>{TEASER}</main>",
+    "teaser elsewhere": f"<div>{HEADED}</div><div>{TEASER}</div>",
 }
 
 
@@ -40,6 +71,30 @@ def test_only_the_story_is_kept(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}</body></html>") == f"{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_story_keeps_its_headline(layout):
+    assert main_text(f"<html><body>{HEADED_LAYOUTS[layout]}</body></html>") == f"Mill\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<h2>Comments by the miller</h2>{STORY}",
+        f'<section><h2><a href="#s">Part</a></h2>{STORY * 5}</section>' * 2,
+        f"<div><p>Long ago, she said.</p>{STORY}</div>" * 2,
+        "<table>" + f'<tr><td><a href="/w">Wheel</a><td>{TWO}' * 2 + "</table>",
+    ],
+)
+def test_parts_of_a_story_are_not_mistaken_for_comments(container, rest):
+    blocks = [block for block in re.split("<[^>]*>", HEADED + rest) if block]
+    assert main_text(f"<body><{container}>{HEADED}{rest}</{container}><div>(c) Mill</div>").split("\n") == blocks
+
+
+def test_a_page_of_clutter_has_no_text():
+    assert main_text(f'<div class="cookie"><div class="content">{STORY}</div></div><form>{STORY * 3}</form>') == ""
+
+
 @pytest.mark.parametrize("part", ["<div>{}</div>", "<section><p>{}</p></section>"])
 def test_a_short_part_stays_beside_a_long_one(part):
     long = " ".join([ONE] * 20)

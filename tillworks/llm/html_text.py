@@ -2,14 +2,15 @@
 
 Each paragraph earns points for its length and commas and passes them to its ancestors, fewer with every level. A
 container's points are discounted by the share of its text that lies in links. The best container is the article,
-together with those of its siblings that score nearly as well or read like prose.
+together with those of its siblings that score nearly as well or read like prose. Readers' comments can outscore any
+article, so they are removed first, and where a page declares its article the best container is sought in there.
 """
 
 import operator
 import re
 import string
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from tillworks.llm.tasks import Batches, Columns, map_batches, text_chunks, type
 # HTML elements by what they mean for extraction.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MAJOR_HEADINGS = frozenset("h1 h2 h3".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 PROSE_GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 CONTAINERS = frozenset("article body center details div fieldset form hgroup html main section td th".split())
@@ -43,15 +45,24 @@ ENDED_BY = {
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 CLUTTER_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad adbox ads adslot adunit advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
+# Clutter words that layouts also put on the wrapper around an article.
+LAYOUT_WORDS = frozenset(["sidebar", "widget"])
 NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 # Names that describe an element's state or topic, not what it is.
-QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)-\S*")
+QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with|without)-\S*|comments-(?:open|closed)")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The headings of comment sections, and the words that date or sign a comment, in English, German, French and Spanish.
+COMMENTS_TITLE = re.compile(
+    r"(?:\d+ (?:comment|repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+    r"|(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios))[\W\d]*",
+    re.IGNORECASE,
+)
+SIGNATURE = re.compile(r"\b(?:ago|said|says|wrote|schrieb|a écrit|escribió) ?(?::|$)")
 
 COMMAS = ",，、،"
 SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -62,6 +73,12 @@ PROSE_POINTS = 3
 PROSE_LINK_DENSITY = 0.25
 MENU_LINKS = 3
 MENU_LINK_DENSITY = 0.75
+# Comments are looked for only once so much text has followed a heading.
+STORY_CHARS = 100
+BYLINE_CHARS = 80
+TEASER_CHARS = 500
+# A declared article is believed if it holds this share of the page's text.
+DECLARED_SHARE = 0.1
 
 
 def extract_main_text(
@@ -84,19 +101,45 @@ def _extract(batches: Batches) -> Iterator[Columns]:
         yield {"kept": chunk["kept"], "text": [main_text(html or "") for html in chunk["text"].to_pylist()]}
 
 
+@dataclass(eq=False, slots=True)
+class _Block:
+    element: "_Element"
+    text: str
+    link_chars: int
+    follows_story: bool
+
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.link_chars > len(self.text)
+
+    @property
+    def is_byline(self) -> bool:
+        is_short = len(self.text) <= BYLINE_CHARS and self.element.tag not in MAJOR_HEADINGS
+        return is_short and bool(self.is_link or SIGNATURE.search(self.text))
+
+    @property
+    def titles_comments(self) -> bool:
+        return self.element.tag in HEADINGS and bool(COMMENTS_TITLE.fullmatch(self.text))
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     parent: "_Element | None" = None
     classes: str = ""
     names: frozenset[str] = frozenset()
-    # The nearest element, this one included, that starts a block of text.
+    # Whether its tag, role or microdata say that it holds the page's content.
+    declared: bool = False
+    # The nearest elements, this one included, that start a block of text and an article.
     block: "_Element | None" = None
+    article: "_Element | None" = None
+    opening: _Block | None = None
     in_link: bool = False
     # In an article's own header only the headline is kept, not its byline or buttons.
     headings_only: bool = False
     dropped: bool = False
-    holds_landmark: bool = False
+    # Which of "h1", "declared", "content" and "menu" are found in or under it.
+    holds: set[str] = field(default_factory=set)
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -108,28 +151,47 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def holds_landmark(self) -> bool:
+        return "h1" in self.holds or "declared" in self.holds
+
+    @property
+    def heading(self) -> _Block | None:
+        return self.opening if self.opening and self.opening.element.tag in HEADINGS else None
+
     @property
     def is_menu(self) -> bool:
-        lists_links = self.links >= MENU_LINKS and self.link_density > MENU_LINK_DENSITY
-        return lists_links and not (self.tag in PARAGRAPHS or self.tag == "tr" or self.holds_landmark)
+        """Whether it is a list of links, a box with nothing but links, or just the heading of either."""
+        if self.holds_landmark or self.tag in HEADINGS or self.tag in ("li", "tr"):
+            return False
+        if self.heading and "menu" in self.holds and self.chars == len(self.heading.text):
+            return True
+        is_box = self.tag == "div" and not self.heading and self.link_density == 1
+        return self.links >= (1 if is_box else MENU_LINKS) and self.link_density > MENU_LINK_DENSITY
+
+    @property
+    def is_teaser(self) -> bool:
+        return bool(self.heading and self.heading.is_link and self.chars < TEASER_CHARS and "h1" not in self.holds)
 
     @property
     def score(self) -> float:
-        weight = 3 if self.tag == "article" else 1.5 if self.tag == "main" or self.names & ARTICLE_WORDS else 1
-        return sum(map(operator.mul, self.points, SHARE_BY_LEVEL)) * weight * (1 - self.link_density)
+        weight = 3 if self.tag == "article" else 1.5 if self.declared or self.names & ARTICLE_WORDS else 1
+        points = sum(map(operator.mul, self.points, SHARE_BY_LEVEL))
+        return points * (1 if self.is_teaser else weight) * (1 - self.link_density)
 
 
 class _Page:
-    """A page's ``elements``, each after its parent, and its ``blocks`` as (element, text, characters in links)."""
+    """A page's ``title``, its ``elements``, each after its parent, and its ``blocks`` of text."""
 
     def __init__(self, html: str):
         self._open = root = _Element("")
         root.block = root
+        self.title = ""
         self.elements = [root]
-        self.blocks: list[tuple[_Element, str, int]] = []
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
+        self.blocks: list[_Block] = []
+        self._open_by_tag: dict[str, list[_Element]] = defaultdict(list)
+        self._pieces: list[tuple[str, bool]] = []
+        self._has_heading, self._story_chars = False, 0
         for part in tags_and_text(html):
             if isinstance(part, str):
                 self._add_text(part)
@@ -139,6 +201,14 @@ class _Page:
                 self._start(*part)
         self._end_block()
 
+    def under(self, tops: Iterable[_Element]) -> set[_Element]:
+        """Return some elements with all their descendants."""
+        found = set(tops)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS:
             self._end_block()
@@ -147,101 +217,151 @@ class _Page:
         if tag not in VOID:
             self._open = self._child(tag, attributes)
             self.elements.append(self._open)
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._open)
 
     def _child(self, tag: str, given: dict[str, str]) -> _Element:
         parent, names = self._open, frozenset() if tag in ("html", "body") or not given else _names(given)
-        in_article = self._open_tags["article"] or names & (ARTICLE_WORDS - {"main"})
+        in_article = parent.article or parent.declared or (names | parent.names) & (ARTICLE_WORDS - {"main"})
         heads_article = bool(in_article and (tag == "header" or "header" in names))
         element = _Element(tag, parent, given.get("class", ""), names - {"header"} if heads_article else names)
+        element.declared = "main" in (tag, given.get("role")) or tag == "article" or _is_article_body(given)
         element.block = element if tag in BLOCKS else parent.block
+        element.article = element if tag == "article" else parent.article
         element.in_link = parent.in_link or (tag == "a" and "href" in given)
         element.headings_only = parent.headings_only or heads_article
 
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or HIDING_STYLE.search(given.get("style", ""))
         furniture = tag in PAGE_FURNITURE and not heads_article
         # Highlighted source code names its parts with the same words.
-        inline_clutter = tag not in BLOCKS and element.names & CLUTTER_WORDS and not self._open_tags["pre"]
+        inline_clutter = tag not in BLOCKS and element.names & CLUTTER_WORDS and not self._open_by_tag["pre"]
         element.dropped = bool(parent.dropped or tag in UNSEEN or furniture or hidden or inline_clutter)
         return element
 
     def _end(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            ended = self._open
-            if ended.tag in BLOCKS:
+        if not self._open_by_tag[tag]:
+            return
+        last = self._open_by_tag[tag][-1]
+        # The misplaced end of mere formatting does not end the blocks that began inside it.
+        if tag not in BLOCKS and last.block is not self._open.block and not (tag == "a" or last.dropped):
+            return
+        while self._open is not last.parent:
+            if self._open.tag in BLOCKS:
                 self._end_block()
-            self._open = ended.parent
-            self._open_tags[ended.tag] -= 1
-            if ended.tag == tag:
-                break
+            self._open = self._open_by_tag[self._open.tag].pop().parent
 
-    def _add_text(self, data: str) -> None:
-        if not self._open.dropped and (not self._open.headings_only or self._open.block.tag in HEADINGS):
-            self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._open.in_link else 0
+    def _add_text(self, text: str) -> None:
+        if self._open.tag == "title":
+            self.title = self.title or " ".join(text.split())
+        elif not self._open.dropped and (not self._open.headings_only or self._open.block.tag in HEADINGS):
+            self._pieces.append((text, self._open.in_link))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._open.block, text, self._link_chars))
-        self._pieces, self._link_chars = [], 0
+        pieces, self._pieces = self._pieces, []
+        if not (text := " ".join("".join(piece for piece, _ in pieces).split())):
+            return
+        link_chars = sum(len(" ".join(piece.split())) for piece, in_link in pieces if in_link)
+        # Separators between links are no text of their own.
+        if link_chars and not any(any(map(str.isalnum, piece)) for piece, in_link in pieces if not in_link):
+            link_chars = len(text)
+        element = self._open.block
+        self.blocks.append(block := _Block(element, text, link_chars, self._story_chars >= STORY_CHARS))
+        self._has_heading |= element.tag in MAJOR_HEADINGS
+        if self._has_heading and element.tag not in HEADINGS:
+            self._story_chars += len(text) - link_chars
+        while element and not element.opening:
+            element.opening, element = block, element.parent
 
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
-    label = QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+    label = QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
     return frozenset(word.lower().rstrip(string.digits) for word in NAME_WORD.findall(label))
 
 
+def _is_article_body(attributes: dict[str, str]) -> bool:
+    return "articleBody" in attributes.get("itemprop", "")
+
+
 def main_text(html: str) -> str:
     """Return the main text of one page."""
     page = _Page(html)
-    _measure(page)
-    _drop_clutter(page)
-    _measure(page)
-    _award_points(page)
-    best = max(page.elements, key=lambda element: element.score)
+    for step in (_drop_comments, _drop_clutter, _award_points):
+        _measure(page)
+        step(page)
+    scope = page.under([_declared_article(page)])
+    best = max((element for element in page.elements if element in scope), key=lambda element: element.score)
     if not best.score:
         return ""
-    best = _whole_article(best)
-    kept = {best} | {other for other in page.elements[1:] if other.parent is best.parent and _belongs(other, best)}
-    for element in page.elements:
-        if element.parent in kept:
-            kept.add(element)
-    return "\n".join(text for element, text, _ in page.blocks if element in kept and not element.dropped)
+    kept = page.under(_with_siblings(page, _whole_article(best)))
+    return "\n".join(block.text for block in page.blocks if block.element in kept and not block.element.dropped)
 
 
 def _measure(page: _Page) -> None:
     """Total the text and links under each element, leaving out what is dropped or turns out to be a menu."""
     for element in page.elements:
         element.chars, element.link_chars, element.links = 0, 0, int(element.tag == "a")
-        element.holds_landmark = element.tag in ("main", "article", "h1")
-    for element, text, link_chars in page.blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
+        marks = {"h1": element.tag == "h1", "declared": element.declared, "content": element.names & ARTICLE_WORDS}
+        element.holds = {mark for mark, applies in marks.items() if applies} | (element.holds & {"menu"})
+    for block in page.blocks:
+        block.element.chars += len(block.text)
+        block.element.link_chars += block.link_chars
     for element in reversed(page.elements[1:]):
-        element.dropped |= element.is_menu
-        if not element.dropped:
+        if element.tag == "nav" or element.is_menu:
+            element.dropped = True
+            element.parent.holds.add("menu")
+        elif not element.dropped:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             element.parent.links += element.links
-            element.parent.holds_landmark |= element.holds_landmark
+            element.parent.holds |= element.holds
+
+
+def _drop_comments(page: _Page) -> None:
+    """Drop what is named as comments and, after the story, titled sections, nested articles and signed entries."""
+    late = [element for element in page.elements[1:] if element.opening and element.opening.follows_story]
+    entries, titled = defaultdict(list), {}
+    for element in late:
+        opening, parent = element.opening, element.parent
+        if opening.titles_comments:
+            element.dropped = True
+            if element.chars == len(opening.text):
+                # A title on its own governs its siblings, up to the next heading of its rank.
+                titled[parent] = opening.element.tag
+        elif element.heading and opening.element.tag <= titled.get(parent, ""):
+            del titled[parent]
+        elif "h1" not in element.holds:
+            is_reply = element.tag == "article" and parent.article and parent.article.opening is not opening
+            element.dropped |= bool(is_reply or parent in titled)
+            if opening.is_byline and element.chars > len(opening.text) and not parent.article:
+                entries[parent, element.tag, element.classes].append(element)
+    threads = {entry for alike in entries.values() if len(alike) > 1 for entry in alike if entry.tag != "tr"}
+    for element in page.elements[1:]:
+        element.dropped |= element.parent.dropped or element in threads or _is_named(element, COMMENT_WORDS)
 
 
 def _drop_clutter(page: _Page) -> None:
-    """Drop forms and what is named as clutter, but not a wrapper that holds the headline and most of the text."""
+    """Drop forms and what is named as clutter, but not a wrapper that holds the article and most of the text."""
     root = page.elements[0]
     for element in page.elements[1:]:
-        wraps_page = element.holds_landmark and 2 * element.chars > root.chars and not element.names & COMMENT_WORDS
-        # A heading's id is usually made from its own words.
-        named = element.names & CLUTTER_WORDS and (element.classes or element.tag not in HEADINGS)
-        element.dropped |= bool(element.parent.dropped or ((element.tag == "form" or named) and not wraps_page))
+        is_layout = element.names & CLUTTER_WORDS <= LAYOUT_WORDS and not root.holds_landmark
+        holds_content = "content" in element.holds or (element.tag == "form" and "menu" in element.holds)
+        wraps_page = 2 * element.chars > root.chars and (element.holds_landmark or (is_layout and holds_content))
+        is_clutter = element.tag == "form" or _is_named(element, CLUTTER_WORDS)
+        element.dropped |= element.parent.dropped or (is_clutter and not wraps_page)
+
+
+def _is_named(element: _Element, words: frozenset[str]) -> bool:
+    # A heading's id is usually made from its own words.
+    return bool(element.names & words and (element.classes or element.tag not in HEADINGS))
 
 
 def _award_points(page: _Page) -> None:
-    for element, text, _ in page.blocks:
-        if not element.dropped:
-            length = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3)
-            element.points[0] += length + sum(map(text.count, COMMAS))
-            element.paragraph_tag = element.tag
+    for element in page.elements[1:]:
+        element.dropped |= element.parent.dropped
+    for block in page.blocks:
+        if not block.element.dropped:
+            length = min(len(block.text) / FULL_PARAGRAPH_CHARS, 1) + min(len(block.text) / 100, 3)
+            block.element.points[0] += length + sum(map(block.text.count, COMMAS))
+            block.element.paragraph_tag = block.element.tag
     for element in reversed(page.elements[1:]):
         if element.paragraph_tag:
             parent = element.parent
@@ -256,22 +376,54 @@ def _is_part(element: _Element) -> bool:
     return element.tag in PARAGRAPHS or element.tag in PROSE_GROUPS or is_wrapped
 
 
+def _declared_article(page: _Page) -> _Element:
+    """Return the article element with the headline, or else the page's main element, or else the whole page."""
+    root = page.elements[0]
+    least = max(DECLARED_SHARE * root.chars, FULL_PARAGRAPH_CHARS)
+    declared = [each for each in page.elements if each.declared and not each.dropped and each.chars >= least]
+    headed = [element for element in declared if element.tag == "article" and "h1" in element.holds]
+    others = [element for element in declared if element.tag != "article"]
+    return max(headed or others, key=lambda element: element.chars, default=root)
+
+
 def _whole_article(best: _Element) -> _Element:
     """Widen the best container to the article element around it, or else to what it is a part of."""
-    ancestor = best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    while best.parent and _is_part(best):
+    while best.parent and _is_part(best) and not best.declared:
         best = best.parent
-    return ancestor or best
+    return best.article or best
+
+
+def _with_siblings(page: _Page, best: _Element) -> Iterator[_Element]:
+    """Yield the best container, its headline, and the siblings and like-named cousins that continue it."""
+    before, starts_article = True, _is_headline(best, page.title)
+    for other in page.elements:
+        if other is best:
+            before = False
+            yield best
+        elif before and starts_article:
+            continue
+        elif other.parent is best.parent:
+            if _belongs(other, best) or (before and not best.heading and _is_headline(other, page.title)):
+                yield other
+        elif best.classes and (other.tag, other.classes) == (best.tag, best.classes):
+            if other.parent.parent is best.parent.parent and _belongs(other, best):
+                yield other
+
+
+def _is_headline(element: _Element, title: str) -> bool:
+    """Whether an element is led by a top heading that makes up most of the page's title, unlike a site's name."""
+    if not element.heading or element.heading.element.tag != "h1":
+        return False
+    return not title or (element.heading.text in title and 2 * len(element.heading.text) >= len(title))
 
 
 def _belongs(sibling: _Element, best: _Element) -> bool:
-    if sibling.link_density >= PROSE_LINK_DENSITY:
+    if sibling.link_density >= PROSE_LINK_DENSITY or sibling.is_teaser:
         return False
-    if best.tag in ("article", "main", "td"):
+    if best.declared or best.tag == "td":
         # The page says where the article ends, so only another part of the same kind can continue it.
-        return sibling.tag == best.tag and sibling.score >= SIBLING_SHARE * best.score
+        is_same_kind = (sibling.tag, sibling.declared) == (best.tag, best.declared)
+        return is_same_kind and sibling.score >= SIBLING_SHARE * best.score
     # Whatever is short and loose in the body is a credit or a notice, whereas in a container it is part of the story.
     is_enclosed = best.parent.tag not in ("", "body")
     if sibling.tag in PARAGRAPHS or sibling.tag in PROSE_GROUPS:
