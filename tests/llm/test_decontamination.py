@@ -62,6 +62,19 @@ def test_edited_copies_are_scored_as_by_aligning_everything(spark):
     assert rows_of(result.matches().where("doc_id = 0"), "start_word", "end_word") == [(250, 290)]
 
 
+def test_copies_without_three_intact_words_in_a_row_are_found(spark):
+    words = [text.split() for _, text in ITEMS]
+    inserts = [
+        " ".join("other" if i % 3 == 2 else word for i, word in enumerate(words[0])),
+        " ".join(word for i, word in enumerate(words[1]) if i % 3),
+        " ".join(f"{word} indeed" if i % 2 else word for i, word in enumerate(words[2])),
+    ]
+    rows = [(i, f"{prose(i, 250)} {insert} {prose(-i - 1, 30)}") for i, insert in enumerate(inserts)]
+    found = Contamination(documents(spark, rows), benchmark(spark, ITEMS)).per_document()
+    expected = [(i, i, textbook_score(words[i], words_of(text)) / 80) for i, text in rows]
+    assert rows_of(found, "doc_id", "item_id", "similarity") == expected
+
+
 @pytest.mark.parametrize("filter_slots", [1 << 24, 2])
 def test_odd_rows_and_an_item_copied_everywhere(spark, monkeypatch, filter_slots):
     monkeypatch.setattr("tillworks.llm.decontamination.MAX_FILTER_SLOTS", filter_slots)

@@ -1,7 +1,8 @@
 """Finding benchmark items in a training corpus, whether copied, edited or paraphrased.
 
 An item's seeds are its word n-grams that are rare: unlikely under the word frequencies of the whole corpus, and not
-part of a template that many items share. Judged that way, a seed stays rare however often its item was copied.
+part of a template that many items share. Judged that way, a seed stays rare however often its item was copied. An
+n-gram may pass over one word, in the item or in the document, so a copy needs no n words in a row left intact.
 Passages around the seeds' occurrences are joined to the items by seed, and Smith-Waterman alignment scores each
 distinct passage against each item that it met. Only those passages are shuffled.
 """
@@ -21,7 +22,7 @@ from tillworks.llm.alignment import MATCH, align
 from tillworks.llm.arrays import run_offsets
 from tillworks.llm.joins import is_row, join_back
 from tillworks.llm.tasks import Batches, Columns, map_batches, text_chunks, type_of
-from tillworks.llm.words import Words, gram_hashes
+from tillworks.llm.words import Words, gram_hashes, gram_parts
 from tillworks.scratch import checkpointed
 from tillworks.session import split_skewed_joins
 
@@ -30,6 +31,8 @@ SEPARATORS = r"[^\pL\pM\pN]+"
 WORD_SLOTS = 1 << 16
 MAX_FILTER_SLOTS = 1 << 24
 FILTER_PROBES = 3
+# The numbers of words that an n-gram may pass over before its last.
+SEED_GAPS = (0, 1)
 # The seeds within so many words share a passage.
 PASSAGE_STRIDE = 256
 
@@ -172,14 +175,14 @@ def _describe_items(n: int, word_bits: Broadcast, batches: Batches) -> Iterator[
     for chunk in text_chunks(batches):
         hashes, offsets = _hashed_words(chunk["text"])
         items = np.split(hashes, offsets[1:-1])
-        bits_so_far = (np.append(0, word_bits.value[_word_slots(words)].cumsum()) for words in items)
+        item_bits = (word_bits.value[_word_slots(words)] for words in items)
         yield {
             "item_id": chunk["item_id"],
             "item": [xxhash.xxh3_128_digest(words) for words in items],
             "item_words": [words.tobytes() for words in items],
             "item_length": np.diff(offsets),
-            "seed": [gram_hashes(words, n).view(np.int64) for words in items],
-            "bits": [bits[n:] - bits[:-n] for bits in bits_so_far],
+            "seed": [np.hstack([gram_hashes(words, n, gap) for gap in SEED_GAPS]).view(np.int64) for words in items],
+            "bits": [np.hstack([sum(gram_parts(bits, n, gap)) for gap in SEED_GAPS]) for bits in item_bits],
         }
 
 
@@ -226,14 +229,22 @@ def _possible_seeds(grams: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, n
     return hits[powers > 0], 1 << powers[powers > 0]
 
 
+def _hits(hashes: np.ndarray, offsets: np.ndarray, n: int, table: np.ndarray) -> np.ndarray:
+    """Return four rows: the positions of the possible seeds, in order, and their hashes, reaches and texts."""
+    found = []
+    for gap in SEED_GAPS:
+        grams = gram_hashes(hashes, n, gap)
+        hits, reach = _possible_seeds(grams, table)
+        row = np.searchsorted(offsets, hits, "right") - 1
+        found.append(np.stack([hits, grams[hits].view(np.int64), reach, row])[:, hits + n + gap <= offsets[row + 1]])
+    found = np.hstack(found)
+    return found.take(np.argsort(found[0], kind="stable"), axis=1)
+
+
 def _cut_passages(n: int, seed_filter: Broadcast, batches: Batches) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         hashes, offsets = _hashed_words(chunk["text"])
-        grams = gram_hashes(hashes, n)
-        hits, reach = _possible_seeds(grams, seed_filter.value)
-        row = np.searchsorted(offsets, hits, "right") - 1
-        hits, reach, row = (values[hits + n <= offsets[row + 1]] for values in (hits, reach, row))
-
+        hits, grams, reach, row = _hits(hashes, offsets, n, seed_filter.value)
         runs = run_offsets(hits - (hits - offsets[row]) % PASSAGE_STRIDE)
         row = row[runs[:-1]]
         starts = np.maximum(np.minimum.reduceat(hits - reach, runs[:-1]), offsets[row])
@@ -245,7 +256,7 @@ def _cut_passages(n: int, seed_filter: Broadcast, batches: Batches) -> Iterator[
             "origin": starts - offsets[row],
             "passage": [xxhash.xxh3_128_digest(passage) for passage in words],
             "words": words,
-            "hits": pa.LargeListArray.from_arrays(runs, grams[hits].view(np.int64)),
+            "hits": pa.LargeListArray.from_arrays(runs, grams),
         }
 
 

@@ -50,12 +50,18 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
 
-def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash every ``n`` consecutive hashes; entry ``i`` stands for those from ``i`` on."""
-    count = max(len(hashes) - n + 1, 0)
-    grams = np.full(count, n, np.uint64)
-    for place in range(n):
-        grams ^= hashes[place : place + count]
+def gram_parts(values: np.ndarray, n: int, gap: int = 0) -> list[np.ndarray]:
+    """Return the first values of all n-grams, then the second, and so on, passing over ``gap`` before the last."""
+    count = max(len(values) - n - gap + 1, 0)
+    return [values[place : place + count] for place in (*range(n - 1), n - 1 + gap)]
+
+
+def gram_hashes(hashes: np.ndarray, n: int, gap: int = 0) -> np.ndarray:
+    """Hash the n-grams of `gram_parts`; entry ``i`` is the one that starts at ``i``. A gap is not part of the hash."""
+    parts = gram_parts(hashes, n, gap)
+    grams = np.full(len(parts[0]), n, np.uint64)
+    for part in parts:
+        grams ^= part
         grams *= np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(32)
     return grams
