@@ -65,9 +65,8 @@ def test_odd_rows(spark, model):
 
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    ignorant, docs = fit_language_model(documents(spark, [], LABELLED)), documents(
-        spark, [(1, "abc"), (2, "1"), (3, None)]
-    )
+    ignorant = fit_language_model(documents(spark, [], LABELLED))
+    docs = documents(spark, [(1, "abc"), (2, "1"), (3, None)])
     assert set(rows_of(identify_languages(docs, ignorant), "lang_pred", "score")) == {("und", 0)}
     assert rows_of(keep_known_languages(docs, ignorant), "doc_id") == [(1,)]
 

@@ -76,11 +76,8 @@ class ShingleCensus:
             rank = F.struct(F.isnull("id").alias("nameless"), "id", "row")
             documents = scanned.where("row IS NOT NULL").withColumn("rank", rank)
             sets = documents.where("size > 0").groupBy("digest", "size")
-            shared = exchange.deliver(
-                scanned.where(
-                    "bucket IS NOT NULL"
-                ), _families, "holder long, frequency long, family long, shingles long"
-            )
+            parcels = scanned.where("bucket IS NOT NULL")
+            shared = exchange.deliver(parcels, _families, "holder long, frequency long, family long, shingles long")
             kept, sets, shared = side_by_side(
                 rows.sparkSession,
                 lambda: checkpointed(documents.select("rank", "text_hash", "size", "digest", "node", "holders")),

@@ -68,10 +68,8 @@ def write_warc(
         .distinct()
     )
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = rows.join(revisits, ["content", "rank"], "left").select(
-        "rank.id", "url", "text", F.col("original.rank.id").alias("original_id"), F.col("original.url").alias(
-            "original_url"
-        )
+    records = rows.join(revisits, ["content", "rank"], "left").selectExpr(
+        "rank.id", "url", "text", "original.rank.id AS original_id", "original.url AS original_url"
     )
     files = map_batches(records, partial(_write_archive, folder, date), "file string, records long, bytes long")
     files.write.parquet(f"{folder}/{MANIFEST}")
