@@ -84,11 +84,9 @@ def _round(state: DataFrame, routes: DataFrame) -> DataFrame:
     """Send off what each equation still lacks, and add to the values all that it brings."""
     flows = [f"flow_{number}" for number in range(PASSES_PER_ROUND + 1)]
     lack = F.col("base") + F.col("inflow") - F.col("value")
-    state = _passed(state.select("node", "base", "value"), routes, "value", "inflow").select(
-        "node", "base", "value", F.when(
-            F.abs(lack) > ROUNDING_NOISE * F.abs("value"), lack
-        ).otherwise(0).alias(flows[0])
-    )
+    beyond_noise = F.when(F.abs(lack) > ROUNDING_NOISE * F.abs("value"), lack).otherwise(0)
+    state = _passed(state.select("node", "base", "value"), routes, "value", "inflow")
+    state = state.select("node", "base", "value", beyond_noise.alias(flows[0]))
     for number, (sent, received) in enumerate(pairwise(flows), start=1):
         state = _passed(state, routes, sent, received)
         if number % PASSES_PER_CHECKPOINT == 0:

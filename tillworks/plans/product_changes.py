@@ -66,9 +66,9 @@ def _drafts(store: Store, table: str, rows: DataFrame, screened: DataFrame) -> l
     store.create_table(REJECTED_TABLE, PRODUCT_CHANGES.schema.add("reason", TEXT))
     rejected = screened.where("reason IS NOT NULL").distinct()
     return side_by_side(
-        store.spark, lambda: store.draft(table, rows), lambda: store.draft_merge(
-            REJECTED_TABLE, rejected, ["change_id"]
-        )
+        store.spark,
+        lambda: store.draft(table, rows),
+        lambda: store.draft_merge(REJECTED_TABLE, rejected, ["change_id"]),
     )
 
 
