@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import stack
-from tillworks.scratch import checkpointed
+from tillworks.scratch import checkpointed, scratch_path
 from tillworks.session import small_table
 
 # The longest vector that Spark ML has, in place of the vectorizer's default cut to the commonest values.
@@ -43,7 +43,11 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str) -> Pipelin
     ]
     # A fixed row order makes the fit repeatable.
     ordered = weighted.coalesce(combinations // COMBINATIONS_PER_TASK + 1).sortWithinPartitions(weighted.columns)
-    return Pipeline(stages=stages).fit(ordered)
+    # A freshly fitted model refers to the session through its training summary, and a session that has observed any
+    # metric cannot be sent to executors. Saving and loading leaves the summary behind.
+    path = scratch_path(examples.sparkSession, "model")
+    Pipeline(stages=stages).fit(ordered).save(path)
+    return PipelineModel.load(path)
 
 
 def score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
