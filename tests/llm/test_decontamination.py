@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, edited, prose, sample_rows
 from tests.support import rows_of
-from tillworks.llm.alignment import align
+from tillworks.llm.alignment import align, may_reach
 from tillworks.llm.decontamination import Contamination, Sensitivity
 from tillworks.llm.queries import document_contamination
 from tillworks.session import small_table
@@ -35,12 +35,26 @@ def words_of(text):
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def copies_by_aligning_everything(rows, items):
+    return [
+        (i, j, score / (2 * len(item)))
+        for i, text in rows
+        for j, item in ((j, words_of(item)) for j, item in items)
+        if (score := textbook_score(item, words_of(text))) >= Sensitivity().needed_score(len(item))
+    ]
+
+
 @given(WORD_LISTS, WORD_LISTS)
 def test_alignment_matches_the_recurrence(item, passage):
     score, start, stop = align(np.array(item), np.array(passage))
     assert score == textbook_score(item, passage) == textbook_score(item, passage[start:stop])
 
 
+@given(WORD_LISTS, WORD_LISTS)
+def test_no_reachable_score_is_ruled_out(item, passage):
+    assert may_reach(np.array(item), np.array(passage), textbook_score(item, passage))
+
+
 def test_edited_copies_are_scored_as_by_aligning_everything(spark):
     words = [text.split() for _, text in ITEMS]
     inserts = [
@@ -75,6 +89,37 @@ def test_copies_without_three_intact_words_in_a_row_are_found(spark):
     assert rows_of(found, "doc_id", "item_id", "similarity") == expected
 
 
+@pytest.mark.parametrize("variants", [16, 17, 300])
+def test_near_identical_items_are_all_found(spark, variants):
+    # The question and its edited copies are made up for the test.
+    words = [f"term{i}" for i in range(39)]
+    question = " ".join([*words[:20], "{}", *words[20:]])
+    items = [(i, question.format(i)) for i in range(variants)]
+    inserts = [
+        question.format(9999),
+        question.format(3),
+        " ".join(words[:15]),
+        " ".join(word if i % 3 else "other" for i, word in enumerate(words)),
+        " ".join(words[:6]),
+    ]
+    rows = [(i, f"{prose(i, 40)} {insert} {prose(-i - 1, 10)}") for i, insert in enumerate(inserts)]
+    result = Contamination(documents(spark, rows), benchmark(spark, items))
+    expected = copies_by_aligning_everything(rows, items)
+    assert len(expected) == 4 * variants
+    assert rows_of(result.matches(), "doc_id", "item_id", "similarity") == expected
+    assert rows_of(result.clean_documents(), "doc_id") == [(4,)]
+
+
+def test_a_shared_stretch_of_common_words_is_found(spark):
+    # Made up for the test: the first document makes the shared words common, without copying their order.
+    shared = [f"common{i}" for i in range(13)]
+    items = [(i, " ".join([*shared, *(f"own{i}x{j}" for j in range(27))])) for i in range(17)]
+    rows = [(0, " ".join(word for word in shared for _ in range(400))), (1, " ".join(shared))]
+    found = Contamination(documents(spark, rows), benchmark(spark, items)).matches()
+    expected = copies_by_aligning_everything(rows, items)
+    assert len(expected) == 17 and rows_of(found, "doc_id", "item_id", "similarity") == expected
+
+
 @pytest.mark.parametrize("filter_slots", [1 << 24, 2])
 def test_odd_rows_and_an_item_copied_everywhere(spark, monkeypatch, filter_slots):
     monkeypatch.setattr("tillworks.llm.decontamination.MAX_FILTER_SLOTS", filter_slots)

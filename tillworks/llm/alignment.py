@@ -22,6 +22,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(score, stop - length, stop)
 
 
+def may_reach(item: np.ndarray, passage: np.ndarray, score: float) -> bool:
+    """Whether ``score`` would be reached if each word that the two have in common matched, whatever its place."""
+    return _best_stretch(np.isin(passage, item)) >= score and _best_stretch(np.isin(item, passage)) >= score
+
+
+def _best_stretch(matches: np.ndarray) -> int:
+    totals = np.append(0, np.where(matches, MATCH, max(MISMATCH, GAP))).cumsum()
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     row, gaps, best = np.zeros(len(passage) + 1, np.int64), GAP * np.arange(len(passage) + 1), (0, 0, 0)
     for consumed, word in enumerate(item, 1):

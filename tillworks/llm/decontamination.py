@@ -1,7 +1,7 @@
 """Finding benchmark items in a training corpus, whether copied, edited or paraphrased.
 
-An item's seeds are its word n-grams that are rare: unlikely under the word frequencies of the whole corpus, and not
-part of a template that many items share. Judged that way, a seed stays rare however often its item was copied. An
+An item's seeds are its word n-grams that are rare: unlikely under the word frequencies of the whole corpus. Judged
+that way, a seed stays rare however often its item was copied, and however many other items hold it too. An
 n-gram may pass over one word, in the item or in the document, so a copy needs no n words in a row left intact.
 Passages around the seeds' occurrences are joined to the items by seed, and Smith-Waterman alignment scores each
 distinct passage against each item that it met. Only those passages are shuffled.
@@ -14,11 +14,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.alignment import MATCH, align
+from tillworks.llm.alignment import MATCH, align, may_reach
 from tillworks.llm.arrays import run_offsets
 from tillworks.llm.joins import is_row, join_back
 from tillworks.llm.tasks import Batches, Columns, map_batches, text_chunks, type_of
@@ -35,14 +36,17 @@ FILTER_PROBES = 3
 SEED_GAPS = (0, 1)
 # The seeds within so many words share a passage.
 PASSAGE_STRIDE = 256
+# A passage that meets a large group of items is aligned in several tasks, with about so many items in each.
+TILE_ITEMS = 256
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What makes a seed, and what makes a copy.
 
-    A seed has ``seed_words`` words, carries ``seed_bits`` of information, and occurs in ``seed_items`` different
-    items at most. So that no item goes unsearched, each also keeps its ``spare_seeds`` rarest n-grams.
+    A seed has ``seed_words`` words and carries ``seed_bits`` of information. So that common words do not go
+    unsearched, an item also keeps the rarest n-gram of every stretch that is long enough to be a copy, and the
+    ``spare_seeds`` n-grams that best tell it from other items.
 
     A copy must score as much as ``min_share`` of its item would if copied exactly. The score of ``sure_words`` exact
     words is always enough, and less than that of ``min_words`` never is, unless they are the whole item.
@@ -50,7 +54,6 @@ class Sensitivity:
 
     seed_words: int = 3
     seed_bits: float = 24.0
-    seed_items: int = 16
     spare_seeds: int = 3
     min_share: float = 0.45
     min_words: int = 8
@@ -83,9 +86,9 @@ class Contamination:
         items = checkpointed(
             map_batches(
                 benchmark.select("item_id", "text").distinct(),
-                partial(_describe_items, n, share(_word_bits(rows))),
+                partial(_describe_items, sensitivity, share(_word_bits(rows))),
                 f"item_id {type_of(benchmark, 'item_id')}, item binary, item_words binary, item_length long, "
-                "seed array<long>, bits array<double>",
+                "seed array<long>, bits array<double>, stretch_seeds array<long>",
             )
         )
         seeds = checkpointed(_rare_seeds(items, sensitivity))
@@ -171,11 +174,12 @@ def _word_bits(rows: DataFrame) -> np.ndarray:
     return np.log2(counts.sum() / counts)
 
 
-def _describe_items(n: int, word_bits: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _describe_items(sensitivity: Sensitivity, word_bits: Broadcast, batches: Batches) -> Iterator[Columns]:
+    n = sensitivity.seed_words
     for chunk in text_chunks(batches):
         hashes, offsets = _hashed_words(chunk["text"])
         items = np.split(hashes, offsets[1:-1])
-        item_bits = (word_bits.value[_word_slots(words)] for words in items)
+        item_bits = [word_bits.value[_word_slots(words)] for words in items]
         yield {
             "item_id": chunk["item_id"],
             "item": [xxhash.xxh3_128_digest(words) for words in items],
@@ -183,9 +187,19 @@ def _describe_items(n: int, word_bits: Broadcast, batches: Batches) -> Iterator[
             "item_length": np.diff(offsets),
             "seed": [np.hstack([gram_hashes(words, n, gap) for gap in SEED_GAPS]).view(np.int64) for words in items],
             "bits": [np.hstack([sum(gram_parts(bits, n, gap)) for gap in SEED_GAPS]) for bits in item_bits],
+            "stretch_seeds": [_stretch_seeds(*item, sensitivity) for item in zip(items, item_bits, strict=True)],
         }
 
 
+def _stretch_seeds(words: np.ndarray, bits: np.ndarray, sensitivity: Sensitivity) -> np.ndarray:
+    """Return the rarest n-gram of each stretch of an item that would count as a copy on its own."""
+    n, stretch = sensitivity.seed_words, int(sensitivity.needed_score(len(words)) / MATCH)
+    if len(words) < n:
+        return np.empty(0, np.int64)
+    stretches = sliding_window_view(sum(gram_parts(bits, n)), max(stretch - n + 1, 1))
+    return gram_hashes(words, n)[np.unique(stretches.argmax(axis=1) + np.arange(len(stretches)))].view(np.int64)
+
+
 def _rare_seeds(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     grams = (
         items.select("item", "item_length", F.inline(F.arrays_zip("seed", "bits")))
@@ -193,12 +207,14 @@ def _rare_seeds(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
         .agg(F.max("bits").alias("bits"))
     )
     place = F.row_number().over(Window.partitionBy("item").orderBy("count", F.desc("bits"), "seed"))
-    is_rare = (F.col("count") <= sensitivity.seed_items) & (F.col("bits") >= sensitivity.seed_bits)
+    is_rare = F.col("bits") >= sensitivity.seed_bits
     return (
         join_back(grams, grams.groupBy("seed").count(), ["seed"], spread="item")
         .withColumn("place", place)
         .where(is_rare | (F.col("place") <= sensitivity.spare_seeds))
         .select("seed", "item", "item_length")
+        .union(items.select(F.explode("stretch_seeds"), "item", "item_length"))
+        .distinct()
     )
 
 
@@ -260,13 +276,28 @@ def _cut_passages(n: int, seed_filter: Broadcast, batches: Batches) -> Iterator[
         }
 
 
-def _copies(passages: DataFrame, seeds: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    met = passages.select("passage", F.explode("hits").alias("seed")).join(seeds, "seed").select("passage", "item")
-    pairs = (
-        met.distinct()
-        .join(items.select("item", "item_words").distinct(), "item")
-        .join(passages.select("passage", "words").distinct(), "passage")
+def _meetings(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Return each ``passage`` and ``item`` that share a seed, and the ``tile`` in which they are aligned.
+
+    Seeds that the same items hold form a group, so a shared stretch is joined to its items once, not seed by seed.
+    """
+    groups = checkpointed(
+        seeds.groupBy("seed").agg(
+            F.bit_xor(F.xxhash64("item")).alias("group"), F.ceil(F.count("*") / TILE_ITEMS).alias("tiles")
+        )
     )
+    members = seeds.join(groups, "seed").select("group", "item", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
+    met = passages.select("passage", F.explode("hits").alias("seed")).join(groups, "seed").select("passage", "group")
+    return (
+        join_back(met.distinct(), members.distinct(), ["group"], spread="passage", how="inner")
+        .groupBy("passage", "item")
+        .agg(F.max("tile").alias("tile"))
+    )
+
+
+def _copies(passages: DataFrame, seeds: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    met = checkpointed(_meetings(passages, seeds)).join(items.select("item", "item_words").distinct(), "item")
+    pairs = join_back(met, passages.select("passage", "words").distinct(), ["passage"], spread="tile", how="inner")
     schema = "passage binary, item binary, score long, start long, stop long"
     return map_batches(pairs, partial(_align_pairs, sensitivity), schema)
 
@@ -277,8 +308,7 @@ def _align_pairs(sensitivity: Sensitivity, batches: Batches) -> Iterator[Columns
         for pair, texts in enumerate(zip(batch["item_words"], batch["words"], strict=True)):
             item, passage = (np.frombuffer(text.as_py(), np.uint64) for text in texts)
             needed = sensitivity.needed_score(len(item))
-            # No alignment matches more words than the two have in common.
-            if MATCH * np.isin(item, passage).sum() >= needed and (best := align(item, passage)).score >= needed:
+            if may_reach(item, passage, needed) and (best := align(item, passage)).score >= needed:
                 found.append((pair, *best))
         pairs, score, start, stop = np.array(found, np.int64).reshape(-1, 4).T
         keys = {name: batch[name].take(pairs) for name in ("passage", "item")}
