@@ -91,6 +91,25 @@ def test_parts_of_a_story_are_not_mistaken_for_comments(container, rest):
     assert main_text(f"<body><{container}>{HEADED}{rest}</{container}><div>(c) Mill</div>").split("\n") == blocks
 
 
+@pytest.mark.parametrize("repeats", [1, 4, 30])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{}</article><div>{}</div>",
+        '<main><article>{}</article><div class="c1">{}</div></main>',
+        "<div><article>{}</article></div><div><section>{}</section></div>",
+    ],
+)
+def test_a_body_beside_the_article_element_is_kept_with_its_lead(layout, repeats):
+    page = layout.format(f"<h1>Mill</h1><p>{TWO}</p>", STORY * repeats)
+    assert main_text(f"<body>{page}<div>(c) Mill</div>").split("\n") == ["Mill", TWO, *[ONE, TWO] * repeats]
+
+
+def test_a_much_better_container_wins_over_the_declared_one():
+    page = f"<body><main><h1>Mill</h1><p>{'A mill is gone. ' * 8}</p></main><div>{STORY * 6}</div>"
+    assert main_text(page).split("\n") == ["Mill", ("A mill is gone. " * 8).strip(), *[ONE, TWO] * 6]
+
+
 def test_a_page_of_clutter_has_no_text():
     assert main_text(f'<div class="cookie"><div class="content">{STORY}</div></div><form>{STORY * 3}</form>') == ""
 

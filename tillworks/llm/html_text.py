@@ -3,7 +3,7 @@
 Each paragraph earns points for its length and commas and passes them to its ancestors, fewer with every level. A
 container's points are discounted by the share of its text that lies in links. The best container is the article,
 together with those of its siblings that score nearly as well or read like prose. Readers' comments can outscore any
-article, so they are removed first, and where a page declares its article the best container is sought in there.
+article, so they are removed first. The whole page competes; what it declares to be its article only weighs more.
 """
 
 import operator
@@ -79,6 +79,8 @@ BYLINE_CHARS = 80
 TEASER_CHARS = 500
 # A declared article is believed if it holds this share of the page's text.
 DECLARED_SHARE = 0.1
+# A container elsewhere wins once the declared article would be too small even to count as its sibling.
+DECLARED_WEIGHT = 1 / SIBLING_SHARE
 
 
 def extract_main_text(
@@ -287,11 +289,15 @@ def main_text(html: str) -> str:
     for step in (_drop_comments, _drop_clutter, _award_points):
         _measure(page)
         step(page)
-    scope = page.under([_declared_article(page)])
-    best = max((element for element in page.elements if element in scope), key=lambda element: element.score)
+    declared = _declared_article(page)
+    favoured = page.under([declared])
+    best = max(page.elements, key=lambda element: element.score * (DECLARED_WEIGHT if element in favoured else 1))
     if not best.score:
         return ""
-    kept = page.under(_with_siblings(page, _whole_article(best)))
+    article = _whole_article(best)
+    # An article that loses to its own body still has the headline and the lead.
+    parts = [article, *_detached_body(page, article)] if best in favoured else [declared, article]
+    kept = page.under(element for part in parts for element in _with_siblings(page, part))
     return "\n".join(block.text for block in page.blocks if block.element in kept and not block.element.dropped)
 
 
@@ -393,6 +399,21 @@ def _whole_article(best: _Element) -> _Element:
     return best.article or best
 
 
+def _detached_body(page: _Page, article: _Element) -> Iterator[_Element]:
+    """Yield the best container after an article element if it earns more points, as a body does than its lead."""
+    if article.tag != "article":
+        return
+    outer = article
+    while outer.parent.parent and outer.parent.chars == outer.chars and not outer.parent.declared:
+        outer = outer.parent
+    later = page.elements[page.elements.index(outer) + 1 :]
+    beside = page.under(each for each in later if each.parent is outer.parent and not each.holds_landmark)
+    prose = (each for each in later if each in beside and each.link_density < PROSE_LINK_DENSITY and not each.is_teaser)
+    body = max(prose, key=lambda element: element.score, default=None)
+    if body and body.score > sum(article.points):
+        yield _whole_article(body)
+
+
 def _with_siblings(page: _Page, best: _Element) -> Iterator[_Element]:
     """Yield the best container, its headline, and the siblings and like-named cousins that continue it."""
     before, starts_article = True, _is_headline(best, page.title)
