@@ -1,6 +1,7 @@
 """Grammar compression and shard files, by exact round trips."""
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, plain_ids, prose, sample_rows
 from tests.support import rows_of
 from tillworks.llm.files import open_file
-from tillworks.llm.grammar import compress
+from tillworks.llm.grammar import MIN_USES, compress
 from tillworks.llm.queries import VOCABULARY, stored_token_ids
 from tillworks.llm.token_shards import Shard, read_token_shards, write_token_shards
 from tillworks.llm.tokens import ID, Encoding
@@ -37,6 +38,24 @@ def test_rules_nest_and_know_their_lengths():
     assert (grammar.lengths == grammar.lengths_of(grammar.rules).sum(axis=1)).all()
 
 
+@given(st.lists(st.integers(0, 3), max_size=200), st.integers(1, 12))
+def test_no_frequent_pair_is_left(phrase, repeats):
+    ids = np.array([*phrase * repeats, *range(4, 2000)], ID)
+    grammar, symbols = compress(ids)
+    text = "".join(map(chr, symbols))
+    assert max(text.count(a + b) for a, b in set(pairwise(text))) < MIN_USES
+    assert np.array_equal(grammar.expand(symbols, 0, len(ids)), ids)
+
+
+@pytest.mark.parametrize("passage", [np.arange(500), np.random.default_rng(0).permutation(500)])
+def test_a_repeated_passage_becomes_one_symbol_however_small_its_share(passage):
+    fillers = np.arange(500, 120_500).reshape(6, -1)
+    ids = np.concatenate([part for filler in fillers for part in (filler, passage)])
+    grammar, symbols = compress(ids)
+    assert len(symbols) == fillers.size + len(fillers)
+    assert np.array_equal(grammar.expand(symbols, 0, len(ids)), ids)
+
+
 def test_odd_rows_come_back_in_id_order(spark, encoding, tmp_path):
     rows = [(None, "nameless"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (2, prose(2, 50) * 2000)]
     rows += [(i, prose(i % 9, 40)) for i in range(3, 60)] + [(2**62, "last")]

@@ -2,18 +2,17 @@
 
 The original replaces one pair at a time. Here each pass replaces all frequent pairs at once, and where two overlap
 the more frequent wins, as it would have by coming first. That takes a few array passes instead of a step per rule.
+They go on until no pair is frequent enough for a rule.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillworks.llm.arrays import offsets_of, run_offsets
+from tillworks.llm.arrays import offsets_of, run_offsets, scrambled
 
 # A rule takes about as much room as this many symbols.
 MIN_USES = 5
-# Passes end once one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 
 
 @dataclass(frozen=True)
@@ -53,23 +52,48 @@ def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """Return a grammar and the symbols that expand to ``ids``, which must be below 2**31."""
     symbols = ids.astype(np.uint32)
     grammar = Grammar(int(symbols.max(initial=0)) + 1, np.empty((0, 2), np.int64), np.empty(0, np.int64))
-    while len(symbols) > MIN_USES:
-        alphabet = grammar.terminals + len(grammar.rules)
-        pairs = symbols[:-1].astype(np.uint32 if alphabet <= 1 << 16 else np.uint64) * alphabet + symbols[1:]
-        frequent = _frequent(pairs)
+    # Symbols stay at the place of their first id, linked to their neighbours.
+    following, preceding = np.arange(1, len(ids) + 1), np.arange(-1, len(ids))
+    present, places = np.ones(len(ids), bool), np.arange(len(ids) - 1)
+    while True:
+        alphabet, seconds = grammar.terminals + len(grammar.rules), following[places]
+        pairs = symbols[places].astype(np.uint32 if alphabet <= 1 << 16 else np.uint64) * alphabet + symbols[seconds]
+        overlaps = seconds[:-1] == places[1:]
+        countable = _countable(pairs, overlaps)
+        if not len(frequent := _frequent(pairs[countable])):
+            return grammar, symbols[present].astype(np.int64)
         ranks = _ranks(pairs, frequent)
-        places = _winning_places(ranks, absent=len(frequent))
-        worthwhile = np.bincount(ranks[places], minlength=len(frequent)) >= MIN_USES
-        places = places[worthwhile[ranks[places]]]
+        is_frequent = ranks < len(frequent)
+        winners = np.flatnonzero(is_frequent & countable & _unbeaten(ranks, overlaps))
+        # The first frequent pair wins all its places, so every pass makes a rule.
+        worthwhile = np.bincount(ranks[winners], minlength=len(frequent)) >= MIN_USES
+        winners = winners[worthwhile[ranks[winners]]]
 
         rules = np.column_stack(np.divmod(frequent[worthwhile].astype(np.int64), alphabet))
         lengths = np.append(grammar.lengths, grammar.lengths_of(rules).sum(axis=1))
         grammar = Grammar(grammar.terminals, np.concatenate([grammar.rules, rules]), lengths)
-        symbols[places] = (alphabet - 1 + np.cumsum(worthwhile))[ranks[places]]
-        symbols = np.delete(symbols, places + 1)
-        if len(places) < MIN_GAIN * len(pairs):
-            break
-    return grammar, symbols.astype(np.int64)
+        firsts, seconds = places[winners], seconds[winners]
+        symbols[firsts] = (alphabet - 1 + np.cumsum(worthwhile))[ranks[winners]]
+        following[firsts] = following[seconds]
+        preceding[following[firsts]] = firsts
+        present[seconds] = False
+
+        # A pair never becomes more frequent, so only the frequent ones and those with a new symbol are counted again.
+        again = np.zeros(len(ids), bool)
+        again[places] = is_frequent
+        again[firsts] = following[firsts] < len(ids)
+        again[preceding[firsts[firsts > 0]]] = True
+        again[seconds] = False
+        places = np.flatnonzero(again)
+
+
+def _countable(pairs: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Mark all pairs but every other one in a run of one symbol, where they overlap their equals."""
+    repeats = np.flatnonzero(overlaps & (pairs[1:] == pairs[:-1])) + 1
+    runs = run_offsets(repeats - np.arange(len(repeats)))
+    countable = np.ones(len(pairs), bool)
+    countable[repeats] = (repeats - np.repeat(repeats[runs[:-1]], np.diff(runs))) & 1
+    return countable
 
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
@@ -78,27 +102,33 @@ def _frequent(pairs: np.ndarray) -> np.ndarray:
     # What is left of a run of equal pairs is shorter by MIN_USES - 1.
     surplus = ordered[MIN_USES - 1 :][ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]]
     runs = run_offsets(surplus)
-    return surplus[runs[:-1]][np.argsort(-np.diff(runs), kind="stable")]
+    frequent = surplus[runs[:-1]]
+    # Ties are shuffled, or a repeated passage of ascending ids would lose only one pair in each pass.
+    return frequent[np.lexsort([scrambled(frequent).astype(np.uint16), -np.diff(runs)])]
 
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Return each pair's index in ``frequent``, or its length.
 
-    The lookup table has no probing. A pair that loses its slot to a more frequent one waits for the next pass.
+    The lookup table has no probing. Pairs that lose their slot to a more frequent one get a table of their own.
     """
     width, bits = 8 * pairs.itemsize, (8 * len(frequent) + 1).bit_length()
-    factor = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - width))
+    factor = pairs.dtype.type(scrambled(np.array([len(frequent)]))[0] >> (64 - width) | 1)
     table = np.full(1 << bits, len(frequent), np.int32)
-    np.minimum.at(table, frequent * factor >> (width - bits), np.arange(len(frequent), dtype=np.int32))
-    ranks = table.take((pairs * factor >> (width - bits)).astype(np.intp))
-    return np.where(np.append(frequent, pairs[:1]).take(ranks) == pairs, ranks, np.int32(len(frequent)))
-
-
-def _winning_places(ranks: np.ndarray, absent: int) -> np.ndarray:
-    """Choose pairs that do not overlap: those that no neighbour outranks, and every other one in a run of equals."""
-    wins = ranks < absent
-    wins[1:] &= ranks[1:] <= ranks[:-1]
-    wins[:-1] &= ranks[:-1] <= ranks[1:]
-    places = np.flatnonzero(wins)
-    runs = run_offsets(places - np.arange(len(places)))
-    return places[(places - np.repeat(places[runs[:-1]], np.diff(runs))) & 1 == 0]
+    slots, indices = frequent * factor >> (width - bits), np.arange(len(frequent), dtype=np.int32)
+    np.minimum.at(table, slots, indices)
+    holders = table.take((pairs * factor >> (width - bits)).astype(np.intp))
+    ranks = np.where(np.append(frequent, pairs[:1]).take(holders) == pairs, holders, np.int32(len(frequent)))
+    if len(lost := np.flatnonzero(table[slots] != indices)):
+        contested = np.bincount(table[slots[lost]], minlength=len(frequent) + 1) > 0
+        unsure = np.flatnonzero(contested.take(holders) & (ranks != holders))
+        ranks[unsure] = np.append(lost, len(frequent))[_ranks(pairs[unsure], frequent[lost])]
+    return ranks
+
+
+def _unbeaten(ranks: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Mark the pairs that no overlapping neighbour outranks."""
+    unbeaten = np.ones(len(ranks), bool)
+    unbeaten[1:] &= ~overlaps | (ranks[1:] <= ranks[:-1])
+    unbeaten[:-1] &= ~overlaps | (ranks[:-1] <= ranks[1:])
+    return unbeaten
