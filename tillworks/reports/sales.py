@@ -11,6 +11,7 @@ from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.models.star import CALENDAR_START, in_calendar
 from tillworks.models.summary import SUMMARY_KEY, monthly_sales
+from tillworks.operators.spreading import spread_by
 from tillworks.periods import AS_OF
 
 GRAINS = ("month", "quarter", "year", "all")
@@ -70,7 +71,8 @@ def rollup_by_period(fact: DataFrame, products: DataFrame) -> DataFrame:
     """
     sales = fact.where(in_calendar("date_key")).join(products, "product_id", "left_semi")
     orders = (
-        sales.withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
+        spread_by(sales, "order_id")
+        .withColumn("product_id", F.explode(F.array("product_id", F.lit(None))))
         .groupBy("product_id", "order_id", "user_id", month_of("date_key").alias("month"))
         .agg(
             total("price_usd").alias("revenue"),
@@ -78,8 +80,11 @@ def rollup_by_period(fact: DataFrame, products: DataFrame) -> DataFrame:
             F.count("*").alias("units"),
         )
     )
-    customers = _summed(_with_first_credits(orders, "order_id").drop("order_id"), "product_id", "user_id", "month")
-    months = _summed(_with_first_credits(customers, "user_id").drop("user_id"), "product_id", "month")
+    # Guests earn no customer credits, so their months need not meet in one task.
+    buyer, guest_month = ("product_id", "user_id", "guest_month"), F.when(F.isnull("user_id"), F.col("month"))
+    credited = _with_first_credits(orders, "order_id").drop("order_id").withColumn("guest_month", guest_month)
+    customers = _with_first_credits(_summed(spread_by(credited, *buyer), *buyer, "month"), "user_id", "guest_month")
+    months = _summed(customers.drop("user_id", "guest_month"), "product_id", "month")
     levels = ", ".join(
         f"struct('{grain}' AS grain, {_period(grain, 'month')} AS period_start, "
         f"order_id_{grain} AS order_count, user_id_{grain} AS customer_count)"
@@ -94,12 +99,12 @@ def _period(grain: str, month: str) -> str:
     return f"DATE '{CALENDAR_START}'" if grain == "all" else f"trunc({month}, '{grain}')"
 
 
-def _with_first_credits(rows: DataFrame, key: str) -> DataFrame:
+def _with_first_credits(rows: DataFrame, key: str, *within: str) -> DataFrame:
     """Add ``<key>_<grain>``: 1 on the first month of each period in which a non-null key meets a product.
 
     ``rows`` has one row per product, key and month, so no window is longer than the calendar.
     """
-    last_seen = F.lag("month").over(Window.partitionBy("product_id", key).orderBy("month"))
+    last_seen = F.lag("month").over(Window.partitionBy("product_id", key, *within).orderBy("month"))
     credits = (
         f"int({key} IS NOT NULL AND (seen IS NULL OR {_period(grain, 'seen')} != {_period(grain, 'month')})) "
         f"AS {key}_{grain}"
