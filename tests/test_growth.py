@@ -50,3 +50,9 @@ def test_the_rollup_counts_in_tasks_sized_by_the_input(spark, odd_shop, small_ta
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["sales_rollup"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["sales_rollup"])
+
+
+def test_rolling_customers_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["product_rolling_customers"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["product_rolling_customers"])
