@@ -56,3 +56,9 @@ def test_rolling_customers_are_counted_in_tasks_sized_by_the_input(spark, odd_sh
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["product_rolling_customers"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["product_rolling_customers"])
+
+
+def test_calendar_trends_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["product_calendar_trends"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["product_calendar_trends"])

@@ -15,6 +15,8 @@ from tillworks.operators.spreading import spread_by
 from tillworks.periods import AS_OF
 
 GRAINS = ("month", "quarter", "year", "all")
+# A customer's orders are first counted in so many lots, so that neither guests nor a reseller fill one task.
+ORDER_LOTS = 1024
 
 
 def with_sales_counts(fact: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -23,8 +25,16 @@ def with_sales_counts(fact: DataFrame, keys: Sequence[str], amount: str) -> Data
     An order has one customer, so these rows add up to exact order counts and count up to exact customer counts.
     That is cheaper than two distinct counts side by side, for which Spark would copy every line three times.
     """
-    return fact.groupBy(*keys, "user_id").agg(
-        total(amount).alias(amount), F.count_distinct("order_id").alias("order_count"), F.count("*").alias("units")
+    buyer = [*keys, "user_id"]
+    lots = (
+        spread_by(fact.withColumn("lot", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_LOTS))), *buyer, "lot")
+        .groupBy(*buyer, "lot")
+        .agg(total(amount).alias(amount), F.count_distinct("order_id").alias("orders"), F.count("*").alias("units"))
+    )
+    return (
+        spread_by(lots, *buyer)
+        .groupBy(buyer)
+        .agg(total(amount).alias(amount), F.sum("orders").alias("order_count"), F.sum("units").alias("units"))
     )
 
 
