@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 from tillworks.catalog import available_queries
 from tillworks.operators.spreading import spread_by
 from tillworks.portable_sql import load_sql
@@ -62,3 +62,12 @@ def test_calendar_trends_are_counted_in_tasks_sized_by_the_input(spark, odd_shop
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["product_calendar_trends"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["product_calendar_trends"])
+
+
+def test_recommendations_are_scored_in_tasks_sized_by_their_gains(spark, odd_shop, monkeypatch):
+    recommended = QUERIES["product_recommendations"]
+    expected, least = recommended(spark, odd_shop).collect(), spark.sparkContext.defaultParallelism + 4
+    monkeypatch.setattr("tillworks.learning.recommendations.GAINS_PER_TASK", len(expected) / least)
+    result, tasks = run_counting_tasks(spark, lambda: recommended(spark, odd_shop))
+    assert tasks >= least
+    assert_same_rows([row.values() for row in result.to_pylist()], expected)

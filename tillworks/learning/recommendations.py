@@ -5,6 +5,7 @@ bought, plus a little for its popularity. The best products of the whole catalog
 it: one that no rule reaches can only get in on popularity, so it must be among the first few most popular.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillworks.functions.columns import or_zero
 from tillworks.models.shop import open_shop
 from tillworks.operators.frames import labelled, stack, top_per_group
 from tillworks.operators.sequences import with_running_totals
+from tillworks.operators.spreading import spread_by
 from tillworks.reports.baskets import partners
 from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
@@ -23,6 +25,8 @@ TRAIN_BEFORE = date(2026, 1, 1)
 POPULARITY_WEIGHT = 0.03
 # Some 50 MB in memory.
 MAX_BROADCAST_EFFECTS = 500_000
+# Their sums take some 100 MB in memory.
+GAINS_PER_TASK = 1_000_000
 
 # Added to a product's baskets, so that two lucky orders of a rare product do not make a certain rule.
 DOUBT_BASKETS = 20
@@ -69,11 +73,15 @@ def recommend(owned: DataFrame, rules: DataFrame, products: DataFrame, k: int) -
 
 
 def _with_effects(cues: DataFrame, effects: DataFrame) -> DataFrame:
+    # A cue has many effects, so tasks are sized by the rows that the join will give, not by those that it takes.
+    key = ["is_place", "cue"]
+    gains = cues.groupBy(key).count().join(effects, key).agg(or_zero(F.sum("count"))).first()[0]
+    tasks = math.ceil(gains / GAINS_PER_TASK)
     if effects.count() > MAX_BROADCAST_EFFECTS:
         # Adaptive execution splits the cues that every customer holds, and a reseller's rows spread by product.
-        return cues.join(effects, ["is_place", "cue"])
+        return spread_by(cues.join(effects, key), "user_id", "product_id", tasks=tasks)
     # The much larger joined rows are then summed and ranked where they arise. A customer has each effect at most once.
-    return cues.repartition("user_id").join(F.broadcast(effects), ["is_place", "cue"])
+    return spread_by(cues, "user_id", tasks=tasks).join(F.broadcast(effects), key)
 
 
 def product_recommendations(
@@ -91,10 +99,12 @@ def product_recommendations(
     shop = open_shop(spark, data_dir)
     is_history = F.col("user_id").isNotNull() & (F.col("date_key") < train_before)
     purchases = shop.fact.where(is_history).join(shop.products, "product_id", "left_semi")
-    members = checkpointed(purchases.selectExpr("order_id AS basket", "product_id AS item", "user_id").distinct())
+    bought = purchases.selectExpr("order_id AS basket", "product_id AS item", "user_id")
+    members = checkpointed(spread_by(bought, "basket").distinct())
+    holdings = spread_by(members.selectExpr("user_id", "item AS product_id"), "user_id", "product_id")
     owned, rules = side_by_side(
         spark,
-        lambda: checkpointed(members.selectExpr("user_id", "item AS product_id").distinct()),
+        lambda: checkpointed(holdings.distinct()),
         lambda: association_rules(members, min_rule_orders, min_confidence),
     )
     return recommend(owned, rules, shop.products, k)
