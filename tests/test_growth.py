@@ -71,3 +71,9 @@ def test_recommendations_are_scored_in_tasks_sized_by_their_gains(spark, odd_sho
     result, tasks = run_counting_tasks(spark, lambda: recommended(spark, odd_shop))
     assert tasks >= least
     assert_same_rows([row.values() for row in result.to_pylist()], expected)
+
+
+def test_monthly_orders_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["monthly_sales_from_star"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["monthly_sales_from_star"])
