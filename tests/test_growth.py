@@ -77,3 +77,9 @@ def test_monthly_orders_are_counted_in_tasks_sized_by_the_input(spark, odd_shop,
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["monthly_sales_from_star"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["monthly_sales_from_star"])
+
+
+def test_attached_orders_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["primary_secondary_attach"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["primary_secondary_attach"])

@@ -13,6 +13,7 @@ from tillworks.operators.components import connected_components
 from tillworks.operators.frames import top_per_group
 from tillworks.operators.itemsets import count_pairs, estimate_top_pairs, frequent_itemsets, frequent_members
 from tillworks.operators.propagation import propagate
+from tillworks.operators.spreading import spread_by
 from tillworks.scratch import checkpointed
 
 # Counts are multiplied in this type, where they neither overflow nor lose digits.
@@ -36,7 +37,7 @@ def attach_rates(fact: DataFrame) -> DataFrame:
     # The window that hands them over holds a row per add-on.
     addons = "if(NOT is_primary_item AND product_id IS NOT NULL, array(NULL, product_id), array(NULL))"
     return (
-        fact.where(F.col("primary_product_id").isNotNull())
+        spread_by(fact.where(F.col("primary_product_id").isNotNull()), "order_id")
         .withColumn("addon_product_id", F.explode(F.expr(addons)))
         .groupBy("primary_product_id", "addon_product_id")
         .agg(
