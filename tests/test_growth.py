@@ -83,3 +83,9 @@ def test_attached_orders_are_counted_in_tasks_sized_by_the_input(spark, odd_shop
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["primary_secondary_attach"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["primary_secondary_attach"])
+
+
+def test_baskets_are_filled_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["bundle_candidates"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["bundle_candidates"])

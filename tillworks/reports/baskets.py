@@ -25,7 +25,7 @@ def basket_members(lines: DataFrame, amount: str | None = None) -> DataFrame:
 
     With ``amount``, each member gets the total of that money column over its lines.
     """
-    filled = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    filled = spread_by(lines.where("order_id IS NOT NULL AND product_id IS NOT NULL"), "order_id")
     key = [F.col("order_id").alias("basket"), F.col("product_id").alias("item")]
     members = filled.groupBy(key).agg(total(amount).alias("amount")) if amount else filled.select(key).distinct()
     return checkpointed(members)
