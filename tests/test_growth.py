@@ -89,3 +89,9 @@ def test_baskets_are_filled_in_tasks_sized_by_the_input(spark, odd_shop, small_t
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["bundle_candidates"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["bundle_candidates"])
+
+
+def test_summaries_are_reconciled_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["reconcile_summary_vs_star"](spark, odd_shop))
+    assert tasks >= small_tasks
+    assert_matches_sql(result, odd_shop, load_sql()["reconcile_summary_vs_star"])
