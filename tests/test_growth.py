@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tillworks.catalog import available_queries
+from tillworks.operators.propagation import propagate
 from tillworks.operators.spreading import spread_by
 from tillworks.portable_sql import load_sql
+from tillworks.scratch import checkpointed
 
 QUERIES = available_queries()
 
@@ -95,3 +97,18 @@ def test_summaries_are_reconciled_in_tasks_sized_by_the_input(spark, odd_shop, s
     result, tasks = run_counting_tasks(spark, lambda: QUERIES["reconcile_summary_vs_star"](spark, odd_shop))
     assert tasks >= small_tasks
     assert_matches_sql(result, odd_shop, load_sql()["reconcile_summary_vs_star"])
+
+
+def test_links_never_pass_through_a_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("tillworks.operators.propagation.checkpointed", recorded)
+    nodes = spark.range(3).selectExpr("id AS node", "int(id = 0) AS base")
+    links = spark.range(2).selectExpr("id + 1 AS node", "id AS origin", "0.5 AS weight")
+    assert_same_rows(rows_of(propagate(nodes, links)), [(0, 1.0), (1, 0.5), (2, 0.25)])
+    passes = [plan for plan in plans if "flow_0" in plan]
+    assert passes and not any("BroadcastExchange" in plan for plan in passes)

@@ -6,6 +6,9 @@ flow dies out slowly, as among pages that only a crawler visits, plain passes wo
 * links that pass on nearly everything are first replaced by shortcuts, each of which doubles their reach;
 * after each round of passes, the rest of the flow is estimated from the last few by least squares (reduced-rank
   extrapolation). Only a small matrix of their inner products leaves the cluster.
+
+Links can number the square of the nodes, yet compress so well that Spark would collect and broadcast them for pass
+after pass. Join hints keep them on the executors.
 """
 
 from itertools import pairwise
@@ -56,7 +59,7 @@ def _with_shortcuts(nodes: DataFrame, links: DataFrame) -> list[DataFrame]:
     is_heavy = F.col("weight") > HEAVY_WEIGHT
     for _ in range(MAX_DOUBLINGS):
         nodes, links = concurrently(nodes.sparkSession, checkpointed, _without_loops(nodes, links))
-        heavy = links.where(is_heavy).toDF("node", "via", "share")
+        heavy = links.where(is_heavy).toDF("node", "via", "share").hint("merge")
         if heavy.isEmpty():
             break
         bases = heavy.join(nodes.toDF("via", "base"), "via").selectExpr("node", "share * base AS base")
@@ -99,7 +102,7 @@ def _round(state: DataFrame, routes: DataFrame) -> DataFrame:
 def _passed(state: DataFrame, routes: DataFrame, sent: str, received: str) -> DataFrame:
     carried = (F.expr(f"sum(if(own, {name}, 0)) AS {name}") for name in state.columns[1:])
     return (
-        routes.join(state.withColumnRenamed("node", "origin"), "origin")
+        routes.join(state.withColumnRenamed("node", "origin").hint("shuffle_hash"), "origin")
         .groupBy("node")
         .agg(*carried, F.expr(f"sum(weight * {sent}) AS {received}"))
     )

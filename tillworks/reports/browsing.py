@@ -79,7 +79,7 @@ def conversion_chances(pageviews: DataFrame, goal: str = CONFIRMATION_PAGE) -> D
     links = (
         steps.where(F.col("previous_page") != goal)
         .toDF("node", "origin", "views")
-        .join(pages, "node")
+        .join(pages.hint("shuffle_hash"), "node")
         .withColumn("weight", ratio("views", "view_count"))
     )
     chances = propagate(pages.withColumn("base", (F.col("node") == goal).cast("int")), links)
