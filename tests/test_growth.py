@@ -1,18 +1,27 @@
 """Larger tables make more tasks, not larger ones, and move no rows that need not move."""
 
+import re
 import uuid
 from pathlib import Path
 
 import pytest
 
+from tests import support
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tillworks.catalog import available_queries
+from tillworks.models.shop import FACT_TABLE
 from tillworks.operators.propagation import propagate
+from tillworks.operators.sparse import sparse_left_join
 from tillworks.operators.spreading import spread_by
+from tillworks.plans.star_build import build_with_gates
 from tillworks.portable_sql import load_sql
 from tillworks.scratch import checkpointed
+from tillworks.session import session_settings, small_table
+from tillworks.sources.locations import open_source
+from tillworks.sources.store import Store
 
 QUERIES = available_queries()
+LINE_COUNT = 900
 
 
 @pytest.fixture
@@ -112,3 +121,53 @@ def test_links_never_pass_through_a_broadcast(spark, monkeypatch):
     assert_same_rows(rows_of(propagate(nodes, links)), [(0, 1.0), (1, 0.5), (2, 0.25)])
     passes = [plan for plan in plans if "flow_0" in plan]
     assert passes and not any("BroadcastExchange" in plan for plan in passes)
+
+
+@pytest.fixture
+def rarely_refunded(tmp_path) -> str:
+    """A shop of one-line orders, three of which are refunded a year later."""
+    return support.write_tables(
+        tmp_path / "shop",
+        raw_products=[support.product(1)],
+        raw_orders=[support.order(n, headline=1) for n in range(LINE_COUNT)],
+        raw_order_items=[support.line(n, n, 1) for n in range(LINE_COUNT)],
+        raw_order_item_refunds=[support.refund(n, n, 1.0, "2026-01-15") for n in (5, 70, 600)],
+    )
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """By table, how many rows are shuffled to compute each write, when no table is small enough to broadcast."""
+    counts, write = {}, Store._write
+
+    def counting(store, home, kept, rows, *rest):
+        rows.collect()
+        sizes = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", physical_plan(rows))
+        counts.setdefault(home, []).append(sum(map(float, sizes)))
+        return write(store, home, kept, rows, *rest)
+
+    monkeypatch.setattr(Store, "_write", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
+@pytest.fixture(params=["long", "string"])
+def odd_keys(request, spark):
+    """Two tables with null, repeated, negative and extreme keys, some of which share a bit of the bitmap."""
+    keys = [None, 0, 1, 1, 63, 64, 4096, -1, -4097, 1 + 2**28, 2**63 - 1, -(2**63)]
+    few = [None, 1, 1, 63, -1, 7, 4096 + 2**40, -(2**63)]
+    return [
+        small_table(spark, enumerate(own), f"{name} long, id long").selectExpr(name, f"CAST(id AS {request.param})")
+        for name, own in (("a", keys), ("b", few))
+    ]
+
+
+def test_a_sparse_left_join_equals_the_plain_one(odd_keys):
+    rows, few = odd_keys
+    assert rows_of(sparse_left_join(rows, few, "id")) == rows_of(rows.join(few, "id", "left"))
+
+
+def test_a_build_shuffles_unrefunded_lines_only_to_meet_their_orders(spark, rarely_refunded, shuffled):
+    outcomes = build_with_gates(open_source(spark, rarely_refunded), Store.scratch(spark, "marts"), [FACT_TABLE])
+    assert outcomes[-1] == (FACT_TABLE, "ok", 0, LINE_COUNT)
+    assert LINE_COUNT <= shuffled[FACT_TABLE][0] < 2.2 * LINE_COUNT

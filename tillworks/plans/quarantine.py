@@ -31,7 +31,7 @@ def screen_lines(shop: Shop) -> DataFrame:
         "order_id", "user_id", "primary_product_id", "has_headline", F.lit(True).alias("has_order")
     )
     lines = checkpointed(
-        lines_with_refunds(shop.lines, shop.refunds.distinct())
+        lines_with_refunds(shop.lines, shop.refunds.distinct(), sparse=True)
         .join(known.toDF("product_id", "has_product"), "product_id", "left")
         .join(headers, "order_id", "left")
         .withColumn("own_fault", _own_fault())

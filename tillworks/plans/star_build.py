@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.shop import FACT_TABLE, MODELS, PARTITIONINGS, Shop, derive_shop, upstream_of, with_upstream
 from tillworks.models.staging import STAGING_VIEWS
+from tillworks.models.star import lines_with_refunds
 from tillworks.operators.frames import labelled, stack
 from tillworks.quality.checks import describe_failures
 from tillworks.quality.profile import control_totals, per_column
-from tillworks.quality.suite import MODEL_CHECKS, SOURCE_CHECKS
+from tillworks.quality.suite import MODEL_CHECKS, REFUNDED_LINES, SOURCE_CHECKS
 from tillworks.session import concurrently
 from tillworks.sources.locations import open_source
 from tillworks.sources.namespace import Source
@@ -37,8 +38,7 @@ def build_models(source: Source, target: Store, select: Iterable[str] | None = N
     The tables are replaced in full and published together. Every model is then queryable by name.
     """
     names = with_upstream(select)
-    shop = Shop(source)
-    shop.open_tables(_sources_of(names))
+    shop = _open_for_build(source, names)
     target.create()
     target.publish(*_draft_tables(shop, target, names))
     shop.register_views(names)
@@ -52,8 +52,7 @@ def build_with_gates(source: Source, target: Store, select: Iterable[str] | None
     downstream of it, while unrelated models finish; a table that fails or is skipped keeps its previous rows.
     """
     names = with_upstream(select)
-    shop = Shop(source)
-    shop.open_tables(_sources_of(names))
+    shop = _open_for_build(source, names)
     target.create()
     failures: dict[str, list[str]] = {}
 
@@ -88,6 +87,15 @@ def build_with_gates(source: Source, target: Store, select: Iterable[str] | None
     ]
 
 
+def _open_for_build(source: Source, models: list[str]) -> Shop:
+    """Open the models' sources. A build needs every line's refund, so lines without one are spared that join."""
+    shop = Shop(source)
+    shop.open_tables(_sources_of(models))
+    if REFUNDED_LINES in models:
+        shop[REFUNDED_LINES] = lines_with_refunds(shop.lines, shop.refunds, sparse=True)
+    return shop
+
+
 def _sources_of(models: list[str]) -> list[str]:
     return sorted(set().union(*map(upstream_of, models)) - MODELS.keys())
 
