@@ -9,7 +9,8 @@ import pytest
 from tests import support
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tillworks.catalog import available_queries
-from tillworks.models.shop import FACT_TABLE
+from tillworks.models.shop import FACT_TABLE, open_shop
+from tillworks.operators.itemsets import count_pairs
 from tillworks.operators.propagation import propagate
 from tillworks.operators.sparse import sparse_left_join
 from tillworks.operators.spreading import spread_by
@@ -171,3 +172,13 @@ def test_a_build_shuffles_unrefunded_lines_only_to_meet_their_orders(spark, rare
     outcomes = build_with_gates(open_source(spark, rarely_refunded), Store.scratch(spark, "marts"), [FACT_TABLE])
     assert outcomes[-1] == (FACT_TABLE, "ok", 0, LINE_COUNT)
     assert LINE_COUNT <= shuffled[FACT_TABLE][0] < 2.2 * LINE_COUNT
+
+
+@pytest.mark.parametrize("tile_width", [2, 10**6])
+def test_pairs_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks, tile_width):
+    lines = open_shop(spark, odd_shop).lines
+    members = lines.selectExpr("order_id AS basket", "product_id % 8 AS item").dropna().distinct()
+    result, tasks = run_counting_tasks(spark, lambda: count_pairs(members, 1, tile_width))
+    pairs = members.toDF("basket", "a").join(members.toDF("basket", "b"), "basket").where("a < b")
+    assert tasks >= small_tasks
+    assert_same_rows([row.values() for row in result.to_pylist()], pairs.groupBy("a", "b").count().collect())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.functions.money import TOTAL, to_total, total
 from tillworks.operators.frames import stack
+from tillworks.operators.spreading import spread_by
 from tillworks.scratch import checkpointed
 
 TILE_WIDTH = 256
@@ -117,18 +118,23 @@ def _entry(members: DataFrame) -> Column:
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:
     """Pair up the members of baskets that are all known to fit in one tile."""
-    return _pairs_in(members.groupBy("basket").agg(F.collect_list(_entry(members)).alias("rows")), _after("rows"))
+    baskets = spread_by(members, "basket").groupBy("basket").agg(F.collect_list(_entry(members)).alias("rows"))
+    return _pairs_in(baskets, _after("rows"))
 
 
 def _tiled_pairs(members: DataFrame, tile_width: int) -> DataFrame:
     """Hash a wide basket's items into strips; each tile, a pair of strips, is a row of its own."""
     strips = F.coalesce(F.ceil(F.col("width") / tile_width), F.lit(1))
     own, met = F.col("strip"), F.col("met")
-    tiles = (
+    placed = (
         members.join(_wide_baskets(members, tile_width), "basket", "left")
         .withColumn("strip", F.pmod(F.xxhash64("item"), strips))
         .withColumn("met", F.explode(F.sequence(F.lit(0), strips - 1)))
-        .groupBy("basket", F.least(own, met).alias("low"), F.greatest(own, met).alias("high"))
+        .withColumns({"low": F.least(own, met), "high": F.greatest(own, met)})
+    )
+    tiles = (
+        spread_by(placed, "basket", "low", "high")
+        .groupBy("basket", "low", "high")
         .agg(
             F.collect_list(F.when(own <= met, _entry(members))).alias("rows"),
             F.collect_list(F.when(own > met, _entry(members))).alias("columns"),
