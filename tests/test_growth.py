@@ -182,3 +182,12 @@ def test_pairs_are_counted_in_tasks_sized_by_the_input(spark, odd_shop, small_ta
     pairs = members.toDF("basket", "a").join(members.toDF("basket", "b"), "basket").where("a < b")
     assert tasks >= small_tasks
     assert_same_rows([row.values() for row in result.to_pylist()], pairs.groupBy("a", "b").count().collect())
+
+
+def test_families_are_found_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    result, tasks = run_counting_tasks(spark, lambda: QUERIES["product_families"](spark, odd_shop))
+    assert tasks >= small_tasks
+    rows = result.to_pylist()
+    links = [(row["product_id"], row["partner_id"]) for row in rows if row["partner_id"] is not None]
+    family = support.smallest_in_component(links)
+    assert links and all(row["family_id"] == family.get(row["product_id"], row["product_id"]) for row in rows)
