@@ -9,7 +9,9 @@ import pytest
 from tests import support
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tillworks.catalog import available_queries
+from tillworks.learning.promotions import product_weeks
 from tillworks.models.shop import FACT_TABLE, open_shop
+from tillworks.models.star import in_calendar
 from tillworks.operators.itemsets import count_pairs
 from tillworks.operators.propagation import propagate
 from tillworks.operators.sparse import sparse_left_join
@@ -191,3 +193,12 @@ def test_families_are_found_in_tasks_sized_by_the_input(spark, odd_shop, small_t
     links = [(row["product_id"], row["partner_id"]) for row in rows if row["partner_id"] is not None]
     family = support.smallest_in_component(links)
     assert links and all(row["family_id"] == family.get(row["product_id"], row["product_id"]) for row in rows)
+
+
+def test_promotion_weeks_are_summed_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    shop = open_shop(spark, odd_shop)
+    groups = shop.products.selectExpr("product_id", "product_id % 3 AS group_id")
+    result, tasks = run_counting_tasks(spark, lambda: product_weeks(shop.fact, groups))
+    assert tasks >= small_tasks
+    sold = shop.fact.where(in_calendar("date_key")).join(groups, "product_id")
+    assert sum(result["units"].to_pylist()) == sold.count()

@@ -20,6 +20,7 @@ from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
 from tillworks.models.star import credited_sales, in_calendar
+from tillworks.operators.spreading import spread_by
 from tillworks.reports.baskets import families
 from tillworks.scratch import checkpointed
 
@@ -34,8 +35,8 @@ def product_weeks(fact: DataFrame, groups: DataFrame) -> DataFrame:
     lines = fact.where(in_calendar("date_key")).join(groups.toDF("product_id", "line_group"), "product_id", "left")
     price = F.expr("if(is_own, price_usd, 0) AS price")
     sold = checkpointed(
-        credited_sales(lines)
-        .groupBy("product_id", week_of("date_key").alias("week"), "is_own", "line_group", price)
+        spread_by(credited_sales(lines).withColumn("week", week_of("date_key")), "product_id", "week")
+        .groupBy("product_id", "week", "is_own", "line_group", price)
         .agg(F.count("*").alias("lines"), total("net_profit_usd").alias("earned"))
         .join(groups, "product_id")
         .groupBy("product_id", "group_id", "week")
