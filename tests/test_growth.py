@@ -9,6 +9,7 @@ import pytest
 from tests import support
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tillworks.catalog import available_queries
+from tillworks.learning.cannibalization import weekly_revenue
 from tillworks.learning.promotions import product_weeks
 from tillworks.models.shop import FACT_TABLE, open_shop
 from tillworks.models.star import in_calendar
@@ -202,3 +203,10 @@ def test_promotion_weeks_are_summed_in_tasks_sized_by_the_input(spark, odd_shop,
     assert tasks >= small_tasks
     sold = shop.fact.where(in_calendar("date_key")).join(groups, "product_id")
     assert sum(result["units"].to_pylist()) == sold.count()
+
+
+def test_weekly_revenue_is_summed_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    fact = open_shop(spark, odd_shop).fact
+    result, tasks = run_counting_tasks(spark, lambda: weekly_revenue(fact))
+    assert tasks >= small_tasks
+    assert sum(result["units"].to_pylist()) == fact.dropna(subset="price_usd").count()

@@ -17,6 +17,7 @@ from tillworks.functions.columns import first_label, or_zero, ratio
 from tillworks.functions.dates import week_of
 from tillworks.functions.money import to_total, total
 from tillworks.models.shop import open_shop
+from tillworks.operators.spreading import spread_by
 from tillworks.reports.baskets import families
 from tillworks.scratch import checkpointed
 from tillworks.session import side_by_side
@@ -29,11 +30,12 @@ def weekly_revenue(fact: DataFrame) -> DataFrame:
     """Per product, headline product and week: the ``revenue``, and the units' ``value`` at the product's mean price."""
     whole_life = Window.partitionBy("product_id")
     price = ratio(F.sum("revenue").over(whole_life), F.sum("units").over(whole_life))
-    return (
-        fact.groupBy("product_id", "primary_product_id", week_of("date_key").alias("week"))
+    weekly = (
+        spread_by(fact.withColumn("week", week_of("date_key")), "product_id", "week")
+        .groupBy("product_id", "primary_product_id", "week")
         .agg(total("price_usd").alias("revenue"), F.count("price_usd").alias("units"))
-        .withColumn("value", F.col("units") * price)
     )
+    return spread_by(weekly, "product_id").withColumn("value", F.col("units") * price)
 
 
 def cannibalization(weekly: DataFrame, products: DataFrame, groups: DataFrame, weeks: int) -> DataFrame:
