@@ -15,8 +15,9 @@ from tillworks.models.shop import FACT_TABLE, open_shop
 from tillworks.models.star import in_calendar
 from tillworks.operators.itemsets import count_pairs
 from tillworks.operators.propagation import propagate
-from tillworks.operators.sparse import sparse_left_join
+from tillworks.operators.sparse import sparse_left_join, sparse_semi_join
 from tillworks.operators.spreading import spread_by
+from tillworks.plans.fact_upkeep import apply_load
 from tillworks.plans.star_build import build_with_gates
 from tillworks.portable_sql import load_sql
 from tillworks.scratch import checkpointed
@@ -210,3 +211,16 @@ def test_weekly_revenue_is_summed_in_tasks_sized_by_the_input(spark, odd_shop, s
     result, tasks = run_counting_tasks(spark, lambda: weekly_revenue(fact))
     assert tasks >= small_tasks
     assert sum(result["units"].to_pylist()) == fact.dropna(subset="price_usd").count()
+
+
+def test_a_sparse_semi_join_equals_the_plain_one(odd_keys):
+    rows, few = odd_keys
+    assert rows_of(sparse_semi_join(rows, few, "id")) == rows_of(rows.join(few, "id", "left_semi"))
+
+
+def test_loads_shuffle_only_the_sales_that_they_refund(spark, rarely_refunded, shuffled):
+    shop, store = open_shop(spark, rarely_refunded), Store.scratch(spark, "marts")
+    apply_load(store, 1, shop.lines, shop.refunds.where("order_item_id = 5"), shop.orders)
+    apply_load(store, 2, shop.lines.limit(0), shop.refunds.where("order_item_id != 5"), shop.orders)
+    assert rows_of(store.read(FACT_TABLE).groupBy("has_refund").count()) == [(False, LINE_COUNT - 3), (True, 3)]
+    assert 0 < max(shuffled[FACT_TABLE] + shuffled[f"{FACT_TABLE}/removals"]) < LINE_COUNT / 10

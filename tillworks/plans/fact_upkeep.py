@@ -17,8 +17,9 @@ from tillworks.functions.money import to_money, total
 from tillworks.models.shop import FACT_TABLE, derive_shop
 from tillworks.models.star import refund_totals, with_measures, with_order
 from tillworks.operators.frames import near_keys, stack
+from tillworks.operators.sparse import sparse_left_join, sparse_semi_join
 from tillworks.scratch import checkpointed
-from tillworks.session import side_by_side
+from tillworks.session import concurrently, side_by_side
 from tillworks.sources.partitioning import by_id_range
 from tillworks.sources.store import Draft, Store
 
@@ -46,9 +47,11 @@ def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) ->
 
     def fact() -> Draft:
         named = stack([sales.select(KEY), refunds.select(KEY).dropna()])
-        touched = store.partitions_of(FACT_TABLE, named)
-        stored, paid = (store.read(name, touched).join(named, KEY, "left_semi") for name in (FACT_TABLE, REFUND_LEDGER))
-        restated = _settled(stack([stored.select(sales.columns), sales]), stack([paid, entries]))
+        tables, touched = (FACT_TABLE, REFUND_LEDGER), store.partitions_of(FACT_TABLE, named)
+        stored, paid = (sparse_semi_join(store.read(name, touched), named, KEY) for name in tables)
+        # Both are as small as the load, and are read more than once.
+        stored, ledger = concurrently(store.spark, checkpointed, [stored.select(sales.columns), stack([paid, entries])])
+        restated = _settled(stack([stored, sales]), ledger)
         return store.draft_merge(FACT_TABLE, restated, [KEY], replacing=named, partitions=touched)
 
     return side_by_side(store.spark, fact, lambda: store.draft_append(REFUND_LEDGER, entries))
@@ -57,7 +60,7 @@ def draft_load(store: Store, load: int, sales: DataFrame, refunds: DataFrame) ->
 def _settled(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compute the fact rows of ``sales`` from all the ledger's entries for them."""
     refunded = ledger.groupBy(KEY).agg(total("amount").alias("amount"), F.max("load").alias("load"))
-    settled = sales.join(refunded, KEY, "left").withColumns(
+    settled = sparse_left_join(sales, refunded, KEY).withColumns(
         {"refund_amount_usd": to_money(or_zero("amount")), "last_load": F.greatest("first_load", "load")}
     )
     return with_measures(settled, keep=("first_load", "last_load"))
