@@ -24,6 +24,7 @@ from tillworks.scratch import checkpointed
 from tillworks.session import session_settings, small_table
 from tillworks.sources.locations import open_source
 from tillworks.sources.store import Store
+from tillworks.streaming.fact import WAITING_LINES
 
 QUERIES = available_queries()
 LINE_COUNT = 900
@@ -224,3 +225,9 @@ def test_loads_shuffle_only_the_sales_that_they_refund(spark, rarely_refunded, s
     apply_load(store, 2, shop.lines.limit(0), shop.refunds.where("order_item_id != 5"), shop.orders)
     assert rows_of(store.read(FACT_TABLE).groupBy("has_refund").count()) == [(False, LINE_COUNT - 3), (True, 3)]
     assert 0 < max(shuffled[FACT_TABLE] + shuffled[f"{FACT_TABLE}/removals"]) < LINE_COUNT / 10
+
+
+def test_streamed_lines_meet_the_orders_once_per_batch(spark, rarely_refunded, shuffled):
+    result = QUERIES["stream_fact_upkeep"](spark, rarely_refunded).toArrow()
+    assert_matches_sql(result, rarely_refunded, load_sql()["stream_fact_upkeep"])
+    assert set(shuffled[WAITING_LINES]) == {0}

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.models.shop import FACT_TABLE
 from tillworks.models.staging import stage_lines, stage_orders, stage_refunds
-from tillworks.models.star import with_order
 from tillworks.operators.frames import labelled, stack
 from tillworks.plans.fact_upkeep import draft_load
 from tillworks.scratch import checkpointed
@@ -43,11 +42,14 @@ def keep_fact(
         new = {name: batch.where(F.col("feed") == name).select(feed.columns) for name, feed in feeds.items()}
         touched = store.partitions_of(KNOWN_ORDERS, batch.where(F.col("order_id").isNotNull()))
         known = stack([store.read(KNOWN_ORDERS, touched), new["orders"]])
-        unplaced = stack([store.read(WAITING_LINES, touched), new["lines"]])
-        waiting = new["lines"].join(known, "order_id", "left_anti")
+        unplaced = stack([store.read(WAITING_LINES, touched), labelled(new["lines"], is_new=True)])
+        # One join tells both which lines become sales and which start to wait.
+        met = checkpointed(unplaced.join(labelled(known, has_order=True), "order_id", "left"))
+        sales = met.where("has_order").drop("is_new", "has_order")
+        waiting = met.where("is_new AND has_order IS NULL").select(new["lines"].columns)
         fact_drafts, *held = side_by_side(
             store.spark,
-            lambda: draft_load(store, number, checkpointed(with_order(unplaced, known)), new["refunds"]),
+            lambda: draft_load(store, number, sales, new["refunds"]),
             lambda: store.draft_merge(WAITING_LINES, waiting, ["order_id"], new["orders"], touched),
             lambda: store.draft_append(KNOWN_ORDERS, new["orders"]),
         )
