@@ -16,7 +16,7 @@ from tillworks.models.star import in_calendar
 from tillworks.operators.itemsets import count_pairs
 from tillworks.operators.propagation import propagate
 from tillworks.operators.sparse import sparse_left_join, sparse_semi_join
-from tillworks.operators.spreading import spread_by
+from tillworks.operators.spreading import spread_by, spread_join
 from tillworks.plans.fact_upkeep import apply_load
 from tillworks.plans.star_build import build_with_gates
 from tillworks.portable_sql import load_sql
@@ -114,6 +114,47 @@ def test_summaries_are_reconciled_in_tasks_sized_by_the_input(spark, odd_shop, s
     assert_matches_sql(result, odd_shop, load_sql()["reconcile_summary_vs_star"])
 
 
+def assert_orders_are_joined_in(tasks: int, plan: str) -> None:
+    assert re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[order_id#", plan) == ["ShuffledHashJoin"]
+    assert min(map(int, re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\)", plan))) >= tasks
+
+
+@pytest.mark.parametrize("name", ["reconcile_summary_vs_star", "monthly_sales_from_star"])
+def test_summarised_lines_meet_their_orders_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks, name):
+    result = QUERIES[name](spark, odd_shop)
+    plan = physical_plan(result)
+    assert_orders_are_joined_in(small_tasks, plan)
+    assert "raw_order_item_refunds" not in plan
+    assert_matches_sql(result.toArrow(), odd_shop, load_sql()[name])
+
+
+def test_a_stored_fact_is_not_joined_again(spark, odd_shop, small_tasks):
+    shop = open_shop(spark, odd_shop)
+    shop[FACT_TABLE] = checkpointed(shop.fact)
+    assert "Join" not in physical_plan(shop.spread_fact())
+
+
+def test_a_spread_join_equals_the_plain_one(odd_keys, monkeypatch):
+    rows, few = map(checkpointed, odd_keys)
+    monkeypatch.setattr("tillworks.operators.spreading.FILE_BYTES_PER_TASK", 200)
+    joined = spread_join(rows, few, "id")
+    assert "ShuffledHashJoin" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(rows.join(few, "id"))
+
+
+def test_a_spread_join_does_not_gather_a_hot_key(spark, monkeypatch):
+    rows = checkpointed(spark.range(3000, numPartitions=6).selectExpr("if(id % 3 = 0, 1, id) AS id", "id AS n"))
+    lookup = checkpointed(spark.range(2000).selectExpr("id", "-id AS m"))
+    monkeypatch.setattr("tillworks.operators.spreading.FILE_BYTES_PER_TASK", 500)
+    monkeypatch.setattr("tillworks.operators.spreading.HOT_KEY_ROWS", 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        joined = spread_join(rows, lookup, "id")
+        assert "ShuffledHashJoin" in physical_plan(joined)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "id"))
+        per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(rows_of(per_task, "count")) < (1000,)
+
+
 def test_links_never_pass_through_a_broadcast(spark, monkeypatch):
     plans = []
 

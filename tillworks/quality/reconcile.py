@@ -115,7 +115,7 @@ def coverage_of_calendar(calendar: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile_summary_vs_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the monthly summary and the star disagree: the summary also counts lines without an order."""
     shop = open_shop(spark, data_dir)
-    return summary_disagreements(shop.summary, monthly_sales(shop.fact, shop.products))
+    return summary_disagreements(shop.summary, monthly_sales(shop.spread_fact(), shop.products))
 
 
 def reconcile_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:

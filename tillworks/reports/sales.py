@@ -130,7 +130,7 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 def monthly_sales_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and orders per product name from the fact; the successor of the summary table."""
     shop = open_shop(spark, data_dir)
-    return monthly_sales(shop.fact, shop.products).select(*SUMMARY_KEY, "total_revenue", "order_count")
+    return monthly_sales(shop.spread_fact(), shop.products).select(*SUMMARY_KEY, "total_revenue", "order_count")
 
 
 def latest_summary_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
