@@ -272,3 +272,23 @@ def test_streamed_lines_meet_the_orders_once_per_batch(spark, rarely_refunded, s
     result = QUERIES["stream_fact_upkeep"](spark, rarely_refunded).toArrow()
     assert_matches_sql(result, rarely_refunded, load_sql()["stream_fact_upkeep"])
     assert set(shuffled[WAITING_LINES]) == {0}
+
+
+@pytest.mark.parametrize("name", ["product_families", "basket_pairs", "bundle_candidates"])
+def test_baskets_meet_their_orders_in_tasks_sized_by_the_input(request, spark, odd_shop, monkeypatch, name):
+    expected, plans = QUERIES[name](spark, odd_shop).collect(), []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    tasks = request.getfixturevalue("small_tasks")
+    monkeypatch.setattr("tillworks.reports.baskets.checkpointed", recorded)
+    assert_same_rows(QUERIES[name](spark, odd_shop).collect(), expected)
+    assert_orders_are_joined_in(tasks, plans[0])
+
+
+def test_the_widest_baskets_are_found_in_tasks_sized_by_the_input(spark, odd_shop, small_tasks):
+    members = open_shop(spark, odd_shop).lines.selectExpr("order_id AS basket", "order_item_id AS item").dropna()
+    _, tasks = run_counting_tasks(spark, lambda: count_pairs(members, 2).limit(0))
+    assert tasks >= small_tasks

@@ -149,6 +149,6 @@ def _shifts(catalog: DataFrame, sales: DataFrame, weeks: int) -> DataFrame:
 def launch_cannibalization(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
     """Each launch's revenue, split into taken and added; its rivals are its family, derived from the baskets."""
     shop = open_shop(spark, data_dir)
-    fact, products = shop.fact, shop.products
+    fact, products = shop.spread_fact(), shop.products
     weekly, grouped = side_by_side(spark, lambda: checkpointed(weekly_revenue(fact)), lambda: families(fact, products))
     return cannibalization(weekly, products, grouped.selectExpr("product_id", "family_id AS group_id"), weeks)

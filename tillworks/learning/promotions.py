@@ -171,5 +171,5 @@ def uplifts(fact: DataFrame, groups: DataFrame, diversion: float | None = None)
 def promotion_uplift(spark: SparkSession, data_dir: str, diversion: float | None = None) -> DataFrame:
     """Every price promotion with its estimated extra net profit; less than twice its standard error may be chance."""
     shop = open_shop(spark, data_dir)
-    groups = families(shop.fact, shop.products).selectExpr("product_id", "family_id AS group_id")
+    groups = families(shop.spread_fact(), shop.products).selectExpr("product_id", "family_id AS group_id")
     return shop.products.select("product_id", "product_name").join(uplifts(shop.fact, groups, diversion), "product_id")

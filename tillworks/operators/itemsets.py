@@ -109,7 +109,8 @@ def _add(one: Column, other: Column) -> Column:
 
 
 def _wide_baskets(members: DataFrame, tile_width: int) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > tile_width)
+    widths = spread_by(members, "basket").groupBy("basket").agg(F.count("*").alias("width"))
+    return widths.where(F.col("width") > tile_width)
 
 
 def _entry(members: DataFrame) -> Column:

@@ -162,7 +162,7 @@ def anchor_scores(fact: DataFrame, products: DataFrame, damping: float) -> DataF
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
     """The exact number of orders in which two different products are bought together."""
-    pairs = count_pairs(basket_members(open_shop(spark, data_dir).fact), min_orders)
+    pairs = count_pairs(basket_members(open_shop(spark, data_dir).spread_fact()), min_orders)
     return pairs.toDF("product_a", "product_b", "order_count")
 
 
@@ -173,14 +173,15 @@ def primary_secondary_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_candidates(spark: SparkSession, data_dir: str, min_orders: int = 3, k: int = 3) -> DataFrame:
     """Each product's three partners most worth bundling, with the gross profit that the two earn together."""
-    return best_bundles(basket_members(open_shop(spark, data_dir).fact, amount="gross_profit_usd"), min_orders, k)
+    members = basket_members(open_shop(spark, data_dir).spread_fact(), amount="gross_profit_usd")
+    return best_bundles(members, min_orders, k)
 
 
 def frequent_bundles(
     spark: SparkSession, data_dir: str, min_orders: int = 5, min_support: Fraction = Fraction(1, 5000)
 ) -> DataFrame:
     """Every set of products, of any size, that customers often buy together."""
-    return common_bundles(basket_members(open_shop(spark, data_dir).fact), min_orders, min_support)
+    return common_bundles(basket_members(open_shop(spark, data_dir).spread_fact()), min_orders, min_support)
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product families derived from baskets, since the catalog has no categories."""
     shop = open_shop(spark, data_dir)
-    return families(shop.fact, shop.products)
+    return families(shop.spread_fact(), shop.products)
 
 
 def product_anchor_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
