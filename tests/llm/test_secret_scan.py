@@ -21,7 +21,7 @@ def scan(spark, rows):
 
 def by_regular_expressions(doc_id, text):
     spans = sorted(
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,6 +58,19 @@ def test_base_spans_match_plain_regular_expressions(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    expected = {
+        f'😀 token = "{"0a1b2c3d" * 4}"': "assign:2:43,hex:11:43",
+        "password = 1234567 Secret:1234abcd": "assign:19:34",
+        f"Bearer {OWN.lower()}": "bearer:7:31",
+        f"db://app:token={OWN.lower()}@host": "assign:9:39,url_password:9:39",
+        f"token={OWN}": "assign:0:30,opaque:6:30",
+    }
+    rows = [(i, text, "r", "o") for i, text in enumerate(expected)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(document_secrets(spark, str(tmp_path)), "doc_id", "spans") == list(enumerate(expected.values()))
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     rows = [(i, f"use {COPIED} here", f"repo{i}", f"owner{i % 5}") for i in range(10)]
     rows += [(100 + i, f"use {OWN} here", f"fork{i}", "owner0") for i in range(30)]

@@ -45,8 +45,16 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate each document's secrets. A document stands for a repository, and its source for the owner."""
+    """Count and locate each document's secrets. A document stands for a repository, and its source for the owner.
+
+    The span of a base kind is its whole match, so an assignment's includes the name. Further kinds span their values.
+    """
     scan = SecretScan(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
+    base = [kind.name for kind in BASE_KINDS]
+
+    def located(secret: Column) -> Column:
+        start = F.when(secret["kind"].isin(base), secret["match_start"]).otherwise(secret["start"])
+        return secret.withField("start", start)
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
@@ -54,8 +62,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    base = [kind.name for kind in BASE_KINDS]
-    return scan.per_document().select(
+    found = scan.per_document().withColumn("secrets", F.sort_array(F.transform("secrets", located)))
+    return found.select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(having("kind", *base)), 256).alias("base_sha256"),

@@ -101,9 +101,12 @@ class SecretScan:
         return self._judged().select(self._id, *columns)
 
     def per_document(self) -> DataFrame:
-        """One row for each input row: its id and the ``secrets`` to redact, by start and then as in `KINDS`."""
+        """One row for each input row: its id and the ``secrets`` to redact, by start and then as in `KINDS`.
+
+        A value begins at ``start``. Its whole match, which may open with a name like ``token=``, at ``match_start``.
+        """
         reported = self._judged().where((F.col("precedence") < len(BASE_KINDS)) | (F.col("verdict") == "live"))
-        secret = F.struct("start", "precedence", "kind", "end", "verdict")
+        secret = F.struct("start", "precedence", "kind", "end", "verdict", "match_start")
         found = reported.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
         return self._scanned.join(found, "row", "left").select(
             self._id, F.coalesce("secrets", F.array()).alias("secrets")
@@ -115,6 +118,7 @@ class SecretScan:
             self._scanned.select("row", "id", "repository", "owner", F.inline("matches"))
             .withColumn("end", end)
             .withColumn("start", F.col("end") - F.col("length"))
+            .withColumn("match_start", F.col("end") - F.col("match_length"))
             .where("long_enough")
         )
         spread = (
@@ -149,6 +153,7 @@ def _matches(text: Column, kind: Kind) -> Column:
             ordinal.alias("ordinal"),
             (F.length(match["before"]) + F.length(match["whole"])).alias("advance"),
             F.length(value).alias("length"),
+            F.length(match["whole"]).alias("match_length"),
             (F.length(value) >= kind.min_length).alias("long_enough"),
             F.sha2(value, 256).alias("secret_sha256"),
             (varied & ~value.rlike(PLACEHOLDER)).alias("looks_live"),
